@@ -1,0 +1,124 @@
+"""Upserts and deletes on plain Parquet, for tables that deliveries and streams keep current."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+from shoptrail.sources import files
+from shoptrail.sources.tables import small_table
+
+_VERSION = "version"
+_DELETED = "_deleted"
+
+
+class Commit(NamedTuple):
+    """The record that makes a version of a table visible."""
+
+    version: int = 0
+    last_full_version: int = 0
+    batch_id: int | None = None
+
+    def covers(self, batch_id: int) -> bool:
+        """Whether this version already holds a stream's batch."""
+        return self.batch_id is not None and batch_id <= self.batch_id
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per non-null key, changed by one writer at a time.
+
+    Each write goes to a new ``version=N`` folder and counts only once its commit record exists,
+    so a stop at any moment leaves the last complete version readable. An upsert writes just the
+    changed rows, which readers lay over the last full version. After ``compact_after`` upserts
+    a new full version is written. Old versions stay in place for readers that still use them.
+    A stream passes its rising ``batch_id`` with each write, and a batch that it repeats is skipped.
+
+    ``initial`` is what the table holds before its first full version, so that changes can be
+    laid over an existing table without copying it.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str]
+    partition_by: Sequence[str] = ()
+    initial: DataFrame | None = None
+    compact_after: int = 24
+
+    def last_commit(self) -> Commit:
+        """The newest complete version; version 0 if nothing was written yet."""
+        for name in reversed(files.list_names(self.spark, f"{self.path}/_commits")):
+            if record := files.read_record(self.spark, f"{self.path}/_commits/{name}"):
+                return Commit(**record)
+        return Commit()
+
+    def read(self) -> DataFrame:
+        """The rows as of now. Later writes do not change the returned table."""
+        commit = self.last_commit()
+        full = self._read_full(commit.last_full_version)
+        if commit.version == commit.last_full_version:
+            return full
+        keys = list(self.keys)
+        changes = self._read_versions(
+            range(commit.last_full_version + 1, commit.version + 1),
+            StructType([*self.schema, StructField(_DELETED, BooleanType())]),
+        )
+        values = [name for name in self.schema.names if name not in keys]
+        latest = (
+            changes.groupBy(keys)
+            .agg(F.max_by(F.struct(*values, _DELETED), _VERSION).alias("latest"))
+            .select(*keys, "latest.*")
+            .where(~F.col(_DELETED))
+            .select(*self.schema.names)
+        )
+        return latest.unionByName(full.join(changes.select(keys), keys, "left_anti"))
+
+    def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make these rows, which may derive from the current ones, the whole table."""
+        self._write(rows.select(*self.schema.names), batch_id, full=True)
+
+    def upsert(
+        self, rows: DataFrame, stale: DataFrame | None = None, batch_id: int | None = None
+    ) -> None:
+        """Insert or replace the rows, and delete those ``stale`` keys that have no new row."""
+        keys = list(self.keys)
+        changes = rows.select(*self.schema.names, F.lit(False).alias(_DELETED))
+        if stale is not None:
+            changes = changes.join(stale.select(keys), keys, "full").fillna(True, [_DELETED])
+        commit = self._write(changes, batch_id, full=False)
+        if commit.version - commit.last_full_version >= self.compact_after:
+            self.overwrite(self.read())
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{_VERSION}={version}"
+
+    def _write(self, rows: DataFrame, batch_id: int | None, full: bool) -> Commit:
+        last = self.last_commit()
+        if batch_id is not None and last.covers(batch_id):
+            return last
+        version = last.version + 1
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*self.partition_by).parquet(self._folder(version))
+        commit = Commit(
+            version,
+            last_full_version=version if full else last.last_full_version,
+            batch_id=last.batch_id if batch_id is None else batch_id,
+        )
+        record_path = f"{self.path}/_commits/{version:010d}.json"
+        files.write_record(self.spark, record_path, commit._asdict())
+        return commit
+
+    def _read_versions(self, versions: Sequence[int], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, versions))
+
+    def _read_full(self, version: int) -> DataFrame:
+        if version:
+            return self._read_versions([version], self.schema).select(*self.schema.names)
+        if self.initial is not None:
+            return self.initial.select(*self.schema.names)
+        return small_table(self.spark, [], self.schema)
