@@ -10,7 +10,7 @@ from shoptrail.operators.sessions import session_examples
 from shoptrail.operators.users import user_profile
 from shoptrail.schema import FEED_SCHEMA, UNKNOWN
 from shoptrail.sources.keyed_table import KeyedTable
-from shoptrail.sources.workspace import materialize
+from shoptrail.sources.workspace import materialize, temporary_tables
 
 
 def latest_versions(feed: DataFrame) -> DataFrame:
@@ -62,14 +62,7 @@ class Change:
         return self.added.unionByName(self.removed)
 
 
-def apply_delivery(events: KeyedTable, batch: DataFrame, *followers: Callable[[Change], None]) -> None:
-    """Insert a batch's new events and replace those of which it has a later version.
-
-    A batch with nothing newer than what is stored, such as a replayed one, writes no version.
-    ``followers`` update tables that derive from the log. They run before the log commits, so if
-    the job stops in between, the replayed batch presents them with the same change again.
-    """
-    stored = events.read()
+def _change_made_by(batch: DataFrame, stored: DataFrame) -> Change | None:
     delivered_ids = batch.select("event_seq").distinct()
     known = stored.join(delivered_ids, "event_seq", "left_semi").select(
         "event_seq", F.struct(*FEED_SCHEMA.names).alias("stored")
@@ -80,14 +73,27 @@ def apply_delivery(events: KeyedTable, batch: DataFrame, *followers: Callable[[C
         .where("stored.delivered_at IS NULL OR delivered_at > stored.delivered_at")
     )
     if winners.isEmpty():
-        return
+        return None
     added = winners.drop("stored")
-    change = Change(
+    return Change(
         delivered=batch,
         added=added,
         removed=winners.where(F.isnotnull("stored")).select("stored.*"),
         log_after=stored.join(added, "event_seq", "left_anti").unionByName(added),
     )
-    for follower in followers:
-        follower(change)
-    events.upsert(added)
+
+
+def apply_delivery(
+    events: KeyedTable, batch: DataFrame, *followers: Callable[[Change], None]
+) -> None:
+    """Insert a batch's new events and replace those of which it has a later version.
+
+    A batch with nothing newer than what is stored, such as a replayed one, writes no version.
+    ``followers`` update tables that derive from the log. They run before the log commits, so if
+    the job stops in between, the replayed batch presents them with the same change again.
+    """
+    with temporary_tables(events.spark):
+        if change := _change_made_by(batch, events.read()):
+            for follower in followers:
+                follower(change)
+            events.upsert(change.added)

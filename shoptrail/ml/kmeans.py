@@ -18,7 +18,7 @@ from shoptrail.functions.vectors import squared_distance, vector_literal
 from shoptrail.ml.lloyd import RoundTotals, lloyd_round
 from shoptrail.ml.seeding import ring_sample, starting_centres
 from shoptrail.sources import files
-from shoptrail.sources.workspace import materialize
+from shoptrail.sources.workspace import materialize, temporary_tables
 
 logger = logging.getLogger(__name__)
 
@@ -76,11 +76,12 @@ class Clustering:
 @contextmanager
 def _weighted_points(vectors: DataFrame) -> Iterator[DataFrame]:
     """The distinct vectors with their counts, stored against executor loss and cached for speed."""
-    points = materialize(vectors.groupBy("features").agg(F.count("*").alias("weight"))).persist()
-    try:
-        yield points
-    finally:
-        points.unpersist()
+    with temporary_tables(vectors.sparkSession):
+        points = materialize(vectors.groupBy("features").agg(F.count("*").alias("weight")))
+        try:
+            yield points.persist()
+        finally:
+            points.unpersist()
 
 
 def _finished(centres: np.ndarray, totals: RoundTotals) -> Clustering:

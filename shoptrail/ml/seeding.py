@@ -15,8 +15,10 @@ from shoptrail.functions.vectors import squared_distance, vector_literal
 from shoptrail.ml.lloyd import RoundTotals, as_matrix, block_totals
 from shoptrail.sources.tables import small_table
 
-# The expected size of the sample, whatever the size of the data.
-SAMPLE_SIZE = 1_000
+# The sample is a hundredth of the points, within these bounds. A larger one starts closer to the
+# optimum, which pays once passes over the points are dear.
+_SMALLEST_SAMPLE = 1_000
+_LARGEST_SAMPLE = 20_000
 
 _SETTLING_ROUNDS = 20
 
@@ -34,9 +36,10 @@ def ring_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
     # A row per pair of binary exponents, a few dozen in practice.
     rings = ringed.groupBy("ring").agg(F.count("*"), F.sum("weight")).collect()
     total = sum(weight for _, _, weight in rings)
+    wanted = min(max(total // 100, _SMALLEST_SAMPLE), _LARGEST_SAMPLE)
     # Half of the sample goes to the rings by their weight and half in equal parts.
     rates = [
-        (ring, min(1.0, SAMPLE_SIZE / 2 * (weight / total + 1 / len(rings)) / size))
+        (ring, min(1.0, wanted / 2 * (weight / total + 1 / len(rings)) / size))
         for ring, size, weight in rings
     ]
     rate_table = small_table(points.sparkSession, rates, "ring bigint, rate double")
@@ -45,7 +48,7 @@ def ring_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
         .where("draw < rate")
         .selectExpr("features", "weight / rate AS weight", "draw / rate AS priority")
         .orderBy("priority")
-        .limit(2 * SAMPLE_SIZE)
+        .limit(2 * wanted)
         .toArrow()
     )
     return as_matrix(sample["features"]), sample["weight"].to_numpy()

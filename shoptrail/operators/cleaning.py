@@ -16,6 +16,9 @@ from shoptrail.operators.sessions import (
 from shoptrail.operators.skew import spread_join
 from shoptrail.schema import CATEGORY_COLUMNS, LOG_SCHEMA, UNKNOWN
 
+# The columns that cleaning adds to each event.
+EVENT_FIELDS = ("hour", "day", "day_of_week", "is_weekend", "page_domain")
+
 # No figure depends on these columns, so a log may come without them.
 _OPTIONAL_COLUMNS = ("ip_address", "browser")
 
@@ -73,11 +76,12 @@ def enrich_events(log: DataFrame) -> DataFrame:
     session id do not form a session of their own.
     """
     log = conform_log(log)
-    events = clean_events(log)
-    joined = spread_join(events, session_summary(log), "session_id", "left")
+    joined = spread_join(log, session_summary(log), "session_id", "left")
+    # Cleaning after the join keeps the derived columns out of its shuffle.
     return fill_missing(
-        joined.select(
-            *map(column_named, events.columns),
+        clean_events(joined).select(
+            *map(column_named, log.columns),
+            *EVENT_FIELDS,
             *SESSION_METRICS,
             flag(has_several_events()).alias("is_returning_user"),
             flag(bounced()).alias("is_bounce"),

@@ -12,6 +12,7 @@ from shoptrail.functions.times import seconds_between
 from shoptrail.operators.ordering import OrderedGroups, previous, total_before
 from shoptrail.operators.skew import HotKeys
 from shoptrail.schema import PURCHASE, struct_of
+from shoptrail.sources.workspace import materialize
 
 VISIT_SCHEMA = struct_of(
     user_id=StringType(),
@@ -26,12 +27,16 @@ LONGEST_PAUSE = timedelta(minutes=30)
 
 def returning_sessions(log: DataFrame) -> DataFrame:
     """Each user's sessions, numbered in time order, with the hours since the previous one."""
-    events = log.dropna(subset=["user_id", "session_id", "timestamp"])
-    sessions = events.groupBy("user_id", "session_id").agg(
-        F.min("timestamp").alias("started_at"), F.max(flag(is_event(PURCHASE))).alias("converted")
+    sessions = materialize(
+        log.dropna(subset=["user_id", "session_id", "timestamp"])
+        .groupBy("user_id", "session_id")
+        .agg(
+            F.min("timestamp").alias("started_at"),
+            F.max(flag(is_event(PURCHASE))).alias("converted"),
+        )
     )
     numbered = (
-        OrderedGroups.of(sessions, HotKeys.find(events, "user_id"), ["started_at", "session_id"])
+        OrderedGroups.of(sessions, HotKeys.find(sessions, "user_id"), ["started_at", "session_id"])
         .look_back("earlier_visits", total_before(F.lit(1)))
         .look_back("previous", previous("started_at"))
         .rows()

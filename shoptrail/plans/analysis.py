@@ -18,7 +18,7 @@ from shoptrail.sources import files
 from shoptrail.sources.csv_files import read_side_file, write_report
 from shoptrail.sources.raw_export import read_export_lines
 from shoptrail.sources.tables import read_table, small_table
-from shoptrail.sources.workspace import RunFolder
+from shoptrail.sources.workspace import RunFolder, temporary_tables
 
 logger = logging.getLogger(__name__)
 
@@ -101,7 +101,8 @@ def run_stages(
             logger.info("Stage %s is starting", name)
             files.write_record(spark, path, {"started_by_attempt": attempt})
             stage_started = time.monotonic()
-            stage()
+            with temporary_tables(spark):
+                stage()
             seconds = time.monotonic() - stage_started
             record = {"input": source, "attempt": attempt, "seconds": seconds}
             files.write_record(spark, path, record)

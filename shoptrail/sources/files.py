@@ -1,6 +1,9 @@
 """Listings and small JSON records on any file system that Spark can reach."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -58,3 +61,15 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return None
     finally:
         stream.close()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name under the parent, and remove that folder afterwards."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)

@@ -3,16 +3,22 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.sources import files
 from shoptrail.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 logger = logging.getLogger(__name__)
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by the session.
@@ -29,10 +35,8 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/shoptrail-{application}/{label}-{uuid.uuid4().hex[:12]}"
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/shoptrail-{spark.sparkContext.applicationId}"
 
 
 def materialize(table: DataFrame) -> DataFrame:
@@ -41,7 +45,23 @@ def materialize(table: DataFrame) -> DataFrame:
     Unlike a cache, this survives the loss of executors. Later plans also see the table's true
     size, so Spark broadcasts it only if it really is small.
     """
-    return write_table(table, fresh_path(table.sparkSession, "scratch/table"))
+    folder = _scratch_folder.get() or f"{_application_folder(table.sparkSession)}/scratch"
+    return write_table(table, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Keep the tables that are materialized inside only until the block ends.
+
+    For work whose results are all stored or collected by then. Elsewhere such tables stay,
+    because a returned DataFrame may still read them.
+    """
+    with files.temporary_folder(spark, _application_folder(spark)) as folder:
+        token = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(token)
 
 
 @dataclass(frozen=True)
@@ -53,7 +73,7 @@ class RunFolder:
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "RunFolder":
         """A new, empty run folder inside the shared folder."""
-        folder = cls(fresh_path(spark, label))
+        folder = cls(f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}")
         logger.info("Outputs of %s go to %s", label, folder.root)
         return folder
 

@@ -14,7 +14,7 @@ from shoptrail.operators.segments import segment_page_counts, sum_segment_pages,
 from shoptrail.operators.sessions import SESSION_SCHEMA, bounced, converted, session_summary
 from shoptrail.operators.visits import LONGEST_PAUSE, VISIT_SCHEMA, activity_spans, merge_spans
 from shoptrail.schema import log_columns, struct_of
-from shoptrail.sources.workspace import RunFolder
+from shoptrail.sources.workspace import RunFolder, materialize, temporary_tables
 from shoptrail.streaming.job import StatefulJob, UpsertJob, state_on_disk
 
 
@@ -99,11 +99,16 @@ class LiveVisits(UpsertJob):
         self.pause = pause
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        reach = batch.groupBy(F.col("user_id").alias("active_user")).agg(
-            (F.min("timestamp") - self.pause).alias("earliest"),
-            (F.max("timestamp") + self.pause).alias("latest"),
+        with temporary_tables(self.spark):
+            spans = materialize(activity_spans(batch, self.pause))
+            nearby = self._visits_near(spans)
+            merged = merge_spans(nearby.unionByName(spans), self.pause)
+            self.table.upsert(merged, stale=nearby, batch_id=batch_id)
+
+    def _visits_near(self, spans: DataFrame) -> DataFrame:
+        reach = spans.groupBy(F.col("user_id").alias("active_user")).agg(
+            (F.min("visit_start") - self.pause).alias("earliest"),
+            (F.max("visit_end") + self.pause).alias("latest"),
         )
         in_reach = "user_id = active_user AND visit_end >= earliest AND visit_start <= latest"
-        nearby = self.table.read().join(reach, F.expr(in_reach), "left_semi")
-        spans = activity_spans(batch, self.pause).unionByName(nearby)
-        self.table.upsert(merge_spans(spans, self.pause), stale=nearby, batch_id=batch_id)
+        return self.table.read().join(reach, F.expr(in_reach), "left_semi")
