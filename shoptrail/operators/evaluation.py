@@ -84,3 +84,21 @@ def prediction_quality_by_segment(predictions: DataFrame, segments: DataFrame) -
         .agg(*[F.sum(name).alias(name) for name in OUTCOMES])
         .select("*", *scores("accuracy", "precision_score", "recall_score"))
     )
+
+
+def quality_by_threshold(scored: DataFrame, steps: int = 20) -> DataFrame:
+    """Outcomes and quality if sessions were flagged above each of evenly spaced probabilities.
+
+    Rows are counted per step first, so trying more thresholds costs no further pass.
+    """
+    per_step = scored.groupBy("converted", F.ceil(F.col("probability") * steps).alias("step")).count()
+    outcomes = [
+        F.expr(f"sum(if(converted = {label} AND int(step > cut) = {flagged}, count, 0)) AS {name}")
+        for name, (label, flagged) in OUTCOMES.items()
+    ]
+    return (
+        per_step.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(steps - 1))))
+        .groupBy((F.col("cut") / steps).alias("threshold"))
+        .agg(*outcomes)
+        .select("*", *scores("precision_score", "recall_score", "f1_score"))
+    )

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.concurrency import together
-from shoptrail.incremental.deliveries import new_session_examples
 from shoptrail.ml import splits
+from shoptrail.operators.evaluation import quality_by_threshold
 from shoptrail.operators.sessions import opening_examples
 from shoptrail.plans import conversion, features
 from shoptrail.queries.behaviour import SESSION_EXAMPLES_SQL, session_examples
+from shoptrail.queries.features import new_sessions
 from shoptrail.sources.tables import load, write_table
 from shoptrail.sources.workspace import RunFolder, materialize
 
@@ -82,13 +83,12 @@ def saved_scorer(spark: SparkSession, data_dir: str, out: RunFolder) -> conversi
 def score_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the feed's new sessions with the encoder and forest saved from the log."""
     out = RunFolder.fresh(spark, "score_new_sessions")
-    feed, log = load(spark, data_dir, "click_feed"), load(spark, data_dir, "click_log")
-    scorer, new_sessions = together(
+    scorer, examples = together(
         spark,
         lambda: saved_scorer(spark, data_dir, out),
-        lambda: materialize(new_session_examples(feed, log)),
+        lambda: materialize(new_sessions(spark, data_dir)),
     )
-    return write_table(scorer.score(new_sessions).drop("user_id"), out.table("session_scores"))
+    return write_table(scorer.score(examples).drop("user_id"), out.table("session_scores"))
 
 
 def early_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +102,12 @@ def early_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how stable the forest's quality is, by five-fold cross-validation."""
     return conversion.cross_validate(session_examples(spark, data_dir))
+
+
+def conversion_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out precision and recall at each cut-off from 0.05 to 0.95.
+
+    Balanced class weights raise the forest's probabilities, so 0.5 is rarely the best cut-off.
+    """
+    _, trial = conversion.fit_scorer(session_examples(spark, data_dir))
+    return quality_by_threshold(trial.held_out())

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.concurrency import together
 from shoptrail.incremental.deliveries import new_session_examples
+from shoptrail.ml import contrasts
 from shoptrail.ml.encoding import CONVERSION_FEATURES, USER_FEATURES, Encoder, FeatureSpec
 from shoptrail.operators import sheets
 from shoptrail.plans import features, preprocessing
@@ -97,6 +99,13 @@ FROM (WITH click_log AS ({LATEST_VERSIONS_SQL} AND session_id IS NOT NULL)
 ANTI JOIN click_log USING (session_id)
 """
 
+
+def new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The examples of the sessions that are in the feed and not in the log."""
+    feed, log = load(spark, data_dir, "click_feed"), load(spark, data_dir, "click_log")
+    return new_session_examples(feed, log)
+
+
 NEW_SESSION_FEATURES_SQL = f"""
 WITH fitted AS ({SESSION_EXAMPLES_SQL})
 SELECT session_id, {_encoded_columns_sql(CONVERSION_FEATURES)} FROM ({NEW_SESSION_EXAMPLES_SQL})
@@ -108,10 +117,34 @@ def encode_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     path = RunFolder.fresh(spark, "encode_new_sessions").model("conversion_encoder")
     examples = materialize(behaviour.session_examples(spark, data_dir))
     Encoder.fit(examples, CONVERSION_FEATURES).save(spark, path)
-    new_sessions = new_session_examples(
-        load(spark, data_dir, "click_feed"), load(spark, data_dir, "click_log")
+    encoded = Encoder.load(spark, path).encode(new_sessions(spark, data_dir))
+    return encoded.drop("user_id", "converted")
+
+
+FEATURE_DRIFT_SQL = f"""
+SELECT feature, coalesce(old.mean, 0) AS fitted_mean,
+    if(old.scale IS NULL, coalesce(new.mean, 0), if(new.row_count > 0, new.mean, NULL))
+        AS recent_mean,
+    (recent_mean - old.mean) / nullif(coalesce(old.scale, sqrt(old.mean - old.mean ^ 2)), 0) AS shift,
+    if(old.mean IS NULL, 1, 0) AS unseen
+FROM ({_described_features_sql("old", SESSION_EXAMPLES_SQL, CONVERSION_FEATURES)}) old
+FULL JOIN ({_described_features_sql("new", NEW_SESSION_EXAMPLES_SQL, CONVERSION_FEATURES)}) new
+USING (feature)
+"""
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed's new sessions have moved from the log's, as a signal to retrain."""
+
+    def described(examples: DataFrame) -> DataFrame:
+        return Encoder.fit(materialize(examples), CONVERSION_FEATURES).describe(spark)
+
+    fitted, recent = together(
+        spark,
+        lambda: described(behaviour.session_examples(spark, data_dir)),
+        lambda: described(new_sessions(spark, data_dir)),
     )
-    return Encoder.load(spark, path).encode(new_sessions).drop("user_id", "converted")
+    return contrasts.feature_drift(fitted, recent)
 
 
 NUMERIC_SHEET_SQL = r"""

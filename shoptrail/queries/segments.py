@@ -5,20 +5,21 @@ from pyspark.sql import functions as F
 
 from shoptrail.concurrency import together
 from shoptrail.incremental.deliveries import new_user_profiles
-from shoptrail.ml.encoding import USER_FEATURES
+from shoptrail.ml import contrasts
+from shoptrail.ml.encoding import USER_FEATURES, Encoder
 from shoptrail.ml.kmeans import Clustering
 from shoptrail.operators import journeys, segments
 from shoptrail.plans import features, reporting, segmentation
 from shoptrail.queries.behaviour import SESSION_STEPS_SQL, USER_PROFILE_SQL, user_profile
-from shoptrail.queries.features import USER_FEATURES_SQL
+from shoptrail.queries.features import FEATURE_DESCRIPTIONS_SQL, USER_FEATURES_SQL
 from shoptrail.queries.traffic import SESSION_OUTCOMES_SQL
 from shoptrail.sources.tables import load
 from shoptrail.sources.workspace import RunFolder
 
 
-def _user_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+def _user_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Encoder]:
     encoder, encoded = features.fit_and_encode(user_profile(spark, data_dir), USER_FEATURES)
-    return encoder.assemble(encoded), encoder.feature_names
+    return encoder.assemble(encoded), encoder
 
 
 def _log_and_segments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -67,8 +68,9 @@ def assign_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_prior_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update last period's segments to current behaviour and show which users moved."""
-    vectors, names = _user_vectors(spark, data_dir)
-    return segmentation.refine_segments(vectors, len(names), load(spark, data_dir, "prior_segments"))
+    vectors, encoder = _user_vectors(spark, data_dir)
+    prior = load(spark, data_dir, "prior_segments")
+    return segmentation.refine_segments(vectors, len(encoder.feature_names), prior)
 
 
 CLUSTER_PROFILE_SQL = f"""
@@ -96,8 +98,34 @@ FROM sizes LEFT JOIN sums USING (cluster, feature)
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each stored segment by its size and the mean of every encoded feature."""
     out = RunFolder.fresh(spark, "cluster_profile")
-    vectors, names = _user_vectors(spark, data_dir)
-    return segmentation.cluster_profile(vectors, names, load(spark, data_dir, "prior_segments"), out)
+    vectors, encoder = _user_vectors(spark, data_dir)
+    prior = load(spark, data_dir, "prior_segments")
+    return segmentation.cluster_profile(vectors, encoder.feature_names, prior, out)
+
+
+SEGMENT_TRAITS_SQL = f"""
+WITH differences AS (
+    SELECT cluster, feature, users,
+        if(scale IS NULL, (mean_value - mean) / nullif(sqrt(mean - mean ^ 2), 0), mean_value)
+            AS difference
+    FROM ({CLUSTER_PROFILE_SQL}) JOIN ({FEATURE_DESCRIPTIONS_SQL}) USING (feature)
+    WHERE feature_table = 'user_features'
+)
+SELECT cluster,
+    row_number() OVER (PARTITION BY cluster ORDER BY round(abs(difference), 9) DESC, feature)::INT
+        AS trait_rank,
+    feature, difference, users
+FROM differences WHERE difference IS NOT NULL QUALIFY trait_rank <= 3
+"""
+
+
+def segment_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features that most set each stored segment apart, as a basis for naming it."""
+    out = RunFolder.fresh(spark, "segment_traits")
+    vectors, encoder = _user_vectors(spark, data_dir)
+    prior = load(spark, data_dir, "prior_segments")
+    profile = segmentation.cluster_profile(vectors, encoder.feature_names, prior, out)
+    return contrasts.segment_traits(profile, encoder.describe(spark))
 
 
 _CLUSTER_NAME_SQL = """coalesce(

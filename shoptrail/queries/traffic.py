@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import sketches, traffic
+from shoptrail.operators import acquisition, sketches, traffic
 from shoptrail.queries.preparation import LOWERED_LOG_SQL, SESSION_SUMMARY_SQL
 from shoptrail.sources.tables import load
 
@@ -89,6 +89,48 @@ def top_urls_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.top_urls_per_category(load(spark, data_dir, "click_log"))
 
 
+USER_RETENTION_SQL = """
+WITH cohorts AS (
+    SELECT user_id, min(timestamp)::DATE AS cohort_date, count(*) OVER (PARTITION BY cohort_date) AS n
+    FROM click_log WHERE user_id <> 'unknown' GROUP BY user_id
+)
+SELECT cohort_date, (timestamp::DATE - cohort_date)::INT AS days_later,
+    count(DISTINCT user_id) AS users, 100 * users / max(n) AS retention_rate
+FROM click_log JOIN cohorts USING (user_id) WHERE timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users first seen on each date, how many came back each day after."""
+    return acquisition.user_retention(load(spark, data_dir, "click_log"))
+
+
+REFERRER_ATTRIBUTION_SQL = f"""
+WITH visits AS (
+    SELECT user_id, session_id, min(timestamp) AS started_at,
+        first(coalesce(referrer, 'unknown') ORDER BY timestamp, event_seq) AS source,
+        count(*) FILTER (event_type = 'purchase') AS n
+    FROM ({LOWERED_LOG_SQL})
+    WHERE user_id <> 'unknown' AND session_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL
+), touches AS (
+    SELECT n, [first(source) OVER so_far, source, coalesce(
+        last(if(source IN ('direct', 'unknown', ''), NULL, source) IGNORE NULLS) OVER so_far,
+        source)] AS credited
+    FROM visits WINDOW so_far AS (PARTITION BY user_id ORDER BY started_at, session_id)
+)
+SELECT referrer, sum(if(rule = 1, n, 0))::BIGINT AS first_touch,
+    sum(if(rule = 2, n, 0))::BIGINT AS last_touch,
+    sum(if(rule = 3, n, 0))::BIGINT AS last_referred_touch
+FROM (SELECT n, unnest(credited) AS referrer, unnest([1, 2, 3]) AS rule FROM touches WHERE n > 0)
+GROUP BY referrer
+"""
+
+
+def referrer_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases owed to each referrer by first visit, last visit and last referred visit."""
+    return acquisition.referrer_attribution(load(spark, data_dir, "click_log"))
+
+
 def approx_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and tail of time spent, per event type and overall."""
     return sketches.approx_time_quantiles(load(spark, data_dir, "click_log"))

@@ -11,11 +11,14 @@ from shoptrail.functions.text import column_named
 from shoptrail.schema import LOG_SCHEMA
 from shoptrail.sources import files
 
-# RFC 4180 quoting. Spark's defaults would escape with backslashes, trim blanks and round times.
+# RFC 4180 quoting. Spark's defaults give a meaning to backslashes and to NUL characters.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# Nothing is trimmed, and times keep their microseconds.
 _DIALECT = {
+    **DOUBLED_QUOTES,
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",

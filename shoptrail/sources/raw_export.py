@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import parse_decimal
 from shoptrail.functions.times import parse_timestamp
 from shoptrail.schema import EXPORT_LINES_SCHEMA, LOG_SCHEMA
+from shoptrail.sources.csv_files import DOUBLED_QUOTES
 from shoptrail.sources.tables import small_table
 
 RECORD_FIELDS = tuple(name for name in LOG_SCHEMA.names if name != "event_seq")
@@ -77,16 +78,30 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _unless_missing(name: str) -> Column:
-    return F.when(~F.col(name).isin(*NULL_MARKERS), F.col(name))
+    return F.expr(f"CASE WHEN {name} NOT IN {NULL_MARKERS} THEN {name} END")
+
+
+def _fields_by_pattern(line: Column) -> Column:
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    unquoted = [F.regexp_replace(fields[i], r'\A"|"("?)', "$1") for i in range(len(RECORD_FIELDS))]
+    return F.struct(*[field.alias(name) for field, name in zip(unquoted, RECORD_FIELDS)])
+
+
+def _fields(line: Column) -> Column:
+    """A struct of a record's fields as text; null if the line is not shaped like a record."""
+    # from_csv takes U+FFFF for a line end and would garble that record and the next.
+    parsed = F.when(line.contains("\uffff"), _fields_by_pattern(line)).otherwise(
+        F.from_csv(line, _TEXT_SCHEMA, DOUBLED_QUOTES)
+    )
+    return F.when(line.rlike(_RECORD), parsed)
 
 
 def _checked_records(lines: DataFrame) -> DataFrame:
     """The lines other than headers and empty ones, with typed fields and a reason if broken."""
     line = F.col("line")
-    well_formed = F.when(line.rlike(_RECORD), line)
-    parsed = F.from_csv(well_formed, _TEXT_SCHEMA, {"escape": '"'})
     # Filters are not pushed through a generator, so each line is parsed once however it is used.
-    records = lines.where(~line.isin("", HEADER)).withColumn("record", F.explode(F.array(parsed)))
+    record = F.explode(F.array(_fields(line)))
+    records = lines.where(~line.isin("", HEADER)).withColumn("record", record)
     text = records.select("*", "record.*").withColumns(
         {name: _unless_missing(name) for name in RECORD_FIELDS}
     )

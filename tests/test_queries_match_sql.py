@@ -46,13 +46,17 @@ STATEMENTS = {
     traffic.daily_session_kpis: traffic.DAILY_SESSION_KPIS_SQL,
     traffic.landing_page_performance: traffic.LANDING_PAGES_SQL,
     traffic.top_urls_per_category: traffic.TOP_URLS_SQL,
+    traffic.user_retention: traffic.USER_RETENTION_SQL,
+    traffic.referrer_attribution: traffic.REFERRER_ATTRIBUTION_SQL,
     features.user_features: features.USER_FEATURES_SQL,
     features.conversion_features: features.CONVERSION_FEATURES_SQL,
     features.build_feature_tables: features.FEATURE_DESCRIPTIONS_SQL,
     features.encode_new_sessions: features.NEW_SESSION_FEATURES_SQL,
+    features.feature_drift: features.FEATURE_DRIFT_SQL,
     features.coerce_numeric: features.NUMERIC_SHEET_SQL,
     features.resolve_columns: features.RENAMED_SHEET_SQL,
     segments.cluster_profile: segments.CLUSTER_PROFILE_SQL,
+    segments.segment_traits: segments.SEGMENT_TRAITS_SQL,
     segments.segment_page_ranking: segments.SEGMENT_PAGE_RANKING_SQL,
     segments.segment_top_pages: segments.SEGMENT_TOP_PAGES_SQL,
     segments.segment_scorecard: segments.SEGMENT_SCORECARD_SQL,
