@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import flag
 
-# Weekday names as Spark's dayname() writes them.
+# Weekday names, in the order of Spark's weekday().
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"

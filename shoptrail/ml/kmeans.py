@@ -2,26 +2,24 @@
 
 Spark ML fits one model at a time and has no restarts, so ten starts for nine values of k would
 read the data some two thousand times. Here the ninety fits advance together, each leaving once
-it has converged, and the data is read once per round of the slowest.
+it has converged, and the data is read once per step of the slowest.
 """
 
-import logging
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.vectors import squared_distance, vector_literal
-from shoptrail.ml.lloyd import RoundTotals, lloyd_round
-from shoptrail.ml.seeding import ring_sample, starting_centres
+from shoptrail.ml.lloyd import Totals, assign_all, converge, packed_blocks
+from shoptrail.ml.seeding import starting_centres
 from shoptrail.sources import files
 from shoptrail.sources.workspace import materialize, temporary_tables
 
-logger = logging.getLogger(__name__)
-
 # Centres that move less than this have the same points as before.
 _AT_REST = 1e-12
 
@@ -31,7 +29,7 @@ class KMeansSettings:
     """How hard to search. A fit stops once moving on saves under ``tolerance`` of its cost."""
 
     starts: int = 10
-    max_rounds: int = 300
+    max_iterations: int = 300
     tolerance: float = 1e-4
     seed: int = 42
 
@@ -74,67 +72,54 @@ class Clustering:
 
 
 @contextmanager
-def _weighted_points(vectors: DataFrame) -> Iterator[DataFrame]:
-    """The distinct vectors with their counts, stored against executor loss and cached for speed."""
+def _prepared(vectors: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The distinct vectors with their counts, stored; and the same as cached blocks.
+
+    Blocks that are lost with an executor are rebuilt from the stored table.
+    """
     with temporary_tables(vectors.sparkSession):
         points = materialize(vectors.groupBy("features").agg(F.count("*").alias("weight")))
+        blocks = packed_blocks(points).persist()
         try:
-            yield points.persist()
+            yield points, blocks
         finally:
-            points.unpersist()
+            blocks.unpersist()
 
 
-def _finished(centres: np.ndarray, totals: RoundTotals) -> Clustering:
+def _finished(centres: np.ndarray, totals: Totals) -> Clustering:
     order = np.argsort(-totals.weights, kind="stable")
     sizes = [round(weight) for weight in totals.weights[order]]
     return Clustering(centres[order], sizes, float(totals.costs.sum()))
 
 
-def _converge(
-    points: DataFrame, moving: list[np.ndarray], settings: KMeansSettings
-) -> Iterator[Clustering]:
-    for number in range(1, settings.max_rounds + 1):
-        if not moving:
-            return
-        logger.debug("Pass %d advances %d k-means fits", number, len(moving))
-        results = zip(moving, lloyd_round(points, moving), strict=True)
-        moving = []
-        for centres, totals in results:
-            converged = totals.saving() <= settings.tolerance * totals.costs.sum()
-            if converged or number == settings.max_rounds:
-                yield _finished(centres, totals)
-            else:
-                moving.append(centres + totals.shifts())
-
-
 def fit_kmeans(
     vectors: DataFrame, ks: Iterable[int], settings: KMeansSettings = KMeansSettings()
 ) -> dict[int, Clustering]:
     """The cheapest clustering of all the rows for each k; none if there are no rows."""
-    with _weighted_points(vectors) as points:
+    with _prepared(vectors) as (points, blocks):
         if points.isEmpty():
             return {}
-        sample, weights = ring_sample(points, settings.seed)
-        starts = [
-            starting_centres(sample, weights, k, np.random.default_rng([settings.seed, k, start]))
-            for k in sorted(set(ks))
-            for start in range(settings.starts)
-        ]
-        fits = list(_converge(points, starts, settings))
+        starts = starting_centres(
+            points, sorted(set(ks)), settings.starts, settings.tolerance, settings.seed
+        )
+        results = converge(
+            partial(assign_all, blocks), starts, settings.max_iterations, settings.tolerance
+        )
+        fits = [_finished(centres, totals) for centres, totals in results]
     best: dict[int, Clustering] = {}
     for fit in sorted(fits, key=lambda fit: (len(fit.sizes), fit.sizes.count(0), fit.cost)):
         best.setdefault(len(fit.sizes), fit)
     return best
 
 
-def refine_centres(vectors: DataFrame, centres: np.ndarray, max_rounds: int) -> np.ndarray:
+def refine_centres(vectors: DataFrame, centres: np.ndarray, max_iterations: int) -> np.ndarray:
     """Run k-means from given centres, keeping their order, until assignments repeat.
 
-    Returns the centres that the last round assigns to.
+    Returns the centres that the last iteration assigns to.
     """
-    with _weighted_points(vectors) as points:
-        for _ in range(max_rounds - 1):
-            shifts = lloyd_round(points, [centres])[0].shifts()
+    with _prepared(vectors) as (_, blocks):
+        for _ in range(max_iterations - 1):
+            shifts = assign_all(blocks, [centres])[0].shifts()
             if np.abs(shifts).max() <= _AT_REST:
                 break
             centres = centres + shifts

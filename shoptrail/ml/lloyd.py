@@ -1,12 +1,13 @@
-"""One round of Lloyd's algorithm for many sets of centres in a single pass over the points."""
+"""Lloyd's algorithm for many sets of centres at once, with one pass over the points per step."""
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -16,19 +17,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Distances this close, relative to their size, differ only by rounding and count as a tie.
 _TIE = 1e-13
 
+# A block and its working arrays fit into a processor's cache.
+_BLOCK_ROWS = 2_000
 
-class RoundTotals(NamedTuple):
+
+class Totals(NamedTuple):
     """Per centre: the weight of its points, their squared distances, and their summed offsets."""
 
     weights: np.ndarray
     costs: np.ndarray
     offsets: np.ndarray
 
-    @classmethod
-    def unpack(cls, table: np.ndarray) -> "RoundTotals":
-        """Name the columns of a table made by ``block_totals``."""
-        return cls(table[:, 0], table[:, 1], table[:, 2:])
-
     def shifts(self) -> np.ndarray:
         """What moves each centre to the mean of its points. A centre without points stays."""
         return self.offsets / np.where(self.weights > 0, self.weights, 1)[:, None]
@@ -38,10 +37,15 @@ class RoundTotals(NamedTuple):
         return float((self.shifts() * self.offsets).sum())
 
 
-def block_totals(
-    points: np.ndarray, weights: np.ndarray, candidates: Sequence[np.ndarray]
-) -> np.ndarray:
+def as_block(points: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Points as a matrix with a row each: its weight, then its features."""
+    features = pc.list_flatten(points["features"]).to_numpy().reshape(points.num_rows, -1)
+    return np.column_stack([points["weight"].to_numpy(), features])
+
+
+def _block_totals(block: np.ndarray, candidates: Sequence[np.ndarray]) -> np.ndarray:
     """Assign a block of points under each set of centres; one row of totals per centre."""
+    weights, points = block[:, 0], block[:, 1:]
     # Measuring from amid the centres keeps the products accurate for data far from zero.
     origin = np.median(np.vstack(candidates), axis=0)
     near = points - origin
@@ -59,37 +63,71 @@ def block_totals(
     return np.vstack(tables)
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """An Arrow column of equally long lists as a matrix with a row per list."""
-    lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+def _per_candidate(cells: np.ndarray, candidates: Sequence[np.ndarray]) -> list[Totals]:
+    ends = np.cumsum([len(centres) for centres in candidates])
+    tables = np.split(cells.reshape(ends[-1], -1), ends[:-1])
+    return [Totals(table[:, 0], table[:, 1], table[:, 2:]) for table in tables]
+
+
+def assign_block(block: np.ndarray, candidates: Sequence[np.ndarray]) -> list[Totals]:
+    """Assign each point of a block to its nearest centre, separately for each set of centres."""
+    return _per_candidate(_block_totals(block, candidates), candidates)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _BLOCK_ROWS):
+            yield pa.record_batch({"block": [as_block(batch.slice(start, _BLOCK_ROWS)).tobytes()]})
+
+
+def packed_blocks(points: DataFrame) -> DataFrame:
+    """The points as binary blocks, which a pass can use without converting each number."""
+    return points.select("weight", "features").mapInArrow(_pack, "block binary")
 
 
 def _partition_totals(
     candidates: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    totals = sum(
-        block_totals(as_matrix(batch["features"]), batch["weight"].to_numpy(), candidates)
-        for batch in batches
-        if batch.num_rows
-    )
-    if isinstance(totals, np.ndarray):
-        yield pa.record_batch({"cell": np.arange(totals.size), "value": totals.ravel()})
+    features = candidates[0].shape[1]
+    totals = np.zeros((sum(map(len, candidates)), features + 2))
+    for batch in batches:
+        for packed in batch["block"]:
+            block = np.frombuffer(packed.as_buffer()).reshape(-1, features + 1)
+            totals += _block_totals(block, candidates)
+    yield pa.record_batch({"cell": np.arange(totals.size), "value": totals.ravel()})
 
 
-def lloyd_round(points: DataFrame, candidates: Sequence[np.ndarray]) -> list[RoundTotals]:
-    """Assign every weighted point to its nearest centre, separately for each set of centres.
+def assign_all(blocks: DataFrame, candidates: Sequence[np.ndarray]) -> list[Totals]:
+    """``assign_block`` over all packed blocks, as one Spark job.
 
     Tasks emit, and Spark sums, a fixed number of cells: centres times (features + 2).
     """
     cells = (
-        points.select("features", "weight")
-        .mapInArrow(partial(_partition_totals, candidates), "cell bigint, value double")
+        blocks.mapInArrow(partial(_partition_totals, candidates), "cell bigint, value double")
         .groupBy("cell")
         .sum("value")
         .toArrow()
-        .sort_by("cell")
     )
-    ends = np.cumsum([len(centres) for centres in candidates])
-    table = cells.column(1).to_numpy().reshape(ends[-1], -1)
-    return [RoundTotals.unpack(part) for part in np.split(table, ends[:-1])]
+    return _per_candidate(cells.sort_by("cell").column(1).to_numpy(), candidates)
+
+
+def converge(
+    assign: Callable[[Sequence[np.ndarray]], list[Totals]],
+    moving: Sequence[np.ndarray],
+    max_iterations: int,
+    tolerance: float,
+) -> Iterator[tuple[np.ndarray, Totals]]:
+    """Advance all sets of centres together, and yield each with its totals as it comes to rest.
+
+    A set rests once moving on would save no more than ``tolerance`` of its cost.
+    """
+    for iteration in range(1, max_iterations + 1):
+        if not moving:
+            return
+        results = zip(moving, assign(moving), strict=True)
+        moving = []
+        for centres, totals in results:
+            if totals.saving() <= tolerance * totals.costs.sum() or iteration == max_iterations:
+                yield centres, totals
+            else:
+                moving.append(centres + totals.shifts())

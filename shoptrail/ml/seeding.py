@@ -6,13 +6,15 @@ whom a uniform sample would miss, can still start a cluster of their own.
 """
 
 import math
+from collections.abc import Iterable
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.vectors import squared_distance, vector_literal
-from shoptrail.ml.lloyd import RoundTotals, as_matrix, block_totals
+from shoptrail.ml.lloyd import as_block, assign_block, converge
 from shoptrail.sources.tables import small_table
 
 # The sample is a hundredth of the points, within these bounds. A larger one starts closer to the
@@ -20,11 +22,11 @@ from shoptrail.sources.tables import small_table
 _SMALLEST_SAMPLE = 1_000
 _LARGEST_SAMPLE = 20_000
 
-_SETTLING_ROUNDS = 20
+_SETTLING_STEPS = 20
 
 
-def ring_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A sample of distinct weighted points, and the weight that each stands for."""
+def _ring_sample(points: DataFrame, seed: int) -> np.ndarray:
+    """A block of sampled points, each weighted by the points that it stands for."""
     # Hashing at single precision keeps the draws the same when sums differ in their last digit.
     hashed = F.xxhash64(F.lit(seed), F.col("features").cast("array<float>"))
     drawn = points.withColumn("draw", F.shiftrightunsigned(hashed, 11) / 2.0**53)
@@ -51,13 +53,12 @@ def ring_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
         .limit(2 * wanted)
         .toArrow()
     )
-    return as_matrix(sample["features"]), sample["weight"].to_numpy()
+    return as_block(sample)
 
 
-def starting_centres(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ on the sample, then a few rounds there to save rounds over all points."""
+def _spread_out(block: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: each new centre is the best of a few points drawn by their distance."""
+    weights, sample = block[:, 0], block[:, 1:]
     tries = 2 + int(math.log(k))
     chosen = [random.choice(len(sample), p=weights / weights.sum())]
     gaps = ((sample - sample[chosen[0]]) ** 2).sum(axis=1)
@@ -68,11 +69,22 @@ def starting_centres(
         best = (narrowed @ weights).argmin()
         chosen.append(offers[best])
         gaps = narrowed[best]
+    return sample[chosen]
+
 
-    centres = sample[chosen]
-    for _ in range(_SETTLING_ROUNDS):
-        totals = RoundTotals.unpack(block_totals(sample, weights, [centres]))
-        if math.isclose(totals.costs.sum() - totals.saving(), totals.costs.sum()):
-            break
-        centres = centres + totals.shifts()
-    return centres
+def starting_centres(
+    points: DataFrame, ks: Iterable[int], starts: int, tolerance: float, seed: int
+) -> list[np.ndarray]:
+    """Several sets of centres for each k, settled on the sample to save passes over all points.
+
+    ``points`` holds distinct ``features`` with their ``weight``. The sets for one k are the same
+    whichever other values of k are asked for.
+    """
+    block = _ring_sample(points, seed)
+    spread = [
+        _spread_out(block, k, np.random.default_rng([seed, k, start]))
+        for k in ks
+        for start in range(starts)
+    ]
+    settled = converge(partial(assign_block, block), spread, _SETTLING_STEPS, tolerance)
+    return [centres for centres, _ in settled]

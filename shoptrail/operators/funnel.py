@@ -1,7 +1,6 @@
 """The path from page view to purchase, in events, in visitors and in order."""
 
 from collections.abc import Iterable
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,6 +14,7 @@ from shoptrail.functions.times import hour_start, seconds_between
 from shoptrail.operators.ordering import OrderedGroups, greatest_before
 from shoptrail.operators.skew import HotKeys
 from shoptrail.schema import ADD_TO_CART, CLICK, PAGE_VIEW, PURCHASE, TIME_ORDER, struct_of
+from shoptrail.sources.workspace import materialize
 
 
 class Stage(NamedTuple):
@@ -165,11 +165,6 @@ def visitor_funnel(log: DataFrame) -> DataFrame:
     return reached.agg(*totals).select(_as_rows(records))
 
 
-def _without_premature(stage: Stage, steps: DataFrame) -> DataFrame:
-    """Leave out the stage's events that come before the previous stage was reached."""
-    return steps.where((F.col("stage_order") != stage.order) | F.col("ready"))
-
-
 def _stage_arrivals(log: DataFrame) -> DataFrame:
     """When each session reached each stage in order, as a column per stage."""
     events = log.dropna(subset=["session_id", "timestamp"]).select(
@@ -183,11 +178,12 @@ def _stage_arrivals(log: DataFrame) -> DataFrame:
         .select("session_id", "first.*")
     )
     later = events.where("stage_order > 1")
-    hot = HotKeys.find(later, "session_id")
-    steps = OrderedGroups.of(first_views.unionByName(later), hot, TIME_ORDER)
+    relevant, hot = first_views.unionByName(later), HotKeys.find(later, "session_id")
+    # Slicing reads its input several times.
+    steps = OrderedGroups.of(materialize(relevant) if hot else relevant, hot, TIME_ORDER)
     for before, stage in pairwise(STAGES):
         steps = steps.look_back("ready", greatest_before(F.col("stage_order") == before.order))
-        steps = steps.transform(partial(_without_premature, stage))
+        steps = steps.where((F.col("stage_order") != stage.order) | F.col("ready"))
     arrivals = [
         F.min(F.when(F.col("stage_order") == stage.order, F.col("timestamp"))).alias(stage.column)
         for stage in STAGES

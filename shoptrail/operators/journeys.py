@@ -63,7 +63,7 @@ def _session_paths(log: DataFrame) -> DataFrame:
     return (
         _in_session_order(_page_views(log).drop("user_id"))
         .look_back("before", previous("page_category"))
-        .transform(lambda views: views.where(changed))
+        .where(changed)
         .look_back("earlier", previous("before.page_category"))
         .rows()
         .where(F.isnotnull("earlier"))

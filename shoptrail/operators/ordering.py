@@ -16,6 +16,7 @@ from shoptrail.operators.skew import HotKeys
 from shoptrail.sources.workspace import materialize
 
 _SLICE = "_slice"
+_UNSLICED = -1
 
 
 class LookBack(NamedTuple):
@@ -65,56 +66,53 @@ def total_before(column: Column) -> LookBack:
 class OrderedGroups:
     """Rows grouped by non-null keys, in an order that is unique within each group.
 
-    Steps can be chained; they share one shuffle and one sort of the ordinary groups.
+    Steps can be chained; they share one shuffle and one sort.
     """
 
+    table: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    ordinary: DataFrame
-    sliced: DataFrame | None = None
+    sliced: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> "OrderedGroups":
         """Group the rows by the key columns of ``hot`` and slice the groups that it lists."""
         if not hot:
-            return cls(hot.keys, tuple(order), rows)
+            return cls(rows, hot.keys, tuple(order))
         ordinary, heavy = hot.separate(rows)
-        ranges = heavy.repartitionByRange(*hot.keys, *order)
+        ranges = heavy.repartitionByRange(hot.pieces, *hot.keys, *order)
         # Range bounds are sampled anew on every evaluation, so the slices must be stored.
-        sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(hot.keys, tuple(order), ordinary, sliced)
+        slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        table = ordinary.withColumn(_SLICE, F.lit(_UNSLICED)).unionByName(slices)
+        return cls(table, hot.keys, tuple(order), sliced=True)
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
-        """Apply a step that filters rows or adds columns, row by row."""
-        sliced = None if self.sliced is None else step(self.sliced)
-        return replace(self, ordinary=step(self.ordinary), sliced=sliced)
+    def where(self, condition: Column) -> "OrderedGroups":
+        """Keep some rows. Later steps look back over the kept rows only."""
+        return replace(self, table=self.table.where(condition))
 
     def look_back(self, name: str, figure: LookBack) -> "OrderedGroups":
         """Add a column with a figure over the earlier rows of each row's group."""
-        in_group = Window.partitionBy(*self.keys).orderBy(*self.order)
-        ordinary = self.ordinary.withColumn(name, figure.over_earlier(figure.value, in_group))
-        sliced = None if self.sliced is None else self._look_across_slices(name, figure)
-        return replace(self, ordinary=ordinary, sliced=sliced)
+        parts = [*self.keys, _SLICE] if self.sliced else list(self.keys)
+        in_part = Window.partitionBy(parts).orderBy(*self.order)
+        table = self.table.withColumn(name, figure.over_earlier(figure.value, in_part))
+        if self.sliced:
+            table = (
+                table.join(F.broadcast(self._carried(figure)), parts, "left")
+                .withColumn(name, figure.combine(F.col(name), F.col("_carried")))
+                .select(table.columns)
+            )
+        return replace(self, table=table)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
-        if self.sliced is None:
-            return self.ordinary
-        return self.ordinary.unionByName(self.sliced.drop(_SLICE))
+        return self.table.drop(_SLICE)
 
-    def _look_across_slices(self, name: str, figure: LookBack) -> DataFrame:
-        slice_key = [*self.keys, _SLICE]
-        in_slice = Window.partitionBy(*slice_key).orderBy(*self.order)
+    def _carried(self, figure: LookBack) -> DataFrame:
+        """What each slice inherits: at most a row per range partition plus one per hot key."""
         over_slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        # At most one row per range partition plus one per hot key, whatever the size of the data.
-        carried = (
-            self.sliced.groupBy(*slice_key)
-            .agg(figure.of_slice(figure.value, F.struct(*self.order)).alias("_whole"))
-            .select(*slice_key, figure.over_earlier(F.col("_whole"), over_slices).alias("_carried"))
-        )
         return (
-            self.sliced.withColumn(name, figure.over_earlier(figure.value, in_slice))
-            .join(F.broadcast(carried), slice_key, "left")
-            .withColumn(name, figure.combine(F.col(name), F.col("_carried")))
-            .drop("_carried")
+            self.table.where(F.col(_SLICE) != _UNSLICED)
+            .groupBy(*self.keys, _SLICE)
+            .agg(figure.of_slice(figure.value, F.struct(*self.order)).alias("_carried"))
+            .withColumn("_carried", figure.over_earlier(F.col("_carried"), over_slices))
         )

@@ -21,6 +21,9 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # ten-thousandth of the rows and is processed exactly, like every ordinary key.
 MAX_HOT_KEYS = 10_000
 
+# Several small pieces even out better over hashed partitions than one large piece each.
+_PIECES_PER_TASK = 4
+
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _HASH, _WAYS, _SALT = "_key_hash", "_ways", "_salt"
 
@@ -38,12 +41,14 @@ def _key_hash(keys: tuple[str, ...]) -> Column:
 class HotKeys:
     """The heaviest values of some key columns, null included.
 
-    They are estimated from a sample. The estimate only decides where rows are processed; every
-    row is processed, and results are the same whichever keys count as hot.
+    ``ways`` lists into how many pieces each is split, and ``pieces`` is the number for all of
+    them together. Both are estimated from a sample, which only decides where rows are processed:
+    every row is processed, and results are the same whichever keys count as hot.
     """
 
     keys: tuple[str, ...]
     ways: DataFrame | None = None
+    pieces: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: str) -> "HotKeys":
@@ -63,9 +68,13 @@ class HotKeys:
         )
         if not heaviest:
             return cls(keys)
-        # Many small pieces even out better over hashed partitions than a few large ones.
-        ways = [(key_hash, math.ceil(8 * count / sampled)) for key_hash, count in heaviest]
-        return cls(keys, small_table(spark, ways, f"{_HASH} bigint, {_WAYS} int"))
+        most = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ways = {
+            key_hash: min(math.ceil(_PIECES_PER_TASK * count / sampled), most)
+            for key_hash, count in heaviest
+        }
+        table = small_table(spark, ways.items(), f"{_HASH} bigint, {_WAYS} int")
+        return cls(keys, table, min(sum(ways.values()), most))
 
     def __bool__(self) -> bool:
         return self.ways is not None
@@ -87,8 +96,7 @@ class HotKeys:
         keys = list(self.keys)
         if not self:
             return rows.join(lookup, keys, how)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ways = F.least(F.coalesce(_WAYS, F.lit(1)), F.lit(8 * partitions))
+        ways = F.coalesce(_WAYS, F.lit(1))
         identity = ["event_seq"] if "event_seq" in rows.columns else rows.columns
         salt = F.pmod(F.hash(*map(column_named, identity)), ways)
         every_salt = F.explode(F.sequence(F.lit(0), ways - 1))

@@ -19,12 +19,13 @@ def conversion_by_time(log: DataFrame) -> DataFrame:
     return (
         log.where(F.isnotnull("timestamp"))
         .groupBy(
-            F.hour("timestamp").alias("hour_of_day"), F.dayname("timestamp").alias("day_of_week")
+            F.hour("timestamp").alias("hour_of_day"), F.weekday("timestamp").alias("day_of_week")
         )
         .agg(
             F.count("*").alias("total_events"),
             F.count_if(is_event(PURCHASE)).alias("conversions"),
         )
+        .withColumn("day_of_week", F.lit(list(WEEKDAYS))[F.col("day_of_week")])
         .transform(with_purchase_rate)
     )
 

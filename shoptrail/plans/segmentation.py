@@ -154,7 +154,7 @@ def assign_users(profiles: DataFrame, out: RunFolder) -> DataFrame:
 
 
 def refine_segments(
-    vectors: DataFrame, feature_count: int, prior: DataFrame, max_rounds: int = 20
+    vectors: DataFrame, feature_count: int, prior: DataFrame, max_iterations: int = 20
 ) -> DataFrame:
     """Let earlier segments settle on current behaviour, keeping their numbers.
 
@@ -172,7 +172,7 @@ def refine_segments(
     starts = dict(sorted(collect_categories(means)))
     cluster = F.lit(None)
     if starts:
-        centres = refine_centres(users, np.array(list(starts.values())), max_rounds)
+        centres = refine_centres(users, np.array(list(starts.values())), max_iterations)
         users = with_nearest_centre(users, centres)
         cluster = F.lit(list(starts))[F.col("cluster")]
     return users.select(

@@ -11,12 +11,10 @@ from shoptrail.functions.text import column_named
 from shoptrail.schema import LOG_SCHEMA
 from shoptrail.sources import files
 
-# RFC 4180 quoting. Spark's defaults give a meaning to backslashes and to NUL characters.
-DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-# Nothing is trimmed, and times keep their microseconds.
+# RFC 4180. Spark's defaults give backslashes and NULs a meaning, trim blanks and round times.
 _DIALECT = {
-    **DOUBLED_QUOTES,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "header": True,
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,

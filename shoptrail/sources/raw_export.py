@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import parse_decimal
 from shoptrail.functions.times import parse_timestamp
 from shoptrail.schema import EXPORT_LINES_SCHEMA, LOG_SCHEMA
-from shoptrail.sources.csv_files import DOUBLED_QUOTES
 from shoptrail.sources.tables import small_table
 
 RECORD_FIELDS = tuple(name for name in LOG_SCHEMA.names if name != "event_seq")
@@ -35,13 +34,11 @@ NULL_MARKERS = (
     "-1.#QNAN",
 )
 
-# Spark's CSV parser forgives stray quotes, so a record's shape is checked on its own. The
-# quantifiers are possessive, which keeps matching linear and off the stack for long fields.
+# A field is wholly quoted with inner quotes doubled, or free of quotes. The quantifiers are
+# possessive, which keeps matching linear and off the stack for long fields.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RECORD_FIELDS) - 1}}}\z"
 
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in RECORD_FIELDS)
-
 # A line id holds the file's number above this many bits of position, enough for 1 TiB files.
 _POSITION_BITS = 40
 
@@ -77,42 +74,39 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _unless_missing(name: str) -> Column:
-    return F.expr(f"CASE WHEN {name} NOT IN {NULL_MARKERS} THEN {name} END")
-
+def _split_fields(line: Column) -> Column:
+    """A line's fields without their quotes; null if its quoting is broken.
 
-def _fields_by_pattern(line: Column) -> Column:
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    unquoted = [F.regexp_replace(fields[i], r'\A"|"("?)', "$1") for i in range(len(RECORD_FIELDS))]
-    return F.struct(*[field.alias(name) for field, name in zip(unquoted, RECORD_FIELDS)])
+    Spark's own CSV parser would repair stray quotes instead of reporting them. Most lines hold
+    no quote at all and need only a split.
+    """
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    unquoted = F.transform(written, lambda field: F.regexp_replace(field, r'\A"|"("?)', "$1"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), unquoted)
 
 
-def _fields(line: Column) -> Column:
-    """A struct of a record's fields as text; null if the line is not shaped like a record."""
-    # from_csv takes U+FFFF for a line end and would garble that record and the next.
-    parsed = F.when(line.contains("\uffff"), _fields_by_pattern(line)).otherwise(
-        F.from_csv(line, _TEXT_SCHEMA, DOUBLED_QUOTES)
-    )
-    return F.when(line.rlike(_RECORD), parsed)
+def _field_text(position: int) -> Column:
+    field = f"get(fields, {position})"
+    return F.expr(f"if({field} IN {NULL_MARKERS}, NULL, {field})")
 
 
 def _checked_records(lines: DataFrame) -> DataFrame:
     """The lines other than headers and empty ones, with typed fields and a reason if broken."""
     line = F.col("line")
-    # Filters are not pushed through a generator, so each line is parsed once however it is used.
-    record = F.explode(F.array(_fields(line)))
-    records = lines.where(~line.isin("", HEADER)).withColumn("record", record)
-    text = records.select("*", "record.*").withColumns(
-        {name: _unless_missing(name) for name in RECORD_FIELDS}
-    )
     timestamp = parse_timestamp(F.col("timestamp"))
     time_spent = parse_decimal(F.col("time_spent"))
     reason = (
-        F.when(F.isnull("record"), "fields")
+        F.when(~F.array_size("fields").eqNullSafe(len(RECORD_FIELDS)), "fields")
         .when(F.isnotnull("timestamp") & F.isnull(timestamp), "timestamp")
         .when(F.isnotnull("time_spent") & F.isnull(time_spent), "time_spent")
     )
-    return text.withColumns({"timestamp": timestamp, "time_spent": time_spent, "reason": reason})
+    return (
+        lines.where(~line.isin("", HEADER))
+        # Filters are not pushed through a generator, so each line is split once however it is used.
+        .withColumn("fields", F.explode(F.array(_split_fields(line))))
+        .withColumns({name: _field_text(position) for position, name in enumerate(RECORD_FIELDS)})
+        .withColumns({"timestamp": timestamp, "time_spent": time_spent, "reason": reason})
+    )
 
 
 def parse_export(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -125,15 +125,15 @@ def textbook_kmeans_cost(points: np.ndarray, k: int, starts: int = 10) -> float:
         while len(centres) < k:
             gaps = squared_distances(points, centres).min(axis=1)
             centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
-        labels = textbook_lloyd(points, centres, max_rounds=300)
+        labels = textbook_lloyd(points, centres, max_iterations=300)
         costs.append(cost_around_own_means(points, labels))
     return min(costs)
 
 
-def textbook_lloyd(points: np.ndarray, start: np.ndarray, max_rounds: int) -> np.ndarray:
+def textbook_lloyd(points: np.ndarray, start: np.ndarray, max_iterations: int) -> np.ndarray:
     """The last assignment of Lloyd's algorithm, which stops when one repeats."""
     centres, labels = start.copy(), None
-    for _ in range(max_rounds):
+    for _ in range(max_iterations):
         before, labels = labels, squared_distances(points, centres).argmin(axis=1)
         if np.array_equal(before, labels):
             break

@@ -54,14 +54,14 @@ def test_a_hot_key_is_joined_in_every_task(events):
 def test_sliced_windows_equal_plain_ones(events):
     events, order, value = events.dropna(subset=["key"]), ["time", "event_seq"], F.col("value")
     groups = OrderedGroups.of(events, HotKeys.find(events, "key"), order)
-    slice_sizes = [size for _, size in rows_of(groups.sliced.groupBy("_slice").count())]
-    assert len(slice_sizes) == 4 and max(slice_sizes) < 150
+    windows = rows_of(groups.table.groupBy("key", "_slice").count(), "count")
+    assert max(windows) < (50,)
 
-    # This filter empties a whole slice, which the later ones must see past.
-    keep = "event_seq NOT BETWEEN 200 AND 700"
+    # This filter empties whole slices, which the later ones must see past.
+    keep = ~F.col("event_seq").between(200, 700)
     result = (
         groups.look_back("top", greatest_before(value))
-        .transform(lambda rows: rows.where(keep))
+        .where(keep)
         .look_back("before", previous("value"))
         .look_back("total", total_before(value))
     )

@@ -54,4 +54,4 @@ def test_only_the_opening_of_a_session_is_shuffled(log):
 def test_an_export_line_is_parsed_once_and_never_shuffled(spark, small_dir):
     for table in parse_export(load(spark, small_dir, "click_export")):
         plan = physical_plan(table)
-        assert plan.count("from_csv") == 1 and "Exchange" not in plan
+        assert plan.count("split(") == 1 and "Exchange" not in plan

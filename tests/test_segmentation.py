@@ -71,7 +71,7 @@ def test_lone_outliers_of_very_different_sizes_get_their_own_clusters(spark):
 
 def test_copies_count_and_fewer_vectors_than_centres_cost_nothing(spark):
     vectors = as_table(spark, [[0]] * 997 + [[1e-3], [5], [5]])
-    fits = fit_kmeans(vectors, [1, 3, 4], KMeansSettings(max_rounds=1))
+    fits = fit_kmeans(vectors, [1, 3, 4], KMeansSettings(max_iterations=1))
     assert fits[1].centres[0, 0] == pytest.approx(0.010001)
     assert (fits[3].sizes, fits[3].cost) == ([997, 2, 1], 0)
     assert (fits[4].sizes, fits[4].cost) == ([997, 2, 1, 0], 0)
@@ -145,7 +145,7 @@ def test_refining_equals_plain_lloyd_from_the_prior_means(spark, request, folder
     prior = [listed.get(user) for user in users]
     clusters = sorted(set(prior) - {None})
     start = np.array([points[np.array(prior) == cluster].mean(axis=0) for cluster in clusters])
-    now = [clusters[label] for label in textbook_lloyd(points, start, max_rounds=20)]
+    now = [clusters[label] for label in textbook_lloyd(points, start, max_iterations=20)]
     assert rows_of(segments.refine_prior_segments(spark, data_dir)) == [
         (user, old, new, None if old is None else int(old != new))
         for user, old, new in zip(users, prior, now, strict=True)
