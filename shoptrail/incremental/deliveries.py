@@ -2,14 +2,16 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.incremental.keyed_table import KeyedTable
+from shoptrail.operators.key_sets import KeySet
 from shoptrail.operators.sessions import session_examples
 from shoptrail.operators.users import user_profile
 from shoptrail.schema import FEED_SCHEMA, UNKNOWN
-from shoptrail.sources.keyed_table import KeyedTable
 from shoptrail.sources.workspace import materialize, temporary_tables
 
 
@@ -50,22 +52,30 @@ def event_table(spark: SparkSession, path: str, history: DataFrame | None = None
 
 @dataclass(frozen=True)
 class Change:
-    """What one batch does to the log."""
+    """What one batch does to the log: the event versions that it adds and those they replace."""
 
     delivered: DataFrame
     added: DataFrame
     removed: DataFrame
-    log_after: DataFrame
+    log_before: DataFrame
 
+    @cached_property
+    def log_after(self) -> DataFrame:
+        """The log as it will be once the batch is committed."""
+        unchanged = KeySet(self.removed.select("event_seq")).drop(self.log_before)
+        return unchanged.unionByName(self.added)
+
+    @property
     def touched(self) -> DataFrame:
         """The event versions that enter the log and those that leave it."""
         return self.added.unionByName(self.removed)
 
 
 def _change_made_by(batch: DataFrame, stored: DataFrame) -> Change | None:
-    delivered_ids = batch.select("event_seq").distinct()
-    known = stored.join(delivered_ids, "event_seq", "left_semi").select(
-        "event_seq", F.struct(*FEED_SCHEMA.names).alias("stored")
+    known = (
+        KeySet(batch.select("event_seq"))
+        .keep(stored)
+        .select("event_seq", F.struct(*FEED_SCHEMA.names).alias("stored"))
     )
     winners = materialize(
         latest_versions(batch)
@@ -74,12 +84,11 @@ def _change_made_by(batch: DataFrame, stored: DataFrame) -> Change | None:
     )
     if winners.isEmpty():
         return None
-    added = winners.drop("stored")
     return Change(
         delivered=batch,
-        added=added,
+        added=winners.drop("stored"),
         removed=winners.where(F.isnotnull("stored")).select("stored.*"),
-        log_after=stored.join(added, "event_seq", "left_anti").unionByName(added),
+        log_before=stored,
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from shoptrail.operators.key_sets import KeySet
 from shoptrail.sources import files
 from shoptrail.sources.tables import small_table
 
@@ -61,7 +62,7 @@ class KeyedTable:
         commit = self.last_commit()
         full = self._read_full(commit.last_full_version)
         if commit.version == commit.last_full_version:
-            return full
+            return small_table(self.spark, [], self.schema) if full is None else full
         keys = list(self.keys)
         changes = self._read_versions(
             range(commit.last_full_version + 1, commit.version + 1),
@@ -75,7 +76,9 @@ class KeyedTable:
             .where(~F.col(_DELETED))
             .select(*self.schema.names)
         )
-        return latest.unionByName(full.join(changes.select(keys), keys, "left_anti"))
+        if full is None:
+            return latest
+        return latest.unionByName(KeySet(changes.select(keys)).drop(full))
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make these rows, which may derive from the current ones, the whole table."""
@@ -116,9 +119,6 @@ class KeyedTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, versions))
 
-    def _read_full(self, version: int) -> DataFrame:
-        if version:
-            return self._read_versions([version], self.schema).select(*self.schema.names)
-        if self.initial is not None:
-            return self.initial.select(*self.schema.names)
-        return small_table(self.spark, [], self.schema)
+    def _read_full(self, version: int) -> DataFrame | None:
+        rows = self._read_versions([version], self.schema) if version else self.initial
+        return None if rows is None else rows.select(*self.schema.names)

@@ -1,8 +1,7 @@
 """Tables that follow the log by recomputing only the rows that a delivery affects.
 
 A correction can take away a session's first or last event, so figures are recomputed from the
-affected keys' events instead of being adjusted. The affected keys are stored before they are
-joined to the log: if they are few, Spark sees that and filters the log without shuffling it.
+affected keys' events instead of being adjusted. That also makes a repeated refresh harmless.
 """
 
 from abc import ABC, abstractmethod
@@ -13,15 +12,16 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from shoptrail.functions.text import known_user
 from shoptrail.incremental.deliveries import Change
+from shoptrail.incremental.keyed_table import KeyedTable
 from shoptrail.operators.funnel import daily_funnel, period_funnel_schema
+from shoptrail.operators.key_sets import KeySet
 from shoptrail.operators.sessions import SESSION_SCHEMA, session_summary
-from shoptrail.operators.skew import HotKeys, spread_join
 from shoptrail.operators.users import PROFILE_SCHEMA, user_profile
-from shoptrail.sources.keyed_table import KeyedTable
+from shoptrail.sources.tables import small_table
 from shoptrail.sources.workspace import materialize
 
 
-def distinct_sessions(events: DataFrame) -> DataFrame:
+def _sessions_of(events: DataFrame) -> DataFrame:
     """The non-null session ids of some events, stored."""
     return materialize(events.select("session_id").dropna().distinct())
 
@@ -59,8 +59,8 @@ class SessionTable(DerivedTable):
         return session_summary(log).withColumn("refreshed", F.lit(0))
 
     def refresh(self, change: Change) -> None:
-        affected = distinct_sessions(change.delivered.unionByName(change.removed))
-        events = spread_join(change.log_after, affected, "session_id", "left_semi")
+        affected = _sessions_of(change.delivered.unionByName(change.removed))
+        events = KeySet(affected).keep(change.log_after)
         self.table.upsert(self.compute(events).withColumn("refreshed", F.lit(1)), stale=affected)
 
 
@@ -75,17 +75,10 @@ class ProfileTable(DerivedTable):
 
     def refresh(self, change: Change) -> None:
         log = change.log_after.withColumn("user_id", known_user())
-        hot_sessions = HotKeys.find(log, "session_id")
-        bystanders = hot_sessions.join(log, distinct_sessions(change.touched()), "left_semi")
-        affected = materialize(
-            change.touched().unionByName(bystanders).select(known_user()).distinct()
-        )
-        their_events = materialize(
-            spread_join(log, affected, "user_id", "left_semi").select(
-                "user_id", "session_id", "device_type", "referrer"
-            )
-        )
-        their_sessions = hot_sessions.join(log, distinct_sessions(their_events), "left_semi")
+        bystanders = KeySet(_sessions_of(change.touched)).keep(log)
+        affected = materialize(change.touched.unionByName(bystanders).select(known_user()).distinct())
+        their_events = KeySet(affected).keep(log)
+        their_sessions = KeySet(_sessions_of(their_events)).keep(log)
         profiles = user_profile(their_events, session_summary(their_sessions))
         self.table.upsert(profiles, stale=affected)
 
@@ -102,9 +95,13 @@ class DailyFunnelTable(DerivedTable):
 
     def refresh(self, change: Change) -> None:
         event_date = F.to_date("timestamp")
-        affected = change.touched().select(event_date.alias("event_date")).dropna().distinct()
-        # The broadcast holds at most one row per calendar day.
-        events = change.log_after.join(
+        # At most one row per calendar day.
+        dates = sorted(change.touched.select(event_date).dropna().distinct().collect())
+        if not dates:
+            return
+        affected = small_table(self.table.spark, dates, "event_date date")
+        # Unlike the join, the range reaches the scan and skips the files of other periods.
+        events = change.log_after.where(event_date.between(dates[0][0], dates[-1][0])).join(
             F.broadcast(affected), event_date == F.col("event_date"), "left_semi"
         )
         self.table.upsert(self.compute(events), stale=affected)

@@ -11,7 +11,7 @@ from shoptrail.functions.text import column_named
 from shoptrail.schema import LOG_SCHEMA
 from shoptrail.sources import files
 
-# RFC 4180. Spark's defaults give backslashes and NULs a meaning, trim blanks and round times.
+# RFC 4180. Spark's defaults give backslashes and NULs a meaning, trim blanks and shorten times.
 _DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',

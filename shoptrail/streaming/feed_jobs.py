@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from shoptrail.incremental.deliveries import Change, apply_delivery, event_table
+from shoptrail.operators.key_sets import KeySet
 from shoptrail.operators.sessions import session_examples
-from shoptrail.operators.skew import spread_join
 from shoptrail.operators.timing import conversion_by_time, with_purchase_rate
 from shoptrail.plans.conversion import SessionScorer
 from shoptrail.schema import FEED_SCHEMA, struct_of
@@ -91,11 +91,10 @@ class LiveSessionScores(FeedJob):
         self.old_sessions = materialize(training_log.select("session_id").distinct())
 
     def follow(self, change: Change, batch_id: int) -> None:
-        touched = change.touched().select("session_id").dropna().distinct()
-        # Narrowing the old sessions first lets a small batch filter them without a shuffle.
-        old = self.old_sessions.join(touched, "session_id", "left_semi")
+        touched = change.touched.select("session_id").dropna().distinct()
+        old = KeySet(touched).keep(self.old_sessions)
         affected = materialize(touched.join(old, "session_id", "left_anti"))
-        events = spread_join(change.log_after, affected, "session_id", "left_semi")
+        events = KeySet(affected).keep(change.log_after)
         scores = self.scorer.score(session_examples(events, "session_event_count"))
         self.table.upsert(
             scores.withColumnRenamed("session_event_count", "event_count"), affected, batch_id

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shoptrail.incremental.keyed_table import KeyedTable
 from shoptrail.schema import LOG_SCHEMA
-from shoptrail.sources.keyed_table import KeyedTable
 from shoptrail.sources.workspace import RunFolder
 
 # State that never expires outgrows the heap, so it is kept in RocksDB, which then uploads only

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.components import connected_components
+from shoptrail.operators.key_sets import KeySet
 from shoptrail.operators.ordering import OrderedGroups, greatest_before, previous, total_before
 from shoptrail.operators.quantiles import exact_quantiles
 from shoptrail.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys
@@ -50,6 +51,15 @@ def test_a_hot_key_is_joined_in_every_task(events):
         assert len(loads) == 4 and max(loads) < 200
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_key_set_is_exact_and_keeps_most_rows_out_of_the_shuffle(spark):
+    rows, wanted = spark.range(50_000), spark.range(-100, 50_000, 50)
+    keys = KeySet(wanted)
+    assert_rows(keys.keep(rows), rows.where("id % 50 = 0"))
+    assert_rows(keys.drop(rows), rows.where("id % 50 > 0"))
+    assert 1000 < keys._screen(rows, "left_semi").count() < 2500
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_sliced_windows_equal_plain_ones(events):
     events, order, value = events.dropna(subset=["key"]), ["time", "event_seq"], F.col("value")

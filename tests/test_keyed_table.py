@@ -8,8 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from shoptrail.incremental.keyed_table import KeyedTable
 from shoptrail.schema import struct_of
-from shoptrail.sources.keyed_table import KeyedTable
 from shoptrail.sources.tables import small_table
 from tests.support import rows_of
 
