@@ -76,7 +76,8 @@ class ProfileTable(DerivedTable):
     def refresh(self, change: Change) -> None:
         log = change.log_after.withColumn("user_id", known_user())
         bystanders = KeySet(_sessions_of(change.touched)).keep(log)
-        affected = materialize(change.touched.unionByName(bystanders).select(known_user()).distinct())
+        involved = change.touched.unionByName(bystanders)
+        affected = materialize(involved.select(known_user()).distinct())
         their_events = KeySet(affected).keep(log)
         their_sessions = KeySet(_sessions_of(their_events)).keep(log)
         profiles = user_profile(their_events, session_summary(their_sessions))

@@ -36,7 +36,7 @@ class ClassBalance:
 
     @classmethod
     def holding_out(cls, rows: Mapping[int, int], share: Fraction = TEST_SHARE) -> "ClassBalance":
-        """Hold out a share, rounded up and divided by largest remainder, ties to the lower class."""
+        """Hold out a share, rounded up and dealt by largest remainder, ties to the lower class."""
         total = sum(rows.values())
         held_out = math.ceil(total * share)
         quotas = {label: held_out * size // total for label, size in rows.items()}
@@ -67,9 +67,17 @@ class ClassBalance:
         return small_table(spark, rows, columns)
 
 
+def _binary_label() -> Column:
+    """The label, checked, which bounds everything that is collected per class."""
+    label = F.col("converted")
+    not_binary = F.raise_error("Every row needs the label 0 or 1")
+    return F.when(label.isin(0, 1), label).otherwise(not_binary).alias("converted")
+
+
 def class_balance(examples: DataFrame, test_share: Fraction = TEST_SHARE) -> ClassBalance:
     """Count the rows of a table by their label, 0 or 1, and plan a hold-out."""
-    return ClassBalance.holding_out(dict(examples.groupBy("converted").count().collect()), test_share)
+    rows = dict(examples.groupBy(_binary_label()).count().collect())
+    return ClassBalance.holding_out(rows, test_share)
 
 
 class _Draws:
@@ -80,16 +88,11 @@ class _Draws:
         hashed = F.xxhash64(F.lit(seed), id_column)
         self._draw = F.struct(hashed.alias("hash"), F.col(id_column).cast("string").alias("id"))
         bucket = F.shiftright(hashed, 64 - _BUCKET_BITS)
-        not_binary = F.raise_error("Every row to be split needs the label 0 or 1")
-        label = F.when(F.col("converted").isin(0, 1), F.col("converted")).otherwise(not_binary)
-        self._rows = table.select(
-            label.alias("converted"), bucket.alias("bucket"), self._draw.alias("draw")
-        )
+        self._rows = table.select(_binary_label(), bucket.alias("bucket"), self._draw.alias("draw"))
         self._histograms = defaultdict(dict)
-        for label, bucket, size in sorted(
-            self._rows.groupBy("converted", "bucket").count().collect()
-        ):
-            self._histograms[label][bucket] = size
+        counts = self._rows.groupBy("converted", "bucket").count()
+        for label, number, size in sorted(counts.collect()):
+            self._histograms[label][number] = size
 
     def class_rows(self) -> dict[int, int]:
         """The size of both classes, each of which must have at least two rows."""

@@ -56,7 +56,8 @@ def referrer_attribution(log: DataFrame) -> DataFrame:
     first_visits = visits.groupBy("user_id").agg(
         F.min_by("last_touch", F.struct(*_VISIT_ORDER)).alias("first_touch")
     )
-    referred = F.when(~F.col("last_touch").isin(*_UNREFERRED), F.struct(*_VISIT_ORDER, "last_touch"))
+    has_referrer = ~F.col("last_touch").isin(*_UNREFERRED)
+    referred = F.when(has_referrer, F.struct(*_VISIT_ORDER, "last_touch"))
     latest_referrer = F.coalesce(referred["last_touch"], "referred.last_touch", "last_touch")
     hot = HotKeys.find(visits, "user_id")
     buying = (

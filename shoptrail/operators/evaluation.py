@@ -91,7 +91,8 @@ def quality_by_threshold(scored: DataFrame, steps: int = 20) -> DataFrame:
 
     Rows are counted per step first, so trying more thresholds costs no further pass.
     """
-    per_step = scored.groupBy("converted", F.ceil(F.col("probability") * steps).alias("step")).count()
+    step = F.ceil(F.col("probability") * steps).alias("step")
+    per_step = scored.groupBy("converted", step).count()
     outcomes = [
         F.expr(f"sum(if(converted = {label} AND int(step > cut) = {flagged}, count, 0)) AS {name}")
         for name, (label, flagged) in OUTCOMES.items()

@@ -90,10 +90,10 @@ def session_examples(log: DataFrame, *keep: str) -> DataFrame:
     session id share the example 'unknown' but have no metrics, exactly as in enriched events.
     """
     in_session = F.isnotnull("session_id")
-    first_row = F.struct(in_session.alias("in_session"), "user_id", "timestamp", *EXAMPLE_CATEGORIES)
+    row = F.struct(in_session.alias("in_session"), "user_id", "timestamp", *EXAMPLE_CATEGORIES)
     measured = ("event_type", "time_spent", "timestamp")
     events = log.withColumns(
-        {"row": first_row, **{name: F.when(in_session, F.col(name)) for name in measured}}
+        {"row": row, **{name: F.when(in_session, F.col(name)) for name in measured}}
     )
     sessions = _measure(
         events,

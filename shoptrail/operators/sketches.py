@@ -15,28 +15,46 @@ _QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 # 2**14 registers give distinct counts a standard error below 1%.
 _HLL_PRECISION = 14
 
-# The tasks' frequency sketches are merged in this many groups before the final merge.
+# A KLL sketch of this size misses a rank by under 0.04% of the rows, 99 times in 100.
+_KLL_SIZE = 8192
+
+# The tasks' sketches are merged in this many groups first, so that no task merges them all.
 _MERGE_GROUPS = 256
 
 
-def approx_time_quantiles(log: DataFrame, rank_error: float = 1e-4) -> DataFrame:
+def _merge_group() -> Column:
+    return F.pmod(F.spark_partition_id(), _MERGE_GROUPS)
+
+
+def approx_time_quantiles(log: DataFrame) -> DataFrame:
     """Quartiles and the 99th percentile of time_spent, per event type and for 'All'.
 
-    Counts and extremes are exact; an estimate's rank is off by at most ``rank_error * n``.
+    Counts and extremes are exact, and each estimate lies within a thousandth of the rows of
+    its true rank. 'All' comes from merging the types' sketches.
     """
-    estimates = F.percentile_approx("seconds", list(_QUANTILES.values()), round(1 / rank_error))
-    return (
+    merged = (
         log.select(category("event_type"), nan_to_null("time_spent").alias("seconds"))
         .where(F.isnotnull("seconds"))
-        .rollup("event_type")
+        .groupBy("event_type", _merge_group())
         .agg(
             F.count("*").alias("n"),
             F.min("seconds").alias("min_value"),
-            *[estimates[i].alias(name) for i, name in enumerate(_QUANTILES)],
             F.max("seconds").alias("max_value"),
+            F.kll_sketch_agg_double("seconds", _KLL_SIZE).alias("sketch"),
+        )
+        .rollup("event_type")
+        .agg(
+            F.sum("n").alias("n"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
         )
-        .fillna("All")
     )
+    estimates = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(fraction)).alias(name)
+        for name, fraction in _QUANTILES.items()
+    ]
+    return merged.select("event_type", "n", "min_value", *estimates, "max_value").fillna("All")
 
 
 def _distinct_sketch(name: str) -> Column:
@@ -84,7 +102,7 @@ def approx_heavy_keys(log: DataFrame, min_share: float = 0.005) -> DataFrame:
     heaviest = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})"
     return (
         log.unpivot([], list(HEAVY_KEY_COLUMNS), "column_name", "value")
-        .groupBy("column_name", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("column_name", _merge_group())
         .agg(
             F.count("*").alias("rows"),
             F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"),

@@ -38,7 +38,9 @@ class Output(NamedTuple):
         else:
             stored = read_side_file(spark, out.report(self.name))
         return stored.selectExpr(
-            f"'{self.name}' AS output", f"bigint({self.size}) AS n", f"double({self.score}) AS score"
+            f"'{self.name}' AS output",
+            f"bigint({self.size}) AS n",
+            f"double({self.score}) AS score",
         )
 
 
@@ -112,7 +114,8 @@ def run_stages(
             break
 
     logger.info("Attempt %d took %.1f seconds", attempt, time.monotonic() - started)
-    summary = small_table(spark, finished, "stage string, position int, attempt int, seconds double")
+    columns = "stage string, position int, attempt int, seconds double"
+    summary = small_table(spark, finished, columns)
     return write_report(summary, out.report("run_stages"), ["position"])
 
 

@@ -186,10 +186,8 @@ def cross_validate(
 ) -> DataFrame:
     """The quality of the forest on each fold, with encoder and forest fitted on the others."""
     dealt, balances = stratified_folds(materialize(examples), folds, seed=settings.seed)
-    outcomes = together(
-        examples.sparkSession,
-        *[partial(_test_fold, dealt, fold, balance, settings) for fold, balance in balances.items()],
-    )
+    tests = [partial(_test_fold, dealt, fold, balances[fold], settings) for fold in balances]
+    outcomes = together(examples.sparkSession, *tests)
     return reduce(DataFrame.union, outcomes).select(
         "fold",
         F.expr("tp + fp + fn + tn AS test_rows"),

@@ -52,7 +52,9 @@ def build_conversion_features(spark: SparkSession, out: RunFolder) -> Encoder:
 def build_feature_tables(spark: SparkSession, out: RunFolder) -> DataFrame:
     """Make both feature tables, and return a description of every feature in them."""
     users, sessions = together(
-        spark, lambda: build_user_features(spark, out), lambda: build_conversion_features(spark, out)
+        spark,
+        lambda: build_user_features(spark, out),
+        lambda: build_conversion_features(spark, out),
     )
 
     def described(encoder: Encoder, table: str) -> DataFrame:

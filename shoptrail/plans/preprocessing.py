@@ -32,9 +32,10 @@ def ingest(lines: DataFrame, out: RunFolder) -> DataFrame:
 
 
 def _write_distribution(profile: DataFrame, section: str, out: RunFolder) -> None:
-    counts = profile.where(F.col("section") == section).select(F.col("item").alias(section), "n", "pct")
+    figures = ["n", "pct"] if section == "device_type" else ["n"]
+    counts = profile.where(F.col("section") == section).withColumnRenamed("item", section)
     order = [F.col("hour").cast("int")] if section == "hour" else [F.desc("n"), section]
-    write_report(counts, out.report(f"events_by_{section}"), order)
+    write_report(counts.select(section, *figures), out.report(f"events_by_{section}"), order)
 
 
 def _write_counts(log: DataFrame, out: RunFolder) -> DataFrame:

@@ -5,7 +5,6 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail.concurrency import together
 from shoptrail.operators import evaluation, funnel, insights, segments, timing
@@ -78,7 +77,9 @@ def write_insights(
     return write_report(report, out.report("business_insights"), ["position"])
 
 
-def write_reports(spark: SparkSession, inputs: ReportInputs, out: RunFolder) -> dict[str, DataFrame]:
+def write_reports(
+    spark: SparkSession, inputs: ReportInputs, out: RunFolder
+) -> dict[str, DataFrame]:
     """Write all five reports and return them by name. Nothing is written if an input is missing."""
     fallback = inputs.fallbacks.get
     events, assignments, predictions, names, factors = together(
@@ -117,11 +118,12 @@ def _grid_cells(grid: DataFrame) -> DataFrame:
 
 def report_cells(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Every number in the five reports as one long table, for dashboards and comparing runs."""
+    confusion = reports["confusion_matrix"].toDF("actual", "0", "1", "All")
     cells = {
         "conversion_funnel": _grid_cells(reports["conversion_funnel"].drop("stage_order")),
         "conversion_heatmap": _grid_cells(reports["conversion_heatmap"]),
         "segment_page_ranking": reports["segment_page_ranking"].drop("page_rank", "cluster_name"),
-        "confusion_matrix": _grid_cells(reports["confusion_matrix"].toDF("actual", "0", "1", "All")),
+        "confusion_matrix": _grid_cells(confusion),
         "business_insights": _grid_cells(reports["business_insights"].select("topic", "figure")),
     }
     labelled = [

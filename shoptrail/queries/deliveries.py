@@ -46,7 +46,8 @@ def _build_and_refresh(
 REFRESHED_SESSIONS_SQL = f"""
 SELECT *, if(session_id IN (
     SELECT session_id FROM click_feed
-    UNION SELECT session_id FROM click_log SEMI JOIN click_feed USING (event_seq)), 1, 0) AS refreshed
+    UNION SELECT session_id FROM click_log SEMI JOIN click_feed USING (event_seq)
+), 1, 0) AS refreshed
 FROM ({_on_current_log(SESSION_SUMMARY_SQL)})
 """
 

@@ -125,7 +125,8 @@ FEATURE_DRIFT_SQL = f"""
 SELECT feature, coalesce(old.mean, 0) AS fitted_mean,
     if(old.scale IS NULL, coalesce(new.mean, 0), if(new.row_count > 0, new.mean, NULL))
         AS recent_mean,
-    (recent_mean - old.mean) / nullif(coalesce(old.scale, sqrt(old.mean - old.mean ^ 2)), 0) AS shift,
+    (recent_mean - old.mean) / nullif(coalesce(old.scale, sqrt(old.mean - old.mean ^ 2)), 0)
+        AS shift,
     if(old.mean IS NULL, 1, 0) AS unseen
 FROM ({_described_features_sql("old", SESSION_EXAMPLES_SQL, CONVERSION_FEATURES)}) old
 FULL JOIN ({_described_features_sql("new", NEW_SESSION_EXAMPLES_SQL, CONVERSION_FEATURES)}) new

@@ -84,7 +84,8 @@ WITH habits AS (
 ), entries AS (
     FROM cells UNION ALL SELECT *, 1 FROM habits
 ), sizes AS (
-    SELECT cluster, count(*) AS users, unnest((SELECT list(DISTINCT feature) FROM entries)) AS feature
+    SELECT cluster, count(*) AS users,
+        unnest((SELECT list(DISTINCT feature) FROM entries)) AS feature
     FROM prior_segments SEMI JOIN habits USING (user_id) GROUP BY cluster
 ), sums AS (
     SELECT cluster, feature, sum(v) AS total

@@ -91,7 +91,8 @@ def top_urls_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 USER_RETENTION_SQL = """
 WITH cohorts AS (
-    SELECT user_id, min(timestamp)::DATE AS cohort_date, count(*) OVER (PARTITION BY cohort_date) AS n
+    SELECT user_id, min(timestamp)::DATE AS cohort_date,
+        count(*) OVER (PARTITION BY cohort_date) AS n
     FROM click_log WHERE user_id <> 'unknown' GROUP BY user_id
 )
 SELECT cohort_date, (timestamp::DATE - cohort_date)::INT AS days_later,

@@ -1,6 +1,6 @@
 """The web servers' raw CSV export: one record per line, some of them broken."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import parse_decimal
@@ -40,36 +40,39 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RECORD_FIELDS) - 1}}}\z"
 
 # A line id holds the file's number above this many bits of position, enough for 1 TiB files.
-_POSITION_BITS = 40
+_POSITION_BITS = 41
+
+# The lower bits of monotonically_increasing_id, which count a task's rows.
+_ROW_IN_TASK = 2**33 - 1
+
+
+def _without_scheme(uri: str) -> Column:
+    return F.regexp_replace(uri, r"^[^/]*:/+", "")
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The export's lines, from CSV files or from a Parquet table of lines named ``*.parquet``.
 
-    Lines of files get ids that rise with the file's path and then through the file. Each input
-    split numbers its own lines upwards from its byte offset, so no task sees a whole file.
+    Lines of files get ids, with gaps, that rise with the file's path and then through the file.
+    Each input split counts upwards from its own byte offset, so nothing is shuffled or read twice.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(path)
 
     text = spark.read.text(path, recursiveFileLookup=True)
     file_numbers = small_table(
-        spark, enumerate(sorted(text.inputFiles())), "file_no bigint, file string"
-    )
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line"),
+        spark, enumerate(sorted(text.inputFiles())), "file_no bigint, uri string"
     )
-    in_split = Window.partitionBy("file", "split_start").orderBy("read_order")
-    position = F.col("split_start") + F.row_number().over(in_split)
-    without_scheme = F.regexp_replace("file", r"^[^/]*:/+", "")
+    row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+    lines = text.select("_metadata.*", row.alias("row"), F.col("value").alias("line"))
+    # A split has at most a line per byte, plus one. A file's last split may follow others in its
+    # task and so count from higher up, which is harmless as no ids lie just above it.
+    fits = F.expr("row < 2 * file_block_length OR file_block_start + file_block_length = file_size")
+    line_id = F.shiftleft("file_no", _POSITION_BITS) + F.expr("2 * file_block_start + row")
+    unnumbered = F.raise_error(F.concat(F.lit("Cannot number the lines of "), "file_path"))
     return (
-        lines.withColumns({"position": position, "file": without_scheme})
-        .join(file_numbers.withColumn("file", without_scheme), "file")
-        .withColumn("line_id", F.shiftleft("file_no", _POSITION_BITS) + F.col("position"))
+        lines.join(file_numbers, _without_scheme("file_path") == _without_scheme("uri"), "left")
+        .withColumn("line_id", F.coalesce(F.when(fits, line_id), unnumbered))
         .select(*EXPORT_LINES_SCHEMA.names)
     )
 

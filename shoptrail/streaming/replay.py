@@ -14,9 +14,10 @@ def consecutive_batches(rows: DataFrame, order_by: str, batches: int) -> list[Da
     if not fractions:
         return [rows]
     # Bounds travel as text, which keeps zoneless times clear of Python's local time zone.
-    bounds = rows.agg(F.percentile_approx(order_by, fractions, 100).cast("array<string>")).first()[0]
+    estimates = F.percentile_approx(order_by, fractions, 100).cast("array<string>")
+    bounds = rows.agg(F.array_distinct(estimates)).first()[0] or []
     data_type = rows.schema[order_by].dataType
-    up_to = [F.col(order_by) <= F.lit(bound).cast(data_type) for bound in dict.fromkeys(bounds or [])]
+    up_to = [F.col(order_by) <= F.lit(bound).cast(data_type) for bound in bounds]
     limits = [F.lit(False), *up_to, F.lit(True)]
     return [rows.where(~earlier & so_far) for earlier, so_far in pairwise(limits)]
 

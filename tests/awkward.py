@@ -27,7 +27,7 @@ _CHOICES = {
     "session_id": [None, "unknown", "", *[f"s{n}" for n in range(45)]],
     # The last two sort one way by code point and the other way in UTF-16.
     "page_category": ["home", "Home", "product", "cart", "cart ", "", None, "ｚ", "\U0001f6d2"],
-    "page_url": ["/", "", None, "//x", "/a", "/A/b", "/s?q=1,2", "?q", '/"q"\\', "https://x.test/a"],
+    "page_url": ["/", "", None, "//x", "/a", "/A/b", "/s?q=1,2", "?q", '/"q"\\', "http://x.test/a"],
     "event_type": [
         *["page_view"] * 6,
         *["PAGE_VIEW", "click", "Click", "add_to_cart", "ADD_TO_CART", "remove_from_cart"],
@@ -130,7 +130,8 @@ def _tables() -> dict[str, tuple[Any, list[Record]]]:
     text, double, long, integer = StringType(), DoubleType(), LongType(), IntegerType()
     log = _log(chance)
     members = ["unknown", "clerk", "", "c0", *[f"u{n}" for n in range(18)]]
-    segments = [{"user_id": user, "cluster": [0, 1, 2, 11][n % 4]} for n, user in enumerate(members)]
+    clusters = [0, 1, 2, 11]
+    segments = [{"user_id": user, "cluster": clusters[n % 4]} for n, user in enumerate(members)]
     names = [(9, 0, None), (1, 0, "Old"), (4, 0, 'New, "bold"'), (2, 1, "Twins"), (3, 2, "Twins")]
     names += [(5, None, "Stray"), (6, 5, "")]
     factors = [(4, "b", 0.9), (1, None, 0.1), (2, "007", None), (3, "007", 0.2), (5, "z", NAN)]
@@ -172,7 +173,9 @@ def _tables() -> dict[str, tuple[Any, list[Record]]]:
             verdicts,
         ),
         "user_sheet": (
-            schema.struct_of(visitor_id=text, **features, feature4=long, feature5=text, remark=text),
+            schema.struct_of(
+                visitor_id=text, **features, feature4=long, feature5=text, remark=text
+            ),
             visitors + [visitors[0]] * 60,
         ),
         "session_sheet": (

@@ -84,7 +84,8 @@ def _same(left: Any, right: Any) -> bool:
 def assert_rows(table: DataFrame, expected: DataFrame | Iterable[Sequence[Any]]) -> None:
     """The table holds exactly these rows in any order, doubles up to rounding."""
     actual = rows_of(table)
-    wanted = rows_of(expected) if isinstance(expected, DataFrame) else sorted(expected, key=_sort_key)
+    is_table = isinstance(expected, DataFrame)
+    wanted = rows_of(expected) if is_table else sorted(expected, key=_sort_key)
     assert len(actual) == len(wanted), f"{actual[:5]} against {wanted[:5]}"
     for got, want in zip(actual, wanted, strict=True):
         assert len(got) == len(want) and all(map(_same, got, want)), f"{got} is not {want}"

@@ -113,7 +113,8 @@ def test_opening_examples_see_only_the_first_three_events(spark, awkward_dir):
     expected = f"""
         WITH steps AS ({behaviour.SESSION_STEPS_SQL})
         SELECT examples.* REPLACE (bought AS converted)
-        FROM (WITH click_log AS (FROM steps WHERE step <= 3) {behaviour.SESSION_EXAMPLES_SQL}) examples
+        FROM (WITH click_log AS (FROM steps WHERE step <= 3)
+            {behaviour.SESSION_EXAMPLES_SQL}) examples
         JOIN (
             SELECT session_id, max(if(event_type = 'purchase', 1, 0)) AS bought
             FROM steps GROUP BY session_id HAVING count(*) >= 3) USING (session_id)

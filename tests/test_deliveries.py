@@ -44,14 +44,13 @@ def test_batches_out_of_order_interrupted_and_replayed(spark, awkward_dir, out):
 
 @pytest.fixture
 def log(spark):
-    rows = [("ann", "shared", 0), ("bob", "shared", DAY), ("bob", "own", 2 * DAY), ("cy", "c", 3 * DAY)]
-    return make_log(
-        spark,
-        [
-            {"user_id": user, "session_id": session, "timestamp": at(minute), "event_type": "click"}
-            for user, session, minute in rows
-        ],
-    )
+    """One click a day."""
+    visits = [("ann", "shared"), ("bob", "shared"), ("bob", "own"), ("cy", "other")]
+    events = [
+        {"user_id": user, "session_id": session, "timestamp": at(day * DAY), "event_type": "click"}
+        for day, (user, session) in enumerate(visits)
+    ]
+    return make_log(spark, events)
 
 
 @pytest.fixture
@@ -68,7 +67,8 @@ def test_only_the_users_of_touched_sessions_are_rewritten(spark, log, correction
     apply_delivery(events, correction, profiles.refresh)
     assert_rows(profiles.read(), user_profile(events.read()))
     written = spark.read.parquet(out.table("profiles/version=2"))
-    assert rows_of(written, "user_id", "_deleted") == [("ann", True), ("bob", False), ("dee", False)]
+    assert rows_of(written, "user_id") == [("ann",), ("bob",), ("dee",)]
+    assert rows_of(written.where("_deleted"), "user_id") == [("ann",)]
 
 
 def test_only_touched_dates_are_rewritten_and_an_emptied_one_goes(spark, log, correction, out):

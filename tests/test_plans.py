@@ -48,7 +48,8 @@ def test_session_examples_combine_before_their_only_shuffle(log):
 
 
 def test_only_the_opening_of_a_session_is_shuffled(log):
-    assert re.search(r"WindowGroupLimit .* 3, Partial", physical_plan(sessions.opening_examples(log)))
+    plan = physical_plan(sessions.opening_examples(log))
+    assert re.search(r"WindowGroupLimit .* 3, Partial", plan)
 
 
 def test_an_export_line_is_parsed_once_and_never_shuffled(spark, small_dir):

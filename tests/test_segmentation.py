@@ -26,7 +26,7 @@ from tests.support import (
 
 
 def as_table(spark, points):
-    rows = [(f"u{number:05}", list(point)) for number, point in enumerate(np.asarray(points, float))]
+    rows = [(f"u{number:05}", list(map(float, point))) for number, point in enumerate(points)]
     return small_table(spark, rows, "user_id string, features array<double>")
 
 
@@ -38,7 +38,8 @@ def user_vectors(data_dir) -> tuple[list[str], np.ndarray]:
 
 def check_clustering(points, labels, distances, k, margin=1.05):
     assert set(labels) == set(range(k))
-    assert sum(distances) == pytest.approx(cost_around_own_means(points, np.array(labels)), rel=1e-3)
+    settled_cost = cost_around_own_means(points, np.array(labels))
+    assert sum(distances) == pytest.approx(settled_cost, rel=1e-3)
     assert sum(distances) <= margin * textbook_kmeans_cost(points, k)
 
 
@@ -53,7 +54,8 @@ def test_distant_blobs_are_recovered_and_the_curve_bends_there(spark):
 
 def test_a_fit_is_as_cheap_as_spark_ml_and_independent_of_layout(spark):
     random = np.random.default_rng(2)
-    vectors = as_table(spark, random.normal(size=(6000, 3)) + 3 * random.integers(2, size=(6000, 3)))
+    points = random.normal(size=(6000, 3)) + 3 * random.integers(2, size=(6000, 3))
+    vectors = as_table(spark, points)
     ours = fit_kmeans(vectors, [8])[8]
     theirs = KMeans(k=8, seed=1).fit(vectors.select(array_to_vector("features").alias("features")))
     assert ours.cost <= 1.001 * theirs.summary.trainingCost

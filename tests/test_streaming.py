@@ -43,7 +43,9 @@ def run_with_a_crash(job, rows, order_by):
     ],
     ids=["sessions", "hours", "visits", "feed"],
 )
-def test_a_repeated_batch_counts_once(spark, awkward_dir, out, job_class, table, order_by, expected):
+def test_a_repeated_batch_counts_once(
+    spark, awkward_dir, out, job_class, table, order_by, expected
+):
     result = run_with_a_crash(job_class(spark, out), load(spark, awkward_dir, table), order_by)
     assert_rows(result, run_sql(awkward_dir, expected).fetchall())
 
@@ -85,7 +87,8 @@ def test_a_late_event_joins_two_visits_while_the_job_keeps_running(spark, out):
 
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, out):
     before = spark.conf.getAll
-    replay(log_jobs.LiveSessions(spark, out), make_log(spark, [{"session_id": "s"}]), "event_seq", 1)
+    log = make_log(spark, [{"session_id": "s"}])
+    replay(log_jobs.LiveSessions(spark, out), log, "event_seq", batches=1)
     assert spark.conf.getAll == before
 
 
