@@ -24,8 +24,13 @@ class Commit(NamedTuple):
     batch_id: int | None = None
 
     def covers(self, batch_id: int) -> bool:
-        """Whether this version already holds a stream's batch."""
-        return self.batch_id is not None and batch_id <= self.batch_id
+        """Whether this version holds a stream's batch. Only the last one is ever repeated."""
+        if self.batch_id is not None and batch_id < self.batch_id:
+            raise ValueError(
+                f"The table is at batch {self.batch_id}, but its stream is back at {batch_id}; "
+                "a stream that lost its checkpoint needs a new table"
+            )
+        return batch_id == self.batch_id
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from shoptrail.sources.tables import small_table
 
 # Every task sends statistics for every tree node, so a task must be worth that; and its rows
 # are cached with a bootstrap count per tree, so it must not grow without limit either.
-_FEWEST_ROWS_PER_TASK = 5_000
+_FEWEST_ROWS_PER_TASK = 2_500
 _MOST_ROWS_PER_TASK = 1_000_000
 
 # Declaring the number of classes spares the pass in which Spark ML would count them.

@@ -20,6 +20,9 @@ _TIE = 1e-13
 # A block and its working arrays fit into a processor's cache.
 _BLOCK_ROWS = 2_000
 
+# The totals of this many tasks are quicker to fetch than to sum in a shuffle first.
+_FEW_TASKS = 3
+
 
 class Totals(NamedTuple):
     """Per centre: the weight of its points, their squared distances, and their summed offsets."""
@@ -100,15 +103,13 @@ def _partition_totals(
 def assign_all(blocks: DataFrame, candidates: Sequence[np.ndarray]) -> list[Totals]:
     """``assign_block`` over all packed blocks, as one Spark job.
 
-    Tasks emit, and Spark sums, a fixed number of cells: centres times (features + 2).
+    Each task emits a fixed number of cells: centres times (features + 2).
     """
-    cells = (
-        blocks.mapInArrow(partial(_partition_totals, candidates), "cell bigint, value double")
-        .groupBy("cell")
-        .sum("value")
-        .toArrow()
-    )
-    return _per_candidate(cells.sort_by("cell").column(1).to_numpy(), candidates)
+    cells = blocks.mapInArrow(partial(_partition_totals, candidates), "cell bigint, value double")
+    if blocks.rdd.getNumPartitions() > _FEW_TASKS:
+        cells = cells.groupBy("cell").sum("value")
+    positions, values = (column.to_numpy() for column in cells.toArrow().columns)
+    return _per_candidate(np.bincount(positions, values), candidates)
 
 
 def converge(

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, Row
 
-# Spark's own bound on the number of values that may be spread into columns.
-MAX_CATEGORIES_SETTING = "spark.sql.pivotMaxValues"
+from shoptrail.settings import MAX_CATEGORIES
 
 
 def collect_categories(distinct_values: DataFrame) -> list[Row]:
@@ -12,11 +11,11 @@ def collect_categories(distinct_values: DataFrame) -> list[Row]:
     Every row of the wide result has an entry per category, so a column of free text or ids is
     refused here rather than exhausting memory later.
     """
-    most = int(distinct_values.sparkSession.conf.get(MAX_CATEGORIES_SETTING))
+    most = MAX_CATEGORIES.read(distinct_values.sparkSession)
     rows = distinct_values.limit(most + 1).collect()
     if len(rows) > most:
         raise ValueError(
             f"There are more than {most} distinct categories; "
-            f"group the rare ones or raise {MAX_CATEGORIES_SETTING}"
+            f"group the rare ones or raise {MAX_CATEGORIES.key}"
         )
     return rows

@@ -8,7 +8,8 @@ collapses in a number of passes that grows only with its logarithm.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import HotKeys, hot_key_rows
+from shoptrail.operators.skew import HotKeys
+from shoptrail.settings import HOT_KEY_ROWS
 from shoptrail.sources.workspace import materialize
 
 
@@ -62,7 +63,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     )
     settled, size = _inspect(edges)
     while not settled:
-        may_have_hubs = size >= hot_key_rows(pairs.sparkSession)
+        may_have_hubs = size >= HOT_KEY_ROWS.read(pairs.sparkSession)
         edges = materialize(_small_star(edges, may_have_hubs))
         edges = materialize(_large_star(edges, may_have_hubs))
         settled, size = _inspect(edges)

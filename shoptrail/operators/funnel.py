@@ -26,6 +26,7 @@ class Stage(NamedTuple):
     column: str
 
 
+# The four stages of the funnel, from first to last.
 STAGES = (
     Stage(1, "Page Views", PAGE_VIEW, "page_views"),
     Stage(2, "Clicks", CLICK, "click_events"),

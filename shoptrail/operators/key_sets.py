@@ -9,11 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import HotKeys
+from shoptrail.settings import BROADCAST_KEY_BYTES
 
-# Keys that take at most this many bytes in memory are broadcast.
-BROADCAST_KEY_BYTES_SETTING = "spark.shoptrail.broadcastKeyBytes"
-DEFAULT_BROADCAST_KEY_BYTES = 64 * 2**20
-
+# What a broadcast hash table spends on an entry besides the key itself.
 _BYTES_PER_ENTRY = 40
 
 # The filter is a table of 64-bit words. Each key sets three bits in one of them.
@@ -30,8 +28,7 @@ class KeySet:
         self._names = keys.columns
         length = F.octet_length(F.concat_ws("", *self._names))
         count, size = keys.agg(F.count("*"), F.sum(length + _BYTES_PER_ENTRY)).first()
-        setting = keys.sparkSession.conf.get(BROADCAST_KEY_BYTES_SETTING, None)
-        self._is_small = (size or 0) <= int(setting or DEFAULT_BROADCAST_KEY_BYTES)
+        self._is_small = (size or 0) <= BROADCAST_KEY_BYTES.read(keys.sparkSession)
         self._words = min(count // _KEYS_PER_WORD + 1, _MOST_WORDS)
 
     def keep(self, rows: DataFrame) -> DataFrame:

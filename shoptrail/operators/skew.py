@@ -7,16 +7,13 @@ session or user. Aggregates cope by combining before the shuffle; joins and wind
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import column_named
+from shoptrail.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from shoptrail.sources.tables import small_table
 
-# A key with about this many rows or more is split over several tasks.
-HOT_KEY_ROWS_SETTING = "spark.shoptrail.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
-
 # The bound on the broadcast list of hot keys. Any key beyond it holds less than a
 # ten-thousandth of the rows and is processed exactly, like every ordinary key.
 MAX_HOT_KEYS = 10_000
@@ -28,11 +25,6 @@ _SAMPLED_ROWS_PER_HOT_KEY = 200
 _HASH, _WAYS, _SALT = "_key_hash", "_ways", "_salt"
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which the session treats a key as hot."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 def _key_hash(keys: tuple[str, ...]) -> Column:
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
@@ -54,7 +46,7 @@ class HotKeys:
     def find(cls, rows: DataFrame, *keys: str) -> "HotKeys":
         """Look for hot keys in one pass over the key columns."""
         spark = rows.sparkSession
-        threshold = hot_key_rows(spark)
+        threshold = HOT_KEY_ROWS.read(spark)
         sampled = min(threshold, _SAMPLED_ROWS_PER_HOT_KEY)
         heaviest = (
             rows.select(*keys)
@@ -68,7 +60,7 @@ class HotKeys:
         )
         if not heaviest:
             return cls(keys)
-        most = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most = _PIECES_PER_TASK * SHUFFLE_PARTITIONS.read(spark)
         ways = {
             key_hash: min(math.ceil(_PIECES_PER_TASK * count / sampled), most)
             for key_hash, count in heaviest

@@ -28,10 +28,14 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named input table of a data folder."""
-    declared = _DECLARED_SCHEMAS.get(name)
-    reader = spark.read.schema(declared) if declared else spark.read
-    return reader.parquet(input_path(data_dir, name))
+    """The named input table of a data folder, checked against its layout if it has a fixed one."""
+    table = read_table(spark, input_path(data_dir, name))
+    if name not in _DECLARED_SCHEMAS:
+        return table
+    declared = _DECLARED_SCHEMAS[name]
+    if missing := [column for column in declared.names if column not in table.columns]:
+        raise ValueError(f"{input_path(data_dir, name)} lacks the columns {missing}")
+    return table.to(declared)
 
 
 def read_table(

@@ -1,8 +1,6 @@
 """What all streaming jobs share: an inbox to read, a checkpoint, and a table to keep."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,30 +9,9 @@ from pyspark.sql.types import StructType
 
 from shoptrail.incremental.keyed_table import KeyedTable
 from shoptrail.schema import LOG_SCHEMA
+from shoptrail.settings import session_settings
 from shoptrail.sources.workspace import RunFolder
 
-# State that never expires outgrows the heap, so it is kept in RocksDB, which then uploads only
-# each batch's changes.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started inside keep their state on disk, unless the session has chosen."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
 
 class StreamJob(ABC):
     """A job that reads a stream and keeps its outputs and checkpoints in a run folder."""
@@ -99,6 +76,14 @@ class UpsertJob(StreamJob):
 class StatefulJob(UpsertJob):
     """A job whose ``transform`` is a streaming aggregate that Spark keeps the state for."""
 
+    @abstractmethod
+    def state_settings(self) -> dict[str, str]:
+        """How the state is laid out. The checkpoint fixes this when the job first starts."""
+
+    def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
+        with session_settings(stream.sparkSession, self.state_settings()):
+            return super().start(stream, **trigger)
+
     def update(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.last_commit().covers(batch_id):
             # Spark saves a batch's state only if its rows are consumed, stored already or not.

@@ -1,11 +1,9 @@
 """Jobs on a stream of events, each of which arrives once and never changes."""
 
 from datetime import timedelta
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from shoptrail.functions.numbers import flag
@@ -14,8 +12,17 @@ from shoptrail.operators.segments import segment_page_counts, sum_segment_pages,
 from shoptrail.operators.sessions import SESSION_SCHEMA, bounced, converted, session_summary
 from shoptrail.operators.visits import LONGEST_PAUSE, VISIT_SCHEMA, activity_spans, merge_spans
 from shoptrail.schema import log_columns, struct_of
+from shoptrail.settings import SHUFFLE_PARTITIONS
 from shoptrail.sources.workspace import RunFolder, materialize, temporary_tables
-from shoptrail.streaming.job import StatefulJob, UpsertJob, state_on_disk
+from shoptrail.streaming.job import StatefulJob, UpsertJob
+
+# State that never expires outgrows the heap. RocksDB keeps it on disk and uploads only changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class LiveSessions(StatefulJob):
@@ -29,9 +36,14 @@ class LiveSessions(StatefulJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return session_summary(stream)
 
-    def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        with state_on_disk(stream.sparkSession):
-            return super().start(stream, **trigger)
+    def state_settings(self) -> dict[str, str]:
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        context = self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Each store costs files in every batch, and one machine cannot use more than its cores.
+            stores = min(SHUFFLE_PARTITIONS.read(self.spark), context.defaultParallelism)
+            settings[SHUFFLE_PARTITIONS.key] = str(stores)
+        return settings
 
     def read(self) -> DataFrame:
         flags = {"is_bounce": flag(bounced()), "converted": flag(converted())}
@@ -49,6 +61,10 @@ class LiveHourlyFunnel(StatefulJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return hourly_funnel(stream)
 
+    def state_settings(self) -> dict[str, str]:
+        # Events are counted before the shuffle, so a few stores keep up with any traffic.
+        return {SHUFFLE_PARTITIONS.key: "4"}
+
 
 class LiveSegmentPages(UpsertJob):
     """Events per segment and page category.

@@ -7,11 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shoptrail.operators.key_sets import BROADCAST_KEY_BYTES_SETTING
-from shoptrail.operators.skew import HOT_KEY_ROWS_SETTING
+from shoptrail.settings import BROADCAST_KEY_BYTES, HOT_KEY_ROWS, session_settings
 from shoptrail.sources.workspace import RunFolder
 from tests import awkward
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -67,8 +65,8 @@ def out(tmp_path: Path) -> RunFolder:
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: hot keys, many slices, shuffled joins."""
     settings = {
-        HOT_KEY_ROWS_SETTING: "12",
-        BROADCAST_KEY_BYTES_SETTING: "0",
+        HOT_KEY_ROWS.key: "12",
+        BROADCAST_KEY_BYTES.key: "0",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "4",

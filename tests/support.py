@@ -1,8 +1,7 @@
 """Building small logs and comparing tables."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -34,22 +33,6 @@ def make_log(
     return small_table(spark, rows, schema)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run a statement in DuckDB over a data folder's tables; fetch from the result."""
     connection = duckdb.connect(config={"threads": 1})

@@ -5,8 +5,9 @@ import math
 import pytest
 
 from shoptrail.ml.encoding import Encoder, FeatureSpec
+from shoptrail.settings import session_settings
 from shoptrail.sources.tables import small_table
-from tests.support import rows_of, session_settings
+from tests.support import rows_of
 
 COLUMNS = "id int, x double, same double, kind string"
 SPEC = FeatureSpec(["x", "same"], {"kind": "kind_onehot"})

@@ -11,9 +11,10 @@ from shoptrail.operators.components import connected_components
 from shoptrail.operators.key_sets import KeySet
 from shoptrail.operators.ordering import OrderedGroups, greatest_before, previous, total_before
 from shoptrail.operators.quantiles import exact_quantiles
-from shoptrail.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys
+from shoptrail.operators.skew import HotKeys
+from shoptrail.settings import HOT_KEY_ROWS, session_settings
 from shoptrail.sources.tables import small_table
-from tests.support import assert_rows, rows_of, session_settings
+from tests.support import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -29,7 +30,7 @@ def events(spark):
 
 def test_only_heavy_keys_are_found(spark, events):
     assert not HotKeys.find(events, "key")
-    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "250"}):
+    with session_settings(spark, {HOT_KEY_ROWS.key: "250"}):
         _, heavy = HotKeys.find(events, "key").separate(events)
     assert rows_of(heavy.groupBy("key").count()) == [(None, 400), ("kiosk", 400)]
 

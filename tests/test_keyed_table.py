@@ -60,6 +60,12 @@ def test_a_repeated_batch_is_skipped_even_after_compaction(table, rows):
     assert contents(table) == {"a": 1}
 
 
+def test_a_stream_that_starts_over_is_refused_rather_than_ignored(table, rows):
+    table.upsert(rows(a=1), batch_id=5)
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        table.upsert(rows(b=2), batch_id=0)
+
+
 def test_a_stop_during_a_write_or_its_commit_leaves_the_last_version(table, rows):
     table.overwrite(rows(a=1))
     failing = table.read().withColumn("value", F.raise_error("stopped").cast("bigint"))

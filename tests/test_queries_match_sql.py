@@ -15,7 +15,8 @@ from shoptrail.queries import (
     streams,
     traffic,
 )
-from tests.support import assert_rows, physical_plan, run_sql, session_settings
+from shoptrail.settings import session_settings
+from tests.support import assert_rows, physical_plan, run_sql
 
 STATEMENTS = {
     preparation.ingest_click_export: preparation.ACCEPTED_RECORDS_SQL,

@@ -5,10 +5,11 @@ import random
 from datetime import datetime
 
 from shoptrail.schema import EXPORT_LINES_SCHEMA
+from shoptrail.settings import session_settings
 from shoptrail.sources.raw_export import HEADER, NULL_MARKERS, parse_export, read_export_lines
 from shoptrail.sources.tables import small_table
 from tests.awkward import as_line
-from tests.support import assert_rows, rows_of, session_settings
+from tests.support import assert_rows, rows_of
 
 
 def record(user="u", timestamp="2024-02-29 23:59:59", time_spent="1.5", browser="b") -> str:

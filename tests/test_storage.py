@@ -10,10 +10,11 @@ from py4j.protocol import Py4JJavaError
 
 from shoptrail.concurrency import together
 from shoptrail.schema import FACTORS_SCHEMA, LOG_SCHEMA, SEGMENT_NAMES_SCHEMA
+from shoptrail.settings import session_settings
 from shoptrail.sources.csv_files import read_log_csv, read_side_file, write_log_csv, write_report
-from shoptrail.sources.tables import read_table, small_table, write_table
+from shoptrail.sources.tables import load, read_table, small_table, write_table
 from shoptrail.sources.workspace import materialize, shared_folder, temporary_tables
-from tests.support import assert_rows, make_log, report_lines, rows_of, session_settings
+from tests.support import assert_rows, make_log, report_lines, rows_of
 
 
 def troublesome_texts(count: int) -> list[str]:
@@ -62,6 +63,12 @@ def test_a_side_file_is_read_by_column_name_and_line_order(spark, tmp_path):
         read_side_file(spark, str(file), SEGMENT_NAMES_SCHEMA)
 
 
+def test_an_input_table_that_lacks_a_column_is_refused(spark, out):
+    write_table(spark.range(1).toDF("cluster"), f"{out.root}/prior_segments.parquet")
+    with pytest.raises(ValueError, match=r"lacks the columns \['user_id'\]"):
+        load(spark, out.root, "prior_segments")
+
+
 def test_the_first_existing_candidate_is_read(spark, out):
     write_table(spark.range(2), out.table("second"))
     write_table(spark.range(3), out.table("third"))

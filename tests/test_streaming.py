@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shoptrail.incremental.deliveries import new_session_examples
 from shoptrail.plans.conversion import fit_scorer
@@ -50,6 +51,20 @@ def test_a_repeated_batch_counts_once(
     assert_rows(result, run_sql(awkward_dir, expected).fetchall())
 
 
+def test_a_stop_between_the_report_and_the_events_counts_nothing_twice(spark, awkward_dir, out):
+    class Interrupted(feed_jobs.LiveConversionByTime):
+        def follow(self, change, batch_id):
+            super().follow(change, batch_id)
+            if batch_id == 1:
+                raise RuntimeError("power cut")
+
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        replay(Interrupted(spark, out), load(spark, awkward_dir, "click_feed"), "delivered_at", 2)
+    job = feed_jobs.LiveConversionByTime(spark, out)
+    job.catch_up(out.table("inbox"))
+    assert_rows(job.read(), run_sql(awkward_dir, streams.FEED_CONVERSION_BY_TIME_SQL).fetchall())
+
+
 def test_segment_counts_are_not_added_twice(spark, awkward_dir, out):
     side_tables = [load(spark, awkward_dir, name) for name in ("prior_segments", "segment_names")]
     job = log_jobs.LiveSegmentPages(spark, out, *side_tables)

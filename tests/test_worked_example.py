@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from shoptrail.operators import cleaning, funnel, profiling, sessions, timing, users
 from shoptrail.plans.preprocessing import write_profile
 from shoptrail.schema import EXPORT_LINES_SCHEMA
+from shoptrail.settings import session_settings
 from shoptrail.sources.raw_export import parse_export
 from shoptrail.sources.tables import small_table
 from shoptrail.sources.workspace import materialize
-from tests.support import assert_rows, at, make_log, report_lines, rows_of, session_settings
+from tests.support import assert_rows, at, make_log, report_lines, rows_of
 
 # Made-up events: mixed case, rows out of time order, a session that two users share across
 # midnight, tied habits, a bounce that buys, and gaps in a number, a category and the session id.
