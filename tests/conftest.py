@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shoptrail.settings import BROADCAST_KEY_BYTES, HOT_KEY_ROWS, session_settings
+from shoptrail.settings import session_settings
 from shoptrail.sources.workspace import RunFolder
 from tests import awkward
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -63,13 +64,6 @@ def out(tmp_path: Path) -> RunFolder:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: hot keys, many slices, shuffled joins."""
-    settings = {
-        HOT_KEY_ROWS.key: "12",
-        BROADCAST_KEY_BYTES.key: "0",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "4",
-    }
-    with session_settings(spark, settings):
+    """Make small tables take the paths of large ones."""
+    with session_settings(spark, AS_IF_LARGE):
         yield

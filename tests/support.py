@@ -12,8 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoptrail.schema import LOG_SCHEMA
+from shoptrail.settings import BROADCAST_KEY_BYTES, HOT_KEY_ROWS
 from shoptrail.sources.tables import small_table
 
+# Under these settings small tables have hot keys, many slices and only shuffled joins.
+AS_IF_LARGE = {
+    HOT_KEY_ROWS.key: "12",
+    BROADCAST_KEY_BYTES.key: "0",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 NOON = datetime(2024, 1, 5, 12)
 
 

@@ -1,7 +1,8 @@
 """Every query that SQL can state returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
-from pyspark.sql import DataFrame
 
 from shoptrail.queries import (
     behaviour,
@@ -16,7 +17,7 @@ from shoptrail.queries import (
     traffic,
 )
 from shoptrail.settings import session_settings
-from tests.support import assert_rows, physical_plan, run_sql
+from tests.support import AS_IF_LARGE, assert_rows, physical_plan, run_sql
 
 STATEMENTS = {
     preparation.ingest_click_export: preparation.ACCEPTED_RECORDS_SQL,
@@ -84,31 +85,45 @@ STATEMENTS = {
 # Free text, which the statement of the business summary leaves out.
 WORDING = ("title", "description", "recommendation")
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-
-
-def check(spark, query, data_dir) -> DataFrame:
-    result = query(spark, data_dir).drop(*WORDING)
-    expected = run_sql(data_dir, STATEMENTS[query])
-    assert result.columns == [column[0] for column in expected.description]
-    assert_rows(result, expected.fetchall())
-    return result
-
-
-@each_query
-def test_sample_shop(spark, query, small_dir):
-    check(spark, query, small_dir)
+# Each folder of tables, and the settings that it is queried under. The awkward tables cross a
+# clock change in New York.
+FOLDERS = {
+    "small_dir": {},
+    "awkward_dir": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"},
+    "empty_dir": {},
+}
 
 
-@each_query
-@pytest.mark.usefixtures("as_if_large")
-def test_awkward_tables_with_hot_keys_across_a_clock_change(spark, query, awkward_dir):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        plan = physical_plan(check(spark, query, awkward_dir))
+def check(spark, query, data_dir, settings):
+    with session_settings(spark, settings):
+        result = query(spark, data_dir).drop(*WORDING)
+        expected = run_sql(data_dir, STATEMENTS[query])
+        assert result.columns == [column[0] for column in expected.description]
+        assert_rows(result, expected.fetchall())
+        plan = physical_plan(result)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert operator not in plan
 
 
-@each_query
-def test_empty_tables(spark, query, empty_dir):
-    check(spark, query, empty_dir)
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, running a few at a time, since one tiny query leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {
+            (case["query"], case["folder"]): pool.submit(
+                check,
+                spark.newSession(),
+                case["query"],
+                request.getfixturevalue(case["folder"]),
+                FOLDERS[case["folder"]],
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(checks, query, folder):
+    checks[query, folder].result()
