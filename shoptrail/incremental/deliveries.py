@@ -25,18 +25,20 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     )
 
 
+def _newcomers(feed: DataFrame, log: DataFrame, key: str) -> DataFrame:
+    return KeySet(feed.select(key).dropna().distinct()).absent_from(log)
+
+
 def new_session_examples(feed: DataFrame, log: DataFrame) -> DataFrame:
     """Examples for the sessions that a feed has brought and that the log has never seen."""
-    events = latest_versions(feed).where(F.isnotnull("session_id"))
-    known = log.select("session_id").distinct()
-    return session_examples(events).join(known, "session_id", "left_anti")
+    examples = session_examples(latest_versions(feed).where(F.isnotnull("session_id")))
+    return examples.join(_newcomers(feed, log, "session_id"), "session_id")
 
 
 def new_user_profiles(feed: DataFrame, log: DataFrame) -> DataFrame:
     """Profiles, from the feed alone, of the signed-in users whom the log has never seen."""
-    profiles = user_profile(materialize(latest_versions(feed)))
-    known = log.select("user_id").distinct()
-    return profiles.where(F.col("user_id") != UNKNOWN).join(known, "user_id", "left_anti")
+    profiles = user_profile(materialize(latest_versions(feed))).where(F.col("user_id") != UNKNOWN)
+    return profiles.join(_newcomers(feed, log, "user_id"), "user_id")
 
 
 def undelivered(log: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def apply_delivery(
     the job stops in between, the replayed batch presents them with the same change again.
     """
     with temporary_tables(events.spark):
-        if change := _change_made_by(batch, events.read()):
+        if change := _change_made_by(batch.select(*FEED_SCHEMA.names), events.read()):
             for follower in followers:
                 follower(change)
             events.upsert(change.added)

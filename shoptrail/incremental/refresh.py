@@ -17,7 +17,6 @@ from shoptrail.operators.funnel import daily_funnel, period_funnel_schema
 from shoptrail.operators.key_sets import KeySet
 from shoptrail.operators.sessions import SESSION_SCHEMA, session_summary
 from shoptrail.operators.users import PROFILE_SCHEMA, user_profile
-from shoptrail.sources.tables import small_table
 from shoptrail.sources.workspace import materialize
 
 
@@ -96,13 +95,9 @@ class DailyFunnelTable(DerivedTable):
 
     def refresh(self, change: Change) -> None:
         event_date = F.to_date("timestamp")
-        # At most one row per calendar day.
-        dates = sorted(change.touched.select(event_date).dropna().distinct().collect())
-        if not dates:
-            return
-        affected = small_table(self.table.spark, dates, "event_date date")
-        # Unlike the join, the range reaches the scan and skips the files of other periods.
-        events = change.log_after.where(event_date.between(dates[0][0], dates[-1][0])).join(
+        affected = change.touched.select(event_date.alias("event_date")).dropna().distinct()
+        # The broadcast holds at most one row per calendar day.
+        events = change.log_after.join(
             F.broadcast(affected), event_date == F.col("event_date"), "left_semi"
         )
         self.table.upsert(self.compute(events), stale=affected)

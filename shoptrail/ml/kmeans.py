@@ -72,13 +72,17 @@ class Clustering:
 
 
 @contextmanager
-def _prepared(vectors: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+def _prepared(vectors: DataFrame, key: str = "features") -> Iterator[tuple[DataFrame, DataFrame]]:
     """The distinct vectors with their counts, stored; and the same as cached blocks.
 
     Blocks that are lost with an executor are rebuilt from the stored table.
     """
     with temporary_tables(vectors.sparkSession):
-        points = materialize(vectors.groupBy("features").agg(F.count("*").alias("weight")))
+        points = materialize(
+            vectors.groupBy("features").agg(
+                F.count("*").alias("weight"), F.min(F.xxhash64(key)).alias("tag")
+            )
+        )
         blocks = packed_blocks(points).persist()
         try:
             yield points, blocks
@@ -93,10 +97,17 @@ def _finished(centres: np.ndarray, totals: Totals) -> Clustering:
 
 
 def fit_kmeans(
-    vectors: DataFrame, ks: Iterable[int], settings: KMeansSettings = KMeansSettings()
+    vectors: DataFrame,
+    ks: Iterable[int],
+    settings: KMeansSettings = KMeansSettings(),
+    key: str = "features",
 ) -> dict[int, Clustering]:
-    """The cheapest clustering of all the rows for each k; none if there are no rows."""
-    with _prepared(vectors) as (points, blocks):
+    """The cheapest clustering of all the rows for each k; none if there are no rows.
+
+    Starting points are drawn by a hash of ``key``. Name a unique id if the vectors come from
+    sums, whose last digits vary from run to run, and the fit is repeatable all the same.
+    """
+    with _prepared(vectors, key) as (points, blocks):
         if points.isEmpty():
             return {}
         starts = starting_centres(

@@ -27,8 +27,7 @@ _SETTLING_STEPS = 20
 
 def _ring_sample(points: DataFrame, seed: int) -> np.ndarray:
     """A block of sampled points, each weighted by the points that it stands for."""
-    # Hashing at single precision keeps the draws the same when sums differ in their last digit.
-    hashed = F.xxhash64(F.lit(seed), F.col("features").cast("array<float>"))
+    hashed = F.xxhash64(F.lit(seed), "tag")
     drawn = points.withColumn("draw", F.shiftrightunsigned(hashed, 11) / 2.0**53)
     anchor = drawn.agg(F.min_by("features", "draw")).first()[0]
     distance = squared_distance("features", vector_literal(np.array(anchor)))
@@ -77,8 +76,8 @@ def starting_centres(
 ) -> list[np.ndarray]:
     """Several sets of centres for each k, settled on the sample to save passes over all points.
 
-    ``points`` holds distinct ``features`` with their ``weight``. The sets for one k are the same
-    whichever other values of k are asked for.
+    ``points`` holds distinct ``features`` with their ``weight`` and a ``tag`` to draw them by.
+    The sets for one k are the same whichever other values of k are asked for.
     """
     block = _ring_sample(points, seed)
     spread = [

@@ -21,7 +21,7 @@ _BITS_PER_KEY = 3
 
 
 class KeySet:
-    """The keys in a stored table that consists of key columns only. They may repeat."""
+    """The keys in a table of key columns only. It is read repeatedly, so it should be cheap."""
 
     def __init__(self, keys: DataFrame):
         self._keys = keys
@@ -46,6 +46,11 @@ class KeySet:
         cleared = self._screen(rows, "left_semi").join(self._keys, self._names, "left_anti")
         return cleared.unionByName(self._screen(rows, "left_anti"))
 
+    def absent_from(self, rows: DataFrame) -> DataFrame:
+        """The set's keys that none of the rows has."""
+        present = self.keep(rows).select(self._names).distinct()
+        return self._keys.join(present, self._names, "left_anti")
+
     def _word_and_bits(self) -> tuple[Column, Column]:
         hashed = F.xxhash64(*[F.col(name).cast("string") for name in self._names])
         one, bits = F.lit(1).cast("bigint"), F.lit(0)

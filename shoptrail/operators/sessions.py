@@ -83,6 +83,12 @@ def session_summary(log: DataFrame, *extra: Column) -> DataFrame:
     return _measure(log.where(F.isnotnull("session_id")), "session_id", *extra)
 
 
+def buying_sessions(log: DataFrame) -> DataFrame:
+    """The sessions that have a purchase, each with ``converted`` set to 1."""
+    purchases = log.where(is_event(PURCHASE)).select("session_id").dropna()
+    return purchases.distinct().withColumn("converted", F.lit(1))
+
+
 def session_examples(log: DataFrame, *keep: str) -> DataFrame:
     """One labelled row per session, plus any session metrics named in ``keep``.
 
@@ -134,11 +140,10 @@ def opening_examples(log: DataFrame, events: int = 3) -> DataFrame:
     timed = log.dropna(subset=["session_id", "timestamp"])
     in_time = Window.partitionBy("session_id").orderBy(*TIME_ORDER)
     openings = timed.withColumn("step", F.row_number().over(in_time)).where(F.col("step") <= events)
-    buyers = timed.where(is_event(PURCHASE)).select("session_id", F.lit(1).alias("converted"))
     return (
         session_examples(openings, "session_event_count")
         .where((F.col("session_event_count") == events) & (F.col("converted") == 0))
         .drop("session_event_count", "converted")
-        .join(buyers.distinct(), "session_id", "left")
+        .join(buying_sessions(timed), "session_id", "left")
         .fillna(0, ["converted"])
     )

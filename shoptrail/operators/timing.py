@@ -41,8 +41,12 @@ def conversion_heatmap(log: DataFrame) -> DataFrame:
 
 def peak_conversion_times(log: DataFrame, top: int = 3) -> DataFrame:
     """Each weekday's best hours, with their lift over the rate of the whole week."""
-    cells = conversion_by_time(log)
-    overall = cells.agg(percent(F.sum("conversions"), F.sum("total_events"))).scalar()
+    # Gathering the week's 168 cells in one row gives the overall rate without a second scan.
+    week = conversion_by_time(log).agg(
+        percent(F.sum("conversions"), F.sum("total_events")).alias("overall_rate"),
+        F.collect_list(F.struct("*")).alias("cells"),
+    )
+    cells = week.select("overall_rate", F.inline("cells"))
     best_first = Window.partitionBy("day_of_week").orderBy(
         F.desc("conversion_rate"), F.desc("total_events"), "hour_of_day"
     )
@@ -53,5 +57,5 @@ def peak_conversion_times(log: DataFrame, top: int = 3) -> DataFrame:
         "total_events",
         "conversions",
         "conversion_rate",
-        F.try_divide("conversion_rate", overall).alias("lift"),
+        F.try_divide("conversion_rate", "overall_rate").alias("lift"),
     ).where(F.col("peak_rank") <= top)

@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import nan_to_null, percent
 from shoptrail.functions.text import category, is_event, or_unknown, without_query
+from shoptrail.operators.key_sets import KeySet
 from shoptrail.operators.quantiles import exact_quantiles
-from shoptrail.operators.sessions import bounced, converted, first_logged, session_summary
+from shoptrail.operators.sessions import (
+    bounced,
+    buying_sessions,
+    converted,
+    first_logged,
+    session_summary,
+)
 from shoptrail.operators.skew import HotKeys
 from shoptrail.schema import PAGE_VIEW, PURCHASE, TIME_ORDER
 from shoptrail.sources.workspace import materialize
@@ -113,7 +120,7 @@ def top_urls_per_category(log: DataFrame, top: int = 10) -> DataFrame:
     """
     page = ["page_category", "page_url"]
     views = log.where(is_event(PAGE_VIEW) & F.isnotnull("page_url")).select(
-        category("page_category"), "page_url", "session_id", "time_spent"
+        "event_seq", category("page_category"), "page_url", "session_id", "time_spent"
     )
     most_viewed = Window.partitionBy("page_category").orderBy(F.desc("views"), "page_url")
     winners = materialize(
@@ -122,14 +129,17 @@ def top_urls_per_category(log: DataFrame, top: int = 10) -> DataFrame:
         .withColumn("url_rank", F.row_number().over(most_viewed))
         .where(F.col("url_rank") <= top)
     )
-    buyers = log.where(is_event(PURCHASE)).select("session_id", F.lit(True).alias("bought"))
     reach = (
-        views.join(winners, page, "left_semi")
+        KeySet(winners.select(page))
+        .keep(views)
         .select(*page, "session_id")
         .distinct()
-        .join(buyers.distinct(), "session_id", "left")
+        .join(buying_sessions(log), "session_id", "left")
         .groupBy(page)
-        .agg(F.count("session_id").alias("sessions"), F.count("bought").alias("converted_sessions"))
+        .agg(
+            F.count("session_id").alias("sessions"),
+            F.count("converted").alias("converted_sessions"),
+        )
     )
     return winners.join(reach, page).select(
         "page_category",

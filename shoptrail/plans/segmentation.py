@@ -53,7 +53,8 @@ def kmeans_elbow(
     settings: KMeansSettings = KMeansSettings(),
 ) -> DataFrame:
     """Report the clustering cost for each k of the sweep that does not exceed the users."""
-    return _write_costs(vectors.sparkSession, fit_kmeans(vectors, sweep, settings), sweep, out)
+    fits = fit_kmeans(vectors, sweep, settings, key="user_id")
+    return _write_costs(vectors.sparkSession, fits, sweep, out)
 
 
 def write_cluster_stats(
@@ -105,7 +106,7 @@ def segment_users(
     """
     encoder = Encoder.load(spark, out.model("user_encoder"))
     vectors = encoder.assemble(read_table(spark, out.table("user_features")))
-    fits = fit_kmeans(vectors, [*sweep, k] if k else sweep, settings)
+    fits = fit_kmeans(vectors, [*sweep, k] if k else sweep, settings, key="user_id")
     model = _chosen(fits, k)
     assignments, _ = together(
         spark,
@@ -136,7 +137,7 @@ def fit_segment_models(
     """Fit and save just the encoder and the centres that ``assign_users`` needs."""
     spark = profiles.sparkSession
     encoder, encoded = fit_and_encode(profiles, USER_FEATURES)
-    model = _chosen(fit_kmeans(encoder.assemble(encoded), [k], settings), k)
+    model = _chosen(fit_kmeans(encoder.assemble(encoded), [k], settings, key="user_id"), k)
     encoder.save(spark, out.model("user_encoder"))
     model.save(spark, out.model("user_segments"))
 

@@ -92,8 +92,7 @@ class LiveSessionScores(FeedJob):
 
     def follow(self, change: Change, batch_id: int) -> None:
         touched = change.touched.select("session_id").dropna().distinct()
-        old = KeySet(touched).keep(self.old_sessions)
-        affected = materialize(touched.join(old, "session_id", "left_anti"))
+        affected = materialize(KeySet(touched).absent_from(self.old_sessions))
         events = KeySet(affected).keep(change.log_after)
         scores = self.scorer.score(session_examples(events, "session_event_count"))
         self.table.upsert(

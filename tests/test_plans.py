@@ -26,6 +26,7 @@ def scanned_columns(table) -> list[set[str]]:
         (funnel.conversion_funnel, {"event_type"}),
         (funnel.visitor_funnel, {"event_type", "user_id", "session_id"}),
         (timing.conversion_heatmap, {"event_type", "timestamp"}),
+        (timing.peak_conversion_times, {"event_type", "timestamp"}),
         (sessions.session_summary, {"event_type", "timestamp", "session_id", "time_spent"}),
     ],
 )

@@ -44,12 +44,12 @@ def check_clustering(points, labels, distances, k, margin=1.05):
 
 
 def test_distant_blobs_are_recovered_and_the_curve_bends_there(spark):
-    corners = np.repeat(np.eye(4) * 50 + 1e9, [40, 30, 20, 10], axis=0)
+    corners = np.repeat(np.eye(4) * 50 + 1e9, [4000, 3000, 2000, 1500], axis=0)
     vectors = as_table(spark, corners + np.random.default_rng(1).normal(size=corners.shape))
     fits = fit_kmeans(vectors, range(2, 8))
     assert elbow({k: fit.cost for k, fit in fits.items()}) == 4
     _, labels = zip(*rows_of(fits[4].assign(vectors), "user_id", "cluster"))
-    assert list(labels) == [0] * 40 + [1] * 30 + [2] * 20 + [3] * 10
+    assert list(labels) == [0] * 4000 + [1] * 3000 + [2] * 2000 + [3] * 1500
 
 
 def test_a_fit_is_as_cheap_as_spark_ml_and_independent_of_layout(spark):
