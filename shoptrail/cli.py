@@ -2,13 +2,16 @@
 
 import argparse
 import logging
+import pkgutil
 import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.incremental.deliveries import new_session_examples, new_user_profiles
 from shoptrail.plans import analysis, conversion, features, preprocessing, reporting, segmentation
 from shoptrail.sources.raw_export import read_export_lines
+from shoptrail.sources.tables import read_table
 from shoptrail.sources.workspace import RunFolder
 
 logger = logging.getLogger("shoptrail")
@@ -55,6 +58,30 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reports["business_insights"].select("title", "figure", "details")
 
 
+def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score a feed's new sessions with the folder's saved encoder and forest."""
+    out = RunFolder(args.folder)
+    feed, seen = read_table(spark, args.input), read_table(spark, out.table("session_examples"))
+    scorer = conversion.SessionScorer.load(spark, out)
+    return conversion.store_scores(scorer, new_session_examples(feed, seen), out)
+
+
+def _assign(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Place a feed's new users into the folder's saved segments."""
+    out = RunFolder(args.folder)
+    feed, seen = read_table(spark, args.input), read_table(spark, out.table("user_profiles"))
+    return segmentation.assign_users(new_user_profiles(feed, seen), out)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of input tables."""
+    result = pkgutil.resolve_name(f"shoptrail.queries.{args.name}")(spark, args.data_dir)
+    if args.save is None:
+        return result
+    result.write.parquet(args.save)
+    return read_table(spark, args.save)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoptrail", description="Click-log analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -77,6 +104,14 @@ def _parser() -> argparse.ArgumentParser:
     count.add_argument("--choose-k", action="store_true", help="take k from the cost curve")
     add("train", _train)
     add("report", _report)
+    add("score", _score, "a Parquet feed of delivered events")
+    add("assign", _assign, "a Parquet feed of delivered events")
+
+    query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
+    query.add_argument("name", help="module and query, such as funnels.visitor_funnel")
+    query.add_argument("data_dir", help="the folder that holds click_log.parquet and the others")
+    query.add_argument("--save", metavar="PATH", help="a new Parquet table for the whole result")
+    query.set_defaults(command=_query)
     return parser
 
 

@@ -14,17 +14,19 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import flag
+from shoptrail.operators.ordering import OrderedGroups, total_before
+from shoptrail.operators.skew import HotKeys
 from shoptrail.sources.tables import small_table
 
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
 
-# The histogram has at most 2**12 buckets for each of the two classes.
-_BUCKET_BITS = 12
+# The histogram has at most 2**8 buckets for each of the two classes.
+_BUCKET_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -122,14 +124,18 @@ class _Draws:
         return part
 
     def _draws_at(self, wanted: list[tuple[int, int, int, int]]) -> dict[tuple[int, int], Column]:
+        """The draw at each class's wanted ranks, given its bucket and its place in there."""
         places = small_table(
             self._spark, wanted, "converted int, bucket bigint, place bigint, rank bigint"
         )
-        in_bucket = Window.partitionBy("converted", "rank").orderBy("draw")
+        near = self._rows.join(F.broadcast(places), ["converted", "bucket"])
+        fullest = max(max(histogram.values()) for histogram in self._histograms.values())
+        hot = HotKeys.find(near, "converted", "rank", at_most=fullest)
         found = (
-            self._rows.join(F.broadcast(places), ["converted", "bucket"])
-            .withColumn("position", F.row_number().over(in_bucket))
-            .where("position = place")
+            OrderedGroups.of(near, hot, ["draw"])
+            .look_back("lower_draws", total_before(F.lit(1)))
+            .rows()
+            .where("lower_draws + 1 = place")
             .select("converted", "rank", "draw.*")
         )
         return {

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import HotKeys
-from shoptrail.settings import HOT_KEY_ROWS
 from shoptrail.sources.workspace import materialize
 
 
@@ -17,26 +16,25 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("neighbour", "node"))
 
 
-def _with_lowest_neighbour(edges: DataFrame, may_have_hubs: bool) -> DataFrame:
+def _with_lowest_neighbour(edges: DataFrame, size: int) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.min("neighbour").alias("lowest"))
-    hubs = HotKeys.find(edges, "node") if may_have_hubs else HotKeys(("node",))
-    return hubs.join(edges, lowest)
+    return HotKeys.find(edges, "node", at_most=size).join(edges, lowest)
 
 
-def _large_star(edges: DataFrame, may_have_hubs: bool) -> DataFrame:
+def _large_star(edges: DataFrame, size: int) -> DataFrame:
     """Point each node's higher neighbours at the lowest of the node and its neighbours."""
     return (
-        _with_lowest_neighbour(_both_ways(edges), may_have_hubs)
+        _with_lowest_neighbour(_both_ways(edges), size)
         .where("neighbour > node")
         .selectExpr("neighbour AS node", "least(node, lowest) AS neighbour")
         .distinct()
     )
 
 
-def _small_star(edges: DataFrame, may_have_hubs: bool) -> DataFrame:
+def _small_star(edges: DataFrame, size: int) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
     return (
-        _with_lowest_neighbour(edges, may_have_hubs)
+        _with_lowest_neighbour(edges, size)
         .selectExpr("if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour")
         .distinct()
     )
@@ -63,9 +61,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     )
     settled, size = _inspect(edges)
     while not settled:
-        may_have_hubs = size >= HOT_KEY_ROWS.read(pairs.sparkSession)
-        edges = materialize(_small_star(edges, may_have_hubs))
-        edges = materialize(_large_star(edges, may_have_hubs))
+        edges = materialize(_small_star(edges, size))
+        edges = materialize(_large_star(edges, size))
         settled, size = _inspect(edges)
     roots = edges.select("neighbour", "neighbour").toDF("node", "neighbour").distinct()
     return edges.union(roots).toDF("node", "component")

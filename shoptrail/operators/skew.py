@@ -43,10 +43,15 @@ class HotKeys:
     pieces: int = 0
 
     @classmethod
-    def find(cls, rows: DataFrame, *keys: str) -> "HotKeys":
-        """Look for hot keys in one pass over the key columns."""
+    def find(cls, rows: DataFrame, *keys: str, at_most: float = math.inf) -> "HotKeys":
+        """Look for hot keys in one pass over the key columns.
+
+        ``at_most`` is a known bound on the rows of any key, which may make the pass needless.
+        """
         spark = rows.sparkSession
         threshold = HOT_KEY_ROWS.read(spark)
+        if at_most < threshold:
+            return cls(keys)
         sampled = min(threshold, _SAMPLED_ROWS_PER_HOT_KEY)
         heaviest = (
             rows.select(*keys)

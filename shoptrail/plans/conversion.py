@@ -91,6 +91,11 @@ def fit_scorer(
     return SessionScorer(encoder, trial.forest), trial
 
 
+def store_scores(scorer: SessionScorer, examples: DataFrame, out: RunFolder) -> DataFrame:
+    """Score session examples and store them as the table 'session_scores'."""
+    return write_table(scorer.score(examples).drop("user_id"), out.table("session_scores"))
+
+
 def write_importances(
     spark: SparkSession, forest: Forest, feature_names: Sequence[str], out: RunFolder
 ) -> DataFrame:

@@ -88,7 +88,7 @@ def score_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: saved_scorer(spark, data_dir, out),
         lambda: materialize(new_sessions(spark, data_dir)),
     )
-    return write_table(scorer.score(examples).drop("user_id"), out.table("session_scores"))
+    return conversion.store_scores(scorer, examples, out)
 
 
 def early_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from shoptrail import cli
 from shoptrail.plans import analysis, reporting
-from shoptrail.queries import features, funnels, preparation
+from shoptrail.queries import features, funnels, preparation, reports
 from shoptrail.sources.csv_files import read_side_file
 from shoptrail.sources.tables import input_path, read_table
 from shoptrail.sources.workspace import RunFolder
@@ -74,6 +74,27 @@ def test_the_summary_uses_the_runs_own_segments_and_factors(finished_run):
     assert '"",""'.join(leading[1:4]) in summary[4]
 
 
+def test_a_runs_models_are_applied_to_a_later_feed(spark, awkward_dir, finished_run):
+    for command in ("score", "assign"):
+        assert cli.main([command, input_path(awkward_dir, "click_feed"), finished_run.root]) == 0
+    for name in ("session_scores", "new_user_clusters"):
+        assert "new0" in [row[0] for row in rows_of(read_table(spark, finished_run.table(name)))]
+
+
+def test_a_query_is_saved_only_to_a_new_path(spark, awkward_dir, out):
+    command = ["query", "funnels.visitor_funnel", awkward_dir, "--save", out.table("funnel")]
+    assert [cli.main(command), cli.main(command)] == [0, 1]
+    expected = run_sql(awkward_dir, funnels.VISITOR_FUNNEL_SQL).fetchall()
+    assert_rows(read_table(spark, out.table("funnel")), expected)
+
+
+def test_a_run_on_a_table_of_lines_equals_the_run_on_its_files(
+    spark, small_dir, export_folder, finished_run
+):
+    from_files = analysis.analyze_export(spark, export_folder, finished_run.root)
+    assert_rows(reports.full_analysis_run(spark, small_dir), from_files)
+
+
 def test_reports_need_every_input_or_a_fallback(spark, finished_run, out):
     inputs = reporting.ReportInputs.of_run(spark, finished_run)
     without_fallback = reporting.ReportInputs(**(vars(inputs) | {"fallbacks": {}}))

@@ -123,11 +123,11 @@ def test_opening_examples_see_only_the_first_three_events(spark, awkward_dir):
     assert_rows(examples, run_sql(awkward_dir, expected).fetchall())
 
 
-def test_the_opening_of_a_session_says_something_about_its_end(spark, medium_dir):
-    held_out = conversion.early_conversion_model(spark, medium_dir).where("split = 'test'")
+def test_the_opening_of_a_session_says_something_about_its_end(spark, large_dir):
+    held_out = conversion.early_conversion_model(spark, large_dir).where("split = 'test'")
     labels, scores = np.array(rows_of(held_out, "converted", "probability")).T
     area_under_curve = (scores[labels == 1][:, None] > scores[labels == 0]).mean()
-    assert area_under_curve > 0.55
+    assert area_under_curve >= 0.58
 
 
 def test_every_session_is_tested_once_and_every_fold_does_well(spark, medium_dir):
