@@ -1,5 +1,7 @@
 """Categories, URLs and column names."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ def column_named(name: str) -> Column:
     return F.col(f"`{escaped}`")
 
 
+def text_list(values: list[str]) -> Column:
+    """A list of texts as one constant, instead of an expression per entry."""
+    return F.from_json(F.lit(json.dumps(values)), "array<string>")
+
+
 def or_unknown(text: Column | str) -> Column:
     """The text, with 'unknown' in place of null."""
     return F.coalesce(text, F.lit(UNKNOWN))

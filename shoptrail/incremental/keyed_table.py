@@ -1,12 +1,13 @@
 """Upserts and deletes on plain Parquet, for tables that deliveries and streams keep current."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from shoptrail.operators.key_sets import KeySet
 from shoptrail.sources import files
@@ -57,10 +58,14 @@ class KeyedTable:
 
     def last_commit(self) -> Commit:
         """The newest complete version; version 0 if nothing was written yet."""
-        for name in reversed(files.list_names(self.spark, f"{self.path}/_commits")):
-            if record := files.read_record(self.spark, f"{self.path}/_commits/{name}"):
-                return Commit(**record)
-        return Commit()
+        # Versions are consecutive, so a search spares a long-lived stream from listing them all.
+        beyond = 1
+        while self._commit(beyond):
+            beyond *= 2
+        first_missing = bisect_left(
+            range(beyond), True, lo=beyond // 2 + 1, key=lambda version: not self._commit(version)
+        )
+        return self._commit(first_missing - 1) or Commit()
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned table."""
@@ -71,7 +76,7 @@ class KeyedTable:
         keys = list(self.keys)
         changes = self._read_versions(
             range(commit.last_full_version + 1, commit.version + 1),
-            StructType([*self.schema, StructField(_DELETED, BooleanType())]),
+            StructType([*self.schema]).add(_DELETED, BooleanType()).add(_VERSION, LongType()),
         )
         values = [name for name in self.schema.names if name not in keys]
         latest = (
@@ -104,6 +109,13 @@ class KeyedTable:
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_VERSION}={version}"
 
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:010d}.json"
+
+    def _commit(self, version: int) -> Commit | None:
+        record = files.read_record(self.spark, self._commit_path(version))
+        return None if record is None else Commit(**record)
+
     def _write(self, rows: DataFrame, batch_id: int | None, full: bool) -> Commit:
         last = self.last_commit()
         if batch_id is not None and last.covers(batch_id):
@@ -116,8 +128,7 @@ class KeyedTable:
             last_full_version=version if full else last.last_full_version,
             batch_id=last.batch_id if batch_id is None else batch_id,
         )
-        record_path = f"{self.path}/_commits/{version:010d}.json"
-        files.write_record(self.spark, record_path, commit._asdict())
+        files.write_record(self.spark, self._commit_path(version), commit._asdict())
         return commit
 
     def _read_versions(self, versions: Sequence[int], schema: StructType) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.concurrency import together
-from shoptrail.functions.text import column_named
+from shoptrail.functions.text import column_named, text_list
 from shoptrail.operators.categories import collect_categories
 from shoptrail.operators.sessions import EXAMPLE_NUMBERS
 from shoptrail.operators.users import PROFILE_NUMBERS
@@ -65,8 +65,7 @@ class Indicators(NamedTuple):
     def apply(self) -> Column:
         """A list with 1 at the row's value; all zeros for a value unseen in fitting."""
         size = len(self.values)
-        values = F.lit(self.values).cast("array<string>")
-        position = F.array_position(values, column_named(self.column)).cast("int")
+        position = F.array_position(text_list(self.values), column_named(self.column)).cast("int")
         marked = F.array_insert(F.array_repeat(F.lit(0), size - 1), position, F.lit(1))
         return F.when(position > 0, marked).otherwise(F.array_repeat(F.lit(0), size))
 

@@ -26,7 +26,9 @@ def column_types(table: DataFrame) -> DataFrame:
 
 def first_rows(log: DataFrame, count: int = 5) -> DataFrame:
     """The events that arrived first, as a preview."""
-    return log.orderBy("event_seq").limit(count)
+    # Finding the ids in their own column first lets the wide read skip nearly all of the log.
+    lowest = log.select("event_seq").orderBy("event_seq").limit(count).collect()
+    return log.where(F.col("event_seq").isin([row.event_seq for row in lowest]))
 
 
 def _is_missing(field: StructField) -> Column:

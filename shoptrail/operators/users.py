@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from shoptrail.functions.numbers import flag
-from shoptrail.functions.text import category, known_user, or_unknown
+from shoptrail.functions.text import category, known_user, or_unknown, text_list
 from shoptrail.operators.categories import collect_categories
 from shoptrail.operators.funnel import STAGES
 from shoptrail.operators.sessions import bounced, session_summary
@@ -136,7 +136,7 @@ def user_event_pivot(log: DataFrame) -> DataFrame:
         .count()
         .groupBy("user_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("event_type", "count"))).alias("counts"))
-        .withColumn("other_types", F.lit(other_types).cast("array<string>"))
+        .withColumn("other_types", text_list(other_types))
         .select(
             "user_id",
             *[count_of(F.lit(event_type)).alias(event_type) for event_type in funnel_types],

@@ -55,7 +55,7 @@ def write_profile(log: DataFrame, out: RunFolder) -> DataFrame:
         lambda: _write_counts(log, out),
         lambda: write_report(profiling.numeric_summary(times), out.report("time_spent_summary")),
         lambda: write_report(profiling.column_types(log), out.report("columns"), ["position"]),
-        lambda: write_report(profiling.first_rows(log), out.report("first_rows")),
+        lambda: write_report(profiling.first_rows(log), out.report("first_rows"), ["event_seq"]),
     )
     return profile
 

@@ -6,6 +6,7 @@ from shoptrail.queries.conversion import saved_scorer
 from shoptrail.queries.deliveries import LATEST_VERSIONS_SQL, PERIOD_FUNNEL_COLUMNS_SQL
 from shoptrail.queries.funnels import CONVERSION_BY_TIME_SQL
 from shoptrail.queries.preparation import ENRICHED_EXPORT_SQL, SESSION_SUMMARY_SQL
+from shoptrail.queries.segments import SEGMENT_PAGE_COUNTS_SQL
 from shoptrail.sources.tables import load
 from shoptrail.sources.workspace import RunFolder
 from shoptrail.streaming import export_jobs, feed_jobs, log_jobs
@@ -48,6 +49,11 @@ def stream_hourly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, load(spark, data_dir, "click_log"), "event_seq")
 
 
+SEGMENT_ACTIVITY_SQL = f"""
+SELECT cluster, page_category, cluster_name, event_count, last_seen FROM ({SEGMENT_PAGE_COUNTS_SQL})
+"""
+
+
 def stream_segment_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live event counts per stored segment and page category."""
     job = log_jobs.LiveSegmentPages(

@@ -1,4 +1,4 @@
-"""Listings and small JSON records on any file system that Spark can reach."""
+"""Folders and small JSON records on any file system that Spark can reach."""
 
 import json
 import uuid
@@ -21,14 +21,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when files under the path are added, removed or resized."""
     file_system, location = _locate(spark, path)

@@ -52,6 +52,13 @@ def test_changes_can_be_laid_over_an_existing_table(table, rows):
     assert contents(table) == {"a": 1, "b": 3}
 
 
+def test_an_upsert_that_writes_no_file_leaves_a_partitioned_table_readable(table, rows):
+    table = replace(table, partition_by=["key"])
+    table.overwrite(rows(a=1))
+    table.upsert(rows())
+    assert contents(table) == {"a": 1}
+
+
 def test_a_repeated_batch_is_skipped_even_after_compaction(table, rows):
     table = replace(table, compact_after=1)
     table.upsert(rows(a=1), batch_id=0)
@@ -66,6 +73,14 @@ def test_a_stream_that_starts_over_is_refused_rather_than_ignored(table, rows):
         table.upsert(rows(b=2), batch_id=0)
 
 
+def test_the_newest_of_any_number_of_commits_is_found(table):
+    records = Path(table.path, "_commits")
+    records.mkdir(parents=True)
+    for version in range(1, 35):
+        assert table.last_commit().version == version - 1
+        (records / f"{version:010d}.json").write_text(f'{{"version": {version}}}')
+
+
 def test_a_stop_during_a_write_or_its_commit_leaves_the_last_version(table, rows):
     table.overwrite(rows(a=1))
     failing = table.read().withColumn("value", F.raise_error("stopped").cast("bigint"))

@@ -77,7 +77,7 @@ STATEMENTS = {
     streams.stream_clean_export: streams.CLEAN_EXPORT_SQL,
     streams.stream_session_summary: streams.FLAGGED_SESSIONS_SQL,
     streams.stream_hourly_funnel: streams.HOURLY_FUNNEL_SQL,
-    streams.stream_segment_pages: segments.SEGMENT_PAGE_COUNTS_SQL,
+    streams.stream_segment_pages: streams.SEGMENT_ACTIVITY_SQL,
     streams.stream_idle_visits: streams.IDLE_VISITS_SQL,
     streams.stream_feed_conversion_by_time: streams.FEED_CONVERSION_BY_TIME_SQL,
 }

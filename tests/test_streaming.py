@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from shoptrail.incremental.deliveries import new_session_examples
 from shoptrail.plans.conversion import fit_scorer
-from shoptrail.queries import behaviour, preparation, segments, streams
+from shoptrail.queries import behaviour, preparation, streams
 from shoptrail.sources.tables import load, read_table
 from shoptrail.streaming import export_jobs, feed_jobs, log_jobs
 from shoptrail.streaming.replay import consecutive_batches, replay
@@ -69,7 +69,7 @@ def test_segment_counts_are_not_added_twice(spark, awkward_dir, out):
     side_tables = [load(spark, awkward_dir, name) for name in ("prior_segments", "segment_names")]
     job = log_jobs.LiveSegmentPages(spark, out, *side_tables)
     result = run_with_a_crash(job, load(spark, awkward_dir, "click_log"), "event_seq")
-    assert_rows(result, run_sql(awkward_dir, segments.SEGMENT_PAGE_COUNTS_SQL).fetchall())
+    assert_rows(result, run_sql(awkward_dir, streams.SEGMENT_ACTIVITY_SQL).fetchall())
 
 
 def test_each_export_line_is_appended_or_quarantined_once(spark, awkward_dir, out):
