@@ -6,7 +6,7 @@ whom a uniform sample would miss, can still start a cluster of their own.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.vectors import squared_distance, vector_literal
-from shoptrail.ml.lloyd import as_block, assign_block, converge
+from shoptrail.ml.lloyd import Totals, as_block, assign_block, converge
 from shoptrail.sources.tables import small_table
 
 # The sample is a hundredth of the points, within these bounds. A larger one starts closer to the
@@ -71,19 +71,44 @@ def _spread_out(block: np.ndarray, k: int, random: np.random.Generator) -> np.nd
     return sample[chosen]
 
 
+def _merged(centres: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """Ward's method: join the two clusters whose union costs least, until k are left."""
+    # An empty cluster gets a trace of weight, so that it goes first and moves nothing.
+    centres, weights = centres.copy(), np.maximum(weights, 1e-12)
+    while len(centres) > k:
+        gaps = ((centres[:, None] - centres) ** 2).sum(axis=2)
+        costs = gaps * np.outer(weights, weights) / np.add.outer(weights, weights)
+        np.fill_diagonal(costs, np.inf)
+        kept, gone = np.unravel_index(costs.argmin(), costs.shape)
+        weights[kept] += weights[gone]
+        centres[kept] += (centres[gone] - centres[kept]) * weights[gone] / weights[kept]
+        centres, weights = np.delete(centres, gone, axis=0), np.delete(weights, gone)
+    return centres
+
+
 def starting_centres(
     points: DataFrame, ks: Iterable[int], starts: int, tolerance: float, seed: int
 ) -> list[np.ndarray]:
-    """Several sets of centres for each k, settled on the sample to save passes over all points.
+    """The distinct outcomes of several starts for each k, settled on the sample.
+
+    Plain starts find a good optimum of heavy-tailed data only about one time in four. So the
+    n-th start places n centres too many and merges the cheapest ones, which rarely misses it.
 
     ``points`` holds distinct ``features`` with their ``weight`` and a ``tag`` to draw them by.
     The sets for one k are the same whichever other values of k are asked for.
     """
     block = _ring_sample(points, seed)
-    spread = [
-        _spread_out(block, k, np.random.default_rng([seed, k, start]))
-        for k in ks
-        for start in range(starts)
-    ]
-    settled = converge(partial(assign_block, block), spread, _SETTLING_STEPS, tolerance)
-    return [centres for centres, _ in settled]
+
+    def settled(candidates: list[np.ndarray]) -> Iterator[tuple[np.ndarray, Totals]]:
+        return converge(partial(assign_block, block), candidates, _SETTLING_STEPS, tolerance)
+
+    distinct = {}
+    for k in ks:
+        spread = [
+            _spread_out(block, k + start, np.random.default_rng([seed, k, start]))
+            for start in range(starts)
+        ]
+        merged = [_merged(centres, totals.weights, k) for centres, totals in settled(spread)]
+        for centres, _ in settled(merged):
+            distinct.setdefault(tuple(sorted(map(tuple, centres.round(12)))), centres)
+    return list(distinct.values())

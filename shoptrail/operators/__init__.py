@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. None of them writes an output of its own."""
+"""Transformations from DataFrames to DataFrames.
+
+None writes an output, though some look for hot keys or store an intermediate table when called.
+"""

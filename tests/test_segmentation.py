@@ -63,6 +63,13 @@ def test_a_fit_is_as_cheap_as_spark_ml_and_independent_of_layout(spark):
     assert fit_kmeans(vectors.repartition(3), [8])[8].centres == pytest.approx(ours.centres)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_any_seed_comes_close_to_the_best_of_a_hundred_plain_starts(spark, small_dir, seed):
+    _, points = user_vectors(small_dir)
+    fits = fit_kmeans(as_table(spark, points), [4, 10], KMeansSettings(seed=seed))
+    assert all(fit.cost <= 1.01 * textbook_kmeans_cost(points, k, 100) for k, fit in fits.items())
+
+
 def test_lone_outliers_of_very_different_sizes_get_their_own_clusters(spark):
     crowd = np.random.default_rng(3).normal(size=(20_000, 2))
     vectors = as_table(spark, np.vstack([crowd, [[1e12, 0], [0, 1e7], [-1e4, 0]]]))
