@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from shoptrail.functions.numbers import flag
+from shoptrail.functions.text import known_user
 from shoptrail.operators.funnel import hourly_funnel, period_funnel_schema
+from shoptrail.operators.key_sets import KeySet
 from shoptrail.operators.segments import segment_page_counts, sum_segment_pages, with_segment_names
 from shoptrail.operators.sessions import SESSION_SCHEMA, bounced, converted, session_summary
 from shoptrail.operators.visits import LONGEST_PAUSE, VISIT_SCHEMA, activity_spans, merge_spans
@@ -69,8 +71,9 @@ class LiveHourlyFunnel(StatefulJob):
 class LiveSegmentPages(UpsertJob):
     """Events per segment and page category.
 
-    A batch is counted per user before it meets the segments, which a stream-static join cannot
-    do, and its counts are then added to the stored ones.
+    A stream-static join would shuffle all segments for every batch and send a hot user's events
+    to one task. Here a batch is counted per user, meets only those users' segments, and is then
+    added to the stored counts.
     """
 
     name = "live_segment_pages"
@@ -89,7 +92,8 @@ class LiveSegmentPages(UpsertJob):
         self.names = names
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        counts = segment_page_counts(batch, self.segments).unionByName(self.table.read())
+        active = KeySet(batch.select(known_user()).distinct()).keep(self.segments)
+        counts = segment_page_counts(batch, active).unionByName(self.table.read())
         self.table.overwrite(sum_segment_pages(counts), batch_id)
 
     def read(self) -> DataFrame:
@@ -127,4 +131,5 @@ class LiveVisits(UpsertJob):
             (F.max("visit_end") + self.pause).alias("latest"),
         )
         in_reach = "user_id = active_user AND visit_end >= earliest AND visit_start <= latest"
-        return self.table.read().join(reach, F.expr(in_reach), "left_semi")
+        stored = KeySet(spans.select("user_id")).keep(self.table.read())
+        return stored.join(reach, F.expr(in_reach), "left_semi")
