@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import HotKeys
-from shoptrail.sources.workspace import materialize
+from shoptrail.sources.workspace import materialize, temporary_tables
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -53,16 +53,17 @@ def _inspect(edges: DataFrame) -> tuple[bool, int]:
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """For a table of two node columns: each linked node, and the lowest node it can reach."""
-    edges = materialize(
-        pairs.toDF("a", "b")
-        .where("a <> b")
-        .selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour")
-        .distinct()
-    )
-    settled, size = _inspect(edges)
-    while not settled:
-        edges = materialize(_small_star(edges, size))
-        edges = materialize(_large_star(edges, size))
+    with temporary_tables(pairs.sparkSession) as keep:
+        edges = materialize(
+            pairs.toDF("a", "b")
+            .where("a <> b")
+            .selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour")
+            .distinct()
+        )
         settled, size = _inspect(edges)
-    roots = edges.select("neighbour", "neighbour").toDF("node", "neighbour").distinct()
-    return edges.union(roots).toDF("node", "component")
+        while not settled:
+            edges = materialize(_small_star(edges, size))
+            edges = materialize(_large_star(edges, size))
+            settled, size = _inspect(edges)
+        roots = edges.select("neighbour", "neighbour").toDF("node", "neighbour").distinct()
+        return keep(edges.union(roots).toDF("node", "component"))

@@ -47,11 +47,11 @@ def resolve_column(
     return _renamed(table, found, standard)
 
 
-def number_rows(table: DataFrame, entity: str) -> DataFrame:
-    """Put ids ``<entity>_0`` to ``<entity>_<n-1>`` in a new first column ``<entity>_id``.
+def with_row_numbers(table: DataFrame, name: str) -> DataFrame:
+    """Add a column that numbers the rows from 0 without gaps, in their order if they are sorted.
 
     Each partition numbers its own rows and starts where the partitions before it end, so the
-    rows are not shuffled. The local numbers are stored first, so that ids never change.
+    rows are not shuffled. The local numbers are stored first, so that they never change.
     """
     stored = materialize(
         table.withColumns(
@@ -63,12 +63,18 @@ def number_rows(table: DataFrame, entity: str) -> DataFrame:
     starts = accumulate((size for _, _, size in parts), initial=0)
     shifts = [(part, start - first) for (part, first, _), start in zip(parts, starts)]
     shift_table = small_table(table.sparkSession, shifts, "_part int, _shift bigint")
-    row_id = F.concat(F.lit(f"{entity}_"), (F.col("_local") + F.col("_shift")).cast("string"))
     return stored.join(F.broadcast(shift_table), "_part").select(
-        row_id.alias(f"{entity}_id"), *map(column_named, table.columns)
+        (F.col("_local") + F.col("_shift")).alias(name), *map(column_named, table.columns)
     )
 
 
+def number_rows(table: DataFrame, entity: str) -> DataFrame:
+    """Put ids ``<entity>_0`` to ``<entity>_<n-1>`` in a new first column ``<entity>_id``."""
+    name = f"{entity}_id"
+    row_id = F.concat(F.lit(f"{entity}_"), F.col(name).cast("string"))
+    return with_row_numbers(table, name).withColumn(name, row_id)
+
+
 def resolve_id(table: DataFrame, entity: str, column: str | None = None) -> DataFrame:
     """The table with an ``<entity>_id``: the given column, one found by name, or new numbers."""
     standard = f"{entity}_id"

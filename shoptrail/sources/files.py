@@ -31,16 +31,27 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, at {modified}"
 
 
-def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    """Write a small JSON record."""
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI that names its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(record).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
+    """Write a small JSON record."""
+    write_bytes(spark, path, json.dumps(record).encode())
+
+
 def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """Read a small JSON record; None if it is missing or its writer was stopped halfway."""
     file_system, location = _locate(spark, path)

@@ -1,12 +1,17 @@
 """Folders for a run's outputs and for the intermediate tables that cut its lineage."""
 
+import io
 import logging
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+import zipfile
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache, partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,51 +24,86 @@ logger = logging.getLogger(__name__)
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
+
+
+@cache
+def _local_stand_in() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="shoptrail-", ignore_cleanup_errors=True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by the session.
 
-    A temporary folder stands in only for a local session that names none.
+    A temporary folder, which goes when the process ends, stands in only for a local session
+    that names none.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shoptrail-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_stand_in().name}"
 
 
 def _application_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/shoptrail-{spark.sparkContext.applicationId}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The folder that intermediate results go to at present."""
+    return _scratch_folder.get() or f"{_application_folder(spark)}/scratch"
+
+
+def _store_under(folder: str, table: DataFrame) -> DataFrame:
+    return write_table(table, f"{folder}/{uuid.uuid4().hex}")
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute the table once into the shared folder and continue from the stored rows.
 
     Unlike a cache, this survives the loss of executors. Later plans also see the table's true
     size, so Spark broadcasts it only if it really is small.
     """
-    folder = _scratch_folder.get() or f"{_application_folder(table.sparkSession)}/scratch"
-    return write_table(table, f"{folder}/{uuid.uuid4().hex}")
+    return _store_under(scratch_folder(table.sparkSession), table)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Keep the tables that are materialized inside only until the block ends.
 
-    For work whose results are all stored or collected by then. Elsewhere such tables stay,
-    because a returned DataFrame may still read them.
+    The block is given a function that stores a result so that it outlives them. Outside such
+    blocks materialized tables stay, because a returned DataFrame may still read them.
     """
+    keep = partial(_store_under, scratch_folder(spark))
     with files.temporary_folder(spark, _application_folder(spark)) as folder:
         token = _scratch_folder.set(folder)
         try:
-            yield
+            yield keep
         finally:
             _scratch_folder.reset(token)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the application's tasks, wherever they run."""
+    path = f"{_application_folder(spark)}/shoptrail.zip"
+    package = Path(__file__).parents[1]
+    application = spark.sparkContext.applicationId
+    with _shipping:
+        # A package that is not a folder was submitted as an archive, which Spark ships itself.
+        if application in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        files.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(files.full_uri(spark, path))
+        _shipped_to.add(application)
+
+
 @dataclass(frozen=True)
 class RunFolder:
     """The layout of one run's outputs under a root folder."""
