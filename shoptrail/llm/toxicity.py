@@ -88,9 +88,9 @@ class Learning:
     """
 
     max_documents: int = 20_000
-    stem_lengths: tuple[int, ...] = (4, 5, 6)
-    min_ratio: float = 16
-    min_evidence: float = 8
+    stem_lengths: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
+    min_ratio: float = 8
+    min_evidence: float = 10
     min_exception_documents: int = 3
     max_entries: int = 50_000
 
