@@ -18,10 +18,10 @@ from shoptrail.llm.vocabulary_files import BYTE_BPE_FILE, SENTENCEPIECE_FILE, re
 
 # The measures that have bands, each with how far its band reaches from the median at least.
 LEAST_REACH = {
-    "chars_per_token": 0.3,
-    "chars_per_byte_token": 0.3,
+    "chars_per_token": 0.2,
+    "chars_per_byte_token": 0.2,
     "byte_fallback_share": 0.1,
-    "token_entropy": 0.1,
+    "token_entropy": 0.04,
 }
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
@@ -41,7 +41,7 @@ class QualityRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    deviations: float = 6
+    deviations: float = 4.5
     steady_words: int = 200
     min_documents: int = 20
 
@@ -149,7 +149,7 @@ def drop_low_quality(
     piece_model: str | None = None,
     byte_ranks: str | None = None,
 ) -> DataFrame:
-    """The documents that ``judge_quality`` keeps, unchanged. Repeated rows go if one of them does."""
+    """The documents that ``judge_quality`` keeps, unchanged. Repeated rows go together."""
     judged = _judge(measure_texts(docs, piece_model, byte_ranks), rules)
     rejected = store(judged.where("NOT kept").select("key").distinct())
     return join_by_key(docs, broadcast_if_small(rejected), "left_anti")
