@@ -18,22 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays
-from shoptrail.llm.batches import (
-    Columns,
-    gathered,
-    map_partitions,
-    map_texts,
-    text_chunks,
-    whole_text,
-)
-from shoptrail.llm.tables import frugally, join_by_key, row_key, store
+from shoptrail.llm.batches import Columns, gathered, map_partitions, text_chunks, whole_text
+from shoptrail.llm.tables import frugally, store
 from shoptrail.llm.words import Words
 from shoptrail.operators.sheets import with_row_numbers
 from shoptrail.sources.workspace import temporary_tables
 
-# So many of the commonest words are broadcast. The others, none of which can be a hot key, are
-# looked up by a join. No result depends on the number.
+# At most so many of the commonest words are broadcast, and none that is too rare to be worth it.
+# The others are looked up by a join. No result depends on either number.
 BROADCAST_WORDS = 2**20
+_RAREST_BROADCAST = 3
 
 # What is added to every token's count, that of the unknown word included.
 PSEUDO_COUNT = 0.1
@@ -94,34 +88,43 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"word": words, "count": counts}
 
 
-def _rare_words(common: Broadcast, chunk: pa.RecordBatch) -> Columns:
-    hashes, lengths = _token_hashes(chunk["text"])
-    rare = np.flatnonzero(common.value.get_indexer(hashes) < 0)
-    return {"key": chunk["key"].take(arrays.owners_of(lengths)[rare]), "word": hashes[rare]}
-
-
-def _encode(
+def _encode_common(
     common: Broadcast, unigrams: Unigrams, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
+    """Blocks of documents with the unknown id for all rare words, whose hashes they list."""
     for number, chunk in enumerate(text_chunks(batches, _BLOCK_BYTES)):
         hashes, lengths = _token_hashes(chunk["text"])
         ids = common.value.get_indexer(hashes)
-        joined_words, joined_ids = chunk["rare"].flatten().flatten()
         rare = np.flatnonzero(ids < 0)
-        found = joined_ids.take(pc.index_in(hashes[rare], joined_words))
-        ids[rare] = found.fill_null(unigrams.unknown_id).to_numpy()
-        starts = arrays.offsets_of(lengths)[:-1]
+        ids[rare] = unigrams.unknown_id
+        offsets = arrays.offsets_of(lengths)
         yield {
             "doc_id": chunk["doc_id"],
             "block": np.full(len(lengths), TaskContext.get().partitionId() << 32 | number),
-            "start": starts,
+            "start": offsets[:-1],
             "n_tokens": lengths,
-            "n_known": arrays.list_sums(ids != unigrams.unknown_id, lengths),
-            "unigram_score": np.add.reduceat(unigrams.log_probability(ids), starts),
             "ids": arrays.to_records([ids], [unigrams.id_bytes], lengths),
+            "rare": arrays.as_lists(hashes[rare], np.diff(np.searchsorted(rare, offsets))),
         }
 
 
+def _encode_rare(unigrams: Unigrams, block: pa.Table, found: pa.Table) -> pa.Table:
+    """Complete a block's ids with the (word, id) that were found for its rare words."""
+    lengths = block["n_tokens"].to_numpy()
+    (ids,) = arrays.from_records(block["ids"].combine_chunks(), [unigrams.id_bytes])
+    rare_ids = found["id"].take(pc.index_in(pc.list_flatten(block["rare"]), found["word"]))
+    ids[ids == unigrams.unknown_id] = rare_ids.fill_null(unigrams.unknown_id).to_numpy()
+    starts = arrays.offsets_of(lengths)[:-1]
+    return pa.table(
+        {
+            **{name: block[name] for name in ("doc_id", "block", "start", "n_tokens")},
+            "ids": arrays.to_records([ids], [unigrams.id_bytes], lengths),
+            "n_known": np.add.reduceat(ids != unigrams.unknown_id, starts),
+            "unigram_score": np.add.reduceat(unigrams.log_probability(ids), starts),
+        }
+    )
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The stored (word, count, id) of every token that was seen."""
@@ -152,27 +155,26 @@ class Vocabulary:
         Documents are put into blocks of bounded size; ``start`` is a document's first position
         in its ``block``.
         """
-        spark = docs.sparkSession
-        is_common = F.col("id") < broadcast_words
+        spark, unigrams = docs.sparkSession, self.unigrams
+        is_common = (F.col("id") < broadcast_words) & (F.col("count") >= _RAREST_BROADCAST)
         commonest = self.table.where(is_common).select("id", "word").toArrow().sort_by("id")
         common = spark.sparkContext.broadcast(pd.Index(commonest["word"].to_numpy()))
-        wanted = map_texts(
-            docs.select(row_key(), "text"),
-            partial(_rare_words, common),
-            "key struct<doc_id: bigint, digest: bigint>, word bigint",
-        )
+        columns = "doc_id bigint, block bigint, start bigint, n_tokens bigint, ids binary"
         with temporary_tables(spark) as keep, frugally(spark):
-            rare = store(
-                wanted.join(self.table.where(~is_common), "word")
-                .groupBy("key")
-                .agg(F.collect_set(F.struct("word", "id")).alias("rare"))
+            blocks = store(
+                map_partitions(
+                    docs.select("doc_id", whole_text()),
+                    partial(_encode_common, common, unigrams),
+                    f"{columns}, rare array<bigint>",
+                )
             )
-            texts = join_by_key(docs.select("doc_id", "text"), rare, "left")
+            wanted = blocks.select("block", F.explode(F.array_distinct("rare")).alias("word"))
+            found = wanted.join(self.table.where(~is_common), "word").select("block", "word", "id")
             return keep(
-                map_partitions(
-                    texts.withColumn("text", whole_text()),
-                    partial(_encode, common, self.unigrams),
-                    "doc_id bigint, block bigint, start bigint, n_tokens bigint, n_known bigint, "
-                    "unigram_score double, ids binary",
+                blocks.groupBy("block")
+                .cogroup(found.toDF("of_block", "word", "id").groupBy("of_block"))
+                .applyInArrow(
+                    lambda block, found: _encode_rare(unigrams, block, found),
+                    f"{columns}, n_known bigint, unigram_score double",
                 )
             )
