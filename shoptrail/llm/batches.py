@@ -1,6 +1,9 @@
 """Running numpy code over a table in pieces of bounded size."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache
 from typing import Any
 
 import numpy as np
@@ -21,9 +24,24 @@ CHUNK_BYTES = 2**20
 # What a row counts for besides its text, so that many tiny texts also make several chunks.
 _ROW_BYTES = 512
 
+# The bytes for M_TRIM_THRESHOLD and M_MMAP_THRESHOLD, by their numbers in mallopt(3).
+_MALLOC_OPTIONS = {-1: 192 * 2**20, -3: 32 * 2**20}
+
 type Columns = Mapping[str, Any]
 
 
+@cache
+def _reuse_freed_memory() -> None:
+    """Make this Python worker keep a chunk's freed arrays for the next chunk.
+
+    By default they go back to the kernel, and faulting them in again can take as long as the work.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        for option, value in _MALLOC_OPTIONS.items():
+            ctypes.CDLL(None).mallopt(option, value)
+        pa.set_memory_pool(pa.system_memory_pool())
+
+
 def whole_text() -> Column:
     """The text column as valid UTF-8, with null as empty."""
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
@@ -48,6 +66,7 @@ def map_partitions(
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _reuse_freed_memory()
         for columns in work(batch for batch in batches if batch.num_rows):
             yield _conform(columns, layout)
 
@@ -90,6 +109,7 @@ def with_computed(
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _reuse_freed_memory()
         for batch in batches:
             for columns in work(*batch.flatten()):
                 yield _conform(columns, layout).to_struct_array()

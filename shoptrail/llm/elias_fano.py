@@ -60,8 +60,9 @@ class EliasFano:
     def _select(self, bit: bool) -> np.ndarray:
         """For each bit of this kind, how many of the other kind come before it."""
         bits = np.unpackbits(self.high.view(np.uint8), bitorder="little").view(bool)
-        positions = np.flatnonzero(bits if bit else ~bits).astype(np.uint32)
-        return positions - np.arange(len(positions), dtype=np.uint32)
+        positions = np.flatnonzero(bits if bit else ~bits)
+        positions -= np.arange(len(positions))
+        return positions
 
     @cached_property
     def _high_parts(self) -> np.ndarray:
@@ -72,20 +73,21 @@ class EliasFano:
         return np.insert(self._select(False), 0, 0)
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return self._high_parts[positions].astype(np.int64) << self.low.width | self.low[positions]
+        return self._high_parts.take(positions) << self.low.width | self.low[positions]
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
         """The position of the first value that is not below each target; the length if none."""
         buckets = np.minimum(targets >> self.low.width, len(self._bucket_starts) - 2)
-        found = self._bucket_starts[buckets].astype(np.int64)
-        left = self._bucket_starts[buckets + 1] - found
-        open_ = np.flatnonzero(left)
-        at, left, wanted = found[open_], left[open_], targets[open_] & (2**self.low.width - 1)
-        while open_.size:
-            half = left >> 1
-            below = self.low[at + half] < wanted
-            at += below * (left - half)
-            found[open_] = at
-            more = np.flatnonzero(half)
-            open_, at, left, wanted = open_[more], at[more], half[more], wanted[more]
+        found = self._bucket_starts.take(buckets)
+        sizes = self._bucket_starts.take(buckets + 1) - found
+        # Bisect the low bits. With the fullest buckets first, the searches that go on are a prefix.
+        steps = np.frexp(sizes)[1].astype(np.int8)
+        order = np.argsort(-steps, kind="stable")
+        at, left, wanted = found[order], sizes[order], targets[order] & (2**self.low.width - 1)
+        for going in len(steps) - np.cumsum(np.bincount(steps))[:-1]:
+            half = left[:going] >> 1
+            below = self.low[at[:going] + half] < wanted[:going]
+            at[:going] += below * (left[:going] - half)
+            left = half
+        found[order] = at
         return found

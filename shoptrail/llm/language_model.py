@@ -189,7 +189,7 @@ class NgramModel:
         encoded: DataFrame,
         smoothing: Smoothing = Smoothing(),
         shard_tokens: int = SHARD_TOKENS,
-        passes: int = 3,
+        passes: int = 2,
     ) -> "NgramModel":
         """Count every n-gram of the documents that the vocabulary was made of, once encoded.
 
@@ -209,7 +209,7 @@ class NgramModel:
         sizes = [_build_shards(encoded, model, part, passes) for part in range(passes)]
         return cls(model, reduce(DataFrame.union, sizes).agg(F.sum("bytes")).first()[0])
 
-    def score(self, encoded: DataFrame, passes: int = 6) -> DataFrame:
+    def score(self, encoded: DataFrame, passes: int = 4) -> DataFrame:
         """(doc_id, n_tokens, n_known, unigram_score, score) for a whole result of ``encode``.
 
         Both scores are log10 probabilities of the text. A null or empty text is the end token

@@ -11,6 +11,7 @@ from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 
@@ -53,13 +54,16 @@ class Trie(NamedTuple):
 
     def walk(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         """For n-grams in columns, the value of each one's prefix in every level; 0 if absent."""
-        alive = np.arange(grams.shape[1])
-        nodes = np.zeros(1, np.int64)
-        for level, words in zip(self.levels, grams, strict=True):
-            nodes = level.children(nodes, words[alive])
+        # A shard has few first words, so each is looked up once.
+        first_words, distinct = pd.factorize(grams[0])
+        nodes = self.levels[0].children(np.zeros(1, np.int64), distinct)[first_words]
+        alive = np.arange(len(nodes))
+        for depth, level in enumerate(self.levels):
+            if depth:
+                nodes = level.children(nodes, grams[depth][alive])
             present = np.flatnonzero(nodes >= 0)
             alive, nodes = alive[present], nodes[present]
-            values = np.zeros(len(words), np.int64)
+            values = np.zeros(len(first_words), np.int64)
             values[alive] = level.values[nodes]
             yield values
 
@@ -70,8 +74,8 @@ class Trie(NamedTuple):
         """
         parts = [
             part.tobytes()
-            for pointers, words, values in self.levels
-            for part in (pointers.low.words, pointers.high, words.low.words, words.high, values.words)
+            for starts, words, values in self.levels
+            for part in (starts.low.words, starts.high, words.low.words, words.high, values.words)
         ]
         batch = pa.record_batch({"part": pa.array(parts, pa.large_binary())})
         system, path = _locate(uri)
