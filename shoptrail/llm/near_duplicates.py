@@ -80,18 +80,14 @@ def _link(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Clusters:
     fetched = join_by_key(docs.select("doc_id", "text"), broadcast_if_small(wanted), "inner")
     texts = store(fetched.select("node", whole_text()).dropDuplicates(["node"]))
 
-    def texts_of(nodes: DataFrame) -> DataFrame:
-        return texts.join(broadcast_if_small(nodes), "node", "left_semi")
-
     def confirm(clusters: Clusters, pairs: DataFrame) -> Clusters:
-        pairs = store(clusters.apart(pairs.select("node", "partner")))
+        pairs = store(pairs.select("node", "partner"))
         if pairs.isEmpty():
             return clusters
-        ends = pairs.select(F.explode(F.array("node", "partner")).alias("node"))
-        return clusters.joined_by(similar_pairs(pairs, texts_of(ends), width, percent))
+        return clusters.joined_by(similar_pairs(pairs, texts, width, percent))
 
     clusters = confirm(Clusters(), candidates.where("nearest"))
-    clusters = confirm(clusters, candidates.where("NOT nearest"))
+    clusters = confirm(clusters, clusters.apart(candidates.where("NOT nearest")))
 
     crowd = clusters.label(entries.where("crowded").select("region", "node"))
     spans_several = (F.min("component") < F.max("component")).alias("mixed")
@@ -99,11 +95,12 @@ def _link(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Clusters:
     if mixed.isEmpty():
         return clusters
     unsettled = crowd.join(broadcast_if_small(mixed), "region").select("node").distinct()
-    rest = PrefixFilter.over(clusters.label(texts_of(store(unsettled))), width, percent)
+    their_texts = texts.join(broadcast_if_small(store(unsettled)), "node", "left_semi")
+    rest = PrefixFilter.over(clusters.label(their_texts), width, percent)
     if rest.leads.isEmpty():
         return clusters
     clusters = confirm(clusters, rest.leads.select("node", "partner").distinct())
-    return confirm(clusters, rest.expand(clusters.apart(rest.leads)))
+    return confirm(clusters, rest.expand(clusters.apart(rest.leads.where("has_more"))))
 
 
 def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -63,8 +63,8 @@ def _prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
 class PrefixFilter:
     """``leads`` say which other components a node may be linked to, and through which shingles.
 
-    Each names that component's smallest set as ``partner``. Going by components first keeps a
-    large group of near copies from being paired with itself.
+    Each names that component's smallest set as ``partner``, and whether it ``has_more`` there.
+    Going by components first keeps a large group of near copies from being paired with itself.
     """
 
     leads: DataFrame
@@ -83,12 +83,13 @@ class PrefixFilter:
                 F.min_by("partner", F.struct("partner_size", "partner")).alias("partner"),
                 F.min("partner_size").alias("partner_size"),
                 F.max("partner_reach").alias("partner_reach"),
+                (F.count("*") > 1).alias("has_more"),
             )
         )
         leads = (
             prefixes.join(broadcast_if_small(summaries), "shingle")
             .where(f"component <> partner_component AND {_WITHIN_REACH}")
-            .select("shingle", "node", "size", "reach", "partner", "partner_component")
+            .select("shingle", "node", "size", "reach", "partner", "partner_component", "has_more")
         )
         return cls(store(leads), index)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from shoptrail.llm import arrays
 from shoptrail.llm.batches import Columns, map_texts
+from shoptrail.llm.tables import broadcast_if_small
 from shoptrail.llm.words import Words
 
 
@@ -61,7 +62,10 @@ def _similar(width: int, percent: int, pairs: pa.RecordBatch) -> Columns:
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (node, partner) whose full sets are at least so similar, given (node, text)."""
-    partner_texts = texts.selectExpr("node AS partner", "text AS partner_text")
-    both = pairs.select("node", "partner").join(partner_texts, "partner").join(texts, "node")
+    """The stored pairs (node, partner) whose full sets are so similar, given (node, text)."""
+    pairs = pairs.select("node", "partner")
+    wanted, both = broadcast_if_small(pairs), pairs
+    for end, text in (("partner", "partner_text"), ("node", "text")):
+        needed = texts.select("node", "text").toDF(end, text).join(wanted, end, "left_semi")
+        both = both.join(needed, end)
     return map_texts(both, partial(_similar, width, percent), "node bigint, partner bigint")
