@@ -12,7 +12,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays
 from shoptrail.llm.batches import Columns, gathered, map_partitions
@@ -42,7 +41,7 @@ class Forest:
             raise ValueError("max_depth must lie between min_depth and min_depth + 7")
 
     def paths(self, sets: ShingleSets) -> pa.Array:
-        """Each set's path in every tree: a hash for its region, then a byte per deeper label."""
+        """Each set's packed paths: per tree, its region's hash and a byte per deeper label."""
         filled = sets.sizes > 0
         starts = arrays.offsets_of(sets.sizes)[:-1][filled]
         keys = sets.hashes.astype(np.uint32)
@@ -56,9 +55,8 @@ class Forest:
             regions = arrays.mix(regions + level)
         for level in levels[self.min_depth :]:
             branches = (branches << 8) | (level & 0xFF)
-        columns = [part.T.ravel().view(np.int64) for part in (regions, branches)]
-        paths = pa.StructArray.from_arrays(columns, ["region", "branch"])
-        return arrays.as_lists(paths, filled * self.trees)
+        packed = np.stack([regions.T, branches.T], axis=-1).ravel()
+        return arrays.as_binary(packed, 16 * self.trees * arrays.offsets_of(filled))
 
     def neighbours(self, sets: DataFrame, percent: int) -> DataFrame:
         """Sort the paths of (node, size, paths) and pair each with its nearest predecessors.
@@ -70,7 +68,11 @@ class Forest:
         region over tasks.
         """
         order = "region", "branch", "size", "node"
-        entries = sets.select("node", "size", F.inline("paths"))
+        entries = map_partitions(
+            sets.select("node", "size", "paths"),
+            lambda batches: map(self._unpack, batches),
+            "region bigint, branch bigint, size bigint, node bigint",
+        )
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for block in gathered(batches, _BLOCK_ROWS):
@@ -83,6 +85,11 @@ class Forest:
             "partners array<struct<partner: bigint, depth: int>>",
         )
 
+    def _unpack(self, sets: pa.RecordBatch) -> Columns:
+        regions, branches = arrays.from_records(sets["paths"], [8, 8])
+        owners = {name: np.repeat(sets[name], self.trees) for name in ("node", "size")}
+        return {"region": regions, "branch": branches, **owners}
+
     def _common_depths(self, regions: np.ndarray, branches: np.ndarray) -> np.ndarray:
         """Row k: the labels that each entry shares with the one k + 1 places before it."""
         common = np.zeros((self.leaf_size, len(regions)), np.int8)

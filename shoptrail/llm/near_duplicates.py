@@ -111,7 +111,7 @@ def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 docs.select(row_key(), "text"),
                 partial(_sketch, similarity),
                 "key struct<doc_id: bigint, digest: bigint>, size bigint, fingerprint binary, "
-                "paths array<struct<region: bigint, branch: bigint>>",
+                "paths binary",
             )
         )
         sets = _distinct_sets(sketches)
