@@ -29,7 +29,7 @@ from shoptrail.llm.batches import (
     whole_groups,
     with_text_results,
 )
-from shoptrail.llm.tables import ROW_BYTES, broadcast_if_small, join_by_key, row_key, store
+from shoptrail.llm.tables import join_by_key, row_key, store
 from shoptrail.llm.words import WHITESPACE, Words
 from shoptrail.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from shoptrail.sources.workspace import temporary_tables
@@ -240,7 +240,7 @@ def remove_repeated_passages(docs: DataFrame, windows: Windows = Windows()) -> D
             .select(F.struct("doc_id", "digest").alias("key"), "spans")
         )
     return with_text_results(
-        join_by_key(docs, broadcast_if_small(repeats, ROW_BYTES + 32 * F.size("spans")), "left"),
+        join_by_key(docs, repeats, "left"),
         _cut,
         "n_words bigint, n_removed bigint, spans array<struct<start: int, end: int>>, "
         "kept_text string",
