@@ -30,8 +30,10 @@ CONTAMINATED_PERCENT = 5
 # A benchmark whose windows take more bytes is broadcast and searched for in parts of this size.
 BENCHMARK_PART_BYTES = Setting("spark.shoptrail.benchmarkPartBytes", 256 * 2**20)
 
-# Every ASCII character but letters and digits separates words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every ASCII character but letters and digits separates words. Java matches a class that lists
+# its characters several times faster than one of ranges.
+_SEPARATING = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+_SEPARATORS = "".join(rf"\x{ord(character):02X}" for character in _SEPARATING)
 _WORD = f"[^{_SEPARATORS}]+"
 
 
@@ -40,8 +42,12 @@ def _text() -> Column:
 
 
 def _words() -> Column:
-    lowered = F.translate(_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
+    normalised = F.translate(
+        _text(),
+        string.ascii_uppercase + _SEPARATING,
+        string.ascii_lowercase + " " * len(_SEPARATING),
+    )
+    return F.array_remove(F.split(normalised, " "), "").alias("words")
 
 
 def _starts(length: Column | int) -> Column:
