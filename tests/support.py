@@ -1,7 +1,9 @@
 """Building small logs and comparing tables."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -89,6 +91,44 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def _labelled_jobs(spark: SparkSession) -> Iterator[str]:
+    """Give a block's jobs a label of their own, and afterwards wait until Spark has noted them."""
+    context, label = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(label, label)
+    try:
+        yield label
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that after the block holds the plan of everything it ran, writes included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+    before = store.executionsCount()
+    with _labelled_jobs(spark) as label:
+        yield plans
+    executions = store.executionsList(before, store.executionsCount())
+    runs = map(executions.apply, range(executions.size()))
+    plans += [run.physicalPlanDescription() for run in runs if run.description() == label]
+    assert plans
+
+
+@contextmanager
+def records_read(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that after the block holds how many records each of its stages read from files."""
+    store, counts = spark.sparkContext._jsc.sc().statusStore(), []
+    with _labelled_jobs(spark) as label:
+        yield counts
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(label))
+    # Spark soon forgets the stages that it skipped.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    counts += [store.lastStageAttempt(stage).inputRecords() for stage in stages]
+
+
 def files_under(folder: str) -> dict[Path, int]:
     """Every file under a folder with the time at which it was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -17,7 +17,7 @@ from shoptrail.queries import (
     traffic,
 )
 from shoptrail.settings import session_settings
-from tests.support import AS_IF_LARGE, assert_rows, physical_plan, run_sql
+from tests.support import AS_IF_LARGE, assert_rows, executed_plans, run_sql
 
 STATEMENTS = {
     preparation.ingest_click_export: preparation.ACCEPTED_RECORDS_SQL,
@@ -95,14 +95,13 @@ FOLDERS = {
 
 
 def check(spark, query, data_dir, settings):
-    with session_settings(spark, settings):
+    with session_settings(spark, settings), executed_plans(spark) as plans:
         result = query(spark, data_dir).drop(*WORDING)
         expected = run_sql(data_dir, STATEMENTS[query])
         assert result.columns == [column[0] for column in expected.description]
         assert_rows(result, expected.fetchall())
-        plan = physical_plan(result)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert operator not in plan
+        assert not any(operator in plan for plan in plans)
 
 
 @pytest.fixture(scope="module")
