@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.vectors import squared_distance, vector_literal
 from shoptrail.ml.lloyd import Totals, assign_all, converge, packed_blocks
-from shoptrail.ml.seeding import starting_centres
+from shoptrail.ml.seeding import starting_centres, weighted_candidates
 from shoptrail.sources import files
-from shoptrail.sources.workspace import materialize, temporary_tables
 
 # Centres that move less than this have the same points as before.
 _AT_REST = 1e-12
@@ -26,12 +25,17 @@ _AT_REST = 1e-12
 
 @dataclass(frozen=True)
 class KMeansSettings:
-    """How hard to search. A fit stops once moving on saves under ``tolerance`` of its cost."""
+    """How hard to search. A fit stops once moving on saves under ``tolerance`` of its cost.
+
+    Each of the ``seeding_rounds`` draws ``oversampling`` candidate centres, or 2k if that is more.
+    """
 
     starts: int = 10
     max_iterations: int = 300
     tolerance: float = 1e-4
     seed: int = 42
+    seeding_rounds: int = 4
+    oversampling: int = 100
 
 
 def with_nearest_centre(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -72,22 +76,13 @@ class Clustering:
 
 
 @contextmanager
-def _prepared(vectors: DataFrame, key: str = "features") -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The distinct vectors with their counts, stored; and the same as cached blocks.
-
-    Blocks that are lost with an executor are rebuilt from the stored table.
-    """
-    with temporary_tables(vectors.sparkSession):
-        points = materialize(
-            vectors.groupBy("features").agg(
-                F.count("*").alias("weight"), F.min(F.xxhash64(key)).alias("tag")
-            )
-        )
-        blocks = packed_blocks(points).persist()
-        try:
-            yield points, blocks
-        finally:
-            blocks.unpersist()
+def _cached_blocks(vectors: DataFrame, key: str = "features") -> Iterator[DataFrame]:
+    """The vectors as cached blocks. Those that are lost with an executor are packed again."""
+    blocks = packed_blocks(vectors.select("features", F.xxhash64(key).alias("tag"))).persist()
+    try:
+        yield blocks
+    finally:
+        blocks.unpersist()
 
 
 def _finished(centres: np.ndarray, totals: Totals) -> Clustering:
@@ -107,11 +102,14 @@ def fit_kmeans(
     Starting points are drawn by a hash of ``key``. Name a unique id if the vectors come from
     sums, whose last digits vary from run to run, and the fit is repeatable all the same.
     """
-    with _prepared(vectors, key) as (points, blocks):
-        if points.isEmpty():
+    ks = sorted(set(ks))
+    with _cached_blocks(vectors, key) as blocks:
+        per_round = max(settings.oversampling, 2 * ks[-1])
+        candidates = weighted_candidates(blocks, per_round, settings.seeding_rounds, settings.seed)
+        if not len(candidates):
             return {}
         starts = starting_centres(
-            points, sorted(set(ks)), settings.starts, settings.tolerance, settings.seed
+            candidates, ks, settings.starts, settings.tolerance, settings.seed
         )
         results = converge(
             partial(assign_all, blocks), starts, settings.max_iterations, settings.tolerance
@@ -128,7 +126,7 @@ def refine_centres(vectors: DataFrame, centres: np.ndarray, max_iterations: int)
 
     Returns the centres that the last iteration assigns to.
     """
-    with _prepared(vectors) as (_, blocks):
+    with _cached_blocks(vectors) as blocks:
         for _ in range(max_iterations - 1):
             shifts = assign_all(blocks, [centres])[0].shifts()
             if np.abs(shifts).max() <= _AT_REST:

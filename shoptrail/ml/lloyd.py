@@ -1,6 +1,5 @@
 """Lloyd's algorithm for many sets of centres at once, with one pass over the points per step."""
 
-import sys
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -8,11 +7,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-# Tasks receive this module's functions whole, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from shoptrail.sources.workspace import ship_library
 
 # Distances this close, relative to their size, differ only by rounding and count as a tie.
 _TIE = 1e-13
@@ -40,25 +37,24 @@ class Totals(NamedTuple):
         return float((self.shifts() * self.offsets).sum())
 
 
-def as_block(points: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """Points as a matrix with a row each: its weight, then its features."""
-    features = pc.list_flatten(points["features"]).to_numpy().reshape(points.num_rows, -1)
-    return np.column_stack([points["weight"].to_numpy(), features])
-
-
-def _block_totals(block: np.ndarray, candidates: Sequence[np.ndarray]) -> np.ndarray:
-    """Assign a block of points under each set of centres; one row of totals per centre."""
-    weights, points = block[:, 0], block[:, 1:]
+def nearest_centres(points: np.ndarray, candidates: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each set of centres, the number of every point's nearest; the lowest in a tie."""
     # Measuring from amid the centres keeps the products accurate for data far from zero.
     origin = np.median(np.vstack(candidates), axis=0)
     near = points - origin
     half_norms = np.einsum("ij,ij->i", near, near) / 2
-    tables = []
     for centres in candidates:
         moved = centres - origin
         scores = np.einsum("ij,ij->i", moved, moved)[:, None] / 2 - moved @ near.T
         best = scores.min(axis=0)
-        nearest = (scores <= best + _TIE * (half_norms + np.abs(best))).argmax(axis=0)
+        yield (scores <= best + _TIE * (half_norms + np.abs(best))).argmax(axis=0)
+
+
+def _block_totals(block: np.ndarray, candidates: Sequence[np.ndarray]) -> np.ndarray:
+    """Assign a block, a row of weight and features per point; one row of totals per centre."""
+    weights, points = block[:, 0], block[:, 1:]
+    tables = []
+    for centres, nearest in zip(candidates, nearest_centres(points, candidates), strict=True):
         offsets = points - centres[nearest]
         members = (nearest == np.arange(len(centres))[:, None]) * weights
         costs = members @ np.einsum("ij,ij->i", offsets, offsets)
@@ -80,12 +76,17 @@ def assign_block(block: np.ndarray, candidates: Sequence[np.ndarray]) -> list[To
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, _BLOCK_ROWS):
-            yield pa.record_batch({"block": [as_block(batch.slice(start, _BLOCK_ROWS)).tobytes()]})
+            points = batch.slice(start, _BLOCK_ROWS)
+            features = pc.list_flatten(points["features"]).to_numpy().reshape(len(points), -1)
+            block = np.column_stack([np.ones(len(points)), features])
+            tags = points["tag"].to_numpy()
+            yield pa.record_batch({"block": [block.tobytes()], "tags": [tags.tobytes()]})
 
 
 def packed_blocks(points: DataFrame) -> DataFrame:
-    """The points as binary blocks, which a pass can use without converting each number."""
-    return points.select("weight", "features").mapInArrow(_pack, "block binary")
+    """Rows of (features, tag) as binary blocks, which a pass uses without converting numbers."""
+    ship_library(points.sparkSession)
+    return points.mapInArrow(_pack, "block binary, tags binary")
 
 
 def _partition_totals(
@@ -120,15 +121,17 @@ def converge(
 ) -> Iterator[tuple[np.ndarray, Totals]]:
     """Advance all sets of centres together, and yield each with its totals as it comes to rest.
 
-    A set rests once moving on would save no more than ``tolerance`` of its cost.
+    Every set is moved at least once. It rests when moving on would save no more than
+    ``tolerance`` of its cost.
     """
-    for iteration in range(1, max_iterations + 1):
+    for moves in range(max_iterations + 1):
         if not moving:
             return
         results = zip(moving, assign(moving), strict=True)
         moving = []
         for centres, totals in results:
-            if totals.saving() <= tolerance * totals.costs.sum() or iteration == max_iterations:
+            at_rest = moves > 0 and totals.saving() <= tolerance * totals.costs.sum()
+            if at_rest or moves == max_iterations:
                 yield centres, totals
             else:
                 moving.append(centres + totals.shifts())

@@ -1,8 +1,9 @@
-"""Starting centres for k-means, chosen from a small weighted sample of the points.
+"""Starting centres for k-means, drawn from all points by k-means||.
 
-The sample is stratified by rings of doubling distance (Chen, "On Coresets for k-Median and
-k-Means Clustering", 2009). Far rings hold few points and are taken whole, so an extreme user,
-whom a uniform sample would miss, can still start a cluster of their own.
+See Bahmani et al., "Scalable K-Means++" (2012). Each round is one pass that draws candidate centres
+with odds in proportion to their squared distance from the earlier ones, so an extreme user is
+found however many others there are. A last pass weighs the candidates by the points nearest to
+them. All starts and all values of k share these passes, and each reduces the candidates to k.
 """
 
 import math
@@ -10,65 +11,73 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.vectors import squared_distance, vector_literal
-from shoptrail.ml.lloyd import Totals, as_block, assign_block, converge
-from shoptrail.sources.tables import small_table
-
-# The sample is a hundredth of the points, within these bounds. A larger one starts closer to the
-# optimum, which pays once passes over the points are dear.
-_SMALLEST_SAMPLE = 1_000
-_LARGEST_SAMPLE = 20_000
+from shoptrail.ml.lloyd import Totals, assign_all, assign_block, converge, nearest_centres
 
 _SETTLING_STEPS = 20
 
 
-def _ring_sample(points: DataFrame, seed: int) -> np.ndarray:
-    """A block of sampled points, each weighted by the points that it stands for."""
-    hashed = F.xxhash64(F.lit(seed), "tag")
-    drawn = points.withColumn("draw", F.shiftrightunsigned(hashed, 11) / 2.0**53)
-    anchor = drawn.agg(F.min_by("features", "draw")).first()[0]
-    distance = squared_distance("features", vector_literal(np.array(anchor)))
-    ring = F.xxhash64(F.floor(F.log2(distance)), F.floor(F.log2("weight")))
-    ringed = drawn.withColumn("ring", ring)
-
-    # A row per pair of binary exponents, a few dozen in practice.
-    rings = ringed.groupBy("ring").agg(F.count("*"), F.sum("weight")).collect()
-    total = sum(weight for _, _, weight in rings)
-    wanted = min(max(total // 100, _SMALLEST_SAMPLE), _LARGEST_SAMPLE)
-    # Half of the sample goes to the rings by their weight and half in equal parts.
-    rates = [
-        (ring, min(1.0, wanted / 2 * (weight / total + 1 / len(rings)) / size))
-        for ring, size, weight in rings
-    ]
-    rate_table = small_table(points.sparkSession, rates, "ring bigint, rate double")
-    sample = (
-        ringed.join(F.broadcast(rate_table), "ring")
-        .where("draw < rate")
-        .selectExpr("features", "weight / rate AS weight", "draw / rate AS priority")
-        .orderBy("priority")
-        .limit(2 * wanted)
-        .toArrow()
-    )
-    return as_block(sample)
+def _race(
+    chosen: np.ndarray | None, lanes: int, salt: np.uint64, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task's fastest point in each lane.
+
+    A point's tag gives it a lane and an exponential time, whose rate is its squared distance. So
+    it wins with odds in proportion to that distance, whichever task holds it.
+    """
+    times, winners = np.full(lanes, np.inf), [None] * lanes
+    for batch in batches:
+        for block, tags in zip(batch["block"], batch["tags"], strict=True):
+            draws = hash_array(np.frombuffer(tags.as_buffer(), np.uint64) ^ salt)
+            points = np.frombuffer(block.as_buffer()).reshape(len(draws), -1)[:, 1:]
+            lane, time = draws % lanes, -np.log(((draws >> 12) + 0.5) / 2**52)
+            if chosen is not None:
+                gaps = ((points - chosen[next(nearest_centres(points, [chosen]))]) ** 2).sum(axis=1)
+                time = np.divide(time, gaps, out=np.full_like(time, np.inf), where=gaps > 0)
+            np.minimum.at(times, lane, time)
+            for row in np.flatnonzero(time == times[lane]):
+                winners[lane[row]] = points[row]
+    features = pa.array(winners, pa.list_(pa.float64()))
+    leaders = pa.record_batch({"lane": np.arange(lanes), "time": times, "features": features})
+    yield leaders.filter(times < np.inf)
+
+
+def weighted_candidates(blocks: DataFrame, per_round: int, rounds: int, seed: int) -> np.ndarray:
+    """A row per candidate centre: the number of points nearest to it, then their mean."""
+    chosen = None
+    for salt in np.random.SeedSequence(seed).generate_state(rounds, np.uint64):
+        leaders = blocks.mapInArrow(
+            partial(_race, chosen, per_round, salt),
+            "lane bigint, time double, features array<double>",
+        )
+        winners = leaders.groupBy("lane").agg(F.min(F.struct("time", "features"))["features"])
+        if not (drawn := [features for _, features in winners.collect()]):
+            break
+        chosen = np.unique(drawn if chosen is None else [*chosen, *drawn], axis=0)
+    if chosen is None:
+        return np.empty((0, 1))
+    (totals,) = assign_all(blocks, [chosen])
+    return np.column_stack([totals.weights, chosen + totals.shifts()])
 
 
 def _spread_out(block: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++: each new centre is the best of a few points drawn by their distance."""
-    weights, sample = block[:, 0], block[:, 1:]
+    weights, points = block[:, 0], block[:, 1:]
     tries = 2 + int(math.log(k))
-    chosen = [random.choice(len(sample), p=weights / weights.sum())]
-    gaps = ((sample - sample[chosen[0]]) ** 2).sum(axis=1)
+    chosen = [random.choice(len(points), p=weights / weights.sum())]
+    gaps = ((points - points[chosen[0]]) ** 2).sum(axis=1)
     while len(chosen) < k:
         odds = weights * gaps if gaps.any() else weights
-        offers = random.choice(len(sample), size=tries, p=odds / odds.sum())
-        narrowed = np.minimum(gaps, ((sample - sample[offers, None]) ** 2).sum(axis=2))
+        offers = random.choice(len(points), size=tries, p=odds / odds.sum())
+        narrowed = np.minimum(gaps, ((points - points[offers, None]) ** 2).sum(axis=2))
         best = (narrowed @ weights).argmin()
         chosen.append(offers[best])
         gaps = narrowed[best]
-    return sample[chosen]
+    return points[chosen]
 
 
 def _merged(centres: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
@@ -87,17 +96,13 @@ def _merged(centres: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
 
 
 def starting_centres(
-    points: DataFrame, ks: Iterable[int], starts: int, tolerance: float, seed: int
+    block: np.ndarray, ks: Iterable[int], starts: int, tolerance: float, seed: int
 ) -> list[np.ndarray]:
-    """The distinct outcomes of several starts for each k, settled on the sample.
+    """The distinct ways in which several starts reduce weighted candidates to each k.
 
     Plain starts find a good optimum of heavy-tailed data only about one time in four. So the
     n-th start places n centres too many and merges the cheapest ones, which rarely misses it.
-
-    ``points`` holds distinct ``features`` with their ``weight`` and a ``tag`` to draw them by.
-    The sets for one k are the same whichever other values of k are asked for.
     """
-    block = _ring_sample(points, seed)
 
     def settled(candidates: list[np.ndarray]) -> Iterator[tuple[np.ndarray, Totals]]:
         return converge(partial(assign_block, block), candidates, _SETTLING_STEPS, tolerance)

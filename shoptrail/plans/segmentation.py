@@ -57,6 +57,17 @@ def kmeans_elbow(
     return _write_costs(vectors.sparkSession, fits, sweep, out)
 
 
+def _headings(names: Sequence[str], reserved: Sequence[str]) -> list[str]:
+    """The names, each with as many underscores after it as make it unique in any case."""
+    taken, headings = set(reserved), []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        headings.append(name)
+    return headings
+
+
 def write_cluster_stats(
     clustered: DataFrame, feature_names: Sequence[str], out: RunFolder
 ) -> DataFrame:
@@ -65,7 +76,8 @@ def write_cluster_stats(
         mean_vector("features", len(feature_names)).alias("means"), F.count("*").alias("users")
     )
     means = [f"means[{position}]" for position in range(len(feature_names))]
-    wide = stats.selectExpr("cluster", *means, "users").toDF("cluster", *feature_names, "users")
+    headings = _headings(feature_names, reserved=["cluster", "users"])
+    wide = stats.selectExpr("cluster", *means, "users").toDF("cluster", *headings, "users")
     return write_report(wide, out.report("cluster_stats"), ["cluster"])
 
 

@@ -1,5 +1,6 @@
 """K-means and the jobs built on it, against plain in-memory versions and Spark ML."""
 
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from shoptrail.incremental.deliveries import new_user_profiles
 from shoptrail.ml.encoding import Encoder
 from shoptrail.ml.kmeans import Clustering, KMeansSettings, elbow, fit_kmeans
+from shoptrail.ml.lloyd import assign_all, converge, packed_blocks
+from shoptrail.ml.seeding import weighted_candidates
 from shoptrail.plans import segmentation
 from shoptrail.plans.features import store_user_features
 from shoptrail.queries import behaviour, features, segments
@@ -169,3 +172,20 @@ def test_refining_gives_ties_to_the_lowest_cluster_and_copes_without_any(spark):
     assert rows_of(tied.drop("user_id")) == [(None, 7, None), (7, 7, 0), (9, 7, 1)]
     unlisted = segmentation.refine_segments(vectors, 1, prior.limit(0))
     assert rows_of(unlisted.drop("user_id")) == [(None, None, None)] * 3
+
+
+def test_a_sheet_may_name_its_columns_like_the_report(spark, out):
+    names = ["id", "users", "Cluster", "features", "split", "users_"]
+    sheet = spark.range(20).selectExpr("id", *["id % 2"] * 5).toDF(*names)
+    assert segmentation.cluster_sheet(sheet, out, k=2).where("sq_distance = 0").count() == 20
+    stats = read_side_file(spark, out.report("cluster_stats"))
+    assert stats.columns == "cluster users_ Cluster_ features split users__ users".split()
+
+
+def test_every_start_is_moved_by_all_rows_even_if_it_meets_the_tolerance(spark):
+    points = np.random.default_rng(4).normal(size=(5000, 2))
+    blocks = packed_blocks(as_table(spark, points).selectExpr("features", "xxhash64(user_id) tag"))
+    candidates = weighted_candidates(blocks, per_round=10, rounds=2, seed=1)
+    assert len(candidates) == 20 and candidates[:, 0].sum() == len(points)
+    ((centres, _),) = converge(partial(assign_all, blocks), [points[:1]], 300, tolerance=1)
+    assert centres[0] == pytest.approx(points.mean(axis=0))
