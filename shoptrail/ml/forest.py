@@ -24,16 +24,21 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of the forest and its seed."""
+    """The size of the forest, its seed, and how many tasks a fit of modest size may use.
+
+    Bootstrap draws follow the tasks, so their number is part of what makes a fit repeatable. It
+    depends on these settings and on the rows, never on the machine.
+    """
 
     trees: int = 100
     depth: int = 5
     seed: int = SEED
+    tasks: int = 8
 
-
-def _task_count(spark: SparkSession, rows: int) -> int:
-    worthwhile = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_TASK)
-    return max(worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK), 1)
+    def task_count(self, rows: int) -> int:
+        """Over how many tasks so many training rows are laid out."""
+        worthwhile = min(self.tasks, rows // _FEWEST_ROWS_PER_TASK)
+        return max(worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK), 1)
 
 
 @dataclass(frozen=True)
@@ -58,7 +63,7 @@ class Forest:
         weights = balance.weights
         if len(weights) < 2:
             raise ValueError(f"Training needs rows of both classes, but has {balance.train_rows}")
-        tasks = _task_count(train.sparkSession, sum(balance.train_rows.values()))
+        tasks = settings.task_count(sum(balance.train_rows.values()))
         rows = (
             train.repartition(tasks, id_column)
             .sortWithinPartitions(id_column)

@@ -21,6 +21,7 @@ from shoptrail.sources.workspace import RunFolder, materialize
 logger = logging.getLogger(__name__)
 
 _LEADING_FEATURES = 10
+_COPIES_PER_RUN = 10_000
 
 
 @dataclass(frozen=True)
@@ -153,12 +154,29 @@ def train_conversion_model(
     features = read_table(spark, out.table("conversion_features"))
     split, balance = stratified_split(features, seed=settings.seed)
     trial = Trial.run(encoder.assemble(split), balance, settings)
-    owners = read_table(spark, out.table("session_examples")).select("session_id", "user_id")
-    held_out = owners.join(trial.held_out().drop("split"), "session_id")
-    _, metrics = _store_trial(trial, held_out, encoder.feature_names, out)
+    columns = "session_id", "user_id", "converted", "probability", "prediction"
+    _, metrics = _store_trial(trial, trial.held_out().select(*columns), encoder.feature_names, out)
     return metrics
 
 
+def _with_row_keys(rows: DataFrame) -> DataFrame:
+    """Add a unique ``row_key`` that no layout changes: a row's digest and number among its equals.
+
+    Equal rows are counted and then made again, in runs that spread a much repeated one over tasks.
+    """
+    digest = F.md5(F.to_json(F.struct(*rows.columns)))
+    runs = F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_RUN)))
+    copies = F.explode(F.sequence("first", F.least("count", F.col("first") + _COPIES_PER_RUN - 1)))
+    return (
+        rows.groupBy(rows.columns)
+        .count()
+        .select("*", digest.alias("digest"), runs.alias("first"))
+        .repartition("digest", "first")
+        .withColumn("copy", copies)
+        .select(*rows.columns, F.concat_ws("-", "digest", "copy").alias("row_key"))
+    )
+
+
 def classify_sheet(
     sheet: DataFrame, out: RunFolder, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
@@ -169,7 +187,7 @@ def classify_sheet(
     numbers = coerce_numeric(labelled.withColumn("converted", label.cast("int")), keep)
     vectors, names = plain_vectors(numbers, keep)
     # A sheet's ids may repeat or be missing, so the split draws on a stored key of its own.
-    keyed = materialize(vectors.withColumn("row_key", F.monotonically_increasing_id()))
+    keyed = materialize(_with_row_keys(vectors))
     split, balance = stratified_split(keyed, "row_key", seed=settings.seed)
     trial = Trial.run(split, balance, settings, "row_key")
     predictions, _ = _store_trial(trial, trial.held_out().drop("row_key"), names, out)

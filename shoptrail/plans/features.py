@@ -32,7 +32,9 @@ def store_conversion_features(examples: DataFrame, out: RunFolder) -> Encoder:
     """Store 'session_examples', 'conversion_features' and the model 'conversion_encoder'."""
     stored = write_table(examples, out.table("session_examples"))
     encoder = Encoder.fit(stored, CONVERSION_FEATURES)
-    write_table(encoder.encode(stored).drop("user_id"), out.table("conversion_features"))
+    # The user is no feature. It comes last, and is there only to be passed on to the predictions.
+    encoded = encoder.encode(stored.select(*stored.drop("user_id").columns, "user_id"))
+    write_table(encoded, out.table("conversion_features"))
     encoder.save(examples.sparkSession, out.model("conversion_encoder"))
     return encoder
 

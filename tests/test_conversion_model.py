@@ -158,3 +158,31 @@ def test_thresholds_are_tried_on_the_held_out_predictions(spark, awkward_dir):
     scores = rows_of(held_out, "converted", "probability")
     result = conversion.conversion_thresholds(spark, awkward_dir)
     assert_rows(result.select("threshold", *OUTCOMES), counted_at_each_threshold(scores))
+
+
+def test_a_forest_does_not_depend_on_the_cores(spark, monkeypatch):
+    table = spark.range(30_000).selectExpr(
+        "string(id) AS session_id",
+        "array(double(hash(id) % 99), double(hash(id, 1) % 99)) AS features",
+        "int(hash(id) % 99 > hash(id, 2) % 99) AS converted",
+    )
+    split, balance = stratified_split(table)
+    scores = []
+    for cores in (2, 7):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        trial = jobs.Trial.run(split.repartition(cores), balance, ForestSettings(trees=5))
+        scores.append(rows_of(trial.held_out(), "session_id", "probability"))
+    assert dict(scores[0]) == pytest.approx(dict(scores[1]))
+
+
+def test_the_split_of_a_sheet_does_not_depend_on_its_layout_or_names(spark, out):
+    sheet = spark.range(300).selectExpr(
+        "string(nullif(id % 250, 7)) AS visit_id",
+        "int(id % 5 = 0) AS did_buy",
+        *[f"id % 5 AS {name}" for name in ("users", "cluster", "features", "split", "count")],
+    )
+    results = [
+        rows_of(jobs.classify_sheet(layout, out, ForestSettings(trees=5)))
+        for layout in (sheet, sheet.repartition(5))
+    ]
+    assert results[0] == results[1] and len(results[0]) == 300
