@@ -1,19 +1,23 @@
 """Merging deliveries of new, late and corrected events into a stored log."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from shoptrail.incremental.keyed_table import KeyedTable
-from shoptrail.operators.key_sets import KeySet
+from shoptrail.operators.key_sets import KeySet, within_intervals
 from shoptrail.operators.sessions import session_examples
 from shoptrail.operators.users import user_profile
 from shoptrail.schema import FEED_SCHEMA, UNKNOWN
+from shoptrail.sources import files
 from shoptrail.sources.workspace import materialize, temporary_tables
 
+# The folder, inside a stored log, of the change that was begun last.
+_BEGUN = "begun"
+
 
 def latest_versions(feed: DataFrame) -> DataFrame:
     """Each event of a feed once, whole, as it was last delivered."""
@@ -54,57 +58,85 @@ def event_table(spark: SparkSession, path: str, history: DataFrame | None = None
 
 @dataclass(frozen=True)
 class Change:
-    """What one batch does to the log: the event versions that it adds and those they replace."""
+    """What one batch does to the log, to make its next ``version``.
+
+    It adds event versions and removes those they replace. ``mentioned`` has the session ids on
+    any of the batch's rows, outdated ones included.
+    """
 
-    delivered: DataFrame
+    version: int
     added: DataFrame
     removed: DataFrame
-    log_before: DataFrame
-
-    @cached_property
-    def log_after(self) -> DataFrame:
-        """The log as it will be once the batch is committed."""
-        unchanged = KeySet(self.removed.select("event_seq")).drop(self.log_before)
-        return unchanged.unionByName(self.added)
+    mentioned: DataFrame
+    log: KeyedTable
 
     @property
     def touched(self) -> DataFrame:
         """The event versions that enter the log and those that leave it."""
         return self.added.unionByName(self.removed)
 
+    def events_after(self, sessions: DataFrame) -> DataFrame:
+        """The events that some sessions have once the batch is committed.
 
-def _change_made_by(batch: DataFrame, stored: DataFrame) -> Change | None:
-    known = (
-        KeySet(batch.select("event_seq"))
-        .keep(stored)
-        .select("event_seq", F.struct(*FEED_SCHEMA.names).alias("stored"))
-    )
-    winners = materialize(
+        ``sessions`` has each one's session_id, and bounds first_seq and last_seq on the event_seq
+        of its stored events, null if it has none. The log is read only between those.
+        """
+        near = within_intervals("event_seq", sessions.select("first_seq", "last_seq"))
+        wanted = KeySet(sessions.select("session_id"))
+        stored = wanted.keep(self.log.read().where(near))
+        unchanged = stored.join(self.removed.select("event_seq"), "event_seq", "left_anti")
+        return unchanged.unionByName(wanted.keep(self.added))
+
+
+type Follower = Callable[[Change], None]
+
+
+def _effects(batch: DataFrame, log: DataFrame) -> DataFrame:
+    """The rows that a batch adds and removes and the sessions it mentions, by ``role``."""
+    row = F.struct(*FEED_SCHEMA.names)
+    known = KeySet(batch.select("event_seq")).keep(log).select("event_seq", row.alias("stored"))
+    added = row.withField("role", F.lit("added"))
+    removed = F.col("stored").withField("role", F.lit("removed"))
+    mentioned = batch.select("session_id", F.lit("mentioned").alias("role")).dropna().distinct()
+    return (
         latest_versions(batch)
         .join(known, "event_seq", "left")
         .where("stored.delivered_at IS NULL OR delivered_at > stored.delivered_at")
+        .select(F.inline(F.array_compact(F.array(added, removed))))
+        .unionByName(mentioned, allowMissingColumns=True)
     )
-    if winners.isEmpty():
-        return None
-    return Change(
-        delivered=batch,
-        added=winners.drop("stored"),
-        removed=winners.where(F.isnotnull("stored")).select("stored.*"),
-        log_before=stored,
+
+
+def _finish_begun(events: KeyedTable, followers: Sequence[Follower]) -> None:
+    """Carry out the change that lies beside the log, unless the log already has it."""
+    spark, version = events.spark, events.last_commit().version + 1
+    if files.read_record(spark, f"{events.path}/{_BEGUN}/_version.json") != {"version": version}:
+        return
+    schema = StructType([*FEED_SCHEMA]).add("role", StringType())
+    effects = spark.read.schema(schema).parquet(f"{events.path}/{_BEGUN}")
+    added, removed, mentioned = (
+        effects.where(F.col("role") == role).drop("role")
+        for role in ("added", "removed", "mentioned")
     )
+    change = Change(version, added, removed, mentioned.select("session_id"), events)
+    for follower in followers:
+        follower(change)
+    events.upsert(added)
 
 
-def apply_delivery(
-    events: KeyedTable, batch: DataFrame, *followers: Callable[[Change], None]
-) -> None:
+def apply_delivery(events: KeyedTable, batch: DataFrame, *followers: Follower) -> None:
     """Insert a batch's new events and replace those of which it has a later version.
 
-    A batch with nothing newer than what is stored, such as a replayed one, writes no version.
-    ``followers`` update tables that derive from the log. They run before the log commits, so if
-    the job stops in between, the replayed batch presents them with the same change again.
+    A batch with nothing newer than what is stored, such as a replayed one, writes nothing.
+    ``followers`` update tables that derive from the log. They run before the log commits. If the
+    job stops in between, the next call first presents them with the very same change again.
     """
     with temporary_tables(events.spark):
-        if change := _change_made_by(batch.select(*FEED_SCHEMA.names), events.read()):
-            for follower in followers:
-                follower(change)
-            events.upsert(change.added)
+        _finish_begun(events, followers)
+        effects = materialize(_effects(batch.select(*FEED_SCHEMA.names), events.read()))
+        if effects.where("role = 'added'").isEmpty():
+            return
+        begun, version = f"{events.path}/{_BEGUN}", events.last_commit().version + 1
+        effects.write.option("partitionOverwriteMode", "static").parquet(begun, "overwrite", "role")
+        files.write_record(events.spark, f"{begun}/_version.json", {"version": version})
+        _finish_begun(events, followers)

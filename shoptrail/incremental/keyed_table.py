@@ -1,11 +1,11 @@
 """Upserts and deletes on plain Parquet, for tables that deliveries and streams keep current."""
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
@@ -17,12 +17,18 @@ _VERSION = "version"
 _DELETED = "_deleted"
 
 
+def _relative(uri: str) -> str:
+    """A data file's path within its table."""
+    return "/".join(uri.rsplit("/", 2)[1:])
+
+
 class Commit(NamedTuple):
     """The record that makes a version of a table visible."""
 
     version: int = 0
     last_full_version: int = 0
     batch_id: int | None = None
+    taken_over: Sequence[str] = ()
 
     def covers(self, batch_id: int) -> bool:
         """Whether this version holds a stream's batch. Only the last one is ever repeated."""
@@ -41,7 +47,10 @@ class KeyedTable:
     Each write goes to a new ``version=N`` folder and counts only once its commit record exists,
     so a stop at any moment leaves the last complete version readable. An upsert writes just the
     changed rows, which readers lay over the last full version. After ``compact_after`` upserts
-    a new full version is written. Old versions stay in place for readers that still use them.
+    they are folded into a new full version, which takes over, uncopied, every file that has none
+    of their keys. Files are sorted by key, so a filter on keys skips most of them, and old ones
+    stay in place for readers that still use them.
+
     A stream passes its rising ``batch_id`` with each write, and a batch that it repeats is skipped.
 
     ``initial`` is what the table holds before its first full version, so that changes can be
@@ -52,9 +61,9 @@ class KeyedTable:
     path: str
     schema: StructType
     keys: Sequence[str]
-    partition_by: Sequence[str] = ()
     initial: DataFrame | None = None
     compact_after: int = 24
+    rows_per_file: int = 4_000_000
 
     def last_commit(self) -> Commit:
         """The newest complete version; version 0 if nothing was written yet."""
@@ -73,11 +82,17 @@ class KeyedTable:
         full = self._read_full(commit.last_full_version)
         if commit.version == commit.last_full_version:
             return small_table(self.spark, [], self.schema) if full is None else full
+        return self._apply(self._changes(commit), full)
+
+    def _changes(self, commit: Commit) -> DataFrame:
+        """The rows and delete markers that were written since the last full version."""
+        versions = range(commit.last_full_version + 1, commit.version + 1)
+        schema = StructType([*self.schema]).add(_DELETED, BooleanType()).add(_VERSION, LongType())
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, versions))
+
+    def _apply(self, changes: DataFrame, full: DataFrame | None) -> DataFrame:
         keys = list(self.keys)
-        changes = self._read_versions(
-            range(commit.last_full_version + 1, commit.version + 1),
-            StructType([*self.schema]).add(_DELETED, BooleanType()).add(_VERSION, LongType()),
-        )
         values = [name for name in self.schema.names if name not in keys]
         latest = (
             changes.groupBy(keys)
@@ -102,9 +117,25 @@ class KeyedTable:
         changes = rows.select(*self.schema.names, F.lit(False).alias(_DELETED))
         if stale is not None:
             changes = changes.join(stale.select(keys), keys, "full").fillna(True, [_DELETED])
+        self.merge(changes, F.col(_DELETED), batch_id)
+
+    def merge(self, rows: DataFrame, deleted: Column, batch_id: int | None = None) -> None:
+        """Delete the keys of the rows that meet the condition, and insert or replace the others."""
+        changes = rows.select(*self.schema.names, deleted.alias(_DELETED))
         commit = self._write(changes, batch_id, full=False)
         if commit.version - commit.last_full_version >= self.compact_after:
+            self._compact(commit)
+
+    def _compact(self, commit: Commit) -> None:
+        if not commit.last_full_version:
             self.overwrite(self.read())
+            return
+        changes, stored = self._changes(commit), self._files(commit.last_full_version)
+        located = self._read_files(stored).select(*self.keys, "_metadata.file_path")
+        hit = KeySet(changes.select(*self.keys)).keep(located).select("file_path").distinct()
+        touched = {_relative(row.file_path) for row in hit.collect()}
+        rows = self._apply(changes, self._read_files(touched))
+        self._write(rows, None, full=True, taken_over=stored - touched)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_VERSION}={version}"
@@ -116,25 +147,32 @@ class KeyedTable:
         record = files.read_record(self.spark, self._commit_path(version))
         return None if record is None else Commit(**record)
 
-    def _write(self, rows: DataFrame, batch_id: int | None, full: bool) -> Commit:
+    def _write(
+        self, rows: DataFrame, batch_id: int | None, full: bool, taken_over: Collection[str] = ()
+    ) -> Commit:
         last = self.last_commit()
         if batch_id is not None and last.covers(batch_id):
             return last
         version = last.version + 1
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.partition_by).parquet(self._folder(version))
+        writer = rows.sortWithinPartitions(*self.keys).write.mode("overwrite")
+        writer.option("maxRecordsPerFile", self.rows_per_file).parquet(self._folder(version))
         commit = Commit(
             version,
             last_full_version=version if full else last.last_full_version,
             batch_id=last.batch_id if batch_id is None else batch_id,
+            taken_over=sorted(taken_over),
         )
         files.write_record(self.spark, self._commit_path(version), commit._asdict())
         return commit
 
-    def _read_versions(self, versions: Sequence[int], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, versions))
+    def _read_files(self, names: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{name}" for name in names))
+
+    def _files(self, version: int) -> set[str]:
+        return set(map(_relative, self._read_full(version).inputFiles()))
 
     def _read_full(self, version: int) -> DataFrame | None:
-        rows = self._read_versions([version], self.schema) if version else self.initial
-        return None if rows is None else rows.select(*self.schema.names)
+        if version:
+            return self._read_files([f"{_VERSION}={version}", *self._commit(version).taken_over])
+        return None if self.initial is None else self.initial.select(*self.schema.names)

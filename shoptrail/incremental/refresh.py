@@ -1,103 +1,216 @@
-"""Tables that follow the log by recomputing only the rows that a delivery affects.
+"""Tables that follow the log at a cost in proportion to what a delivery touches.
 
-A correction can take away a session's first or last event, so figures are recomputed from the
-affected keys' events instead of being adjusted. That also makes a repeated refresh harmless.
+Each keeps sums, to which a change adds its new events and from which it takes the replaced ones.
+Stored events are read again only for a session that loses its first or last one. Every write is
+marked with the version of the log that it leads to, so a change presented twice counts once.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StringType, StructType
 
+from shoptrail.concurrency import together
 from shoptrail.functions.text import known_user
 from shoptrail.incremental.deliveries import Change
 from shoptrail.incremental.keyed_table import KeyedTable
-from shoptrail.operators.funnel import daily_funnel, period_funnel_schema
+from shoptrail.operators.funnel import STAGES, daily_funnel, period_funnel_schema, with_funnel_rate
 from shoptrail.operators.key_sets import KeySet
-from shoptrail.operators.sessions import SESSION_SCHEMA, session_summary
-from shoptrail.operators.users import PROFILE_SCHEMA, user_profile
+from shoptrail.operators.sessions import (
+    ADDITIVE_SUMS,
+    SUMS_SCHEMA,
+    arrival_bounds,
+    merged_sums,
+    session_sums,
+    summary_from_sums,
+)
+from shoptrail.operators.users import (
+    ACTIVITY_KEYS,
+    PROFILE_SCHEMA,
+    profile_from_activity,
+    user_activity,
+)
+from shoptrail.schema import struct_of
+from shoptrail.sources import files
 from shoptrail.sources.workspace import materialize
 
+# A total of times is counted again if a subtraction leaves less than this share of what it took.
+_CANCELLATION = 1e-3
 
-def _sessions_of(events: DataFrame) -> DataFrame:
-    """The non-null session ids of some events, stored."""
-    return materialize(events.select("session_id").dropna().distinct())
 
+def _negated(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.withColumns({name: -F.col(name) for name in names})
 
-class DerivedTable(ABC):
-    """A stored table that always equals what ``compute`` makes of the current log."""
 
-    table: KeyedTable
+class DerivedTable(ABC):
+    """A stored table that always equals what a rebuild would make of the current log."""
 
     @abstractmethod
-    def compute(self, log: DataFrame) -> DataFrame:
-        """The table's rows for a log."""
+    def build(self, log: DataFrame) -> None:
+        """Store the table of a whole log."""
 
     @abstractmethod
     def refresh(self, change: Change) -> None:
         """Bring the affected rows up to date. Pass this to ``apply_delivery``."""
 
-    def build(self, log: DataFrame) -> None:
-        """Store the table of a whole log."""
-        self.table.overwrite(self.compute(log))
-
+    @abstractmethod
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.table.read()
 
 
 class SessionTable(DerivedTable):
     """The session summary, with ``refreshed`` set on sessions that a delivery has touched."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = StructType([*SESSION_SCHEMA, StructField("refreshed", IntegerType())])
-        self.table = KeyedTable(spark, path, schema, keys=["session_id"])
+        more = struct_of(first_seq=LongType(), last_seq=LongType(), refreshed=IntegerType())
+        self.table = KeyedTable(spark, path, StructType([*SUMS_SCHEMA, *more]), ["session_id"])
 
-    def compute(self, log: DataFrame) -> DataFrame:
-        return session_summary(log).withColumn("refreshed", F.lit(0))
+    @staticmethod
+    def _sums(events: DataFrame) -> DataFrame:
+        in_sessions = events.where(F.isnotnull("session_id"))
+        return in_sessions.groupBy("session_id").agg(*session_sums(), *arrival_bounds())
+
+    def build(self, log: DataFrame) -> None:
+        self.table.overwrite(self._sums(log).withColumn("refreshed", F.lit(0)))
+
+    def _adjusted(self, change: Change, stored: DataFrame) -> DataFrame:
+        """The stored sums after the change, marked to ``recount`` where they may not be exact."""
+        taken_back = _negated(self._sums(change.removed), *ADDITIVE_SUMS).selectExpr(
+            "*", "session_start AS lost_start", "session_end AS lost_end", "total_time AS lost_time"
+        )
+        inexact = F.expr(
+            "lost_start = session_start OR lost_end = session_end OR lost_time <> 0 AND "
+            f"(isnan(total_time) OR abs(total_time) < {_CANCELLATION} * abs(lost_time))"
+        )
+        latest = ("last_seq", "lost_start", "lost_end", "lost_time")
+        return (
+            stored.drop("refreshed")
+            .unionByName(self._sums(change.added))
+            .unionByName(taken_back, allowMissingColumns=True)
+            .groupBy("session_id")
+            .agg(
+                *merged_sums(),
+                F.min("first_seq").alias("first_seq"),
+                *(F.max(name).alias(name) for name in latest),
+            )
+            .where("session_event_count > 0")
+            .withColumn("recount", inexact.eqNullSafe(True))
+        )
 
     def refresh(self, change: Change) -> None:
-        affected = _sessions_of(change.delivered.unionByName(change.removed))
-        events = KeySet(affected).keep(change.log_after)
-        self.table.upsert(self.compute(events).withColumn("refreshed", F.lit(1)), stale=affected)
+        if self.table.last_commit().covers(change.version):
+            return
+        affected = change.mentioned.union(change.removed.select("session_id").dropna()).distinct()
+        adjusted = materialize(self._adjusted(change, KeySet(affected).keep(self.table.read())))
+        recounted = self._sums(change.events_after(materialize(adjusted.where("recount"))))
+        rows = adjusted.where("NOT recount").select(recounted.columns).union(recounted)
+        self.table.upsert(rows.withColumn("refreshed", F.lit(1)), affected, change.version)
+
+    def read(self) -> DataFrame:
+        return summary_from_sums(self.table.read(), "refreshed")
 
 
 class ProfileTable(DerivedTable):
-    """User profiles. A changed event affects every user of the sessions it joins and leaves."""
+    """User profiles. A changed event affects every user of the sessions it joins and leaves.
+
+    They are made again from two tables of sums that lie beside them, not from the users' events.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, PROFILE_SCHEMA, keys=["user_id"])
+        texts = dict.fromkeys(ACTIVITY_KEYS, StringType())
+        counts = struct_of(**texts, in_session=BooleanType(), weight=LongType())
+        self.table = KeyedTable(spark, path, PROFILE_SCHEMA, ["user_id"])
+        self.activity = KeyedTable(spark, f"{path}_activity", counts, counts.names[:-1])
+        self.sessions = SessionTable(spark, f"{path}_sessions")
+
+    @staticmethod
+    def _count(events: DataFrame) -> DataFrame:
+        """The events' activity in the stored form, in which no key is null."""
+        counts = user_activity(events).withColumn("in_session", F.isnotnull("session_id"))
+        return counts.fillna("", ["session_id"])
+
+    def _read_activity(self) -> DataFrame:
+        session_id = F.when(F.col("in_session"), F.col("session_id"))
+        return self.activity.read().withColumn("session_id", session_id)
 
-    def compute(self, log: DataFrame) -> DataFrame:
-        return user_profile(log)
+    def build(self, log: DataFrame) -> None:
+        together(
+            self.table.spark,
+            lambda: self.sessions.build(log),
+            lambda: self.activity.overwrite(self._count(log)),
+        )
+        self.table.overwrite(profile_from_activity(self._read_activity(), self.sessions.read()))
+
+    def _refresh_activity(self, change: Change) -> None:
+        moves = self._count(change.added).union(_negated(self._count(change.removed), "weight"))
+        stored = KeySet(moves.select("user_id")).keep(self.activity.read())
+        totals = (
+            moves.withColumn("moved", F.lit(True))
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy(*self.activity.keys)
+            .agg(F.sum("weight").alias("weight"), F.bool_or("moved").alias("moved"))
+            .where("moved")
+        )
+        self.activity.merge(totals, F.col("weight") == 0, change.version)
 
     def refresh(self, change: Change) -> None:
-        log = change.log_after.withColumn("user_id", known_user())
-        bystanders = KeySet(_sessions_of(change.touched)).keep(log)
-        involved = change.touched.unionByName(bystanders)
-        affected = materialize(involved.select(known_user()).distinct())
-        their_events = KeySet(affected).keep(log)
-        their_sessions = KeySet(_sessions_of(their_events)).keep(log)
-        profiles = user_profile(their_events, session_summary(their_sessions))
-        self.table.upsert(profiles, stale=affected)
+        together(
+            self.table.spark,
+            lambda: self.sessions.refresh(change),
+            lambda: self._refresh_activity(change),
+        )
+        touched = KeySet(change.touched.select("session_id").dropna().distinct())
+        bystanders = touched.keep(self.activity.read()).where("in_session")
+        involved = change.touched.select(known_user()).union(bystanders.select("user_id"))
+        affected = materialize(involved.distinct())
+        theirs = materialize(KeySet(affected).keep(self._read_activity()))
+        sessions = KeySet(theirs.select("session_id").dropna()).keep(self.sessions.read())
+        self.table.upsert(profile_from_activity(theirs, sessions), stale=affected)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
 class DailyFunnelTable(DerivedTable):
-    """The funnel by date. Each date's row lies in a folder of its own, replaced when touched."""
+    """The funnel as plain Parquet with one folder per date, replaced when the date is touched.
+
+    A row also counts all its date's ``events``. An emptied date keeps its folder, with 0 there.
+    """
+
+    _COUNTS = (*(stage.column for stage in STAGES), "events")
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = period_funnel_schema("event_date", DateType())
-        self.table = KeyedTable(spark, path, schema, ["event_date"], partition_by=["event_date"])
+        self.spark = spark
+        self.path = path
+
+    @staticmethod
+    def _counts(events: DataFrame) -> DataFrame:
+        return daily_funnel(events, F.count("*").alias("events"))
+
+    def _rows_at(self, path: str) -> DataFrame:
+        schema = period_funnel_schema("event_date", DateType()).add("events", LongType())
+        return self.spark.read.schema(schema).parquet(path).select(schema.names)
+
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.partitionBy("event_date").option("partitionOverwriteMode", mode)
+        writer.parquet(self.path, "overwrite")
 
-    def compute(self, log: DataFrame) -> DataFrame:
-        return daily_funnel(log)
+    def build(self, log: DataFrame) -> None:
+        self._overwrite(self._counts(log), "static")
 
     def refresh(self, change: Change) -> None:
-        event_date = F.to_date("timestamp")
-        affected = change.touched.select(event_date.alias("event_date")).dropna().distinct()
-        # The broadcast holds at most one row per calendar day.
-        events = change.log_after.join(
-            F.broadcast(affected), event_date == F.col("event_date"), "left_semi"
-        )
-        self.table.upsert(self.compute(events), stale=affected)
+        # The new rows are kept aside first, so a stop while dates are replaced loses no count.
+        staged, record = f"{self.path}_staged", {"version": change.version}
+        if files.read_record(self.spark, f"{staged}/_version.json") != record:
+            taken_back = _negated(self._counts(change.removed), *self._COUNTS)
+            moves = materialize(self._counts(change.added).union(taken_back))
+            stored = self._rows_at(self.path).join(moves, "event_date", "left_semi")
+            sums = (F.sum(name).alias(name) for name in self._COUNTS)
+            totals = moves.unionByName(stored).groupBy("event_date").agg(*sums)
+            with_funnel_rate(totals).write.parquet(staged, "overwrite")
+            files.write_record(self.spark, f"{staged}/_version.json", record)
+        self._overwrite(self._rows_at(staged), "dynamic")
+
+    def read(self) -> DataFrame:
+        return self._rows_at(self.path).where("events > 0").drop("events")

@@ -71,7 +71,8 @@ class Indicators(NamedTuple):
 
 
 def _filled(table: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
-    return table.fillna(0, list(numbers)).fillna(UNKNOWN, list(categories))
+    doubles = table.withColumns({name: column_named(name).cast("double") for name in numbers})
+    return doubles.fillna(0, list(numbers)).fillna(UNKNOWN, list(categories))
 
 
 def _fit_scalings(table: DataFrame, numbers: Sequence[str]) -> tuple[int, list[Scaling]]:
@@ -89,7 +90,8 @@ def _fit_indicators(table: DataFrame, categories: Mapping[str, str]) -> list[Ind
     fitted = {name: Indicators(name, output, [], []) for name, output in categories.items()}
     if fitted:
         cells = table.unpivot([], list(fitted), "column", "value")
-        for name, value, rows in sorted(collect_categories(cells.groupBy(cells.columns).count())):
+        counts = cells.groupBy(cells.columns).count()
+        for name, value, rows in sorted(collect_categories(counts, len(fitted))):
             fitted[name].values.append(value)
             fitted[name].rows.append(rows)
     return list(fitted.values())

@@ -1,19 +1,23 @@
 """The size check for values that become columns or vector entries."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, Row
 
 from shoptrail.settings import MAX_CATEGORIES
 
 
-def collect_categories(distinct_values: DataFrame) -> list[Row]:
+def collect_categories(distinct_values: DataFrame, columns: int = 1) -> list[Row]:
     """Fetch a table with one row per category, or fail if there are too many to spread out.
 
     Every row of the wide result has an entry per category, so a column of free text or ids is
-    refused here rather than exhausting memory later.
+    refused here rather than exhausting memory later. If the table lists the categories of several
+    ``columns``, its first field names the column, and the bound holds for each.
     """
     most = MAX_CATEGORIES.read(distinct_values.sparkSession)
-    rows = distinct_values.limit(most + 1).collect()
-    if len(rows) > most:
+    rows = distinct_values.limit(columns * most + 1).collect()
+    per_column = Counter(row[0] if columns > 1 else None for row in rows)
+    if max(per_column.values(), default=0) > most:
         raise ValueError(
             f"There are more than {most} distinct categories; "
             f"group the rare ones or raise {MAX_CATEGORIES.key}"

@@ -118,14 +118,19 @@ def period_funnel_schema(period: str, period_type: DataType) -> StructType:
     return struct_of(**{period: period_type}, **counts, conversion_rate=DoubleType())
 
 
-def _funnel_per_period(log: DataFrame, period: Column) -> DataFrame:
-    counts = log.where(F.isnotnull("timestamp")).groupBy(period).agg(*_stage_counts())
+def with_funnel_rate(counts: DataFrame) -> DataFrame:
+    """Add the purchases per hundred page views to rows of stage counts."""
     return counts.withColumn("conversion_rate", percent(_LAST.column, _FIRST.column))
 
 
-def daily_funnel(log: DataFrame) -> DataFrame:
-    """The stage counts and purchases per hundred page views of each date."""
-    return _funnel_per_period(log, F.to_date("timestamp").alias("event_date"))
+def _funnel_per_period(log: DataFrame, period: Column, *extra: Column) -> DataFrame:
+    timed = log.where(F.isnotnull("timestamp"))
+    return with_funnel_rate(timed.groupBy(period).agg(*_stage_counts(), *extra))
+
+
+def daily_funnel(log: DataFrame, *extra: Column) -> DataFrame:
+    """Each date's stage counts, any extra aggregates, and purchases per hundred page views."""
+    return _funnel_per_period(log, F.to_date("timestamp").alias("event_date"), *extra)
 
 
 def hourly_funnel(log: DataFrame) -> DataFrame:

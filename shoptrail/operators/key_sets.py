@@ -1,10 +1,12 @@
-"""Picking rows by key from a table that is far too large to shuffle for the purpose.
+"""Picking rows by key from a table that is far too large to read or shuffle for the purpose.
 
-A delivery touches a sliver of the log. If its keys are few they are broadcast. Otherwise a Bloom
-filter of bounded size is broadcast in their place, and only the rows that pass it are shuffled
-for an exact join.
+A delivery touches a sliver of the log. Its keys are summed up as a few ranges, which Spark pushes
+into the scan, so that Parquet skips the files and pages outside them. An exact join follows, by
+broadcast if the keys are few.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,35 @@ from shoptrail.settings import BROADCAST_KEY_BYTES
 # What a broadcast hash table spends on an entry besides the key itself.
 _BYTES_PER_ENTRY = 40
 
-# The filter is a table of 64-bit words. Each key sets three bits in one of them.
-_KEYS_PER_WORD = 6
-_MOST_WORDS = 2**22
-_BITS_PER_KEY = 3
+# The bound on the ranges in a filter. Fewer ranges are wider, and never leave a key out.
+_MOST_RANGES = 128
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """The conditions joined by OR, as a shallow tree."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:])
+
+
+def _ranges(intervals: DataFrame, column: str, lowest: int, highest: int) -> Column:
+    width = (highest - lowest) // _MOST_RANGES + 1
+    cells = intervals.groupBy(F.expr(f"low DIV {width}")).agg(F.min("low"), F.max("high"))
+    merged = []
+    for _, low, high in sorted(cells.collect()):
+        if merged and low <= merged[-1][1] + width:
+            merged[-1][1] = max(merged[-1][1], high)
+        else:
+            merged.append([low, high])
+    return _any_of([F.col(column).between(low, high) for low, high in merged])
+
+
+def within_intervals(column: str, intervals: DataFrame) -> Column:
+    """A filter of bounded size that passes at least the integers in a table of (low, high)."""
+    intervals = intervals.toDF("low", "high").dropna()
+    lowest, highest = intervals.agg(F.min("low"), F.max("high")).first()
+    return F.lit(False) if lowest is None else _ranges(intervals, column, lowest, highest)
 
 
 class KeySet:
@@ -26,42 +53,39 @@ class KeySet:
     def __init__(self, keys: DataFrame):
         self._keys = keys
         self._names = keys.columns
+        first, kind = keys.dtypes[0]
+        self._is_ranged = kind in ("bigint", "string")
+        bounds = [F.min(first), F.max(first)] if self._is_ranged else []
         length = F.octet_length(F.concat_ws("", *self._names))
-        count, size = keys.agg(F.count("*"), F.sum(length + _BYTES_PER_ENTRY)).first()
+        size, *self._bounds = keys.agg(F.sum(length + _BYTES_PER_ENTRY), *bounds).first()
         self._is_small = (size or 0) <= BROADCAST_KEY_BYTES.read(keys.sparkSession)
-        self._words = min(count // _KEYS_PER_WORD + 1, _MOST_WORDS)
+
+    @cached_property
+    def _in_range(self) -> Column:
+        """A filter on the first key column that every key of the set passes."""
+        if not self._is_ranged:
+            return F.lit(True)
+        first, (lowest, highest) = self._names[0], self._bounds
+        if isinstance(lowest, int):
+            points = self._keys.select(first, first).toDF("low", "high").dropna()
+            return _ranges(points, first, lowest, highest)
+        return F.col(first).between(lowest, highest)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set. A key may have any number of rows."""
+        near = rows.where(self._in_range)
         if self._is_small:
-            return rows.join(F.broadcast(self._keys), self._names, "left_semi")
-        candidates = self._screen(rows, "left_semi")
-        hot = HotKeys.find(rows, *self._names)
-        return hot.join(candidates, self._keys.distinct(), "left_semi")
+            return near.join(F.broadcast(self._keys), self._names, "left_semi")
+        return HotKeys.find(near, *self._names).join(near, self._keys.distinct(), "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set, from a table with one row per key."""
         if self._is_small:
             return rows.join(F.broadcast(self._keys), self._names, "left_anti")
-        cleared = self._screen(rows, "left_semi").join(self._keys, self._names, "left_anti")
-        return cleared.unionByName(self._screen(rows, "left_anti"))
+        cleared = rows.where(self._in_range).join(self._keys, self._names, "left_anti")
+        return cleared.unionByName(rows.where(~self._in_range.eqNullSafe(True)))
 
     def absent_from(self, rows: DataFrame) -> DataFrame:
         """The set's keys that none of the rows has."""
         present = self.keep(rows).select(self._names).distinct()
         return self._keys.join(present, self._names, "left_anti")
-
-    def _word_and_bits(self) -> tuple[Column, Column]:
-        hashed = F.xxhash64(*[F.col(name).cast("string") for name in self._names])
-        one, bits = F.lit(1).cast("bigint"), F.lit(0)
-        for index in range(_BITS_PER_KEY):
-            position = F.pmod(F.shiftright(hashed, 6 * index), 64).cast("int")
-            bits = bits.bitwiseOR(F.call_function("shiftleft", one, position))
-        return F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), self._words), bits
-
-    def _screen(self, rows: DataFrame, how: str) -> DataFrame:
-        """The rows that may be in the set (left_semi), or that surely are not (left_anti)."""
-        word, bits = self._word_and_bits()
-        words = self._keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        all_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-        return rows.join(F.broadcast(words), all_set, how)

@@ -23,6 +23,17 @@ SESSION_SCHEMA = struct_of(
 )
 SESSION_METRICS = tuple(SESSION_SCHEMA.names[1:])
 
+# The sums behind a session's metrics. An event adds to most, and can be taken out of them again.
+SUMS_SCHEMA = struct_of(
+    session_id=StringType(),
+    **{name: LongType() for name in SESSION_METRICS if name.endswith("_count")},
+    timed_events=LongType(),
+    total_time=DoubleType(),
+    session_start=TimestampNTZType(),
+    session_end=TimestampNTZType(),
+)
+ADDITIVE_SUMS = tuple(SUMS_SCHEMA.names[1:-2])
+
 # The inputs of conversion prediction. Purchase counts are left out, as they are the label.
 EXAMPLE_NUMBERS = (
     "pageview_count",
@@ -58,20 +69,62 @@ def first_logged(*columns: Column | str) -> Column:
     return F.min_by(F.struct(*columns), "event_seq")
 
 
-def _measure(events: DataFrame, key: Column | str, *extra: Column) -> DataFrame:
-    totals = events.groupBy(key).agg(
+def _event_counts() -> list[Column]:
+    return [
         F.count("session_id").alias("session_event_count"),
         F.count_if(is_event(PAGE_VIEW)).alias("pageview_count"),
         F.count_if(is_event(CLICK)).alias("click_count"),
         F.count_if(is_event(ADD_TO_CART)).alias("add_to_cart_count"),
         F.count_if(is_event(PURCHASE)).alias("purchase_count"),
+    ]
+
+
+def _with_duration(sessions: DataFrame) -> DataFrame:
+    minutes = seconds_between("session_start", "session_end") / 60
+    return sessions.withColumn("session_duration_minutes", minutes)
+
+
+def _measure(events: DataFrame, key: Column | str, *extra: Column) -> DataFrame:
+    totals = events.groupBy(key).agg(
+        *_event_counts(),
         F.avg(nan_to_null("time_spent")).alias("avg_time_spent"),
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("session_end"),
         *extra,
     )
-    minutes = seconds_between("session_start", "session_end") / 60
-    return totals.withColumn("session_duration_minutes", minutes)
+    return _with_duration(totals)
+
+
+def session_sums() -> list[Column]:
+    """Aggregates over some of a session's events, which can be merged with those over others."""
+    return [
+        *_event_counts(),
+        F.count(nan_to_null("time_spent")).alias("timed_events"),
+        F.zeroifnull(F.sum(nan_to_null("time_spent"))).alias("total_time"),
+        F.min("timestamp").alias("session_start"),
+        F.max("timestamp").alias("session_end"),
+    ]
+
+
+def arrival_bounds() -> list[Column]:
+    """Aggregates that say where in the log a session's events lie."""
+    return [F.min("event_seq").alias("first_seq"), F.max("event_seq").alias("last_seq")]
+
+
+def merged_sums() -> list[Column]:
+    """Aggregates that merge rows of ``session_sums``."""
+    return [
+        *(F.sum(name).alias(name) for name in ADDITIVE_SUMS),
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+    ]
+
+
+def summary_from_sums(sums: DataFrame, *keep: str) -> DataFrame:
+    """The rows of ``session_summary``, from a row of sums per session."""
+    mean_time = F.try_divide("total_time", "timed_events")
+    metrics = _with_duration(sums).withColumn("avg_time_spent", mean_time)
+    return metrics.select(*SESSION_SCHEMA.names, *keep)
 
 
 def session_summary(log: DataFrame, *extra: Column) -> DataFrame:
@@ -90,7 +143,7 @@ def buying_sessions(log: DataFrame) -> DataFrame:
 
 
 def session_examples(log: DataFrame, *keep: str) -> DataFrame:
-    """One labelled row per session, plus any session metrics named in ``keep``.
+    """One labelled row per session, plus any metrics or arrival bounds named in ``keep``.
 
     User, time of day and categories come from the session's first logged row. Events without a
     session id share the example 'unknown' but have no metrics, exactly as in enriched events.
@@ -105,6 +158,7 @@ def session_examples(log: DataFrame, *keep: str) -> DataFrame:
         events,
         or_unknown("session_id").alias("session_id"),
         F.min_by("row", "event_seq").alias("first"),
+        *arrival_bounds(),
     )
     return (
         sessions.select("*", "first.*")

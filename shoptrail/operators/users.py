@@ -2,15 +2,16 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType
+from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType
 
 from shoptrail.functions.numbers import flag
 from shoptrail.functions.text import category, known_user, or_unknown, text_list
 from shoptrail.operators.categories import collect_categories
 from shoptrail.operators.funnel import STAGES
-from shoptrail.operators.sessions import bounced, session_summary
+from shoptrail.operators.sessions import bounced, merged_sums, session_sums, summary_from_sums
 from shoptrail.operators.skew import HotKeys
 from shoptrail.schema import UNKNOWN, struct_of
+from shoptrail.sources.workspace import materialize
 
 PROFILE_SCHEMA = struct_of(
     user_id=StringType(),
@@ -18,7 +19,7 @@ PROFILE_SCHEMA = struct_of(
     avg_pageviews_per_session=DoubleType(),
     avg_clicks_per_session=DoubleType(),
     avg_add_to_cart_per_session=DoubleType(),
-    total_purchases=LongType(),
+    total_purchases=DecimalType(38),
     avg_time_spent=DoubleType(),
     avg_session_duration=DoubleType(),
     bounce_rate=DoubleType(),
@@ -40,7 +41,9 @@ _SESSION_NUMBERS = (
     "avg_time_spent",
     "session_duration_minutes",
 )
-_LARGEST_BIGINT = 2**63 - 1
+
+# What the log is summed by. Profiles need nothing else of it.
+ACTIVITY_KEYS = ("session_id", "user_id", *HABITS.values())
 
 
 def _behaviour(visits: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def _behaviour(visits: DataFrame) -> DataFrame:
     def mean(metric: Column) -> Column:
         return F.sum(weight.cast("double") * metric) / F.sum(weight)
 
-    purchases = F.sum(weight.cast("decimal(17,0)") * F.col("purchase_count")).try_cast("bigint")
+    purchases = F.sum(weight.cast("decimal(17,0)") * F.col("purchase_count"))
     named = or_unknown("session_id") != UNKNOWN
     return (
         visits.fillna(0)
@@ -60,7 +63,7 @@ def _behaviour(visits: DataFrame) -> DataFrame:
             mean(F.col("pageview_count")).alias("avg_pageviews_per_session"),
             mean(F.col("click_count")).alias("avg_clicks_per_session"),
             mean(F.col("add_to_cart_count")).alias("avg_add_to_cart_per_session"),
-            F.coalesce(purchases, F.lit(_LARGEST_BIGINT)).alias("total_purchases"),
+            purchases.alias("total_purchases"),
             mean(F.col("avg_time_spent")).alias("avg_time_spent"),
             mean(F.col("session_duration_minutes")).alias("avg_session_duration"),
             mean(flag(bounced())).alias("bounce_rate"),
@@ -69,13 +72,12 @@ def _behaviour(visits: DataFrame) -> DataFrame:
     )
 
 
-def user_habits(events: DataFrame) -> DataFrame:
+def _habits(activity: DataFrame) -> DataFrame:
     """Each user's most frequent device and referrer; ties go to the lowest by code point."""
     counts = (
-        events.select(known_user(), *map(category, HABITS.values()))
-        .unpivot("user_id", list(HABITS.values()), "column", "value")
+        activity.unpivot(["user_id", "weight"], list(HABITS.values()), "column", "value")
         .groupBy("user_id", "column", "value")
-        .count()
+        .agg(F.sum("weight").alias("count"))
     )
     best_first = F.struct(-F.col("count"), "value")
     return counts.groupBy("user_id").agg(
@@ -86,20 +88,33 @@ def user_habits(events: DataFrame) -> DataFrame:
     )
 
 
-def user_profile(log: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
+def user_activity(log: DataFrame, *sums: Column) -> DataFrame:
+    """The number of events, as ``weight``, and any other sums per session, user and habit."""
+    keys = "session_id", known_user(), *map(category, HABITS.values())
+    return log.groupBy(*keys).agg(F.count("*").alias("weight"), *sums)
+
+
+def _sessions_in(activity: DataFrame) -> DataFrame:
+    in_sessions = activity.where(F.isnotnull("session_id"))
+    return summary_from_sums(in_sessions.groupBy("session_id").agg(*merged_sums()))
+
+
+def profile_from_activity(activity: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The profiles of some users, from all their activity and the summaries of its sessions."""
+    weights = activity.groupBy("user_id", "session_id").agg(F.sum("weight").alias("weight"))
+    visits = HotKeys.find(activity, "session_id").join(weights, sessions, "left")
+    return _behaviour(visits).join(_habits(activity), "user_id")
+
+
+def user_profile(log: DataFrame) -> DataFrame:
     """Each user's behaviour figures and habits, with every event weighing the same.
 
     An event stands for its whole session, so long sessions weigh more, and total_purchases
     counts a purchase once for each of the user's events in that session. That grows with the
-    square of a session's size and stops at the largest bigint instead of failing the job.
-
-    Events are counted per user and session before they meet the session metrics. Pass
-    ``sessions`` if the log holds only some users, whose sessions have other users' events too.
+    square of a session's size, so it is a decimal. The log is read once.
     """
-    sessions = session_summary(log) if sessions is None else sessions
-    weights = log.groupBy(known_user(), "session_id").agg(F.count("*").alias("weight"))
-    visits = HotKeys.find(log, "session_id").join(weights, sessions, "left")
-    return _behaviour(visits).join(user_habits(log), "user_id")
+    activity = materialize(user_activity(log, *session_sums()))
+    return profile_from_activity(activity, _sessions_in(activity))
 
 
 def user_profile_from_enriched(events: DataFrame) -> DataFrame:
@@ -107,15 +122,25 @@ def user_profile_from_enriched(events: DataFrame) -> DataFrame:
     visits = events.groupBy("user_id", "session_id", *_SESSION_NUMBERS).agg(
         F.count("*").alias("weight")
     )
-    return _behaviour(visits).join(user_habits(events), "user_id")
+    return _behaviour(visits).join(_habits(events.withColumn("weight", F.lit(1))), "user_id")
 
 
 def user_profile_by_session(log: DataFrame) -> DataFrame:
     """Behaviour figures in which each of a user's sessions, and each purchase, counts once."""
     events = log.where(F.isnotnull("session_id"))
-    pairs = events.select(known_user(), "session_id").distinct()
-    visits = HotKeys.find(events, "session_id").join(pairs, session_summary(log))
-    return _behaviour(visits.withColumn("weight", F.lit(1)))
+    pairs = materialize(events.groupBy(known_user(), "session_id").agg(*session_sums()))
+    once = pairs.select("user_id", "session_id", F.lit(1).alias("weight"))
+    visits = HotKeys.find(pairs, "session_id").join(once, _sessions_in(pairs))
+    return with_bigint_purchases(_behaviour(visits))
+
+
+def with_bigint_purchases(profiles: DataFrame) -> DataFrame:
+    """Profiles for readers that need total_purchases as a bigint. It is an error not to fit."""
+    too_many = F.format_string(
+        "The total_purchases of %s, %s, do not fit a bigint", "user_id", "total_purchases"
+    )
+    total = F.coalesce(F.col("total_purchases").try_cast("bigint"), F.raise_error(too_many))
+    return profiles.withColumn("total_purchases", total)
 
 
 def user_event_pivot(log: DataFrame) -> DataFrame:

@@ -43,9 +43,14 @@ FROM events GROUP BY user_id
 """
 
 
+def exact_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user profiles that models are fitted on, in which no sum can overflow."""
+    return users.user_profile(load(spark, data_dir, "click_log"))
+
+
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's behaviour figures, weighted by event, with their usual device and referrer."""
-    return users.user_profile(load(spark, data_dir, "click_log"))
+    return users.with_bigint_purchases(exact_profiles(spark, data_dir))
 
 
 USER_PROFILE_BY_SESSION_SQL = f"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.incremental.deliveries import apply_delivery, event_table, undelivered
 from shoptrail.incremental.refresh import DailyFunnelTable, DerivedTable, ProfileTable, SessionTable
+from shoptrail.operators.users import with_bigint_purchases
 from shoptrail.queries.behaviour import USER_PROFILE_SQL
 from shoptrail.queries.preparation import SESSION_SUMMARY_SQL
 from shoptrail.sources.tables import load
@@ -64,7 +65,8 @@ REFRESHED_PROFILES_SQL = _on_current_log(USER_PROFILE_SQL)
 def refresh_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log's user profiles, then redo only the users whose sessions the feed touches."""
     out = RunFolder.fresh(spark, "refresh_user_profiles")
-    return _build_and_refresh(spark, data_dir, ProfileTable(spark, out.table("profiles")), out)
+    profiles = ProfileTable(spark, out.table("profiles"))
+    return with_bigint_purchases(_build_and_refresh(spark, data_dir, profiles, out))
 
 
 PERIOD_FUNNEL_COLUMNS_SQL = """

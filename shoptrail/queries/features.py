@@ -62,7 +62,7 @@ SELECT user_id, {_encoded_columns_sql(USER_FEATURES)} FROM fitted
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled and indicator-encoded user profiles, ready for clustering."""
-    _, encoded = features.fit_and_encode(behaviour.user_profile(spark, data_dir), USER_FEATURES)
+    _, encoded = features.fit_and_encode(behaviour.exact_profiles(spark, data_dir), USER_FEATURES)
     return encoded
 
 

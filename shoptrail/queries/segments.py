@@ -8,17 +8,18 @@ from shoptrail.incremental.deliveries import new_user_profiles
 from shoptrail.ml import contrasts
 from shoptrail.ml.encoding import USER_FEATURES, Encoder
 from shoptrail.ml.kmeans import Clustering
+from shoptrail.ml.silhouette import silhouette_by_cluster
 from shoptrail.operators import journeys, segments
 from shoptrail.plans import features, reporting, segmentation
-from shoptrail.queries.behaviour import SESSION_STEPS_SQL, USER_PROFILE_SQL, user_profile
+from shoptrail.queries.behaviour import SESSION_STEPS_SQL, USER_PROFILE_SQL, exact_profiles
 from shoptrail.queries.features import FEATURE_DESCRIPTIONS_SQL, USER_FEATURES_SQL
 from shoptrail.queries.traffic import SESSION_OUTCOMES_SQL
 from shoptrail.sources.tables import load
-from shoptrail.sources.workspace import RunFolder
+from shoptrail.sources.workspace import RunFolder, materialize
 
 
 def _user_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Encoder]:
-    encoder, encoded = features.fit_and_encode(user_profile(spark, data_dir), USER_FEATURES)
+    encoder, encoded = features.fit_and_encode(exact_profiles(spark, data_dir), USER_FEATURES)
     return encoder.assemble(encoded), encoder
 
 
@@ -29,14 +30,14 @@ def _log_and_segments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sweep k, divide the users into four segments, and store model, assignments and statistics."""
     out = RunFolder.fresh(spark, "segment_users")
-    features.store_user_features(user_profile(spark, data_dir), out)
+    features.store_user_features(exact_profiles(spark, data_dir), out)
     return segmentation.segment_users(spark, out)
 
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment the users with the k at which the cost curve bends; every row also tells that k."""
     out = RunFolder.fresh(spark, "choose_cluster_count")
-    features.store_user_features(user_profile(spark, data_dir), out)
+    features.store_user_features(exact_profiles(spark, data_dir), out)
     assignments = segmentation.segment_users(spark, out, k=None)
     model = Clustering.load(spark, out.model("user_segments"))
     return assignments.withColumn("chosen_k", F.lit(len(model.centres)))
@@ -61,7 +62,7 @@ def assign_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     newcomers, _ = together(
         spark,
         lambda: new_user_profiles(feed, log),
-        lambda: segmentation.fit_segment_models(user_profile(spark, data_dir), out),
+        lambda: segmentation.fit_segment_models(exact_profiles(spark, data_dir), out),
     )
     return segmentation.assign_users(newcomers, out)
 
@@ -73,6 +74,13 @@ def refine_prior_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.refine_segments(vectors, len(encoder.feature_names), prior)
 
 
+def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the stored segments still separate users by behaviour, as a signal to rebuild."""
+    vectors, encoder = _user_vectors(spark, data_dir)
+    listed = materialize(vectors.join(load(spark, data_dir, "prior_segments"), "user_id"))
+    return silhouette_by_cluster(listed, len(encoder.feature_names))
+
+
 CLUSTER_PROFILE_SQL = f"""
 WITH habits AS (
     SELECT user_id, unnest(['most_used_device=' || most_used_device,

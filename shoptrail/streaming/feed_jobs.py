@@ -70,7 +70,8 @@ class LiveConversionByTime(FeedJob):
 class LiveSessionScores(FeedJob):
     """The conversion score of every new session, redone whenever its events change.
 
-    Sessions in ``training_log`` are left out, since the feed holds only a part of them.
+    Sessions in ``training_log`` are left out, since the feed holds only a part of them. The
+    table notes each session's range of event_seq, so a batch reads only those parts of the events.
     """
 
     name = "live_session_scores"
@@ -80,6 +81,8 @@ class LiveSessionScores(FeedJob):
         converted=IntegerType(),
         probability=DoubleType(),
         prediction=IntegerType(),
+        first_seq=LongType(),
+        last_seq=LongType(),
     )
     keys = ("session_id",)
 
@@ -88,13 +91,21 @@ class LiveSessionScores(FeedJob):
     ):
         super().__init__(spark, out)
         self.scorer = scorer
-        self.old_sessions = materialize(training_log.select("session_id").distinct())
+        old_sessions = training_log.select("session_id").distinct()
+        self.old_sessions = materialize(old_sessions.sortWithinPartitions("session_id"))
 
     def follow(self, change: Change, batch_id: int) -> None:
-        touched = change.touched.select("session_id").dropna().distinct()
-        affected = materialize(KeySet(touched).absent_from(self.old_sessions))
-        events = KeySet(affected).keep(change.log_after)
-        scores = self.scorer.score(session_examples(events, "session_event_count"))
-        self.table.upsert(
-            scores.withColumnRenamed("session_event_count", "event_count"), affected, batch_id
+        if self.table.last_commit().covers(batch_id):
+            return
+        touched = KeySet(change.touched.select("session_id").dropna().distinct())
+        bounds = touched.keep(self.table.read()).select("session_id", "first_seq", "last_seq")
+        new = touched.absent_from(self.old_sessions)
+        affected = materialize(new.join(bounds, "session_id", "left"))
+        examples = session_examples(
+            change.events_after(affected), "session_event_count", "first_seq", "last_seq"
         )
+        scores = self.scorer.score(examples).withColumnRenamed("session_event_count", "event_count")
+        self.table.upsert(scores, affected, batch_id)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("first_seq", "last_seq")

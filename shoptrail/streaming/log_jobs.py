@@ -131,5 +131,8 @@ class LiveVisits(UpsertJob):
             (F.max("visit_end") + self.pause).alias("latest"),
         )
         in_reach = "user_id = active_user AND visit_end >= earliest AND visit_start <= latest"
-        stored = KeySet(spans.select("user_id")).keep(self.table.read())
+        # The bound travels as text, which keeps a zoneless time clear of Python's time zone.
+        (earliest,) = spans.agg((F.min("visit_start") - self.pause).cast("string")).first()
+        recent = F.col("visit_end") >= F.lit(earliest).cast("timestamp_ntz")
+        stored = KeySet(spans.select("user_id")).keep(self.table.read().where(recent))
         return stored.join(reach, F.expr(in_reach), "left_semi")

@@ -4,15 +4,28 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from shoptrail.incremental.deliveries import apply_delivery, event_table
+from shoptrail.incremental.deliveries import apply_delivery, event_table, undelivered
 from shoptrail.incremental.refresh import DailyFunnelTable, ProfileTable, SessionTable
+from shoptrail.operators.funnel import daily_funnel
+from shoptrail.operators.sessions import session_summary
 from shoptrail.operators.users import user_profile
 from shoptrail.queries import deliveries
 from shoptrail.schema import FEED_SCHEMA
+from shoptrail.settings import session_settings
 from shoptrail.sources.tables import load
 from shoptrail.streaming.replay import consecutive_batches
-from tests.support import assert_rows, at, files_under, make_log, rows_of, run_sql
+from tests.support import (
+    assert_rows,
+    at,
+    executed_plans,
+    files_under,
+    make_log,
+    records_read,
+    rows_of,
+    run_sql,
+)
 
 DAY = 24 * 60
 
@@ -74,11 +87,74 @@ def test_only_the_users_of_touched_sessions_are_rewritten(spark, log, correction
 def test_only_touched_dates_are_rewritten_and_an_emptied_one_goes(spark, log, correction, out):
     funnel = DailyFunnelTable(spark, out.table("funnel"))
     funnel.build(log)
+    built = files_under(out.table("funnel"))
     apply_delivery(event_table(spark, out.table("log"), history=log), correction, funnel.refresh)
     assert rows_of(funnel.read(), "event_date", "page_views", "click_events") == [
         (date(2024, 1, 6), 1, 1),
         (date(2024, 1, 7), 0, 1),
         (date(2024, 1, 8), 0, 1),
     ]
-    folders = sorted(path.name for path in Path(out.table("funnel/version=2")).glob("event_date=*"))
-    assert folders == ["event_date=2024-01-05", "event_date=2024-01-06"]
+    written = files_under(out.table("funnel")).keys() - built.keys()
+    assert {file.parent.name[-10:] for file in written} == {"2024-01-05", "2024-01-06"}
+    assert len(list(Path(out.table("funnel")).rglob("event_date=*"))) == 4
+    to_any_reader = rows_of(spark.read.parquet(out.table("funnel")), "event_date", "events")
+    assert [events for _, events in to_any_reader] == [0, 2, 1, 1]
+
+
+TABLES = [
+    (SessionTable, session_summary),
+    (ProfileTable, user_profile),
+    (DailyFunnelTable, daily_funnel),
+]
+
+
+@pytest.mark.parametrize(("kind", "rebuild"), TABLES)
+def test_an_interrupted_change_counts_once_even_if_another_comes_next(
+    spark, log, correction, out, kind, rebuild
+):
+    events, table = event_table(spark, out.table("log"), history=log), kind(spark, out.table("t"))
+    table.build(log)
+    with pytest.raises(RuntimeError, match="power cut"):
+        apply_delivery(events, correction, table.refresh, stop)
+    apply_delivery(events, correction.withColumn("event_seq", F.expr("2L")), table.refresh)
+    assert events.read().where("user_id = 'dee'").count() == 2
+    assert_rows(table.read().drop("refreshed"), rebuild(events.read()))
+
+
+def test_taking_back_an_extreme_time_leaves_the_exact_mean(spark, out):
+    times = {"huge": [0.1, 1e300, 0.3], "endless": [0.1, float("inf"), 0.3]}
+    log = make_log(spark, [{"session_id": s, "time_spent": t} for s in times for t in times[s]])
+    changes = {"time_spent": F.lit(0.2), "delivered_at": F.localtimestamp()}
+    sessions = SessionTable(spark, out.table("sessions"))
+    sessions.build(log)
+    events = event_table(spark, out.table("log"), history=log)
+    apply_delivery(events, log.where("time_spent > 1").withColumns(changes), sessions.refresh)
+    assert_rows(sessions.read().select("avg_time_spent"), [(0.2,), (0.2,)])
+
+
+@pytest.mark.parametrize(("kind", "rebuild"), TABLES)
+def test_a_small_batch_reads_a_fraction_of_what_a_rebuild_does(spark, out, kind, rebuild):
+    size = 200_000
+    traffic = spark.range(size + 5, numPartitions=2).selectExpr(
+        "id AS event_seq",
+        "format_string('u%05d', id DIV 100) AS user_id",
+        "format_string('s%05d', id DIV 50) AS session_id",
+        "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, id) AS timestamp",
+        "'click' AS event_type",
+    )
+    log = undelivered(make_log(spark, []).unionByName(traffic, allowMissingColumns=True))
+    events, table = event_table(spark, out.table("log")), kind(spark, out.table("t"))
+    with session_settings(spark, {"parquet.page.row.count.limit": "200"}):
+        events.overwrite(log.where(f"event_seq < {size}"))
+        table.build(events.read())
+    log.where(f"event_seq >= {size} OR event_seq = {size - 5000}").withColumns(
+        {"event_type": F.lit("purchase"), "delivered_at": F.col("timestamp")}
+    ).write.parquet(out.table("batch"))
+
+    with records_read(spark) as counts:
+        apply_delivery(events, spark.read.parquet(out.table("batch")), table.refresh)
+    assert 0 < sum(counts) < size / 20
+    with executed_plans(spark) as plans:
+        apply_delivery(events, spark.read.parquet(out.table("batch")), table.refresh)
+    assert any(f"GreaterThanOrEqual(event_seq,{size - 5000})" in plan for plan in plans)
+    assert_rows(table.read().drop("refreshed"), rebuild(events.read()))

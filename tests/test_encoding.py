@@ -52,3 +52,10 @@ def test_too_many_categories_are_refused(spark, table):
     with session_settings(spark, {"spark.sql.pivotMaxValues": "1"}):
         with pytest.raises(ValueError, match="more than 1 distinct categories"):
             Encoder.fit(table, SPEC)
+
+
+def test_the_bound_on_categories_holds_for_each_column(spark):
+    table = spark.range(3).selectExpr("string(id) AS a", "string(id) AS b")
+    with session_settings(spark, {"spark.sql.pivotMaxValues": "3"}):
+        encoder = Encoder.fit(table, FeatureSpec([], {"a": "a_onehot", "b": "b_onehot"}))
+    assert len(encoder.feature_names) == 6

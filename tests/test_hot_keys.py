@@ -54,11 +54,11 @@ def test_a_hot_key_is_joined_in_every_task(events):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_large_key_set_is_exact_and_keeps_most_rows_out_of_the_shuffle(spark):
-    rows, wanted = spark.range(50_000), spark.range(-100, 50_000, 50)
-    keys = KeySet(wanted)
-    assert_rows(keys.keep(rows), rows.where("id % 50 = 0"))
-    assert_rows(keys.drop(rows), rows.where("id % 50 > 0"))
-    assert 1000 < keys._screen(rows, "left_semi").count() < 2500
+    rows, wanted = spark.range(50_000), "id % 5 = 0 AND id NOT BETWEEN 500 AND 49000"
+    keys = KeySet(spark.range(-100, 50_000).where(wanted))
+    assert_rows(keys.keep(rows), rows.where(wanted))
+    assert_rows(keys.drop(rows), rows.where(f"NOT ({wanted})"))
+    assert 1000 < rows.where(keys._in_range).count() < 2500
 
 
 @pytest.mark.usefixtures("as_if_large")

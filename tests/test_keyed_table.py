@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StringType
 from shoptrail.incremental.keyed_table import KeyedTable
 from shoptrail.schema import struct_of
 from shoptrail.sources.tables import small_table
-from tests.support import rows_of
+from tests.support import files_under, rows_of
 
 SCHEMA = struct_of(key=StringType(), value=LongType())
 
@@ -52,11 +52,24 @@ def test_changes_can_be_laid_over_an_existing_table(table, rows):
     assert contents(table) == {"a": 1, "b": 3}
 
 
-def test_an_upsert_that_writes_no_file_leaves_a_partitioned_table_readable(table, rows):
-    table = replace(table, partition_by=["key"])
+def test_an_upsert_of_nothing_leaves_the_table_readable(table, rows):
+    table = replace(table, compact_after=2)
     table.overwrite(rows(a=1))
-    table.upsert(rows())
-    assert contents(table) == {"a": 1}
+    for _ in range(2):
+        table.upsert(rows())
+        assert contents(table) == {"a": 1}
+
+
+def test_compaction_copies_only_the_files_with_changed_keys(spark, table, rows):
+    table = replace(table, compact_after=1, rows_per_file=2)
+    table.overwrite(rows(a=1, b=2, c=3, d=4, e=5, f=6).coalesce(1))
+    first_files = files_under(f"{table.path}/version=1")
+    table.upsert(rows(c=0))
+    table.upsert(rows(z=9), stale=rows(f=0))
+    assert contents(table) == {"a": 1, "b": 2, "c": 0, "d": 4, "e": 5, "z": 9}
+    copied = [rows_of(spark.read.parquet(f"{table.path}/version={n}")) for n in (3, 5)]
+    assert copied == [[("c", 0), ("d", 4)], [("e", 5), ("z", 9)]]
+    assert files_under(f"{table.path}/version=1") == first_files
 
 
 def test_a_repeated_batch_is_skipped_even_after_compaction(table, rows):
