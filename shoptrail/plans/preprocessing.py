@@ -9,7 +9,7 @@ from shoptrail.concurrency import together
 from shoptrail.operators import profiling
 from shoptrail.operators.cleaning import enrich_events
 from shoptrail.sources.csv_files import write_report
-from shoptrail.sources.raw_export import parse_export
+from shoptrail.sources.raw_export import checked_records, divide_records, parse_export
 from shoptrail.sources.tables import write_table
 from shoptrail.sources.workspace import RunFolder
 
@@ -21,14 +21,20 @@ def quarantine(lines: DataFrame, out: RunFolder) -> DataFrame:
 
 
 def ingest(lines: DataFrame, out: RunFolder) -> DataFrame:
-    """Store export lines as the tables 'click_log' and 'rejected_lines', and return the log."""
-    log, rejected = parse_export(lines)
-    stored, _ = together(
-        lines.sparkSession,
-        lambda: write_table(log, out.table("click_log")),
-        lambda: write_table(rejected, out.table("rejected_lines")),
-    )
-    return stored
+    """Parse export lines once, store them by outcome, and return the typed log.
+
+    The log is the part 'accepted=true' of the table 'export_records'. The few others are then
+    copied to the table 'rejected_lines'.
+    """
+    path, accepted = out.table("export_records"), F.isnull("reason")
+    records = checked_records(lines).drop("fields")
+    records = records.withColumns({"line": F.when(~accepted, F.col("line")), "accepted": accepted})
+    records.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "accepted")
+    stored = lines.sparkSession.read.schema(records.schema).parquet(path)
+    log, _ = divide_records(stored.where("accepted"))
+    _, rejected = divide_records(stored.where("NOT accepted"))
+    write_table(rejected, out.table("rejected_lines"))
+    return log
 
 
 def _write_distribution(profile: DataFrame, section: str, out: RunFolder) -> None:
@@ -48,12 +54,12 @@ def _write_counts(log: DataFrame, out: RunFolder) -> DataFrame:
 
 
 def write_profile(log: DataFrame, out: RunFolder) -> DataFrame:
-    """Report the raw log's columns, first rows, time statistics and counts; return the counts."""
-    times = {"click_log": log.select("time_spent")}
+    """Report the raw log's columns, first rows, statistics and counts; return the counts."""
+    tables = {"click_log": log}
     profile, *_ = together(
         log.sparkSession,
         lambda: _write_counts(log, out),
-        lambda: write_report(profiling.numeric_summary(times), out.report("time_spent_summary")),
+        lambda: write_report(profiling.numeric_summary(tables), out.report("numeric_summary")),
         lambda: write_report(profiling.column_types(log), out.report("columns"), ["position"]),
         lambda: write_report(profiling.first_rows(log), out.report("first_rows"), ["event_seq"]),
     )
@@ -65,10 +71,14 @@ def store_enriched_events(log: DataFrame, out: RunFolder) -> DataFrame:
     return write_table(enrich_events(log), out.table("enriched_events"))
 
 
-def preprocess(lines: DataFrame, out: RunFolder) -> DataFrame:
-    """Ingest export lines, profile them as delivered, and store and return enriched events."""
-    log = ingest(lines, out)
+def profile_and_enrich(log: DataFrame, out: RunFolder) -> DataFrame:
+    """Profile a stored log as delivered, and store and return its enriched events."""
     events, _ = together(
         log.sparkSession, lambda: store_enriched_events(log, out), lambda: write_profile(log, out)
     )
     return events
+
+
+def preprocess(lines: DataFrame, out: RunFolder) -> DataFrame:
+    """Take export lines through validation and profiling to stored, enriched events."""
+    return profile_and_enrich(ingest(lines, out), out)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -12,7 +12,7 @@ from shoptrail.schema import LOG_SCHEMA
 from shoptrail.sources import files
 
 # RFC 4180. Spark's defaults give backslashes and NULs a meaning, trim blanks and shorten times.
-_DIALECT = {
+CSV_DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "header": True,
@@ -23,7 +23,7 @@ _DIALECT = {
 }
 
 # Quoted values may span lines. Naming the line end keeps carriage returns in values as they are.
-_OWN_FILES = {**_DIALECT, "multiLine": True, "lineSep": "\n"}
+_OWN_FILES = {**CSV_DIALECT, "multiLine": True, "lineSep": "\n"}
 
 # With a Unicode noncharacter as null marker, a bare empty field is null and "" stays empty text.
 _KEEP_EMPTY_TEXT = {"nullValue": "\ufdd0"}
@@ -58,13 +58,13 @@ def read_side_file(
     """A small CSV table with a header, or the fallback if there is no such file.
 
     Without a schema the types are inferred. With one, columns are found by name in any case and
-    order, and a ``row_no`` that the file lacks is taken from the order of its lines.
+    order, and a ``row_no`` that the file lacks follows the paths of its parts, then their lines.
     """
     if not files.exists(spark, path):
         if fallback is None:
             raise FileNotFoundError(f"There is no side file at {path}")
         return fallback
-    reader = spark.read.options(**_DIALECT, **_KEEP_EMPTY_TEXT)
+    reader = spark.read.options(**CSV_DIALECT, **_KEEP_EMPTY_TEXT)
     table = reader.csv(path, multiLine=True, inferSchema=schema is None)
     if schema is None:
         return table
@@ -72,17 +72,24 @@ def read_side_file(
     if missing := sorted(set(schema.names) - present - {"row_no"}):
         raise ValueError(f"{path} lacks the columns {missing}")
     if "row_no" not in present:
-        table = table.withColumn("row_no", F.monotonically_increasing_id() + 1)
+        place = F.struct("_metadata.file_path", F.monotonically_increasing_id())
+        row_no = F.row_number().over(Window.orderBy("row_no"))
+        table = table.withColumn("row_no", place).withColumn("row_no", row_no)
     return table.select(
         [F.col(field.name).cast(field.dataType).alias(field.name) for field in schema]
     )
 
 
-def write_log_csv(log: DataFrame, path: str) -> None:
-    """Overwrite a folder of CSV files with the log. Null, NaN and empty text become empty."""
-    rows = log.select(*LOG_SCHEMA.names).withColumn("time_spent", nan_to_null("time_spent"))
+def write_log_csv(
+    log: DataFrame, path: str, columns: Sequence[str] = tuple(LOG_SCHEMA.names), **options: str
+) -> None:
+    """Overwrite a folder of CSV files with the log. Null, NaN and empty text become empty.
+
+    ``options`` are those of Spark's CSV writer, such as another timestampNTZFormat.
+    """
+    rows = log.select(*columns).withColumn("time_spent", nan_to_null("time_spent"))
     writer = rows.write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_LOG_FILE)
-    writer.options(**_OWN_FILES).csv(path, emptyValue="")
+    writer.options(**_OWN_FILES | options).csv(path, emptyValue="")
 
 
 def read_log_csv(spark: SparkSession, path: str) -> DataFrame:

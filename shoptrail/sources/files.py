@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -22,13 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when files under the path are added, removed or resized."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
+    """Text that changes when any file under the path is added, removed, renamed or written."""
+    if not exists(spark, path):
         raise FileNotFoundError(f"There is no input at {path}")
-    content = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
-    return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, at {modified}"
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    each = F.xxhash64("path", "length", "modificationTime")
+    count, digest = listing.agg(F.count("*"), F.hex(F.bit_xor(each))).first()
+    return f"{path}: {count} files, digest {digest}"
 
 
 def full_uri(spark: SparkSession, path: str) -> str:

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import parse_decimal
 from shoptrail.functions.times import parse_timestamp
 from shoptrail.schema import EXPORT_LINES_SCHEMA, LOG_SCHEMA
-from shoptrail.sources.tables import small_table
+from shoptrail.sources.text_files import headers, with_line_ids
 
 RECORD_FIELDS = tuple(name for name in LOG_SCHEMA.names if name != "event_seq")
 HEADER = ",".join(RECORD_FIELDS)
 
+# The header of an export whose lines begin with their own ids.
+NUMBERED_HEADER = f"event_seq,{HEADER}"
+
 # The ways in which spreadsheets, databases and C libraries write a missing value.
 NULL_MARKERS = (
     "",
@@ -39,42 +42,39 @@ NULL_MARKERS = (
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RECORD_FIELDS) - 1}}}\z"
 
-# A line id holds the file's number above this many bits of position, enough for 1 TiB files.
-_POSITION_BITS = 41
-
-# The lower bits of monotonically_increasing_id, which count a task's rows.
-_ROW_IN_TASK = 2**33 - 1
 
-
-def _without_scheme(uri: str) -> Column:
-    return F.regexp_replace(uri, r"^[^/]*:/+", "")
+def _common_header(spark: SparkSession, path: str) -> str:
+    """The header of all the export's files. Fields go by position, so any other is an error."""
+    header = F.rtrim("header", F.lit("\r"))
+    found = dict(headers(spark, path).groupBy(header).agg(F.min("file_path")).head(3))
+    for header, file in found.items():
+        if header != HEADER and list(found) != [NUMBERED_HEADER]:
+            raise ValueError(
+                f"{file} does not begin with the export's header but with {header[:200]!r}; "
+                "logs of other layouts are read by read_log_by_header"
+            )
+    return next(iter(found), HEADER)
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The export's lines, from CSV files or from a Parquet table of lines named ``*.parquet``.
 
-    Lines of files get ids, with gaps, that rise with the file's path and then through the file.
-    Each input split counts upwards from its own byte offset, so nothing is shuffled or read twice.
+    Unless the lines of files begin with their ids, they get some that rise with the file's path
+    and then through the file.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(path)
 
     text = spark.read.text(path, recursiveFileLookup=True)
-    file_numbers = small_table(
-        spark, enumerate(sorted(text.inputFiles())), "file_no bigint, uri string"
-    )
-    row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-    lines = text.select("_metadata.*", row.alias("row"), F.col("value").alias("line"))
-    # A split has at most a line per byte, plus one. A file's last split may follow others in its
-    # task and so count from higher up, which is harmless as no ids lie just above it.
-    fits = F.expr("row < 2 * file_block_length OR file_block_start + file_block_length = file_size")
-    line_id = F.shiftleft("file_no", _POSITION_BITS) + F.expr("2 * file_block_start + row")
-    unnumbered = F.raise_error(F.concat(F.lit("Cannot number the lines of "), "file_path"))
-    return (
-        lines.join(file_numbers, _without_scheme("file_path") == _without_scheme("uri"), "left")
-        .withColumn("line_id", F.coalesce(F.when(fits, line_id), unnumbered))
-        .select(*EXPORT_LINES_SCHEMA.names)
-    )
+    lines = text.selectExpr("_metadata.file_name", "value AS line")
+    if _common_header(spark, path) == HEADER:
+        numbered = with_line_ids(lines, "line_id", text.inputFiles())
+    else:
+        parts = F.split("line", ",", 2)
+        numbered = lines.where(~F.col("line").isin("", NUMBERED_HEADER)).withColumns(
+            {"line_id": parts[0].cast("bigint"), "line": parts[1]}
+        )
+    return numbered.select(*EXPORT_LINES_SCHEMA.names)
 
 
 def _split_fields(line: Column) -> Column:
@@ -93,7 +93,7 @@ def _field_text(position: int) -> Column:
     return F.expr(f"if({field} IN {NULL_MARKERS}, NULL, {field})")
 
 
-def _checked_records(lines: DataFrame) -> DataFrame:
+def checked_records(lines: DataFrame) -> DataFrame:
     """The lines other than headers and empty ones, with typed fields and a reason if broken."""
     line = F.col("line")
     timestamp = parse_timestamp(F.col("timestamp"))
@@ -119,7 +119,11 @@ def parse_export(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     'fields' (not exactly eleven well-quoted fields), 'timestamp' or 'time_spent' (present but
     unreadable). In the log, the line's id becomes event_seq and nothing is trimmed or recased.
     """
-    records = _checked_records(lines)
+    return divide_records(checked_records(lines))
+
+
+def divide_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed log and the rejected lines among checked records."""
     log = records.where(F.isnull("reason")).select(
         F.col("line_id").alias("event_seq"), *RECORD_FIELDS
     )

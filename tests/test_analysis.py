@@ -1,6 +1,7 @@
 """Whole runs: from files to reports, stopped and resumed, and from the command line."""
 
 import math
+import os
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,9 @@ import pytest
 from shoptrail import cli
 from shoptrail.plans import analysis, reporting
 from shoptrail.queries import features, funnels, preparation, reports
-from shoptrail.sources.csv_files import read_side_file
+from shoptrail.schema import FACTORS_SCHEMA
+from shoptrail.settings import session_settings
+from shoptrail.sources.csv_files import read_side_file, write_report
 from shoptrail.sources.tables import input_path, read_table
 from shoptrail.sources.workspace import RunFolder
 from tests.support import assert_rows, files_under, report_lines, rows_of, run_sql
@@ -153,3 +156,22 @@ def test_stages_are_redone_after_new_input_or_a_redone_earlier_stage(spark, tmp_
     assert attempt() == "abc"
     with pytest.raises(ValueError, match="no stage 'z'"):
         attempt("z")
+
+
+def test_a_file_corrected_in_place_at_the_same_size_reruns_the_stages(spark, tmp_path, out):
+    source, ran = tmp_path / "export" / "day.csv", []
+    source.parent.mkdir()
+    for second, content in enumerate(["one", "two"]):
+        source.write_text(content)
+        os.utime(source, (second, second))
+        analysis.run_stages(spark, {"a": lambda: ran.append("a")}, str(source.parent), out)
+    assert ran == ["a", "a"]
+
+
+def test_factors_stay_in_rank_order_across_several_files(spark, out):
+    ranked = spark.range(1, 41).selectExpr("repeat('f', int(id)) feature", "1 / id importance")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        write_report(ranked, out.report("factors"), [ranked.importance.desc()])
+        factors = read_side_file(spark, out.report("factors"), FACTORS_SCHEMA)
+        assert rows_of(factors, "row_no", "feature") == [(n, "f" * n) for n in range(1, 41)]
+    assert len(list(Path(out.report("factors")).glob("*.csv"))) > 1

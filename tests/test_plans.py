@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from shoptrail.operators import cleaning, funnel, profiling, sessions, timing
+from shoptrail.operators import cleaning, funnel, profiling, sessions, timing, users
+from shoptrail.plans import conversion, features, preprocessing
 from shoptrail.sources.raw_export import parse_export
 from shoptrail.sources.tables import load
-from tests.support import physical_plan
+from tests.support import executed_plans, physical_plan
 
 
 @pytest.fixture
@@ -57,3 +58,24 @@ def test_an_export_line_is_parsed_once_and_never_shuffled(spark, small_dir):
     for table in parse_export(load(spark, small_dir, "click_export")):
         plan = physical_plan(table)
         assert plan.count("split(") == 1 and "Exchange" not in plan
+
+
+def test_profiles_read_the_log_once(spark, log):
+    with executed_plans(spark) as plans:
+        users.user_profile(log).collect()
+    assert "".join(plans).count("click_log.parquet") == 1
+
+
+def test_ingesting_reads_the_export_once(spark, small_dir, out):
+    lines = load(spark, small_dir, "click_export")
+    with executed_plans(spark) as plans:
+        preprocessing.ingest(lines, out).collect()
+    assert "".join(plans).count("click_export.parquet") == 1
+
+
+def test_predictions_get_their_users_without_a_join(spark, log, out):
+    features.store_conversion_features(sessions.session_examples(log), out)
+    with executed_plans(spark) as plans:
+        conversion.train_conversion_model(spark, out)
+    (written,) = [plan for plan in plans if "conversion_predictions, false" in plan]
+    assert "user_id" in written and "Join" not in written

@@ -4,8 +4,12 @@ import gzip
 import random
 from datetime import datetime
 
+import pytest
+from pyspark.errors import PySparkException
+
 from shoptrail.schema import EXPORT_LINES_SCHEMA
 from shoptrail.settings import session_settings
+from shoptrail.sources import text_files
 from shoptrail.sources.raw_export import HEADER, NULL_MARKERS, parse_export, read_export_lines
 from shoptrail.sources.tables import small_table
 from tests.awkward import as_line
@@ -66,3 +70,28 @@ def test_line_ids_follow_the_files_however_they_are_split(spark, tmp_path):
         assert rejected.isEmpty()
     assert len(dict(events)) == len(lines)
     assert [user for _, user in events] == [f"u{number}" for number in range(900)]
+
+
+def test_a_file_with_another_header_is_refused(spark, tmp_path):
+    swapped = HEADER.replace("user_id,session_id", "session_id,user_id")
+    for name, header in (("good.csv", HEADER), ("swapped.csv", swapped)):
+        (tmp_path / name).write_text(f"{header}\n{record()}\n")
+    with pytest.raises(ValueError, match="swapped.csv does not begin with the export's header"):
+        read_export_lines(spark, str(tmp_path))
+
+
+def test_lines_may_bring_their_own_ids(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"event_seq,{HEADER}\n70,{record()}\n-3,broken\n5,\n")
+    log, rejected = parse_export(read_export_lines(spark, str(tmp_path)))
+    assert rows_of(log, "event_seq", "user_id") == [(70, "u")]
+    assert rows_of(rejected, "line_id", "line") == [(-3, "broken")]
+
+
+def test_files_that_the_ids_have_no_room_for_are_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "ID_BITS", 4)
+    (tmp_path / "0.csv").write_text("\n".join([HEADER, record(), record()]))
+    assert rows_of(read_export_lines(spark, str(tmp_path)), "line_id") == [(0,), (1,), (2,)]
+    for number in range(1, 5):
+        (tmp_path / f"{number}.csv").write_text(HEADER)
+    with pytest.raises(PySparkException, match="Cannot number the lines"):
+        read_export_lines(spark, str(tmp_path)).collect()

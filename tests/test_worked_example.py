@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shoptrail.ml.encoding import Encoder, FeatureSpec
 from shoptrail.operators import cleaning, funnel, profiling, sessions, timing, users
 from shoptrail.plans.preprocessing import write_profile
 from shoptrail.schema import EXPORT_LINES_SCHEMA
@@ -97,10 +98,15 @@ def test_user_profiles_weigh_events(log, enriched):
     assert_rows(users.user_profile_from_enriched(enriched), expected)
 
 
-def test_total_purchases_of_an_enormous_session_does_not_overflow(log):
+def test_total_purchases_beyond_a_bigint_reach_the_encoder_exactly(log):
     enormous = sessions.session_summary(log).withColumn("purchase_count", F.lit(2**61))
-    totals = dict(rows_of(users.user_profile(log, enormous), "user_id", "total_purchases"))
-    assert totals == {"u1": 2**63 - 1, "u2": 2**62, "u3": 2**62}
+    profiles = users.profile_from_activity(users.user_activity(log), enormous)
+    totals = dict(rows_of(profiles, "user_id", "total_purchases"))
+    assert totals == {"u1": 5 * 2**61, "u2": 2**62, "u3": 2**62}
+    (scaling,) = Encoder.fit(profiles, FeatureSpec(["total_purchases"], {})).scalings
+    assert scaling.mean == 3 * 2**61
+    with pytest.raises(PySparkException, match=f"u1, {5 * 2**61}, do not fit a bigint"):
+        users.with_bigint_purchases(profiles).collect()
 
 
 def test_funnel_counts_events_and_may_widen(log):
@@ -148,7 +154,7 @@ def test_profile_reports_see_the_raw_values(log, out):
     assert hours == ["hour", "0", "9", "10", "12", "23"]
     assert [line[0] for line in report_lines(out.report("first_rows"))[1:]] == list("12345")
     assert report_lines(out.report("columns"))[4] == "4,timestamp,timestamp_ntz"
-    assert report_lines(out.report("time_spent_summary"))[1].startswith("click_log,time_spent,8,")
+    assert report_lines(out.report("numeric_summary"))[1].startswith("click_log,time_spent,8,")
 
 
 def test_duration_is_not_shortened_by_a_clock_change(spark):
