@@ -1,4 +1,4 @@
-"""Winning and keeping users. Only signed-in users count: neither null nor 'unknown'."""
+"""Winning and keeping users. A signed-in user is one whose id is neither null nor 'unknown'."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +13,15 @@ from shoptrail.sources.workspace import materialize
 # Referrers that say nothing about what brought a user to the shop.
 _UNREFERRED = ("direct", UNKNOWN, "")
 
+# Referrers are in lower case, so none can be mistaken for this row.
+UNATTRIBUTED = "Unattributed"
+
 _VISIT_ORDER = ("started_at", "session_id")
 _MODELS = ("first_touch", "last_touch", "last_referred_touch")
 
 
 def user_retention(log: DataFrame) -> DataFrame:
-    """Of the users first seen on each date, how many were active so many days later.
+    """Of the signed-in users first seen on each date, how many were active so many days later.
 
     Both windows run over one row per calendar day, however many events a user logs.
     """
@@ -42,10 +45,16 @@ def referrer_attribution(log: DataFrame) -> DataFrame:
     A visit is a user's part of a session and has the referrer of its earliest event. Its
     purchases go to the user's first visit (first_touch), to the visit itself (last_touch), or
     to the latest visit so far that had a real referrer, if there is one (last_referred_touch).
+    The anonymous part of a session is a user of its own. Purchases without a session or a time
+    go to the row 'Unattributed', so that each column adds up to all purchases.
     """
+    in_visit = F.isnotnull("session_id") & F.isnotnull("timestamp")
+    visitor = F.when(F.col("user_id") != UNKNOWN, F.concat(F.lit("user "), "user_id")).otherwise(
+        F.concat(F.lit("guest "), "session_id")
+    )
     visits = materialize(
-        log.where(F.col("user_id") != UNKNOWN)
-        .dropna(subset=["session_id", "timestamp"])
+        log.where(in_visit)
+        .withColumn("user_id", visitor)
         .groupBy("user_id", "session_id")
         .agg(
             F.min("timestamp").alias("started_at"),
@@ -68,8 +77,13 @@ def referrer_attribution(log: DataFrame) -> DataFrame:
         .withColumn("last_referred_touch", latest_referrer)
     )
     credits = [F.expr(f"sum(if(model = '{name}', purchases, 0)) AS {name}") for name in _MODELS]
+    unattributed = log.where(~in_visit & is_event(PURCHASE)).select(
+        F.lit(1).alias("purchases"), *(F.lit(UNATTRIBUTED).alias(name) for name in _MODELS)
+    )
     return (
         hot.join(buying, first_visits)
+        .select("purchases", *_MODELS)
+        .union(unattributed)
         .unpivot("purchases", list(_MODELS), "model", "referrer")
         .groupBy("referrer")
         .agg(*credits)

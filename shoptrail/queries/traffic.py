@@ -108,16 +108,19 @@ def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REFERRER_ATTRIBUTION_SQL = f"""
 WITH visits AS (
-    SELECT user_id, session_id, min(timestamp) AS started_at,
+    SELECT nullif(user_id, 'unknown') AS member, session_id, min(timestamp) AS started_at,
         first(coalesce(referrer, 'unknown') ORDER BY timestamp, event_seq) AS source,
         count(*) FILTER (event_type = 'purchase') AS n
     FROM ({LOWERED_LOG_SQL})
-    WHERE user_id <> 'unknown' AND session_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL
+    WHERE session_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL
 ), touches AS (
     SELECT n, [first(source) OVER so_far, source, coalesce(
         last(if(source IN ('direct', 'unknown', ''), NULL, source) IGNORE NULLS) OVER so_far,
         source)] AS credited
-    FROM visits WINDOW so_far AS (PARTITION BY user_id ORDER BY started_at, session_id)
+    FROM visits WINDOW so_far AS (
+        PARTITION BY member, if(member IS NULL, session_id, '') ORDER BY started_at, session_id)
+    UNION ALL SELECT 1, ['Unattributed', 'Unattributed', 'Unattributed'] FROM ({LOWERED_LOG_SQL})
+    WHERE event_type = 'purchase' AND (session_id IS NULL OR timestamp IS NULL)
 )
 SELECT referrer, sum(if(rule = 1, n, 0))::BIGINT AS first_touch,
     sum(if(rule = 2, n, 0))::BIGINT AS last_touch,
