@@ -9,7 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.incremental.deliveries import new_session_examples, new_user_profiles
-from shoptrail.plans import analysis, conversion, features, preprocessing, reporting, segmentation
+from shoptrail.plans import (
+    analysis,
+    conversion,
+    features,
+    preprocessing,
+    reporting,
+    segmentation,
+    tuning,
+)
+from shoptrail.sources.headed_logs import read_log_by_header
 from shoptrail.sources.raw_export import read_export_lines
 from shoptrail.sources.tables import read_table
 from shoptrail.sources.workspace import RunFolder
@@ -34,6 +43,18 @@ def _preprocess(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return preprocessing.preprocess(read_export_lines(spark, args.input), RunFolder(args.folder))
 
 
+def _preprocess_logs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Profile and enrich CSV logs of any layout, each read by its own header."""
+    log = read_log_by_header(spark, args.input)
+    return preprocessing.profile_and_enrich(log, RunFolder(args.folder))
+
+
+def _tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Choose the forest's settings on the folder's sessions and save the best forest."""
+    out = RunFolder(args.folder)
+    return tuning.tune_forest(read_table(spark, out.table("session_examples")), out)
+
+
 def _features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build both feature tables from the folder's enriched events."""
     return features.build_feature_tables(spark, RunFolder(args.folder))
@@ -98,11 +119,13 @@ def _parser() -> argparse.ArgumentParser:
     for run in add("analyze", _analyze, export), add("analyze-log", _analyze_log, "a Parquet log"):
         run.add_argument("--stop-after", metavar="STAGE", help="the last stage to run for now")
     add("preprocess", _preprocess, export)
+    add("preprocess-logs", _preprocess_logs, "CSV files with headers")
     add("features", _features)
     count = add("segment", _segment).add_mutually_exclusive_group()
     count.add_argument("--k", type=int, default=segmentation.SEGMENT_COUNT, help="how many")
     count.add_argument("--choose-k", action="store_true", help="take k from the cost curve")
     add("train", _train)
+    add("tune", _tune)
     add("report", _report)
     add("score", _score, "a Parquet feed of delivered events")
     add("assign", _assign, "a Parquet feed of delivered events")

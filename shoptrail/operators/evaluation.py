@@ -103,3 +103,25 @@ def quality_by_threshold(scored: DataFrame, steps: int = 20) -> DataFrame:
         .agg(*outcomes)
         .select("*", *scores("precision_score", "recall_score", "f1_score"))
     )
+
+
+def roc_curve(scored: DataFrame, steps: int = 200) -> DataFrame:
+    """The shares of both classes that are flagged above each of evenly spaced probabilities."""
+    return quality_by_threshold(scored, steps).selectExpr(
+        "threshold",
+        "try_divide(fp, fp + tn) AS false_positive_rate",
+        "recall_score AS true_positive_rate",
+    )
+
+
+def reliability(scored: DataFrame, score_columns: list[str], bins: int = 10) -> DataFrame:
+    """Predicted against observed conversion, in even bins of each of some scores from 0 to 1."""
+    return (
+        scored.unpivot("converted", score_columns, "score", "value")
+        .groupBy("score", F.least(F.floor(F.col("value") * bins), F.lit(bins - 1)).alias("bin"))
+        .agg(
+            F.count("*").alias("sessions"),
+            F.avg("value").alias("predicted"),
+            F.avg("converted").alias("observed"),
+        )
+    )

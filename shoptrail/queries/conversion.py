@@ -6,7 +6,7 @@ from shoptrail.concurrency import together
 from shoptrail.ml import splits
 from shoptrail.operators.evaluation import quality_by_threshold
 from shoptrail.operators.sessions import opening_examples
-from shoptrail.plans import conversion, features
+from shoptrail.plans import conversion, features, tuning
 from shoptrail.queries.behaviour import SESSION_EXAMPLES_SQL, session_examples
 from shoptrail.queries.features import new_sessions
 from shoptrail.sources.tables import load, write_table
@@ -111,3 +111,16 @@ def conversion_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     _, trial = conversion.fit_scorer(session_examples(spark, data_dir))
     return quality_by_threshold(trial.held_out())
+
+
+def tune_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare forest depths and sizes by cross-validation, then refit, test and save the best."""
+    out = RunFolder.fresh(spark, "tune_conversion_model")
+    return tuning.tune_forest(session_examples(spark, data_dir), out)
+
+
+def calibrate_conversion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the forest's scores into purchase probabilities, for held-out and for new sessions."""
+    out = RunFolder.fresh(spark, "calibrate_conversion_scores")
+    examples = session_examples(spark, data_dir)
+    return tuning.calibrate_scores(examples, new_sessions(spark, data_dir), out)
