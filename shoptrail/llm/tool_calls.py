@@ -84,12 +84,12 @@ def _blocks(turns: DataFrame) -> DataFrame:
 
     def positions(block: Column) -> Column:
         found = F.transform(block["depends_on"], lambda need: F.array_position("ids", need))
-        return F.array_remove(found, 0).cast("array<int>")
+        return F.filter(found, lambda position: is_call & (position > 0)).cast("array<int>")
 
     def ranked(level: Column, index: Column) -> Column:
         return F.struct(level.isNull().alias("cyclic"), level.alias("level"), index.alias("index"))
 
-    needs = F.transform("blocks", lambda each: F.when(is_call, positions(each)).otherwise(F.array()))
+    needs = F.transform("blocks", positions)
     place = F.struct(F.isnull("turn").alias("last"), "turn", "digest", "index")
     return (
         turns.where(F.col("role").isin("assistant", "tool") & F.contains("text", F.lit("<tool_")))

@@ -63,8 +63,9 @@ def contamination(texts: Texts, items: Texts) -> list[tuple[int, int, int, list[
 
 def certain_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of assigned values, access keys and long hexadecimal strings."""
+    names = "(?i)(password|passwd|secret|token|api_?key)"
     patterns = [
-        ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+        ("assign", names + r"""["']? *[:=] *["']?([\w+/.=-]+)""", 6),
         ("access", "()(AKIA[A-Z0-9]+)", 20),
         ("hex", "()([0-9a-f]+)", 24),
     ]
@@ -139,6 +140,7 @@ class DiscountedModel:
             for context in filter(self.totals.get, contexts):
                 counts = self.following[context]
                 spared = self.discount * len(counts) * probability
-                probability = (max(counts[token] - self.discount, 0) + spared) / self.totals[context]
+                own = max(counts[token] - self.discount, 0)
+                probability = (own + spared) / self.totals[context]
             rows.append((1, singles[token] > 0, math.log10(alone), math.log10(probability)))
         return tuple(map(sum, zip(*rows, strict=True)))
