@@ -1,5 +1,7 @@
 """Ready-made corpus reports for a folder with the tables documents, benchmark and labels."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,12 +36,63 @@ def _held_out(folds: int) -> Column:
     return _fold(folds).eqNullSafe(0).alias("held_out")
 
 
+_LOWERED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '[^{WHITESPACE}]+') AS w FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 4], ' ')
+        FOR i IN generate_series(1, greatest(len(w) - 4, 1))]) AS shingle
+    FROM split WHERE len(w) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+), reached(origin, doc_id) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT origin, other FROM reached JOIN links USING (doc_id)
+)
+SELECT origin AS doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = origin) AS n_shingles,
+    min(reached.doc_id) AS component_id, origin = component_id AS kept
+FROM reached GROUP BY origin
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     groups = find_near_duplicates(load(spark, data_dir, "documents"))
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+_PLAIN_WORDS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH split AS (
+    SELECT doc_id, {_PLAIN_WORDS_SQL} AS w FROM documents
+), windows AS (
+    SELECT item_id, least(len(w), 13) AS n, unnest([array_to_string(w[i:i + 12], ' ')
+        FOR i IN generate_series(1, greatest(len(w) - 12, 1))]) AS passage
+    FROM (SELECT item_id, {_PLAIN_WORDS_SQL} AS w FROM benchmark) WHERE len(w) > 0
+), passages AS (
+    SELECT doc_id, unnest(generate_series(1, len(w) - n + 1)) AS start, unnest([
+        array_to_string(w[i:i + n - 1], ' ') FOR i IN generate_series(1, len(w) - n + 1)
+    ]) AS passage
+    FROM (SELECT *, unnest((SELECT list(DISTINCT n) FROM windows)) AS n FROM split)
+), hits AS (
+    SELECT doc_id, item_id::TEXT AS item, unnest(range(start, start + n)) AS position
+    FROM passages JOIN windows USING (passage)
+)
+SELECT doc_id, n_words, count(DISTINCT position) AS n_hit, count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM (SELECT doc_id, len(w) AS n_words FROM split) LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words come from the benchmark, and from which items."""
     found = find_contamination(
@@ -139,6 +192,26 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+DEDUPLICATED_PASSAGES_SQL = f"""
+WITH words AS (
+    SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS position, unnest([
+        array_to_string(w[i:i + 19], ' ') FOR i IN generate_series(1, len(w) - 19)
+    ]) AS passage
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^{WHITESPACE}]+') AS w FROM documents)
+), starts AS (
+    SELECT *, passage IS NOT NULL
+        AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, position) > 1 AS repeats
+    FROM words
+), marked AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY position ROWS 19 PRECEDING) AS cut
+    FROM starts
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (cut) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY position) FILTER (NOT cut), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat earlier passages, and a digest of the others."""
     gaps = rf"[{WHITESPACE}]{{2,}}|[\x09-\x0D]"

@@ -13,7 +13,7 @@ from shoptrail.sources.tables import load, small_table
 from shoptrail.sources.workspace import materialize
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
-from tests.support import assert_rows, balanced_accuracy, rows_of
+from tests.support import assert_rows, balanced_accuracy, rows_of, run_sql
 
 
 def column(data_dir, table, name):
@@ -35,9 +35,18 @@ def texts(small_dir):
     return column(small_dir, "documents", "text")
 
 
+def assert_all_agree(result, data_dir, sql, expected):
+    """A query's result equals both that of its statement and the brute-force rows."""
+    stated = run_sql(data_dir, sql)
+    assert result.columns == [name for name, *_ in stated.description]
+    assert_rows(result, stated.fetchall())
+    assert_rows(result, expected)
+
+
 def test_near_duplicate_groups(spark, small_dir, texts):
     expected = [(*row, row[0] == row[2]) for row in brute_force.near_duplicates(texts)]
-    assert_rows(queries.near_duplicate_groups(spark, small_dir), expected)
+    result = queries.near_duplicate_groups(spark, small_dir)
+    assert_all_agree(result, small_dir, queries.NEAR_DUPLICATE_GROUPS_SQL, expected)
 
 
 def test_benchmark_overlap(spark, small_dir, texts):
@@ -46,7 +55,8 @@ def test_benchmark_overlap(spark, small_dir, texts):
         (*counts, len(items), sha256(",".join(sorted(map(str, items)))), contaminated)
         for *counts, items, contaminated in found
     ]
-    assert_rows(queries.benchmark_overlap(spark, small_dir), expected)
+    result = queries.benchmark_overlap(spark, small_dir)
+    assert_all_agree(result, small_dir, queries.BENCHMARK_OVERLAP_SQL, expected)
 
 
 def test_piece_segmentations(spark, small_dir, texts):
@@ -101,7 +111,8 @@ def test_language_model_scores(spark, small_dir, texts):
 
 def test_deduplicated_passages(spark, small_dir, texts):
     expected = [(*counts, sha256(kept)) for *counts, kept in brute_force.without_repeats(texts)]
-    assert_rows(queries.deduplicated_passages(spark, small_dir), expected)
+    result = queries.deduplicated_passages(spark, small_dir)
+    assert_all_agree(result, small_dir, queries.DEDUPLICATED_PASSAGES_SQL, expected)
 
 
 def test_each_stage_catches_its_planted_case_and_leaves_the_rest(spark, medium_dir):
