@@ -136,8 +136,11 @@ def analyze_export(
     stages = {
         "preprocess": lambda: preprocessing.preprocess(read_export_lines(spark, input_path), out),
         "features": lambda: features.build_feature_tables(spark, out),
-        "segments": lambda: segmentation.segment_users(spark, out),
-        "conversion": lambda: conversion.train_conversion_model(spark, out),
+        "models": lambda: together(
+            spark,
+            lambda: segmentation.segment_users(spark, out),
+            lambda: conversion.train_conversion_model(spark, out),
+        ),
         "reports": lambda: reporting.write_reports(
             spark, reporting.ReportInputs.of_run(spark, out), out
         ),

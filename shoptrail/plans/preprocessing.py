@@ -9,7 +9,7 @@ from shoptrail.concurrency import together
 from shoptrail.operators import profiling
 from shoptrail.operators.cleaning import enrich_events
 from shoptrail.sources.csv_files import write_report
-from shoptrail.sources.raw_export import checked_records, divide_records, parse_export
+from shoptrail.sources.raw_export import accepted_log, checked_records, parse_export, rejected_lines
 from shoptrail.sources.tables import write_table
 from shoptrail.sources.workspace import RunFolder
 
@@ -26,15 +26,11 @@ def ingest(lines: DataFrame, out: RunFolder) -> DataFrame:
     The log is the part 'accepted=true' of the table 'export_records'. The few others are then
     copied to the table 'rejected_lines'.
     """
-    path, accepted = out.table("export_records"), F.isnull("reason")
-    records = checked_records(lines).drop("fields")
-    records = records.withColumns({"line": F.when(~accepted, F.col("line")), "accepted": accepted})
+    path, records = out.table("export_records"), checked_records(lines)
     records.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "accepted")
     stored = lines.sparkSession.read.schema(records.schema).parquet(path)
-    log, _ = divide_records(stored.where("accepted"))
-    _, rejected = divide_records(stored.where("NOT accepted"))
-    write_table(rejected, out.table("rejected_lines"))
-    return log
+    write_table(rejected_lines(stored), out.table("rejected_lines"))
+    return accepted_log(stored)
 
 
 def _write_distribution(profile: DataFrame, section: str, out: RunFolder) -> None:

@@ -94,7 +94,10 @@ def _field_text(position: int) -> Column:
 
 
 def checked_records(lines: DataFrame) -> DataFrame:
-    """The lines other than headers and empty ones, with typed fields and a reason if broken."""
+    """The lines other than headers and empty ones, with typed fields and whether ``accepted``.
+
+    Only a rejected one keeps its line, and has a reason.
+    """
     line = F.col("line")
     timestamp = parse_timestamp(F.col("timestamp"))
     time_spent = parse_decimal(F.col("time_spent"))
@@ -109,6 +112,8 @@ def checked_records(lines: DataFrame) -> DataFrame:
         .withColumn("fields", F.explode(F.array(_split_fields(line))))
         .withColumns({name: _field_text(position) for position, name in enumerate(RECORD_FIELDS)})
         .withColumns({"timestamp": timestamp, "time_spent": time_spent, "reason": reason})
+        .withColumns({"line": F.when(F.isnotnull("reason"), line), "accepted": F.isnull("reason")})
+        .drop("fields")
     )
 
 
@@ -119,13 +124,15 @@ def parse_export(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     'fields' (not exactly eleven well-quoted fields), 'timestamp' or 'time_spent' (present but
     unreadable). In the log, the line's id becomes event_seq and nothing is trimmed or recased.
     """
-    return divide_records(checked_records(lines))
+    records = checked_records(lines)
+    return accepted_log(records), rejected_lines(records)
 
 
-def divide_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The typed log and the rejected lines among checked records."""
-    log = records.where(F.isnull("reason")).select(
-        F.col("line_id").alias("event_seq"), *RECORD_FIELDS
-    )
-    rejected = records.where(F.isnotnull("reason")).select(*EXPORT_LINES_SCHEMA.names, "reason")
-    return log, rejected
+def accepted_log(records: DataFrame, *extra: str) -> DataFrame:
+    """The accepted ones of some checked records as a log, with any extra columns."""
+    return records.where("accepted").selectExpr("line_id AS event_seq", *RECORD_FIELDS, *extra)
+
+
+def rejected_lines(records: DataFrame) -> DataFrame:
+    """The rejected ones of some checked records, as lines with their reasons."""
+    return records.where("NOT accepted").select(*EXPORT_LINES_SCHEMA.names, "reason")

@@ -5,34 +5,38 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.operators.cleaning import clean_events, fill_missing
+from shoptrail.operators.cleaning import EVENT_FIELDS, clean_events, fill_missing
 from shoptrail.schema import EXPORT_LINES_SCHEMA
-from shoptrail.sources.raw_export import parse_export
+from shoptrail.sources.raw_export import accepted_log, checked_records, rejected_lines
 from shoptrail.sources.tables import small_table
 from shoptrail.streaming.job import StreamJob
 
 
-def _outputs(lines: DataFrame) -> dict[str, DataFrame]:
-    log, rejected = parse_export(lines)
-    return {"clean_events": fill_missing(clean_events(log)), "rejected_lines": rejected}
+def _cleaned(lines: DataFrame) -> DataFrame:
+    return fill_missing(clean_events(checked_records(lines)))
 
 
 class CleanExport(StreamJob):
-    """Appends cleaned events to the table 'clean_events' and broken lines to 'rejected_lines'.
+    """Parses each line once and appends it to the accepted or the rejected part of 'clean_export'.
 
-    Both go through Spark's file sink, whose log makes every batch appear once and at once.
+    Spark's file sink makes every batch appear once, and in both parts at the same moment.
     """
 
+    name = "clean_export"
     input_schema = EXPORT_LINES_SCHEMA
 
     def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        return [
-            rows.writeStream.format("parquet")
-            .trigger(**trigger)
-            .start(self.out.table(name), checkpointLocation=self.out.progress(name))
-            for name, rows in _outputs(stream).items()
-        ]
+        writer = _cleaned(stream).writeStream.partitionBy("accepted").trigger(**trigger)
+        checkpoint = self.out.progress(self.name)
+        return [writer.start(self.out.table(self.name), "parquet", checkpointLocation=checkpoint)]
+
+    def _stored(self) -> DataFrame:
+        schema = _cleaned(small_table(self.spark, [], self.input_schema)).schema
+        return self.spark.read.schema(schema).parquet(self.out.table(self.name))
 
     def read(self) -> DataFrame:
-        schema = _outputs(small_table(self.spark, [], self.input_schema))["clean_events"].schema
-        return self.spark.read.schema(schema).parquet(self.out.table("clean_events"))
+        return accepted_log(self._stored(), *EVENT_FIELDS)
+
+    def rejected(self) -> DataFrame:
+        """The broken lines so far, with their reasons."""
+        return rejected_lines(self._stored())

@@ -16,9 +16,8 @@ HEADER = "session_id,timestamp,page_url,event_type,time_spent"
 def test_columns_may_be_reordered_absent_or_extra(spark, tmp_path, out):
     folder = tmp_path / "logs"
     folder.mkdir()
-    (folder / "a [1] é.csv").write_bytes(
-        f'\ufeff{HEADER},price,"a.b"\r\ns1,2024/01/05 12:00:00.25,"/a,b",click,NA,1e1,7\r\n'.encode()
-    )
+    record = 's1,2024/01/05 12:00:00.25,"/a,b",click,NA,1e1,7'
+    (folder / "a [1] é.csv").write_text(f'{HEADER},price,"a.b"\r\n{record}\r\n', "utf-8-sig")
     (folder / "b.csv").write_text(
         "a.b,time_spent,event_type,page_url,timestamp,user_id,session_id\n"
         " 8,2.5,purchase,/,2024-01-05T12:01:00,u1,s1\n,,,,2024-01-06,null,\n"

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from shoptrail.incremental.deliveries import new_session_examples
 from shoptrail.plans.conversion import fit_scorer
 from shoptrail.queries import behaviour, preparation, streams
-from shoptrail.sources.tables import load, read_table
+from shoptrail.sources.tables import load
 from shoptrail.streaming import export_jobs, feed_jobs, log_jobs
 from shoptrail.streaming.replay import consecutive_batches, replay
 from tests.support import assert_rows, at, make_log, rows_of, run_sql
@@ -75,7 +75,7 @@ def test_segment_counts_are_not_added_twice(spark, awkward_dir, out):
 def test_each_export_line_is_appended_or_quarantined_once(spark, awkward_dir, out):
     job = export_jobs.CleanExport(spark, out)
     events = run_with_a_crash(job, load(spark, awkward_dir, "click_export"), "line_id")
-    rejected = read_table(spark, out.table("rejected_lines"))
+    rejected = job.rejected()
     assert_rows(events, run_sql(awkward_dir, streams.CLEAN_EXPORT_SQL).fetchall())
     assert_rows(rejected, run_sql(awkward_dir, preparation.REJECTED_LINES_SQL).fetchall())
 
