@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -28,9 +29,21 @@ from shoptrail.sources.workspace import temporary_tables
 # Every text counts as so many words longer, so that one word cannot weigh without bound.
 _PADDING_WORDS = 25
 
+# The weight that marks an exception, which so comes before the entries that start with it.
+_EXCEPTION = math.inf
+
 _COUNTS = "term string, toxic bigint, clean bigint"
 
 
+class Match(NamedTuple):
+    """An entry in a folded text, from the blank before it to the end of its last letter."""
+
+    start: int
+    end: int
+    entry: str
+    weight: float
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Weighted words and phrases, and the phrases inside which they do not count.
@@ -49,32 +62,32 @@ class Lexicon:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        """Gives a match's length, its length without a closing blank, and its weight or 0."""
-        entries = [*self.weights.items(), *((phrase, 0) for phrase in self.exceptions)]
+        entries = [*self.weights.items(), *((phrase, _EXCEPTION) for phrase in self.exceptions)]
         folded = fold(pa.array([entry for entry, _ in entries], pa.string()))
         automaton = ahocorasick.Automaton()
         for (entry, weight), pattern in zip(entries, folded, strict=True):
             if words := pattern.rstrip():
                 pattern = words if entry.endswith("*") else pattern
-                automaton.add_word(pattern, (len(pattern), len(words), weight))
+                automaton.add_word(pattern, (len(pattern), len(words), entry, weight))
         automaton.make_automaton()
         return automaton
 
-    def matches(self, folded: str) -> Iterator[tuple[int, float]]:
-        """The start and weight of the heaviest match at each word, outside exception phrases."""
-        if not len(self._automaton):
-            return
-        found = sorted(
-            (last + 1 - length, -weight if weight else -math.inf, extent)
-            for last, (length, extent, weight) in self._automaton.iter(folded)
-        )
+    def occurrences(self, folded: str) -> Iterator[Match]:
+        """Every entry and exception in a folded text, overlapping ones included."""
+        if len(self._automaton):
+            for last, (length, words_length, entry, weight) in self._automaton.iter(folded):
+                start = last + 1 - length
+                yield Match(start, start + words_length, entry, weight)
+
+    def matches(self, folded: str) -> Iterator[Match]:
+        """The heaviest entry that starts at each word, unless an exception covers it."""
         excused_until = counted = -1
-        for start, rank, extent in found:
-            if rank == -math.inf:
-                excused_until = max(excused_until, start + extent)
-            elif start > counted and start + extent > excused_until:
-                counted = start
-                yield start, -rank
+        for match in sorted(self.occurrences(folded), key=lambda each: (each.start, -each.weight)):
+            if match.weight == _EXCEPTION:
+                excused_until = max(excused_until, match.end)
+            elif match.start > counted and match.end > excused_until:
+                counted = match.start
+                yield match
 
 
 @dataclass(frozen=True)
@@ -85,19 +98,23 @@ class Learning:
     of one of the ``stem_lengths``, enters if it is ``min_ratio`` times as frequent in the toxic
     ones, with a log likelihood ratio of ``min_evidence`` against chance. ``max_entries`` bounds
     the lexicon, which is broadcast, to those with the most evidence.
+
+    Near copies of one toxic document make all its rare words look toxic. So an entry stays only
+    if in some toxic document it has ``min_share`` of the weight of the heaviest entry there.
     """
 
     max_documents: int = 20_000
     stem_lengths: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
     min_ratio: float = 8
     min_evidence: float = 10
+    min_share: float = 0.7
     min_exception_documents: int = 3
     max_entries: int = 50_000
 
 
 def _measure(lexicon: Broadcast, texts: pa.Array) -> Columns:
     folded = fold(texts)
-    found = [[weight for _, weight in lexicon.value.matches(text)] for text in folded]
+    found = [[match.weight for match in lexicon.value.matches(text)] for text in folded]
     words = np.array([text.count(" ") - 1 for text in folded])
     density = np.array([sum(weights) for weights in found]) / (words + _PADDING_WORDS)
     return {
@@ -194,12 +211,28 @@ def _learn_weights(examples: DataFrame, learning: Learning) -> dict[str, float]:
     return dict(chosen.select("term", F.log(ratio)).collect())
 
 
+def _leading_entries(lexicon: Broadcast, min_share: float, chunk: pa.RecordBatch) -> Columns:
+    leading = set()
+    for text in fold(chunk["text"]):
+        weights = {match.entry: match.weight for match in lexicon.value.occurrences(text)}
+        bar = min_share * max(weights.values(), default=0)
+        leading.update(entry for entry, weight in weights.items() if weight >= bar)
+    return {"entry": list(leading)}
+
+
+def _without_bystanders(examples: DataFrame, lexicon: Lexicon, learning: Learning) -> Lexicon:
+    """The lexicon without the entries that only ever occur beside much heavier ones."""
+    work = partial(_leading_entries, _broadcast(examples, lexicon), learning.min_share)
+    leading = map_texts(examples.where("toxic"), work, "entry string").distinct()
+    return Lexicon({entry: lexicon.weights[entry] for (entry,) in sorted(leading.collect())})
+
+
 def _count_contexts(lexicon: Broadcast, chunk: pa.RecordBatch) -> Columns:
     """In how many texts each matched word occurs, alone and with the word before or after it."""
     counts = {True: Counter(), False: Counter()}
     for text, is_toxic in zip(fold(chunk["text"]), chunk["toxic"].to_pylist(), strict=True):
         contexts = set()
-        for start, _ in lexicon.value.matches(text):
+        for start, *_ in lexicon.value.matches(text):
             end = text.index(" ", start + 1)
             before, after = max(text.rfind(" ", 0, start), 0), max(text.find(" ", end + 1), end)
             contexts |= {text[start + 1 : end], text[before + 1 : end], text[start + 1 : after]}
@@ -251,5 +284,6 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, learning: Learning = Learn
         lexicon = Lexicon(_learn_weights(examples, learning))
         if not lexicon.weights:
             return lexicon
+        lexicon = _without_bystanders(examples, lexicon, learning)
         lexicon = replace(lexicon, exceptions=_learn_exceptions(examples, lexicon, learning))
         return replace(lexicon, threshold=_learn_threshold(examples, lexicon))

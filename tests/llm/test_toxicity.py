@@ -20,7 +20,7 @@ LEXICON = Lexicon(
 
 def weights_in(text):
     (folded,) = fold(pa.array([text]))
-    return [weight for _, weight in LEXICON.matches(folded)]
+    return [match.weight for match in LEXICON.matches(folded)]
 
 
 @pytest.mark.parametrize(
@@ -69,6 +69,7 @@ def test_a_learned_lexicon_judges_unseen_documents(spark):
         words = prose(chance, 100)
         if number % 5 == 0:
             words += [chance.choice(["xqrb", f"yjx{chance.choice(words)}"]) for _ in range(4)]
+            words += ["bystander", "yjxba"] * (number < 35)
         elif number % 80 == 1:
             words += ["xqrb pie"] * 4
         chance.shuffle(words)
@@ -79,6 +80,7 @@ def test_a_learned_lexicon_judges_unseen_documents(spark):
     labels = small_table(spark, [*rows, (0, 0), (None, 1), (401, None)], "doc_id long, toxic int")
     lexicon = learn_lexicon(docs, labels)
     assert {"xqrb", "yjx*"} <= lexicon.weights.keys() and "xqrb pie" in lexicon.exceptions
+    assert "bystander" not in lexicon.weights
     flagged = score_toxicity(docs.where("doc_id >= 400"), lexicon).where("score >= 0.5")
     assert rows_of(flagged, "doc_id") == [(number,) for number in range(400, 800, 5)]
 
