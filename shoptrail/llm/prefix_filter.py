@@ -4,6 +4,9 @@ See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008
 shingles from the rarest on. If a shingle is the first that two sets share, they share at most the
 rest of either list. That bounds the size of the partner: the shingle's ``reach`` in its set.
 Shingles that no other component has come first, and rule out most sets altogether.
+
+A second bound is that of Sandes et al., "Bitmap Filter" (2020): if each shingle flips one bit of
+its set's bitmap, two sets differ in at least as many shingles as their bitmaps do in bits.
 """
 
 from dataclasses import dataclass
@@ -11,15 +14,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.llm import arrays
 from shoptrail.llm.batches import Columns, map_texts
 from shoptrail.llm.shingles import ShingleSets
 from shoptrail.llm.tables import broadcast_if_small, store
 
 _WITHIN_REACH = "partner_size <= least(size, reach) AND size <= partner_reach"
 
+_BITMAP_WORDS = 8
+
 
 def _postings(width: int, chunk: pa.RecordBatch) -> Columns:
     sets = ShingleSets.of(chunk["text"], width)
@@ -28,8 +34,22 @@ def _postings(width: int, chunk: pa.RecordBatch) -> Columns:
     return {**repeated, "size": sizes, "shingle": sets.hashes.view(np.int64)}
 
 
+def _bitmaps(width: int, chunk: pa.RecordBatch) -> Columns:
+    sets, bits = ShingleSets.of(chunk["text"], width), 64 * _BITMAP_WORDS
+    flipped = arrays.owners_of(sets.sizes) * bits + (sets.hashes % bits).view(np.int64)
+    words = np.packbits(np.bincount(flipped, minlength=len(chunk) * bits) & 1).view(np.int64)
+    return {"node": chunk["node"], "bitmap": list(words.reshape(len(chunk), -1))}
+
+
+def _bitmaps_allow(percent: int) -> Column:
+    differing = F.expr(
+        " + ".join(f"bit_count(bitmap[{n}] ^ partner_bitmap[{n}])" for n in range(_BITMAP_WORDS))
+    )
+    return differing * (100 + percent) <= F.expr("size + partner_size") * (100 - percent)
+
+
 def _prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """(shingle, node, component, size, reach) wherever a similar set could first match."""
+    """(shingle, node, component, size, reach, bitmap) wherever a similar set could first match."""
     postings = store(
         map_texts(
             texts,
@@ -48,6 +68,7 @@ def _prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
     own = usage.where("sets = 1").groupBy("node", "size").count()
     loners = store(own.where(f"100 * (size - count) < {percent} * size").select("node"))
     crossing = broadcast_if_small(usage.where("crosses").select("shingle", "sets"))
+    bitmaps = map_texts(texts, partial(_bitmaps, width), "node bigint, bitmap array<bigint>")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")
     return store(
         postings.join(broadcast_if_small(loners), "node", "left_anti")
@@ -55,7 +76,8 @@ def _prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
         .withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
         .withColumn("reach", F.expr(f"rest * {100 + percent} DIV {percent} - size"))
         .where(f"100 * reach >= {percent} * size")
-        .select("shingle", "node", "component", "size", "reach")
+        .join(bitmaps, "node")
+        .select("shingle", "node", "component", "size", "reach", "bitmap")
     )
 
 
@@ -69,29 +91,31 @@ class PrefixFilter:
 
     leads: DataFrame
     index: DataFrame
+    percent: int
 
     @classmethod
     def over(cls, texts: DataFrame, width: int, percent: int) -> "PrefixFilter":
         """Index the sets of (node, component, text) for a similarity of ``percent``."""
         prefixes = _prefixes(texts, width, percent)
         # The partner is the smaller set of a pair, so it must reach at least its own size.
-        index = prefixes.where("reach >= size").toDF(
-            "shingle", "partner", "partner_component", "partner_size", "partner_reach"
-        )
+        renamed = ["shingle", "partner", *(f"partner_{name}" for name in prefixes.columns[2:])]
+        index = prefixes.where("reach >= size").toDF(*renamed)
         summaries = store(
             index.groupBy("shingle", "partner_component").agg(
                 F.min_by("partner", F.struct("partner_size", "partner")).alias("partner"),
                 F.min("partner_size").alias("partner_size"),
                 F.max("partner_reach").alias("partner_reach"),
+                F.min("partner_bitmap").alias("partner_bitmap"),
                 (F.count("*") > 1).alias("has_more"),
             )
         )
         leads = (
             prefixes.join(broadcast_if_small(summaries), "shingle")
             .where(f"component <> partner_component AND {_WITHIN_REACH}")
-            .select("shingle", "node", "size", "reach", "partner", "partner_component", "has_more")
+            .where(F.col("has_more") | _bitmaps_allow(percent))
+            .drop("component", "partner_size", "partner_reach", "partner_bitmap")
         )
-        return cls(store(leads), index)
+        return cls(store(leads), index, percent)
 
     def expand(self, leads: DataFrame) -> DataFrame:
         """The other pairs (node, partner) that some of the leads stand for."""
@@ -99,6 +123,7 @@ class PrefixFilter:
             leads.withColumnRenamed("partner", "smallest")
             .join(self.index, ["shingle", "partner_component"])
             .where(f"partner <> smallest AND {_WITHIN_REACH}")
+            .where(_bitmaps_allow(self.percent))
             .select("node", "partner")
             .distinct()
         )
