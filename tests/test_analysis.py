@@ -130,7 +130,11 @@ def test_a_restart_keeps_finished_outputs_and_replaces_a_partial_one(
     assert rows_of(outputs, "position", "attempt") == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 2)]
     assert finished.items() <= files_under(out.root).items()
     assert_rows(
-        read_table(spark, out.table("conversion_features")),
+        read_table(spark, out.table("conversion_features")).select("session_id", "user_id"),
+        read_table(spark, out.table("session_examples")).select("session_id", "user_id"),
+    )
+    assert_rows(
+        read_table(spark, out.table("conversion_features")).drop("user_id"),
         run_sql(awkward_dir, features.CONVERSION_FEATURES_SQL).fetchall(),
     )
     assert_rows(
