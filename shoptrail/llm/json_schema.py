@@ -34,6 +34,9 @@ _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "forma
 
 RULES_TYPE = f"map<string, struct<{', '.join(f'{k}: {v}' for k, v in _CHECKED.items())}>>"
 
+# The first characters of JSON values other than numbers, and the types that they begin.
+_TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+
 # Paths are JSON Pointers, in which no name can be written like this step to any array element.
 _ANY_ELEMENT = "/~"
 
@@ -65,41 +68,41 @@ def _member_path(path: Column, name: Column) -> Column:
     return F.concat(path, F.lit("/"), escaped)
 
 
-def _node(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"))
+def json_type(value: Column) -> Column:
+    """The JSON type of a variant: object, array, string, boolean, null or number."""
+    opening = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
+    return F.get(F.lit(["number", *_TYPES.values()]), F.position(opening, F.lit("".join(_TYPES))))
 
 
-def _children(node: Column) -> Column:
-    path, value = node["path"], node["value"]
-    members = F.map_entries(value.try_cast("map<string, variant>"))
-    element_path = F.concat(path, F.lit(_ANY_ELEMENT))
-    return F.coalesce(
-        F.transform(members, lambda each: _node(_member_path(path, each["key"]), each["value"])),
-        F.transform(value.try_cast("array<variant>"), lambda each: _node(element_path, each)),
-        F.array(),
-    )
+def _node(path: Column, value: Column, rules: Column) -> Column:
+    """A value with its path, its type, and the rule for that path if there is one."""
+    rule = F.try_element_at(rules, path).alias("rule")
+    return F.struct(path.alias("path"), value.alias("value"), json_type(value).alias("kind"), rule)
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: object, array, string, boolean, null or number."""
-    opening = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
-    return (
-        F.when(opening == "{", "object")
-        .when(opening == "[", "array")
-        .when(opening == '"', "string")
-        .when(opening.isin("t", "f"), "boolean")
-        .when(opening == "n", "null")
-        .otherwise("number")
+def _if_of(node: Column, kind: str, spark_type: str) -> Column:
+    return F.when(node["kind"] == kind, node["value"].try_cast(spark_type))
+
+
+def _children(node: Column, rules: Column) -> Column:
+    def member(entry: Column) -> Column:
+        return _node(_member_path(node["path"], entry["key"]), entry["value"], rules)
+
+    def element(value: Column) -> Column:
+        return _node(F.concat(node["path"], F.lit(_ANY_ELEMENT)), value, rules)
+
+    return F.coalesce(
+        F.transform(F.map_entries(_if_of(node, "object", "map<string, variant>")), member),
+        F.transform(_if_of(node, "array", "array<variant>"), element),
+        F.array(),
     )
 
 
-def _broken_rules(node: Column, rules: Column) -> Column:
-    path, value = node["path"], node["value"]
-    rule, kind = F.try_element_at(rules, path), json_type(value)
-    number = F.when(kind == "number", value.try_cast("double"))
-    text = F.when(kind == "string", value.try_cast("string"))
-    items = F.array_size(value.try_cast("array<variant>"))
-    names = F.map_keys(value.try_cast("map<string, variant>"))
+def _broken_rules(node: Column) -> Column:
+    path, value, kind, rule = node["path"], node["value"], node["kind"], node["rule"]
+    number, text = _if_of(node, "number", "double"), _if_of(node, "string", "string")
+    items = F.array_size(_if_of(node, "array", "array<variant>"))
+    names = F.map_keys(_if_of(node, "object", "map<string, variant>"))
     kinds = F.array(kind, F.when(F.rint(number) == number, "integer").otherwise(kind))
     choices = F.transform(rule["enum"], lambda choice: F.to_json(F.parse_json(choice)))
     broken = {
@@ -131,8 +134,8 @@ def _broken_rules(node: Column, rules: Column) -> Column:
 
 def violations(value: Column, rules: Column, depth: int) -> Column:
     """The sorted ``keyword:path`` of the rules that a variant breaks, down to the given depth."""
-    level, found = F.array(_node(F.lit(""), value)), []
+    level, found = F.array(_node(F.lit(""), value, rules)), []
     for _ in range(depth + 1):
-        found.append(F.flatten(F.transform(level, lambda node: _broken_rules(node, rules))))
-        level = F.flatten(F.transform(level, _children))
+        found.append(F.flatten(F.transform(level, _broken_rules)))
+        level = F.flatten(F.transform(level, lambda node: _children(node, rules)))
     return F.sort_array(F.array_distinct(F.filter(F.concat(*found), F.isnotnull)))
