@@ -87,8 +87,10 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 
 def slices(weights: np.ndarray, budget: int) -> Iterator[slice]:
-    """Cut rows into runs that weigh at most the budget, besides their first row."""
-    starts, _ = runs(np.cumsum(weights, dtype=np.int64) // budget)
+    """Cut rows into even runs that weigh at most the budget, besides their first row."""
+    ends = np.cumsum(weights, dtype=np.int64)
+    total = int(ends[-1:].sum())
+    starts, _ = runs(ends // (total // (total // budget + 1) + 1))
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(weights)]))
 
 

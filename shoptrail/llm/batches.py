@@ -3,21 +3,26 @@
 import ctypes
 import platform
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cache
+from functools import lru_cache
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoptrail.llm import arrays
 from shoptrail.llm.tables import spare_name
+from shoptrail.settings import Setting
 from shoptrail.sources.workspace import ship_library
 
+# A batch on its way to Python is held several times over, all of it outside the JVM's heap.
+BATCH_BYTES = Setting("spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20)
+
 # Working arrays take some thirty times the bytes of the texts they come from.
 CHUNK_BYTES = 2**20
 
@@ -25,23 +30,31 @@ CHUNK_BYTES = 2**20
 _ROW_BYTES = 512
 
 # The bytes for M_TRIM_THRESHOLD and M_MMAP_THRESHOLD, by their numbers in mallopt(3).
-_MALLOC_OPTIONS = {-1: 192 * 2**20, -3: 32 * 2**20}
+_MALLOC_OPTIONS = {-1: 128 * 2**20, -3: 32 * 2**20}
 
 type Columns = Mapping[str, Any]
 
 
-@cache
-def _reuse_freed_memory() -> None:
-    """Make this Python worker keep a chunk's freed arrays for the next chunk.
+@lru_cache(maxsize=1)
+def _reuse_freed_memory(stage: int) -> None:
+    """Make this Python worker keep a chunk's freed arrays for the next, until the stage changes.
 
     By default they go back to the kernel, and faulting them in again can take as long as the work.
     """
     if platform.libc_ver()[0] == "glibc":
+        allocator = ctypes.CDLL(None)
+        allocator.malloc_trim(0)
         for option, value in _MALLOC_OPTIONS.items():
-            ctypes.CDLL(None).mallopt(option, value)
+            allocator.mallopt(option, value)
         pa.set_memory_pool(pa.system_memory_pool())
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Send the library to the executors, and bound Arrow batches unless the session does."""
+    ship_library(spark)
+    spark.conf.set(BATCH_BYTES.key, spark.conf.get(BATCH_BYTES.key, str(BATCH_BYTES.default)))
+
+
 def whole_text() -> Column:
     """The text column as valid UTF-8, with null as empty."""
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
@@ -62,11 +75,11 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``work`` makes of each partition's stream of batches."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _reuse_freed_memory()
+        _reuse_freed_memory(TaskContext.get().stageId())
         for columns in work(batch for batch in batches if batch.num_rows):
             yield _conform(columns, layout)
 
@@ -105,11 +118,11 @@ def with_computed(
 
     Only the inputs leave the JVM, so the table's other columns may be of any type.
     """
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _reuse_freed_memory()
+        _reuse_freed_memory(TaskContext.get().stageId())
         for batch in batches:
             for columns in work(*batch.flatten()):
                 yield _conform(columns, layout).to_struct_array()

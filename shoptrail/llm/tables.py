@@ -14,7 +14,6 @@ ROW_BYTES = 96
 
 _FRUGAL = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
