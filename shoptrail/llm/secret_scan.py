@@ -1,15 +1,15 @@
 """Finding credentials, and telling live ones from examples by who holds them.
 
 A value that many owners have is an example that was copied around. One that looks random and
-belongs to few owners is probably live. Candidates are counted by the SHA-256 of their value, so
-no secret is shuffled or stored in the clear.
+belongs to few owners is probably live, and is then also found where it stands without any hint.
+Candidates are counted by the SHA-256 of their value, so the counts hold no secret in the clear.
 """
 
 import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -45,6 +45,7 @@ class Detector(NamedTuple):
     """A kind of secret. The pattern's group is the value, which needs so many characters.
 
     What a ``certain`` detector finds is always reported; other finds only if they seem live.
+    Those of the last detector must also have been found by another, anywhere in the corpus.
     """
 
     kind: str
@@ -67,6 +68,7 @@ DETECTORS = (
     Detector("bearer", r"(?i:bearer) +([\w+/.=-]+)", shortest=16),
     Detector("url_password", r"://[\w.%-]+:([^\s:@/]+)@", shortest=12),
     Detector("random", r"([A-Za-z0-9+/]{32,}=?=?)", shortest=32),
+    Detector("reused", r"\b((?:[A-Za-z]+[0-9]|[0-9]+[A-Za-z])[A-Za-z0-9]*)", shortest=12),
 )
 
 
@@ -84,10 +86,11 @@ def _looks_live(kind: str, value: str) -> bool:
     )
 
 
-def _scan(text: str) -> Iterator[tuple[int, int, int]]:
+def _scan(text: str, numbers: Iterable[int]) -> Iterator[tuple[int, int, int]]:
     """The detector, start and end of each candidate. Uncertain ones overlap no earlier one."""
     taken = bytearray(len(text))
-    for number, detector in enumerate(DETECTORS):
+    for number in numbers:
+        detector = DETECTORS[number]
         for match in re.finditer(detector.pattern, text, re.ASCII):
             start, end = match.span(1)
             if end - start >= detector.shortest and (detector.certain or 1 not in taken[start:end]):
@@ -98,9 +101,11 @@ def _scan(text: str) -> Iterator[tuple[int, int, int]]:
 def _candidates(chunk: pa.RecordBatch) -> Columns:
     anything = "|".join(detector.pattern for detector in DETECTORS)
     suspects = chunk.filter(pc.match_substring_regex(chunk["text"], anything))
+    # Arrow's automata say which patterns occur at all, far faster than Python finds their places.
+    occurs = np.array([pc.match_substring_regex(suspects["text"], d.pattern) for d in DETECTORS])
     rows, found = [], []
     for row, text in enumerate(suspects["text"].to_pylist()):
-        for number, start, end in _scan(text):
+        for number, start, end in _scan(text, np.flatnonzero(occurs[:, row]).tolist()):
             value = text[start:end]
             digest = hashlib.sha256(value.encode()).hexdigest()
             rows.append(row)
@@ -128,6 +133,8 @@ def _findings(docs: DataFrame, owner: str, repository: str, example_owners: int)
     secret = F.struct(
         "start", "detector", "end", "kind", "value_sha256", "owners", "repositories", "verdict"
     )
+    surest = F.min("surest").alias("surest")
+    likely = (F.col("verdict") == "live") & (F.col("surest") < len(DETECTORS) - 1)
     in_order = F.sort_array(F.collect_set(secret))
     with temporary_tables(docs.sparkSession) as keep:
         candidates = store(
@@ -141,17 +148,17 @@ def _findings(docs: DataFrame, owner: str, repository: str, example_owners: int)
         )
         # Each step combines before it shuffles, so a value that everyone holds is no hot key.
         ownership = store(
-            candidates.select("value_sha256", "owner", "repository")
-            .distinct()
+            candidates.groupBy("value_sha256", "owner", "repository")
+            .agg(F.min("detector").alias("surest"))
             .groupBy("value_sha256", "owner")
-            .count()
+            .agg(F.count("*").alias("held"), surest)
             .groupBy("value_sha256")
-            .agg(F.count("*").alias("owners"), F.sum("count").alias("repositories"))
+            .agg(F.count("*").alias("owners"), F.sum("held").alias("repositories"), surest)
         )
         return keep(
             candidates.join(ownership, "value_sha256")
             .withColumns({"verdict": verdict, "kind": kind})
-            .where(certain | (F.col("verdict") == "live"))
+            .where(certain | likely)
             .groupBy("key")
             .agg(F.transform(in_order, lambda each: each.dropFields("detector")).alias("secrets"))
         )
