@@ -27,14 +27,14 @@ _AT_REST = 1e-12
 class KMeansSettings:
     """How hard to search. A fit stops once moving on saves under ``tolerance`` of its cost.
 
-    Each of the ``seeding_rounds`` draws ``oversampling`` candidate centres, or 2k if that is more.
+    Each of the ``seeding_passes`` draws ``oversampling`` candidate centres, or 2k if that is more.
     """
 
     starts: int = 10
     max_iterations: int = 300
     tolerance: float = 1e-4
     seed: int = 42
-    seeding_rounds: int = 4
+    seeding_passes: int = 4
     oversampling: int = 100
 
 
@@ -104,8 +104,8 @@ def fit_kmeans(
     """
     ks = sorted(set(ks))
     with _cached_blocks(vectors, key) as blocks:
-        per_round = max(settings.oversampling, 2 * ks[-1])
-        candidates = weighted_candidates(blocks, per_round, settings.seeding_rounds, settings.seed)
+        per_pass = max(settings.oversampling, 2 * ks[-1])
+        candidates = weighted_candidates(blocks, per_pass, settings.seeding_passes, settings.seed)
         if not len(candidates):
             return {}
         starts = starting_centres(

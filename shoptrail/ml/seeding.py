@@ -1,6 +1,6 @@
 """Starting centres for k-means, drawn from all points by k-means||.
 
-See Bahmani et al., "Scalable K-Means++" (2012). Each round is one pass that draws candidate centres
+See Bahmani et al., "Scalable K-Means++" (2012). Each of a few passes draws candidate centres
 with odds in proportion to their squared distance from the earlier ones, so an extreme user is
 found however many others there are. A last pass weighs the candidates by the points nearest to
 them. All starts and all values of k share these passes, and each reduces the candidates to k.
@@ -46,12 +46,12 @@ def _race(
     yield leaders.filter(times < np.inf)
 
 
-def weighted_candidates(blocks: DataFrame, per_round: int, rounds: int, seed: int) -> np.ndarray:
+def weighted_candidates(blocks: DataFrame, per_pass: int, passes: int, seed: int) -> np.ndarray:
     """A row per candidate centre: the number of points nearest to it, then their mean."""
     chosen = None
-    for salt in np.random.SeedSequence(seed).generate_state(rounds, np.uint64):
+    for salt in np.random.SeedSequence(seed).generate_state(passes, np.uint64):
         leaders = blocks.mapInArrow(
-            partial(_race, chosen, per_round, salt),
+            partial(_race, chosen, per_pass, salt),
             "lane bigint, time double, features array<double>",
         )
         winners = leaders.groupBy("lane").agg(F.min(F.struct("time", "features"))["features"])

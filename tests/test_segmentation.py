@@ -185,7 +185,7 @@ def test_a_sheet_may_name_its_columns_like_the_report(spark, out):
 def test_every_start_is_moved_by_all_rows_even_if_it_meets_the_tolerance(spark):
     points = np.random.default_rng(4).normal(size=(5000, 2))
     blocks = packed_blocks(as_table(spark, points).selectExpr("features", "xxhash64(user_id) tag"))
-    candidates = weighted_candidates(blocks, per_round=10, rounds=2, seed=1)
+    candidates = weighted_candidates(blocks, per_pass=10, passes=2, seed=1)
     assert len(candidates) == 20 and candidates[:, 0].sum() == len(points)
     ((centres, _),) = converge(partial(assign_all, blocks), [points[:1]], 300, tolerance=1)
     assert centres[0] == pytest.approx(points.mean(axis=0))
