@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays
-from shoptrail.llm.batches import Columns, equal_runs, gathered, map_partitions
+from shoptrail.llm.batches import Columns, equal_runs, map_partitions
+from shoptrail.llm.counting import by_shard, count_keys
 from shoptrail.llm.ngram_shards import HeavyContexts, Shards, Smoothing, extend
 from shoptrail.llm.ngram_trie import Trie
 from shoptrail.llm.tables import store
@@ -35,8 +36,7 @@ SHARD_TOKENS = 2**19
 MAX_HEAVY_CONTEXTS = 2**22
 
 _COUNT_BYTES = 4
-_LOOKUPS_TOGETHER = 2**16
-_FOLLOWERS_TOGETHER = 2_000_000
+_LOOKUPS_TOGETHER = 2**17
 
 
 def _blocks(
@@ -48,27 +48,29 @@ def _blocks(
         yield block, docs, shards.grams(ids, docs["n_tokens"].to_numpy())
 
 
-def _by_shard(shard_of: np.ndarray, fields: list[np.ndarray], widths: list[int]) -> Columns:
-    """One row of packed records for each shard."""
-    order = arrays.stable_order(shard_of)
-    starts, sizes = arrays.runs(shard_of[order])
-    records = arrays.to_records([field[order] for field in fields], widths, sizes)
-    return {"shard": shard_of[order[starts]], "records": records}
-
-
 def _followers(
-    shards: Shards, contexts: Broadcast, length: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
+    encoded: DataFrame, shards: Shards, contexts: Broadcast, length: int, bar: int
+) -> DataFrame:
+    """Shares of each context's distinct ``followers``, and the ``heavy`` ones with their counts."""
     radix = shards.unigrams.unknown_id + 1
 
-    def pairs() -> Iterator[pa.RecordBatch]:
+    def pairs_in(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, _, grams in _blocks(shards, batches):
             entries = contexts.value.get_indexer(reduce(extend, grams[:length], 0))
-            yield pa.record_batch({"pair": (entries * radix + grams[length])[entries >= 0]})
+            yield (entries * radix + grams[length])[entries >= 0]
+
+    def report(pairs: np.ndarray, counts: np.ndarray) -> Columns:
+        entries, words = np.divmod(pairs, radix)
+        (starts, followers), heavy = arrays.runs(entries), counts >= bar
+        listed = pa.StructArray.from_arrays([words[heavy], counts[heavy]], ["word", "count"])
+        return {
+            "context": entries[starts],
+            "followers": followers,
+            "heavy": arrays.as_lists(listed, arrays.list_sums(heavy, followers)),
+        }
 
-    for block in gathered(pairs(), _FOLLOWERS_TOGETHER):
-        distinct, counts = np.unique(block["pair"].to_numpy(), return_counts=True)
-        yield {"context": distinct // radix, "word": distinct % radix, "count": counts}
+    schema = "context int, followers bigint, heavy array<struct<word: bigint, count: bigint>>"
+    return count_keys(encoded, pairs_in, report, schema)
 
 
 def _heavy_contexts(encoded: DataFrame, shards: Shards, bar: int) -> Iterator[HeavyContexts]:
@@ -82,15 +84,10 @@ def _heavy_contexts(encoded: DataFrame, shards: Shards, bar: int) -> Iterator[He
             yield HeavyContexts(pd.Index(hashes), counts, counts)
             continue
         contexts = spark.sparkContext.broadcast(pd.Index(hashes))
-        counted = map_partitions(
-            encoded,
-            partial(_followers, shards, contexts, length),
-            "context int, word bigint, count bigint",
-        )
         with temporary_tables(spark):
-            pairs = store(counted.groupBy("context", "word").agg(F.sum("count").alias("count")))
-            followers = pairs.groupBy("context").count().toArrow().sort_by("context")["count"]
-            longer = pairs.where(F.col("count") >= bar).toArrow()
+            shares = store(_followers(encoded, shards, contexts, length, bar))
+            followers = shares.groupBy("context").sum("followers").toArrow().sort_by("context")[1]
+            longer = shares.select("context", F.inline("heavy")).toArrow()
         values = shards.values(counts, above, followers.to_numpy())
         yield HeavyContexts(pd.Index(hashes), counts, values)
         parents, words, longer_counts = (column.to_numpy() for column in longer.columns)
@@ -109,11 +106,12 @@ def _count_grams(
     for _, _, grams in _blocks(shards, batches):
         shard_of = shards.route(grams)
         chosen = np.flatnonzero(shard_of % passes == part)
-        chosen = chosen[np.argsort(reduce(extend, grams.take(chosen, axis=1), 0))]
-        firsts, counts = arrays.runs(*grams.take(chosen, axis=1))
-        distinct = chosen[firsts]
-        fields = [*grams.take(distinct, axis=1), counts]
-        yield _by_shard(shard_of[distinct], fields, _gram_widths(shards, _COUNT_BYTES))
+        grams = grams.take(chosen, axis=1)
+        # Equal n-grams that a shared hash keeps apart here are still added up in their shard.
+        order = arrays.stable_order(reduce(extend, grams, 0) & 0x7FFFFFFF)
+        firsts, counts = arrays.runs(*(ordered := grams.take(order, axis=1)))
+        fields = [*ordered.take(firsts, axis=1), counts]
+        yield by_shard(shard_of[chosen[order[firsts]]], fields, _gram_widths(shards, _COUNT_BYTES))
 
 
 def _build_shards(encoded: DataFrame, model: Broadcast, part: int, passes: int) -> DataFrame:
@@ -150,7 +148,7 @@ class _Exchange:
         widths = _gram_widths(shards, self.position_bytes)
         for block, docs, grams in _blocks(shards, batches):
             positions = arrays.ranges(docs["start"].to_numpy(), docs["n_tokens"].to_numpy())
-            rows = _by_shard(shards.route(grams), [*grams, positions], widths)
+            rows = by_shard(shards.route(grams), [*grams, positions], widths)
             yield {**rows, "block": np.full(len(rows["shard"]), block)}
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

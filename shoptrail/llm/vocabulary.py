@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays
-from shoptrail.llm.batches import Columns, gathered, map_partitions, text_chunks, whole_text
+from shoptrail.llm.batches import Columns, map_partitions, text_chunks, whole_text
+from shoptrail.llm.counting import count_keys
 from shoptrail.llm.tables import frugally, store
 from shoptrail.llm.words import Words
 from shoptrail.operators.sheets import with_row_numbers
@@ -34,7 +35,6 @@ PSEUDO_COUNT = 0.1
 
 _END_HASH = 0
 _BLOCK_BYTES = 4 * 2**20
-_COUNTED_TOGETHER = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -79,15 +79,6 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), words.counts + 1
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    tokens = (
-        pa.record_batch({"word": _token_hashes(chunk["text"])[0]}) for chunk in text_chunks(batches)
-    )
-    for block in gathered(tokens, _COUNTED_TOGETHER):
-        words, counts = np.unique(block["word"].to_numpy(), return_counts=True)
-        yield {"word": words, "count": counts}
-
-
 def _encode_common(
     common: Broadcast, unigrams: Unigrams, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
@@ -135,9 +126,14 @@ class Vocabulary:
     @classmethod
     def of(cls, docs: DataFrame) -> "Vocabulary":
         """Count all tokens of all documents. A repeated row counts each time."""
-        counted = map_partitions(docs.select(whole_text()), _count, "word bigint, count bigint")
-        with temporary_tables(docs.sparkSession) as keep:
-            counts = store(counted.groupBy("word").agg(F.sum("count").alias("count")))
+        counted = count_keys(
+            docs.select(whole_text()),
+            lambda batches: (_token_hashes(chunk["text"])[0] for chunk in text_chunks(batches)),
+            lambda words, counts: {"word": words, "count": counts},
+            "word bigint, count bigint",
+        )
+        with temporary_tables(docs.sparkSession) as keep, frugally(docs.sparkSession):
+            counts = store(counted)
             table = keep(with_row_numbers(counts.orderBy(F.desc("count"), "word"), "id"))
         end_id = F.max(F.when(F.col("word") == _END_HASH, F.col("id"))).alias("end_id")
         steps = table.groupBy("count").agg(F.count("*").alias("words"), end_id).toArrow()
