@@ -75,14 +75,16 @@ class EliasFano:
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
         return self._high_parts.take(positions) << self.low.width | self.low[positions]
 
-    def successor(self, targets: np.ndarray) -> np.ndarray:
-        """The position of the first value that is not below each target; the length if none."""
+    def successor(
+        self, targets: np.ndarray, first: np.ndarray | int, last: np.ndarray | int
+    ) -> np.ndarray:
+        """The first position between the bounds whose value reaches each target, else ``last``."""
         buckets = np.minimum(targets >> self.low.width, len(self._bucket_starts) - 2)
-        found = self._bucket_starts.take(buckets)
-        sizes = self._bucket_starts.take(buckets + 1) - found
+        found = self._bucket_starts.take(buckets).clip(first, last)
+        sizes = self._bucket_starts.take(buckets + 1).clip(first, last) - found
         # Bisect the low bits. With the fullest buckets first, the searches that go on are a prefix.
         steps = np.frexp(sizes)[1].astype(np.int8)
-        order = np.argsort(-steps, kind="stable")
+        order = np.argsort(-steps, kind="stable")[: np.count_nonzero(steps)]
         at, left, wanted = found[order], sizes[order], targets[order] & (2**self.low.width - 1)
         for going in len(steps) - np.cumsum(np.bincount(steps))[:-1]:
             half = left[:going] >> 1

@@ -7,6 +7,7 @@ Its own totals are counted beforehand and are known to every shard.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -144,14 +145,12 @@ class Shards:
 
     def look_up(self, trie: Trie, grams: np.ndarray) -> list[np.ndarray]:
         """The values of each n-gram's prefixes. A heavy one need not be in the n-gram's shard."""
-        values, hashes = list(trie.walk(grams)), 0
-        for heavy, words, found in zip(self.heavy, grams, values, strict=False):
-            hashes = extend(hashes, words)
-            if not found.all():
-                absent = np.flatnonzero(found == 0)
-                patched = found[absent]
-                heavy.overwrite(hashes[absent], patched, heavy.values)
-                found[absent] = patched
+        values = list(trie.walk(grams))
+        for depth, heavy in enumerate(self.heavy):
+            absent = np.flatnonzero(values[depth] == 0)
+            patched = np.zeros_like(absent)
+            heavy.overwrite(reduce(extend, grams[: depth + 1, absent], 0), patched, heavy.values)
+            values[depth][absent] = patched
         return values
 
     def log_probabilities(self, values: np.ndarray, lengths: np.ndarray) -> np.ndarray:

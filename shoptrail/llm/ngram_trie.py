@@ -35,11 +35,11 @@ class Level(NamedTuple):
         gaps[eldest] = words[eldest] + 1
         return cls(EliasFano.of(pointers), EliasFano.of(arrays.offsets_of(gaps)), values)
 
-    def children(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The node of each word under its parent, or -1."""
-        first, last = self.pointers[parents], self.pointers[parents + 1]
-        targets = self.words[first] + words + 1
-        found = np.minimum(self.words.successor(targets), last)
+    def children(self, parents: np.ndarray, which: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The node of each word under ``parents[which]``. An absent node or parent is -1."""
+        firsts, lasts = self.pointers[np.maximum(parents, 0)], self.pointers[parents + 1]
+        targets = self.words[firsts].take(which) + words + 1
+        found = self.words.successor(targets, firsts.take(which) + 1, lasts.take(which))
         return np.where(self.words[found] == targets, found - 1, -1)
 
 
@@ -54,18 +54,16 @@ class Trie(NamedTuple):
 
     def walk(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         """For n-grams in columns, the value of each one's prefix in every level; 0 if absent."""
-        # A shard has few first words, so each is looked up once.
-        first_words, distinct = pd.factorize(grams[0])
-        nodes = self.levels[0].children(np.zeros(1, np.int64), distinct)[first_words]
-        alive = np.arange(len(nodes))
-        for depth, level in enumerate(self.levels):
-            if depth:
-                nodes = level.children(nodes, grams[depth][alive])
-            present = np.flatnonzero(nodes >= 0)
-            alive, nodes = alive[present], nodes[present]
-            values = np.zeros(len(first_words), np.int64)
-            values[alive] = level.values[nodes]
-            yield values
+        nodes, which = np.zeros(1, np.int64), np.zeros(grams.shape[1], np.int64)
+        for level, words in zip(self.levels, grams, strict=True):
+            if level is self.levels[-1]:
+                nodes, which = level.children(nodes, which, words), slice(None)
+            else:
+                # Many n-grams share a prefix, which is then looked up once.
+                radix = int(words.max(initial=0)) + 1
+                which, prefixes = pd.factorize(which * radix + words)
+                nodes = level.children(nodes, *np.divmod(prefixes, radix))
+            yield np.where(nodes < 0, 0, level.values[np.maximum(nodes, 0)])[which]
 
     def save(self, uri: str) -> int:
         """Write the trie as an Arrow file and return its size.

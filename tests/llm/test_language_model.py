@@ -26,7 +26,9 @@ def test_elias_fano_reads_and_searches_like_a_sorted_array(numbers, others):
     values, targets = np.sort(numbers), np.array(numbers + others)
     sequence = EliasFano.of(values)
     assert list(sequence[np.arange(len(values))]) == list(values)
-    assert list(sequence.successor(targets)) == list(np.searchsorted(values, targets))
+    for first, last in ((0, len(values)), (len(values) // 3, len(values) // 2)):
+        expected = np.searchsorted(values, targets).clip(first, last)
+        assert list(sequence.successor(targets, first, last)) == list(expected)
 
 
 @pytest.mark.parametrize("width", [0, 1, 7, 22, 57])
