@@ -13,7 +13,7 @@ from shoptrail.operators.sessions import session_examples
 from shoptrail.operators.users import user_profile
 from shoptrail.schema import FEED_SCHEMA, UNKNOWN
 from shoptrail.sources import files
-from shoptrail.sources.workspace import materialize, temporary_tables
+from shoptrail.sources.workspace import cached, materialize, temporary_tables
 
 # The folder, inside a stored log, of the change that was begun last.
 _BEGUN = "begun"
@@ -113,15 +113,15 @@ def _finish_begun(events: KeyedTable, followers: Sequence[Follower]) -> None:
     if files.read_record(spark, f"{events.path}/{_BEGUN}/_version.json") != {"version": version}:
         return
     schema = StructType([*FEED_SCHEMA]).add("role", StringType())
-    effects = spark.read.schema(schema).parquet(f"{events.path}/{_BEGUN}")
-    added, removed, mentioned = (
-        effects.where(F.col("role") == role).drop("role")
-        for role in ("added", "removed", "mentioned")
-    )
-    change = Change(version, added, removed, mentioned.select("session_id"), events)
-    for follower in followers:
-        follower(change)
-    events.upsert(added)
+    with cached(spark.read.schema(schema).parquet(f"{events.path}/{_BEGUN}")) as effects:
+        added, removed, mentioned = (
+            effects.where(F.col("role") == role).drop("role")
+            for role in ("added", "removed", "mentioned")
+        )
+        change = Change(version, added, removed, mentioned.select("session_id"), events)
+        for follower in followers:
+            follower(change)
+        events.upsert(added)
 
 
 def apply_delivery(events: KeyedTable, batch: DataFrame, *followers: Follower) -> None:
@@ -133,10 +133,11 @@ def apply_delivery(events: KeyedTable, batch: DataFrame, *followers: Follower) -
     """
     with temporary_tables(events.spark):
         _finish_begun(events, followers)
-        effects = materialize(_effects(batch.select(*FEED_SCHEMA.names), events.read()))
+        with cached(batch.select(*FEED_SCHEMA.names)) as rows:
+            effects = materialize(_effects(rows, events.read()))
         if effects.where("role = 'added'").isEmpty():
             return
         begun, version = f"{events.path}/{_BEGUN}", events.last_commit().version + 1
-        effects.write.option("partitionOverwriteMode", "static").parquet(begun, "overwrite", "role")
+        effects.write.parquet(begun, "overwrite")
         files.write_record(events.spark, f"{begun}/_version.json", {"version": version})
         _finish_begun(events, followers)

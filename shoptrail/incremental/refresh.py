@@ -79,14 +79,18 @@ class SessionTable(DerivedTable):
         taken_back = _negated(self._sums(change.removed), *ADDITIVE_SUMS).selectExpr(
             "*", "session_start AS lost_start", "session_end AS lost_end", "total_time AS lost_time"
         )
+        brought = self._sums(change.added).selectExpr(
+            "*", "session_start AS new_start", "session_end AS new_end"
+        )
         inexact = F.expr(
-            "lost_start = session_start OR lost_end = session_end OR lost_time <> 0 AND "
+            "lost_start = session_start AND NOT new_start <=> session_start "
+            "OR lost_end = session_end AND NOT new_end <=> session_end OR lost_time <> 0 AND "
             f"(isnan(total_time) OR abs(total_time) < {_CANCELLATION} * abs(lost_time))"
         )
-        latest = ("last_seq", "lost_start", "lost_end", "lost_time")
+        latest = ("last_seq", "lost_start", "lost_end", "lost_time", "new_start", "new_end")
         return (
             stored.drop("refreshed")
-            .unionByName(self._sums(change.added))
+            .unionByName(brought, allowMissingColumns=True)
             .unionByName(taken_back, allowMissingColumns=True)
             .groupBy("session_id")
             .agg(

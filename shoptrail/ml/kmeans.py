@@ -5,8 +5,7 @@ read the data some two thousand times. Here the ninety fits advance together, ea
 it has converged, and the data is read once per step of the slowest.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +17,7 @@ from shoptrail.functions.vectors import squared_distance, vector_literal
 from shoptrail.ml.lloyd import Totals, assign_all, converge, packed_blocks
 from shoptrail.ml.seeding import starting_centres, weighted_candidates
 from shoptrail.sources import files
+from shoptrail.sources.workspace import cached
 
 # Centres that move less than this have the same points as before.
 _AT_REST = 1e-12
@@ -75,14 +75,8 @@ class Clustering:
         return cls(np.array(record["centres"]), record["sizes"], record["cost"])
 
 
-@contextmanager
-def _cached_blocks(vectors: DataFrame, key: str = "features") -> Iterator[DataFrame]:
-    """The vectors as cached blocks. Those that are lost with an executor are packed again."""
-    blocks = packed_blocks(vectors.select("features", F.xxhash64(key).alias("tag"))).persist()
-    try:
-        yield blocks
-    finally:
-        blocks.unpersist()
+def _blocks(vectors: DataFrame, key: str = "features") -> DataFrame:
+    return packed_blocks(vectors.select("features", F.xxhash64(key).alias("tag")))
 
 
 def _finished(centres: np.ndarray, totals: Totals) -> Clustering:
@@ -103,7 +97,7 @@ def fit_kmeans(
     sums, whose last digits vary from run to run, and the fit is repeatable all the same.
     """
     ks = sorted(set(ks))
-    with _cached_blocks(vectors, key) as blocks:
+    with cached(_blocks(vectors, key)) as blocks:
         per_pass = max(settings.oversampling, 2 * ks[-1])
         candidates = weighted_candidates(blocks, per_pass, settings.seeding_passes, settings.seed)
         if not len(candidates):
@@ -126,7 +120,7 @@ def refine_centres(vectors: DataFrame, centres: np.ndarray, max_iterations: int)
 
     Returns the centres that the last iteration assigns to.
     """
-    with _cached_blocks(vectors) as blocks:
+    with cached(_blocks(vectors)) as blocks:
         for _ in range(max_iterations - 1):
             shifts = assign_all(blocks, [centres])[0].shifts()
             if np.abs(shifts).max() <= _AT_REST:

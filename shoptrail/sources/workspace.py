@@ -86,6 +86,15 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
             _scratch_folder.reset(token)
 
 
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table that a block uses repeatedly on the executors. Lost parts are computed again."""
+    try:
+        yield table.persist()
+    finally:
+        table.unpersist()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in the application's tasks, wherever they run."""
     path = f"{_application_folder(spark)}/shoptrail.zip"
