@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm import arrays
 from shoptrail.llm.batches import Columns, map_texts
 from shoptrail.llm.shingles import ShingleSets
-from shoptrail.llm.tables import broadcast_if_small, store
+from shoptrail.llm.tables import ROW_BYTES, broadcast_if_small, store
 
 _WITHIN_REACH = "partner_size <= least(size, reach) AND size <= partner_reach"
 
@@ -110,7 +110,7 @@ class PrefixFilter:
             )
         )
         leads = (
-            prefixes.join(broadcast_if_small(summaries), "shingle")
+            prefixes.join(broadcast_if_small(summaries, 3 * ROW_BYTES), "shingle")
             .where(f"component <> partner_component AND {_WITHIN_REACH}")
             .where(F.col("has_more") | _bitmaps_allow(percent))
             .drop("component", "partner_size", "partner_reach", "partner_bitmap")
