@@ -27,8 +27,6 @@ def spark() -> SparkSession:
         .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "4000")
-        # Plan checks look executions up by their position, so none may be forgotten.
-        .config("spark.sql.ui.retainedExecutions", "1000000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,10 +1,12 @@
 """Building small logs and comparing tables."""
 
 import math
+import time
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 from typing import Any
 
@@ -107,11 +109,12 @@ def _labelled_jobs(spark: SparkSession) -> Iterator[str]:
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     """A list that after the block holds the plan of everything it ran, writes included."""
     store, plans = spark._jsparkSession.sharedState().statusStore(), []
-    before = store.executionsCount()
+    began = math.floor(1000 * time.time())
     with _labelled_jobs(spark) as label:
         yield plans
-    executions = store.executionsList(before, store.executionsCount())
-    runs = map(executions.apply, range(executions.size()))
+    executions = store.executionsList()
+    newest_first = map(executions.apply, reversed(range(executions.size())))
+    runs = takewhile(lambda run: run.submissionTime() >= began, newest_first)
     plans += [run.physicalPlanDescription() for run in runs if run.description() == label]
     assert plans
 
