@@ -22,6 +22,9 @@ from shoptrail.llm.vocabulary_files import SENTENCEPIECE_FILE, read_vocabulary
 
 N_BEST = 4
 
+# The larger a chunk, the more of its words share a lattice.
+_CHUNK_BYTES = 2 * 2**20
+
 _IDS_TOGETHER = 2**20
 
 
@@ -114,6 +117,7 @@ def encode(docs: DataFrame, n_best: int = N_BEST, model_path: str | None = None)
         "piece_ids array<int>, n_pieces bigint, score double, alternatives array<struct<"
         "score: double, edits: array<struct<start: int, length: int, ids: array<int>>>>>, "
         "round_trip boolean",
+        chunk_bytes=_CHUNK_BYTES,
     )
 
 
