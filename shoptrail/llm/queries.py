@@ -123,7 +123,12 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, and how many seem live or are widely copied examples."""
+    """Where each document holds secrets, and how many seem live or are widely copied examples.
+
+    The span of a certain kind is its whole match, so that of an assignment begins at its name.
+    """
+    kinds = F.lit([detector.kind for detector in DETECTORS])
+    certain = [detector.kind for detector in DETECTORS if detector.certain]
 
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda each: each[field].isin(*values))
@@ -131,11 +136,15 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def counted(field: str, value: str) -> Column:
         return F.size(having(field, value)).cast("bigint").alias(f"n_{value}")
 
+    def span(secret: Column) -> Column:
+        kind = secret["kind"]
+        start = F.when(kind.isin(certain), secret["match_start"]).otherwise(secret["start"])
+        written = F.concat_ws(":", kind, start, secret["end"])
+        return F.struct(start, F.array_position(kinds, kind), written.alias("written"))
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span))["written"], ",")
 
-    certain = [detector.kind for detector in DETECTORS if detector.certain]
     return find_secrets(load(spark, data_dir, "documents")).select(
         "doc_id",
         *(counted("kind", kind) for kind in certain),

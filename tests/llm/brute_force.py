@@ -61,7 +61,7 @@ def contamination(texts: Texts, items: Texts) -> list[tuple[int, int, int, list[
     return rows
 
 
-def certain_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def certain_secrets(text: str | None, whole_match: bool = False) -> list[tuple[str, int, int]]:
     """(kind, start, end) of assigned values, access keys and long hexadecimal strings."""
     names = "(?i)(password|passwd|secret|token|api_?key)"
     patterns = [
@@ -70,7 +70,7 @@ def certain_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "()([0-9a-f]+)", 24),
     ]
     found = [
-        (kind, *match.span(2))
+        (kind, *match.span(0 if whole_match else 2))
         for kind, pattern, shortest in patterns
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[2]) >= shortest

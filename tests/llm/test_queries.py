@@ -68,13 +68,30 @@ def test_piece_segmentations(spark, small_dir, texts):
 def test_secret_spans(spark, medium_dir):
     expected = []
     for doc_id, text in column(medium_dir, "documents", "text").items():
-        spans = brute_force.certain_secrets(text)
+        spans = brute_force.certain_secrets(text, whole_match=True)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((doc_id, *counts, sha256(listed), listed))
     assert_rows(queries.secret_spans(spark, medium_dir).drop("n_live", "n_example"), expected)
 
 
+def test_the_span_of_an_assignment_begins_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test. The second run of digits ends inside the name.
+    texts = [f"😀 Token = 'AKIA{'Z' * 16}' secret=short", f"{'1' * 23}api_key:hunter2", None]
+    rows = [(n, "a", text) for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (0, 1, 1, 0, "assign:2:31,access:11:31"),
+        (1, 1, 0, 1, "hex:0:24,assign:23:38"),
+        (2, 0, 0, 0, ""),
+    ]
+    assert_rows(
+        queries.secret_spans(spark, str(tmp_path)).drop("n_live", "n_example"),
+        [(*counts, sha256(spans), spans) for *counts, spans in expected],
+    )
+
+
 def test_quality_verdicts(spark, medium_dir):
     texts, good = column(medium_dir, "documents", "text"), column(medium_dir, "labels", "quality")
     rows = rows_of(queries.quality_verdicts(spark, medium_dir))
