@@ -2,7 +2,8 @@
 
 A delivery touches a sliver of the log. Its keys are summed up as a few ranges, which Spark pushes
 into the scan, so that Parquet skips the files and pages outside them. An exact join follows, by
-broadcast if the keys are few.
+broadcast if the keys are few. Many keys are first cut down to those that the table has at all,
+which takes only its key columns and often leaves few.
 """
 
 from functools import cached_property
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import HotKeys
 from shoptrail.settings import BROADCAST_KEY_BYTES
+from shoptrail.sources.workspace import materialize
 
 # What a broadcast hash table spends on an entry besides the key itself.
 _BYTES_PER_ENTRY = 40
@@ -71,8 +73,18 @@ class KeySet:
             return _ranges(points, first, lowest, highest)
         return F.col(first).between(lowest, highest)
 
+    def _narrowed_to(self, rows: DataFrame) -> "KeySet":
+        """The set without the keys that no row has, where that may spare wide rows a shuffle."""
+        if self._is_small or len(rows.columns) <= 2 * len(self._names):
+            return self
+        theirs = rows.where(self._in_range).select(self._names).distinct()
+        return KeySet(materialize(theirs.join(self._keys, self._names, "left_semi")))
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set. A key may have any number of rows."""
+        return self._narrowed_to(rows)._keep(rows)
+
+    def _keep(self, rows: DataFrame) -> DataFrame:
         near = rows.where(self._in_range)
         if self._is_small:
             return near.join(F.broadcast(self._keys), self._names, "left_semi")
@@ -80,6 +92,9 @@ class KeySet:
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set, from a table with one row per key."""
+        return self._narrowed_to(rows)._drop(rows)
+
+    def _drop(self, rows: DataFrame) -> DataFrame:
         if self._is_small:
             return rows.join(F.broadcast(self._keys), self._names, "left_anti")
         cleared = rows.where(self._in_range).join(self._keys, self._names, "left_anti")
@@ -87,5 +102,5 @@ class KeySet:
 
     def absent_from(self, rows: DataFrame) -> DataFrame:
         """The set's keys that none of the rows has."""
-        present = self.keep(rows).select(self._names).distinct()
+        present = self.keep(rows.select(self._names)).distinct()
         return self._keys.join(present, self._names, "left_anti")

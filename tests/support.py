@@ -4,7 +4,7 @@ import math
 import time
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta
 from itertools import takewhile
 from pathlib import Path
@@ -120,8 +120,7 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
 
 
 @contextmanager
-def records_read(spark: SparkSession) -> Iterator[list[int]]:
-    """A list that after the block holds how many records each of its stages read from files."""
+def _stage_metric(spark: SparkSession, name: str) -> Iterator[list[int]]:
     store, counts = spark.sparkContext._jsc.sc().statusStore(), []
     with _labelled_jobs(spark) as label:
         yield counts
@@ -129,7 +128,17 @@ def records_read(spark: SparkSession) -> Iterator[list[int]]:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(label))
     # Spark soon forgets the stages that it skipped.
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    counts += [store.lastStageAttempt(stage).inputRecords() for stage in stages]
+    counts += [getattr(store.lastStageAttempt(stage), name)() for stage in stages]
+
+
+def records_read(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that after the block holds how many records each of its stages read from files."""
+    return _stage_metric(spark, "inputRecords")
+
+
+def bytes_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that after the block holds how many bytes each of its stages wrote to a shuffle."""
+    return _stage_metric(spark, "shuffleWriteBytes")
 
 
 def files_under(folder: str) -> dict[Path, int]:

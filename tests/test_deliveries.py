@@ -13,12 +13,13 @@ from shoptrail.operators.sessions import session_summary
 from shoptrail.operators.users import user_profile
 from shoptrail.queries import deliveries
 from shoptrail.schema import FEED_SCHEMA
-from shoptrail.settings import session_settings
-from shoptrail.sources.tables import load
+from shoptrail.settings import BROADCAST_KEY_BYTES, session_settings
+from shoptrail.sources.tables import load, write_table
 from shoptrail.streaming.replay import consecutive_batches
 from tests.support import (
     assert_rows,
     at,
+    bytes_shuffled,
     executed_plans,
     files_under,
     make_log,
@@ -158,3 +159,35 @@ def test_a_small_batch_reads_a_fraction_of_what_a_rebuild_does(spark, out, kind,
         apply_delivery(events, spark.read.parquet(out.table("batch")), table.refresh)
     assert any(f"GreaterThanOrEqual(event_seq,{size - 5000})" in plan for plan in plans)
     assert_rows(table.read().drop("refreshed"), rebuild(events.read()))
+
+
+def deliver_a_large_batch(spark, out, *tables):
+    """Apply mostly new events, too many to broadcast; return the log and its share shuffled."""
+    size, url_bytes = 20_000, 512
+    traffic = spark.range(size + 500, numPartitions=2).selectExpr(
+        "id AS event_seq",
+        "string(id DIV 100) AS user_id",
+        "string(id DIV 50) AS session_id",
+        "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, id) AS timestamp",
+        "array_join(transform(sequence(0, 3), n -> sha2(string(4 * id + n), 512)), '') AS page_url",
+        "'click' AS event_type",
+    )
+    log = undelivered(make_log(spark, []).unionByName(traffic, allowMissingColumns=True))
+    delivered = F.expr(f"event_seq >= {size} OR event_seq % 140 = 7")
+    changes = {"event_type": F.lit("purchase"), "delivered_at": F.col("timestamp")}
+    batch = write_table(log.where(delivered).withColumns(changes), out.table("batch"))
+    events = event_table(spark, out.table("log"))
+    events.overwrite(log.where(f"event_seq < {size}"))
+    for table in tables:
+        table.build(events.read())
+    limits = {BROADCAST_KEY_BYTES.key: "15000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits), bytes_shuffled(spark) as sizes:
+        apply_delivery(events, batch, *(table.refresh for table in tables))
+        current = write_table(events.read(), out.table("current"))
+    assert_rows(current, log.where(~delivered).union(batch))
+    return current, sum(sizes) / (size * url_bytes)
+
+
+def test_a_large_batch_of_mostly_new_events_does_not_shuffle_the_stored_ones(spark, out):
+    _, share = deliver_a_large_batch(spark, out)
+    assert share < 0.3
