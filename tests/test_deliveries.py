@@ -191,3 +191,10 @@ def deliver_a_large_batch(spark, out, *tables):
 def test_a_large_batch_of_mostly_new_events_does_not_shuffle_the_stored_ones(spark, out):
     _, share = deliver_a_large_batch(spark, out)
     assert share < 0.3
+
+
+def test_profiles_follow_a_large_batch_without_a_shuffle_of_the_log(spark, out):
+    profiles = ProfileTable(spark, out.table("profiles"))
+    current, share = deliver_a_large_batch(spark, out, profiles)
+    assert share < 0.4
+    assert_rows(profiles.read(), user_profile(current))
