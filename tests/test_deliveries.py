@@ -198,3 +198,10 @@ def test_profiles_follow_a_large_batch_without_a_shuffle_of_the_log(spark, out):
     current, share = deliver_a_large_batch(spark, out, profiles)
     assert share < 0.4
     assert_rows(profiles.read(), user_profile(current))
+
+
+def test_the_daily_funnel_follows_a_large_batch_without_a_shuffle_of_the_log(spark, out):
+    funnel = DailyFunnelTable(spark, out.table("funnel"))
+    current, share = deliver_a_large_batch(spark, out, funnel)
+    assert share < 0.3
+    assert_rows(funnel.read(), daily_funnel(current))
