@@ -48,6 +48,13 @@ EXAMPLE_NUMBERS = (
 EXAMPLE_CATEGORIES = ("device_type", "referrer", "page_category")
 _EXAMPLE_COLUMNS = ("session_id", "user_id", *EXAMPLE_NUMBERS, *EXAMPLE_CATEGORIES, "converted")
 
+_COUNTED_TYPES = {
+    "pageview_count": PAGE_VIEW,
+    "click_count": CLICK,
+    "add_to_cart_count": ADD_TO_CART,
+    "purchase_count": PURCHASE,
+}
+
 
 def bounced() -> Column:
     """Whether a session has exactly one page view, whatever else happened in it."""
@@ -72,10 +79,7 @@ def first_logged(*columns: Column | str) -> Column:
 def _event_counts() -> list[Column]:
     return [
         F.count("session_id").alias("session_event_count"),
-        F.count_if(is_event(PAGE_VIEW)).alias("pageview_count"),
-        F.count_if(is_event(CLICK)).alias("click_count"),
-        F.count_if(is_event(ADD_TO_CART)).alias("add_to_cart_count"),
-        F.count_if(is_event(PURCHASE)).alias("purchase_count"),
+        *(F.count_if(is_event(kind)).alias(name) for name, kind in _COUNTED_TYPES.items()),
     ]
 
 
@@ -149,19 +153,31 @@ def session_examples(log: DataFrame, *keep: str) -> DataFrame:
     session id share the example 'unknown' but have no metrics, exactly as in enriched events.
     """
     in_session = F.isnotnull("session_id")
-    row = F.struct(in_session.alias("in_session"), "user_id", "timestamp", *EXAMPLE_CATEGORIES)
-    measured = ("event_type", "time_spent", "timestamp")
-    events = log.withColumns(
-        {"row": row, **{name: F.when(in_session, F.col(name)) for name in measured}}
-    )
-    sessions = _measure(
-        events,
+    type_number = F.array_position(F.lit(list(_COUNTED_TYPES.values())), F.lower("event_type"))
+    # Each task sorts its events to pick first rows, so they are cut to what is needed, held once.
+    # count_if would add a column per condition to those rows.
+    events = log.select(
         or_unknown("session_id").alias("session_id"),
-        F.min_by("row", "event_seq").alias("first"),
+        F.when(in_session, F.zeroifnull(type_number)).alias("type_number"),
+        *("event_seq", "timestamp", "time_spent", "user_id", *EXAMPLE_CATEGORIES),
+    )
+    measured = F.isnotnull("type_number")
+    first = first_logged(measured.alias("in_session"), "user_id", "timestamp", *EXAMPLE_CATEGORIES)
+    sessions = events.groupBy("session_id").agg(
+        F.count("type_number").alias("session_event_count"),
+        *(
+            F.count(F.when(F.col("type_number") == number, 1)).alias(name)
+            for number, name in enumerate(_COUNTED_TYPES, start=1)
+        ),
+        F.avg(F.when(measured, nan_to_null("time_spent"))).alias("avg_time_spent"),
+        F.min(F.when(measured, F.col("timestamp"))).alias("session_start"),
+        F.max(F.when(measured, F.col("timestamp"))).alias("session_end"),
+        first.alias("first"),
         *arrival_bounds(),
     )
     return (
-        sessions.select("*", "first.*")
+        _with_duration(sessions)
+        .select("*", "first.*")
         .withColumns({name: F.when(F.col("in_session"), F.col(name)) for name in SESSION_METRICS})
         .withColumns(
             {

@@ -8,7 +8,8 @@ from shoptrail.operators import cleaning, funnel, profiling, sessions, timing, u
 from shoptrail.plans import conversion, features, preprocessing
 from shoptrail.sources.raw_export import parse_export
 from shoptrail.sources.tables import load
-from tests.support import executed_plans, physical_plan
+from shoptrail.sources.workspace import materialize
+from tests.support import executed_plans, make_log, physical_plan
 
 
 @pytest.fixture
@@ -49,6 +50,16 @@ def test_session_examples_combine_before_their_only_shuffle(log):
     assert plan.count("Exchange") == 1 and "partial_min_by" in plan and "Window" not in plan
 
 
+def test_session_examples_sort_each_value_of_an_event_once(spark):
+    events = make_log(spark, [{"session_id": "a", "event_type": "Click"}, {}])
+    with executed_plans(spark) as plans:
+        sessions.session_examples(materialize(events)).collect()
+    inputs = re.findall(r"\) Sort\b.*\nInput \[\d+\]: (.*event_seq.*)", "".join(plans))
+    own = "session_id", "type_number", "event_seq", "timestamp", "time_spent", "user_id"
+    columns = {tuple(re.findall(r"(\w+)#", each)) for each in inputs}
+    assert columns == {(*own, *sessions.EXAMPLE_CATEGORIES)}
+
+
 def test_only_the_opening_of_a_session_is_shuffled(log):
     plan = physical_plan(sessions.opening_examples(log))
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan)
