@@ -7,6 +7,8 @@ Shingles that no other component has come first, and rule out most sets altogeth
 
 A second bound is that of Sandes et al., "Bitmap Filter" (2020): if each shingle flips one bit of
 its set's bitmap, two sets differ in at least as many shingles as their bitmaps do in bits.
+Shingles that no other component has differ for certain. They are counted as the set's ``own``,
+and stay out of its bitmap, where they would cancel other bits.
 """
 
 from dataclasses import dataclass
@@ -34,22 +36,21 @@ def _postings(width: int, chunk: pa.RecordBatch) -> Columns:
     return {**repeated, "size": sizes, "shingle": sets.hashes.view(np.int64)}
 
 
-def _bitmaps(width: int, chunk: pa.RecordBatch) -> Columns:
-    sets, bits = ShingleSets.of(chunk["text"], width), 64 * _BITMAP_WORDS
-    flipped = arrays.owners_of(sets.sizes) * bits + (sets.hashes % bits).view(np.int64)
-    words = np.packbits(np.bincount(flipped, minlength=len(chunk) * bits) & 1).view(np.int64)
-    return {"node": chunk["node"], "bitmap": list(words.reshape(len(chunk), -1))}
+def _bitmap() -> Column:
+    """An aggregate: the words of a bitmap in which each shingle has flipped one bit."""
+    word, bit = f"pmod(shiftright(shingle, 6), {_BITMAP_WORDS})", "shiftleft(1L, int(shingle & 63))"
+    return F.array(*(F.expr(f"bit_xor(if({word} = {n}, {bit}, 0))") for n in range(_BITMAP_WORDS)))
 
 
 def _bitmaps_allow(percent: int) -> Column:
-    differing = F.expr(
+    differing = F.expr("own + partner_own") + F.expr(
         " + ".join(f"bit_count(bitmap[{n}] ^ partner_bitmap[{n}])" for n in range(_BITMAP_WORDS))
     )
     return differing * (100 + percent) <= F.expr("size + partner_size") * (100 - percent)
 
 
 def _prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """(shingle, node, component, size, reach, bitmap) wherever a similar set could first match."""
+    """(shingle, node, component, size, reach, own, bitmap) where a similar set may first match."""
     postings = store(
         map_texts(
             texts,
@@ -68,16 +69,19 @@ def _prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
     own = usage.where("sets = 1").groupBy("node", "size").count()
     loners = store(own.where(f"100 * (size - count) < {percent} * size").select("node"))
     crossing = broadcast_if_small(usage.where("crosses").select("shingle", "sets"))
-    bitmaps = map_texts(texts, partial(_bitmaps, width), "node bigint, bitmap array<bigint>")
+    shared = postings.join(broadcast_if_small(loners), "node", "left_anti").join(
+        crossing, "shingle"
+    )
+    bitmaps = shared.groupBy("node").agg(
+        (F.min("size") - F.count("*")).alias("own"), _bitmap().alias("bitmap")
+    )
     commonest_first = Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")
     return store(
-        postings.join(broadcast_if_small(loners), "node", "left_anti")
-        .join(crossing, "shingle")
-        .withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
+        shared.withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
         .withColumn("reach", F.expr(f"rest * {100 + percent} DIV {percent} - size"))
         .where(f"100 * reach >= {percent} * size")
         .join(bitmaps, "node")
-        .select("shingle", "node", "component", "size", "reach", "bitmap")
+        .select("shingle", "node", "component", "size", "reach", "own", "bitmap")
     )
 
 
@@ -105,6 +109,7 @@ class PrefixFilter:
                 F.min_by("partner", F.struct("partner_size", "partner")).alias("partner"),
                 F.min("partner_size").alias("partner_size"),
                 F.max("partner_reach").alias("partner_reach"),
+                F.min("partner_own").alias("partner_own"),
                 F.min("partner_bitmap").alias("partner_bitmap"),
                 (F.count("*") > 1).alias("has_more"),
             )
@@ -113,7 +118,7 @@ class PrefixFilter:
             prefixes.join(broadcast_if_small(summaries, 3 * ROW_BYTES), "shingle")
             .where(f"component <> partner_component AND {_WITHIN_REACH}")
             .where(F.col("has_more") | _bitmaps_allow(percent))
-            .drop("component", "partner_size", "partner_reach", "partner_bitmap")
+            .drop("component", "partner_size", "partner_reach", "partner_own", "partner_bitmap")
         )
         return cls(store(leads), index, percent)
 

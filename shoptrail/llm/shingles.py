@@ -1,5 +1,7 @@
 """Sets of word shingles, and their Jaccard similarity."""
 
+import math
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -8,12 +10,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays
-from shoptrail.llm.batches import Columns, map_texts
+from shoptrail.llm.batches import Columns, map_partitions, text_chunks, whole_groups, whole_text
 from shoptrail.llm.tables import broadcast_if_small
 from shoptrail.llm.words import Words
 
+# Texts are compared in blocks of about so many bytes, two blocks at a time.
+_BLOCK_BYTES = 8 * 2**20
+
 
 class ShingleSets(NamedTuple):
     """The distinct shingles of some texts as 64-bit hashes, and how many each text has."""
@@ -49,23 +55,47 @@ class ShingleSets(NamedTuple):
         return arrays.as_binary(np.column_stack(halves), 16 * np.arange(len(self.sizes) + 1))
 
 
-def _similar(width: int, percent: int, pairs: pa.RecordBatch) -> Columns:
-    own, other = (ShingleSets.of(pairs[name], width) for name in ("text", "partner_text"))
-    shared = np.array(
-        [
-            np.intersect1d(left, right, assume_unique=True).size
-            for left, right in zip(own.each(), other.each(), strict=True)
-        ]
+def _similar(width: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for tiles in whole_groups(batches, "tile"):
+        sets, links = {}, {"node": [], "partner": []}
+        for chunk in text_chunks([tiles]):
+            each = ShingleSets.of(chunk["text"], width).each()
+            sets.update(zip(chunk["node"].to_pylist(), each, strict=True))
+        for node, partners in zip(tiles["node"].to_pylist(), tiles["partners"], strict=True):
+            for partner in partners.as_py():
+                own, other = sets[node], sets[partner]
+                shared = np.intersect1d(own, other, assume_unique=True).size
+                if 100 * shared >= percent * (own.size + other.size - shared):
+                    links["node"].append(node)
+                    links["partner"].append(partner)
+        yield links
+
+
+def _tiles(pairs: DataFrame, blocks: int) -> DataFrame:
+    """(tile, node, partners) for both ends of the pairs. A tile joins two blocks of nodes."""
+    row, column = (F.pmod(F.xxhash64(end), blocks) for end in ("node", "partner"))
+    tiled = pairs.select((row * blocks + column).alias("tile"), "node", "partner")
+    return (
+        tiled.union(tiled.select("tile", "partner", F.lit(None)))
+        .groupBy("tile", "node")
+        .agg(F.collect_list("partner").alias("partners"))
     )
-    linked = 100 * shared >= percent * (own.sizes + other.sizes - shared)
-    return {name: pairs[name].filter(linked) for name in ("node", "partner")}
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The stored pairs (node, partner) whose full sets are so similar, given (node, text)."""
-    pairs = pairs.select("node", "partner")
-    wanted, both = broadcast_if_small(pairs), pairs
-    for end, text in (("partner", "partner_text"), ("node", "text")):
-        needed = texts.select("node", "text").toDF(end, text).join(wanted, end, "left_semi")
-        both = both.join(needed, end)
-    return map_texts(both, partial(_similar, width, percent), "node bigint, partner bigint")
+    """The stored pairs (node, partner) whose full sets are so similar, given (node, text).
+
+    A text is sent and shingled once per tile, however many of the tile's pairs it belongs to.
+    """
+    ends = pairs.select("node").union(pairs.select("partner")).distinct()
+    needed = texts.select("node", whole_text()).join(broadcast_if_small(ends), "node", "left_semi")
+    size = needed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Near copies compress so well that their shuffled size says little about the work they make.
+    tasks = max(pairs.sparkSession.sparkContext.defaultParallelism, size // (4 * _BLOCK_BYTES))
+    blocks = max(size // _BLOCK_BYTES, math.isqrt(4 * tasks)) + 1
+    rows = _tiles(pairs, blocks).join(needed, "node")
+    return map_partitions(
+        rows.repartition(tasks, "tile").sortWithinPartitions("tile"),
+        partial(_similar, width, percent),
+        "node bigint, partner bigint",
+    )

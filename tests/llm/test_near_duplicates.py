@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoptrail.llm import arrays, clusters
+from shoptrail.llm import arrays, clusters, shingles
 from shoptrail.llm.lsh_forest import Forest
 from shoptrail.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from shoptrail.llm.prefix_filter import PrefixFilter
@@ -106,6 +106,33 @@ def test_the_prefix_filter_loses_no_link_between_components(spark):
     assert links and links <= proposed and all((a - b) % 9 for a, b in proposed)
 
 
+def test_outliers_of_a_large_group_are_not_paired_with_each_of_its_members(spark):
+    chance = random.Random(3)
+    base = prose(chance, 400)
+
+    def variant(places, edits):
+        changed = set(chance.sample(places, edits))
+        return " ".join(f"edit{chance.random()}" if n in changed else w for n, w in enumerate(base))
+
+    members = [(node, 0, variant(range(5, 100, 5), 4)) for node in range(40)]
+    outliers = [(node, node, variant(range(105, 395, 5), 10)) for node in range(40, 60)]
+    table = small_table(spark, members + outliers, "node long, component long, text string")
+    rest = PrefixFilter.over(table, 5, 75)
+    assert rest.leads.where("NOT has_more").isEmpty() and rest.expand(rest.leads).isEmpty()
+
+
+def test_a_text_in_many_pairs_is_sent_once_per_tile(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "_BLOCK_BYTES", 10_000)
+    texts = crowded_texts(random.Random(4))
+    sets = [set(brute_force.windows(text.split(), 5)) for text in texts]
+    every = list(combinations(range(len(texts)), 2))
+    pairs = small_table(spark, every, "node long, partner long")
+    table = small_table(spark, enumerate(texts), "node long, text string")
+    links = [(a, b) for a, b in every if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    assert_rows(shingles.similar_pairs(pairs, table, 5, 75), links)
+    assert links and shingles._tiles(pairs, 3).count() <= 5 * len(texts)
+
+
 def test_links_that_several_tasks_contract_still_join_up(spark, monkeypatch):
     monkeypatch.setattr(clusters, "LINKS_PER_TASK", 30)
     links = spark.range(0, 100, 1, 4).where("id <> 60").selectExpr("id node", "id + 1 partner")
