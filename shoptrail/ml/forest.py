@@ -1,8 +1,11 @@
 """The random forest that tells converting sessions from the others."""
 
 import math
-from collections.abc import Sequence
+import uuid
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import flag
 from shoptrail.ml.splits import SEED, ClassBalance
 from shoptrail.sources.tables import small_table
+from shoptrail.sources.workspace import scratch_folder
 
 # Every task sends statistics for every tree node, so a task must be worth that; and its rows
 # are cached with a bootstrap count per tree, so it must not grow without limit either.
@@ -41,6 +45,17 @@ class ForestSettings:
         return max(worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK), 1)
 
 
+def _cut(tree: dict[int, dict[str, Any]], depth: int, number: int = 0) -> dict[str, Any]:
+    """End a saved tree so far below a node. As in a fit, sibling leaves of one class merge."""
+    node = tree[number]
+    sides = ("leftChild", "rightChild") if depth and node["leftChild"] >= 0 else ()
+    children = [_cut(tree, depth - 1, node[side]) for side in sides]
+    one_class = len({child["prediction"] for child in children}) < 2
+    if one_class and all(child["leftChild"] < 0 for child in children):
+        node.update(leftChild=-1, rightChild=-1)
+    return node
+
+
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest over a ``features`` column."""
@@ -88,6 +103,27 @@ class Forest:
         )
         return cls(classifier.fit(rows))
 
+    def shallower(self, spark: SparkSession, depths: Collection[int]) -> dict[int, "Forest"]:
+        """The forests that the same fit gives at lower depths, without reading the rows again.
+
+        Trees grow level by level from the same draws, so those forests are the top of this one.
+        """
+        if not depths:
+            return {}
+        path = f"{scratch_folder(spark)}/{uuid.uuid4().hex}"
+        self.save(spark, path)
+        saved = spark.read.parquet(f"{path}/data")
+        rows = [(row["treeID"], row["nodeData"]) for row in saved.toArrow().to_pylist()]
+        trees, forests = defaultdict(dict), {}
+        for tree, node in rows:
+            trees[tree][node["id"]] = node
+        for depth in sorted(depths, reverse=True):
+            for tree in trees.values():
+                _cut(tree, depth)
+            small_table(spark, rows, saved.schema).write.parquet(f"{path}/data", "overwrite")
+            forests[depth] = self.load(spark, path)
+        return forests
+
     def score(self, vectors: DataFrame) -> DataFrame:
         """Replace ``features`` by the probability of converting and a prediction above 0.5."""
         scored = self.model.transform(vectors.withColumn("vector", array_to_vector("features")))

@@ -1,7 +1,8 @@
 """Choosing the conversion forest's settings, and turning its scores into probabilities."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial, reduce
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -27,17 +28,33 @@ def _balanced_accuracy(scored: DataFrame) -> float | None:
     return scored.agg(*outcome_counts()).select(*scores("balanced_accuracy")).first()[0]
 
 
-def _out_of_fold_score(
-    dealt: DataFrame, balances: dict[int, ClassBalance], settings: ForestSettings
-) -> float:
+def _families(candidates: Sequence[ForestSettings]) -> list[list[ForestSettings]]:
+    """The candidates in groups that differ only in depth, each with its deepest last."""
+    families = defaultdict(list)
+    for each in sorted(candidates, key=lambda each: each.depth):
+        families[replace(each, depth=0)].append(each)
+    return list(families.values())
+
+
+def _out_of_fold_scores(
+    dealt: DataFrame, balances: dict[int, ClassBalance], family: Sequence[ForestSettings]
+) -> dict[ForestSettings, float]:
     """The quality over all rows, each predicted by a forest that was fitted on the other folds."""
+    spark, deepest = dealt.sparkSession, family[-1]
+
+    def fitted(fold: int) -> tuple[int, dict[int, Forest]]:
+        forest = Forest.fit(dealt.where(F.col("fold") != fold), balances[fold], settings=deepest)
+        lower = forest.shallower(spark, {each.depth for each in family[:-1]})
+        return fold, {**lower, deepest.depth: forest}
+
+    forests = dict(together(spark, *(partial(fitted, fold) for fold in balances)))
 
-    def predicted(fold: int) -> DataFrame:
-        forest = Forest.fit(dealt.where(F.col("fold") != fold), balances[fold], settings=settings)
-        return forest.score(dealt.where(F.col("fold") == fold))
+    def quality(depth: int) -> float:
+        parts = (forests[fold][depth].score(dealt.where(F.col("fold") == fold)) for fold in forests)
+        return _balanced_accuracy(reduce(DataFrame.union, parts))
 
-    parts = together(dealt.sparkSession, *(partial(predicted, fold) for fold in balances))
-    return _balanced_accuracy(reduce(DataFrame.union, parts))
+    qualities = together(spark, *(partial(quality, each.depth) for each in family))
+    return dict(zip(family, qualities, strict=True))
 
 
 def tune_forest(
@@ -61,7 +78,9 @@ def tune_forest(
         encoder = Encoder.fit(split, CONVERSION_FEATURES)
         vectors = materialize(encoder.vectors(split))
         dealt, balances = stratified_folds(vectors.where("split = 'train'"), folds)
-        results = {each: _out_of_fold_score(dealt, balances, each) for each in candidates}
+        results = {}
+        for family in _families(candidates):
+            results |= _out_of_fold_scores(dealt, balances, family)
         best = min(candidates, key=lambda each: (-results[each], each.depth, each.trees))
         trial = Trial.run(vectors, balance, best)
         test_score = _balanced_accuracy(trial.held_out())

@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import IsotonicRegressionModel
 
-from shoptrail.ml.forest import ForestSettings
+from shoptrail.ml.forest import Forest, ForestSettings
+from shoptrail.ml.splits import stratified_folds, stratified_split
 from shoptrail.plans import tuning
-from shoptrail.plans.conversion import SessionScorer
+from shoptrail.plans.conversion import SessionScorer, Trial
 from shoptrail.queries import behaviour, features
 from shoptrail.sources.csv_files import read_side_file
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
 
 
 def pooled_means(scores, labels):
@@ -37,6 +38,40 @@ def test_the_best_candidate_is_refitted_tested_and_saved(spark, medium_dir, out)
         tuning.tune_forest(examples, out, folds=9999)
 
 
+@pytest.fixture
+def vectors(spark):
+    """Six features, of which two tell something about the label."""
+    return spark.range(3000, numPartitions=2).selectExpr(
+        "string(id) AS session_id",
+        "transform(sequence(1, 6), n -> double(pmod(hash(id, n), 50))) AS features",
+        "int(features[0] + features[3] + pmod(hash(id), 60) > 100) AS converted",
+    )
+
+
+def test_the_top_of_a_deep_forest_scores_like_a_shallow_fit(spark, vectors):
+    split, balance = stratified_split(vectors)
+    deep = Trial.run(split, balance, ForestSettings(10, 8)).forest
+    lower = deep.shallower(spark, [3, 5])
+    for depth in (3, 5):
+        fitted = Trial.run(split, balance, ForestSettings(10, depth)).forest
+        assert lower[depth].model.totalNumNodes == fitted.model.totalNumNodes
+        assert_rows(lower[depth].score(vectors), fitted.score(vectors))
+
+
+def test_candidates_that_differ_only_in_depth_share_their_fits(vectors, monkeypatch):
+    fit, fitted = Forest.fit, []
+
+    def noting(*rows, settings):
+        fitted.append(settings)
+        return fit(*rows, settings=settings)
+
+    monkeypatch.setattr(Forest, "fit", noting)
+    deep, shallow, other = ForestSettings(4, 3), ForestSettings(4, 1), ForestSettings(5, 1)
+    assert tuning._families([deep, shallow, other]) == [[shallow, deep], [other]]
+    results = tuning._out_of_fold_scores(*stratified_folds(vectors, 2), [shallow, deep])
+    assert fitted == [deep, deep] and results.keys() == {shallow, deep}
+
+
 def test_calibration_equals_pooling_the_held_out_scores(spark, medium_dir, out):
     examples = behaviour.session_examples(spark, medium_dir)
     result = tuning.calibrate_scores(examples, features.new_sessions(spark, medium_dir), out)
