@@ -2,8 +2,9 @@
 
 A delivery touches a sliver of the log. Its keys are summed up as a few ranges, which Spark pushes
 into the scan, so that Parquet skips the files and pages outside them. An exact join follows, by
-broadcast if the keys are few. Many keys are first cut down to those that the table has at all,
-which takes only its key columns and often leaves few.
+broadcast if the keys are few. Integers that are gathered in short lists take a fifth of the room,
+so more of them can be broadcast. Still more keys are first cut down to those that the table has
+at all, which takes only its key columns and often leaves few.
 """
 
 from functools import cached_property
@@ -18,6 +19,10 @@ from shoptrail.sources.workspace import materialize
 # What a broadcast hash table spends on an entry besides the key itself.
 _BYTES_PER_ENTRY = 40
 
+# An integer in a list of about this length takes its own 8 bytes and a share of the list's entry.
+_KEYS_PER_LIST, _BYTES_PER_LISTED_KEY = 32, 10
+_LIST_NUMBER, _LIST = "_list_number", "_listed_keys"
+
 # The bound on the ranges in a filter. Fewer ranges are wider, and never leave a key out.
 _MOST_RANGES = 128
 
@@ -59,8 +64,13 @@ class KeySet:
         self._is_ranged = kind in ("bigint", "string")
         bounds = [F.min(first), F.max(first)] if self._is_ranged else []
         length = F.octet_length(F.concat_ws("", *self._names))
-        size, *self._bounds = keys.agg(F.sum(length + _BYTES_PER_ENTRY), *bounds).first()
-        self._is_small = (size or 0) <= BROADCAST_KEY_BYTES.read(keys.sparkSession)
+        totals = keys.agg(F.count("*"), F.sum(length + _BYTES_PER_ENTRY), *bounds)
+        self._count, size, *self._bounds = totals.first()
+        most_bytes = BROADCAST_KEY_BYTES.read(keys.sparkSession)
+        self._fits_as_rows = (size or 0) <= most_bytes
+        self._is_small = self._fits_as_rows or (
+            keys.dtypes == [(first, "bigint")] and self._count * _BYTES_PER_LISTED_KEY <= most_bytes
+        )
 
     @cached_property
     def _in_range(self) -> Column:
@@ -73,6 +83,15 @@ class KeySet:
             return _ranges(points, first, lowest, highest)
         return F.col(first).between(lowest, highest)
 
+    def _broadcast_join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._fits_as_rows:
+            return rows.join(F.broadcast(self._keys), self._names, how)
+        key = F.col(self._names[0])
+        number = F.pmod(F.xxhash64(key.try_cast("bigint")), self._count // _KEYS_PER_LIST + 1)
+        lists = self._keys.groupBy(number.alias(_LIST_NUMBER)).agg(F.collect_set(key).alias(_LIST))
+        is_listed = (number == F.col(_LIST_NUMBER)) & F.array_contains(_LIST, key)
+        return rows.join(F.broadcast(lists), is_listed, how)
+
     def _narrowed_to(self, rows: DataFrame) -> "KeySet":
         """The set without the keys that no row has, where that may spare wide rows a shuffle."""
         if self._is_small or len(rows.columns) <= 2 * len(self._names):
@@ -87,7 +106,7 @@ class KeySet:
     def _keep(self, rows: DataFrame) -> DataFrame:
         near = rows.where(self._in_range)
         if self._is_small:
-            return near.join(F.broadcast(self._keys), self._names, "left_semi")
+            return self._broadcast_join(near, "left_semi")
         return HotKeys.find(near, *self._names).join(near, self._keys.distinct(), "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
@@ -96,7 +115,7 @@ class KeySet:
 
     def _drop(self, rows: DataFrame) -> DataFrame:
         if self._is_small:
-            return rows.join(F.broadcast(self._keys), self._names, "left_anti")
+            return self._broadcast_join(rows, "left_anti")
         cleared = rows.where(self._in_range).join(self._keys, self._names, "left_anti")
         return cleared.unionByName(rows.where(~self._in_range.eqNullSafe(True)))
 

@@ -161,7 +161,7 @@ def test_a_small_batch_reads_a_fraction_of_what_a_rebuild_does(spark, out, kind,
     assert_rows(table.read().drop("refreshed"), rebuild(events.read()))
 
 
-def deliver_a_large_batch(spark, out, *tables):
+def deliver_a_large_batch(spark, out, *tables, corrected_one_in=140):
     """Apply mostly new events, too many to broadcast; return the log and its share shuffled."""
     size, url_bytes = 20_000, 512
     traffic = spark.range(size + 500, numPartitions=2).selectExpr(
@@ -173,7 +173,7 @@ def deliver_a_large_batch(spark, out, *tables):
         "'click' AS event_type",
     )
     log = undelivered(make_log(spark, []).unionByName(traffic, allowMissingColumns=True))
-    delivered = F.expr(f"event_seq >= {size} OR event_seq % 140 = 7")
+    delivered = F.expr(f"event_seq >= {size} OR event_seq % {corrected_one_in} = 7")
     changes = {"event_type": F.lit("purchase"), "delivered_at": F.col("timestamp")}
     batch = write_table(log.where(delivered).withColumns(changes), out.table("batch"))
     events = event_table(spark, out.table("log"))
@@ -205,3 +205,10 @@ def test_the_daily_funnel_follows_a_large_batch_without_a_shuffle_of_the_log(spa
     current, share = deliver_a_large_batch(spark, out, funnel)
     assert share < 0.3
     assert_rows(funnel.read(), daily_funnel(current))
+
+
+def test_corrections_too_many_to_broadcast_as_rows_do_not_shuffle_the_log(spark, out):
+    funnel = DailyFunnelTable(spark, out.table("funnel"))
+    current, share = deliver_a_large_batch(spark, out, funnel, corrected_one_in=16)
+    assert share < 0.3
+    assert_rows(funnel.read(), daily_funnel(current))

@@ -12,9 +12,9 @@ from shoptrail.operators.key_sets import KeySet
 from shoptrail.operators.ordering import OrderedGroups, greatest_before, previous, total_before
 from shoptrail.operators.quantiles import exact_quantiles
 from shoptrail.operators.skew import HotKeys
-from shoptrail.settings import HOT_KEY_ROWS, session_settings
+from shoptrail.settings import BROADCAST_KEY_BYTES, HOT_KEY_ROWS, session_settings
 from shoptrail.sources.tables import small_table
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -61,6 +61,19 @@ def test_a_large_key_set_is_exact_and_keeps_most_rows_out_of_the_shuffle(spark):
     assert 1000 < rows.where(keys._in_range).count() < 2500
 
 
+def test_integer_keys_that_are_broadcast_as_lists_match_exactly(spark):
+    ids = [-(2**63), *range(-150, 150), 2**63 - 1, None]
+    wanted = [key for key in ids if key is None or key % 3]
+    rows = small_table(spark, [(key, n) for key in ids for n in (1, 2)], "id bigint, copy int")
+    limits = {BROADCAST_KEY_BYTES.key: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits):
+        keys = KeySet(small_table(spark, zip(2 * wanted), "id bigint"))
+        kept, others = keys.keep(rows), keys.drop(rows)
+        assert all("BroadcastHashJoin" in physical_plan(table) for table in (kept, others))
+        assert_rows(kept, rows.where("id % 3 <> 0"))
+        assert_rows(others, rows.where("id % 3 = 0 OR id IS NULL"))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_sliced_windows_equal_plain_ones(events):
     events, order, value = events.dropna(subset=["key"]), ["time", "event_seq"], F.col("value")
