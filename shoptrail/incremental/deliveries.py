@@ -91,10 +91,10 @@ class Change:
 type Follower = Callable[[Change], None]
 
 
-def _effects(batch: DataFrame, log: DataFrame) -> DataFrame:
+def _effects(batch: DataFrame, log: KeyedTable) -> DataFrame:
     """The rows that a batch adds and removes and the sessions it mentions, by ``role``."""
     row = F.struct(*FEED_SCHEMA.names)
-    known = KeySet(batch.select("event_seq")).keep(log).select("event_seq", row.alias("stored"))
+    known = log.read(KeySet(batch.select("event_seq"))).select("event_seq", row.alias("stored"))
     added = row.withField("role", F.lit("added"))
     removed = F.col("stored").withField("role", F.lit("removed"))
     mentioned = batch.select("session_id", F.lit("mentioned").alias("role")).dropna().distinct()
@@ -134,7 +134,7 @@ def apply_delivery(events: KeyedTable, batch: DataFrame, *followers: Follower) -
     with temporary_tables(events.spark):
         _finish_begun(events, followers)
         with cached(batch.select(*FEED_SCHEMA.names)) as rows:
-            effects = materialize(_effects(rows, events.read()))
+            effects = materialize(_effects(rows, events))
         if effects.where("role = 'added'").isEmpty():
             return
         begun, version = f"{events.path}/{_BEGUN}", events.last_commit().version + 1

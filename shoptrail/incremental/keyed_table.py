@@ -22,6 +22,10 @@ def _relative(uri: str) -> str:
     return "/".join(uri.rsplit("/", 2)[1:])
 
 
+def _picked(rows: DataFrame, only: KeySet | None) -> DataFrame:
+    return rows if only is None else only.keep(rows).select(rows.columns)
+
+
 class Commit(NamedTuple):
     """The record that makes a version of a table visible."""
 
@@ -76,13 +80,17 @@ class KeyedTable:
         )
         return self._commit(first_missing - 1) or Commit()
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned table."""
+    def read(self, only: KeySet | None = None) -> DataFrame:
+        """The rows as of now. Later writes do not change the returned table.
+
+        ``only`` picks rows by some of the key columns. It does so before the changes are laid over
+        them, which for many changes takes a shuffle.
+        """
         commit = self.last_commit()
         full = self._read_full(commit.last_full_version)
         if commit.version == commit.last_full_version:
-            return small_table(self.spark, [], self.schema) if full is None else full
-        return self._apply(self._changes(commit), full)
+            return small_table(self.spark, [], self.schema) if full is None else _picked(full, only)
+        return self._apply(self._changes(commit), full, only)
 
     def _changes(self, commit: Commit) -> DataFrame:
         """The rows and delete markers that were written since the last full version."""
@@ -91,11 +99,14 @@ class KeyedTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, versions))
 
-    def _apply(self, changes: DataFrame, full: DataFrame | None) -> DataFrame:
+    def _apply(
+        self, changes: DataFrame, full: DataFrame | None, only: KeySet | None = None
+    ) -> DataFrame:
         keys = list(self.keys)
         values = [name for name in self.schema.names if name not in keys]
         latest = (
-            changes.groupBy(keys)
+            _picked(changes, only)
+            .groupBy(keys)
             .agg(F.max_by(F.struct(*values, _DELETED), _VERSION).alias("latest"))
             .select(*keys, "latest.*")
             .where(~F.col(_DELETED))
@@ -103,7 +114,7 @@ class KeyedTable:
         )
         if full is None:
             return latest
-        return latest.unionByName(KeySet(changes.select(keys)).drop(full))
+        return latest.unionByName(KeySet(changes.select(keys)).drop(_picked(full, only)))
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make these rows, which may derive from the current ones, the whole table."""

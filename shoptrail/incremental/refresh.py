@@ -43,6 +43,11 @@ def _negated(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: -F.col(name) for name in names})
 
 
+def _distinct_keys(keys: DataFrame) -> KeySet:
+    """A set that is stored, because a lookup reads it several times."""
+    return KeySet(materialize(keys.dropna().distinct()))
+
+
 class DerivedTable(ABC):
     """A stored table that always equals what a rebuild would make of the current log."""
 
@@ -105,14 +110,15 @@ class SessionTable(DerivedTable):
     def refresh(self, change: Change) -> None:
         if self.table.last_commit().covers(change.version):
             return
-        affected = change.mentioned.union(change.removed.select("session_id").dropna()).distinct()
-        adjusted = materialize(self._adjusted(change, KeySet(affected).keep(self.table.read())))
+        involved = change.mentioned.union(change.removed.select("session_id").dropna())
+        affected = materialize(involved.distinct())
+        adjusted = materialize(self._adjusted(change, self.table.read(KeySet(affected))))
         recounted = self._sums(change.events_after(materialize(adjusted.where("recount"))))
         rows = adjusted.where("NOT recount").select(recounted.columns).union(recounted)
         self.table.upsert(rows.withColumn("refreshed", F.lit(1)), affected, change.version)
 
-    def read(self) -> DataFrame:
-        return summary_from_sums(self.table.read(), "refreshed")
+    def read(self, only: KeySet | None = None) -> DataFrame:
+        return summary_from_sums(self.table.read(only), "refreshed")
 
 
 class ProfileTable(DerivedTable):
@@ -134,9 +140,9 @@ class ProfileTable(DerivedTable):
         counts = user_activity(events).withColumn("in_session", F.isnotnull("session_id"))
         return counts.fillna("", ["session_id"])
 
-    def _read_activity(self) -> DataFrame:
+    def _read_activity(self, only: KeySet | None = None) -> DataFrame:
         session_id = F.when(F.col("in_session"), F.col("session_id"))
-        return self.activity.read().withColumn("session_id", session_id)
+        return self.activity.read(only).withColumn("session_id", session_id)
 
     def build(self, log: DataFrame) -> None:
         together(
@@ -148,7 +154,7 @@ class ProfileTable(DerivedTable):
 
     def _refresh_activity(self, change: Change) -> None:
         moves = self._count(change.added).union(_negated(self._count(change.removed), "weight"))
-        stored = KeySet(moves.select("user_id")).keep(self.activity.read())
+        stored = self.activity.read(_distinct_keys(change.touched.select(known_user())))
         totals = (
             moves.withColumn("moved", F.lit(True))
             .unionByName(stored, allowMissingColumns=True)
@@ -164,12 +170,12 @@ class ProfileTable(DerivedTable):
             lambda: self.sessions.refresh(change),
             lambda: self._refresh_activity(change),
         )
-        touched = KeySet(change.touched.select("session_id").dropna().distinct())
-        bystanders = touched.keep(self.activity.read()).where("in_session")
+        touched = _distinct_keys(change.touched.select("session_id"))
+        bystanders = self.activity.read(touched).where("in_session")
         involved = change.touched.select(known_user()).union(bystanders.select("user_id"))
         affected = materialize(involved.distinct())
-        theirs = materialize(KeySet(affected).keep(self._read_activity()))
-        sessions = KeySet(theirs.select("session_id").dropna()).keep(self.sessions.read())
+        theirs = materialize(self._read_activity(KeySet(affected)))
+        sessions = self.sessions.read(_distinct_keys(theirs.select("session_id")))
         self.table.upsert(profile_from_activity(theirs, sessions), stale=affected)
 
     def read(self) -> DataFrame:

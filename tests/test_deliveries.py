@@ -212,3 +212,23 @@ def test_corrections_too_many_to_broadcast_as_rows_do_not_shuffle_the_log(spark,
     current, share = deliver_a_large_batch(spark, out, funnel, corrected_one_in=16)
     assert share < 0.3
     assert_rows(funnel.read(), daily_funnel(current))
+
+
+def test_many_changed_sums_of_few_users_do_not_shuffle_those_of_the_others(spark, out):
+    size, referrer_bytes = 10_000, 512
+    traffic = spark.range(size + 50, numPartitions=2).selectExpr(
+        "id AS event_seq",
+        "string(id DIV 150) AS user_id",
+        f"string(if(id < {size}, id DIV 30, id % 2 * 99)) AS session_id",
+        "array_join(transform(sequence(0, 3), n -> sha2(string(4 * id + n), 512)), '') AS referrer",
+    )
+    log = make_log(spark, []).unionByName(traffic, allowMissingColumns=True)
+    history = write_table(log.where(f"event_seq < {size}"), out.table("history"))
+    batch = log.where(f"event_seq >= {size}").withColumn("delivered_at", F.localtimestamp())
+    profiles = ProfileTable(spark, out.table("profiles"))
+    profiles.build(history)
+    limits = {BROADCAST_KEY_BYTES.key: "15000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits), bytes_shuffled(spark) as sizes:
+        apply_delivery(event_table(spark, out.table("log"), history), batch, profiles.refresh)
+    assert sum(sizes) < 0.3 * size * referrer_bytes
+    assert_rows(profiles.read(), user_profile(log))
