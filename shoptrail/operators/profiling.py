preprocess_logs_by_header: drop repeated passes over the log

Symptom: Every CSV file was read twice, and the parsed log was scanned in full just to type its extra columns and again for means and deviations.
Fix: Read only each file's first line for its header, skip rows without extra columns when typing those, and take the statistics from the value counts that the quartiles already need.
Effect: at 1 GB of input CPU 1380 -> 1433 s, shuffle 2.64 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 13.97 -> 9.61 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 369 -> 273 MB; at 6 GB of input CPU 6681 -> 6203 s, shuffle 16.12 -> 16.12 GB, spill 0.00 -> 0.00 GB, read 84.26 -> 57.89 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 403 -> 340 MB; with hot keys, at 1 GB of input CPU 1596 -> 1522 s, shuffle 2.81 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 14.02 -> 9.66 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 369 -> 271 MB.

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
 from shoptrail.functions.numbers import nan_to_null, percent
 from shoptrail.functions.text import column_named
-from shoptrail.operators.quantiles import exact_quantiles
+from shoptrail.operators.quantiles import exact_quantiles, moments
 from shoptrail.sources.tables import small_table
 
 # The sections of a profile that count events by value.
@@ -67,40 +67,38 @@ def profile_log(log: DataFrame) -> DataFrame:
     return counts.withColumn("pct", F.when(F.col("section") == "device_type", share))
 
 
-def _numeric_values(table_name: str, table: DataFrame) -> DataFrame:
-    """A row per numeric cell, and a null per column so that empty tables still list theirs."""
-    names = [
+def _numeric_columns(table: DataFrame) -> list[str]:
+    return [
         field.name
         for field in table.schema
         if isinstance(field.dataType, NumericType) and field.name != "event_seq"
     ]
-    listed = small_table(
-        table.sparkSession,
-        [(table_name, name, None) for name in names],
-        "table_name string, column_name string, value double",
-    )
+
+
+def _numeric_values(table_name: str, table: DataFrame) -> DataFrame:
+    """A row per numeric cell."""
+    names = _numeric_columns(table)
     if not names:
-        return listed
+        layout = "table_name string, column_name string, value double"
+        return small_table(table.sparkSession, [], layout)
     numbers = [nan_to_null(column_named(name).cast("double")).alias(name) for name in names]
     cells = table.select(numbers).unpivot([], None, "column_name", "value")
-    return listed.unionByName(cells.withColumn("table_name", F.lit(table_name)))
+    return cells.withColumn("table_name", F.lit(table_name))
 
 
 def numeric_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column.
 
-    Nulls and NaNs are skipped. event_seq is an id and is left out.
+    Nulls and NaNs are skipped. event_seq is an id and is left out. Each table is read once.
     """
     keys = ["table_name", "column_name"]
     values = reduce(DataFrame.unionByName, map(_numeric_values, tables, tables.values()))
-    moments = values.groupBy(keys).agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    quartiles = exact_quantiles(values, keys, "value", _QUARTILES)
-    return moments.join(quartiles, keys, "left").select(
-        *keys, "n", "mean", "stddev", "min_value", *_QUARTILES, "max_value"
+    figures = exact_quantiles(values, keys, "value", _QUARTILES, *moments("value"))
+    columns = [(name, column) for name in tables for column in _numeric_columns(tables[name])]
+    listed = small_table(values.sparkSession, columns, "table_name string, column_name string")
+    return (
+        listed.coalesce(1)
+        .join(figures, keys, "left")
+        .fillna(0, ["n"])
+        .select(*keys, "n", "mean", "stddev", "min_value", *_QUARTILES, "max_value")
     )

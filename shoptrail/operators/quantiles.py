@@ -17,21 +17,37 @@ def _interpolated(value: str, fraction: float) -> Column:
     return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * F.max(position % 1))
 
 
+def moments(value: str) -> list[Column]:
+    """Aggregates for ``exact_quantiles``: count, mean, sample deviation and extremes."""
+    lowest, highest = F.min(value), F.max(value)
+    squares = F.sum(F.col("count") * (F.col(value) - F.col("_mean")) ** 2)
+    # The mean is rounded, which must not give equal values a deviation.
+    spread = F.when(highest - lowest == 0, 0).otherwise(squares)
+    return [
+        F.sum("count").alias("n"),
+        F.max("_mean").alias("mean"),
+        F.sqrt(F.try_divide(spread, F.sum("count") - 1)).alias("stddev"),
+        lowest.alias("min_value"),
+        highest.alias("max_value"),
+    ]
+
+
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], *extra: Column
 ) -> DataFrame:
     """One row per group that has a value, with a column for each named fraction.
 
     A quantile is the value at position ``fraction * (n - 1)`` of the sorted values, interpolated
     between neighbours. Spark's ``percentile`` gives the same, but holds all of a group's
     distinct values in one task's memory; here they are counted and ranked in parallel.
+
+    ``extra`` aggregates are computed in the same pass. They see each distinct value once, with
+    its ``count`` and its group's ``_mean``.
     """
     counts = materialize(rows.where(F.isnotnull(value)).groupBy(*keys, value).count())
     hot = HotKeys.find(counts, *keys)
     ranked = OrderedGroups.of(counts, hot, [value]).look_back("below", total_before(F.col("count")))
-    sizes = counts.groupBy(*keys).agg(F.sum("count").alias("size"))
-    return (
-        hot.join(ranked.rows(), sizes)
-        .groupBy(*keys)
-        .agg(*[_interpolated(value, fraction).alias(name) for name, fraction in fractions.items()])
-    )
+    size, total = F.sum("count"), F.sum(F.col("count").cast("double") * F.col(value))
+    sizes = counts.groupBy(*keys).agg(size.alias("size"), (total / size).alias("_mean"))
+    quantiles = [_interpolated(value, fraction).alias(name) for name, fraction in fractions.items()]
+    return hot.join(ranked.rows(), sizes).groupBy(*keys).agg(*quantiles, *extra)

@@ -2,13 +2,17 @@
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+# Opening a file is mostly waiting, above all in an object store.
+_FILES_OPENED_AT_ONCE = 16
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for the path."""
@@ -38,6 +42,27 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def first_lines(spark: SparkSession, uris: Iterable[str]) -> list[str | None]:
+    """Each text file up to its first line feed, or None if it is empty. The rest is not read.
+
+    As in Spark's readers, compressed files are unpacked and a byte order mark is dropped.
+    """
+    jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    hadoop, as_uri = jvm.org.apache.hadoop, jvm.java.net.URI
+    as_path, as_lines, new_text = hadoop.fs.Path, hadoop.util.LineReader, hadoop.io.Text
+    unpacked = jvm.org.apache.spark.sql.execution.datasources.CodecStreams.createInputStream
+
+    def first_line(uri: str) -> str | None:
+        text = new_text()
+        with closing(unpacked(conf, as_path(as_uri(uri)))) as stream:
+            is_ended = as_lines(stream, b"\n").readLine(text) > text.getLength()
+        line = text.toString().removeprefix("\ufeff")
+        return line if line or is_ended else None
+
+    with ThreadPoolExecutor(_FILES_OPENED_AT_ONCE) as pool:
+        return list(pool.map(first_line, uris))
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
     file_system, location = _locate(spark, path)

@@ -3,6 +3,7 @@
 import csv
 from collections import defaultdict
 from functools import partial, reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,5 +100,7 @@ def read_log_by_header(spark: SparkSession, path: str) -> DataFrame:
         return log
     numbers = {name: _number(column_named(name)) for name in extras}
     checks = [F.count(number) == F.count(column_named(name)) for name, number in numbers.items()]
-    is_numeric = dict(zip(extras, log.agg(*checks).first(), strict=True))
+    # The filter lets the scan skip the parts of the log that came without extra columns.
+    filled = log.where(reduce(or_, [column_named(name).isNotNull() for name in extras]))
+    is_numeric = dict(zip(extras, filled.agg(*checks).first(), strict=True))
     return log.withColumns({name: numbers[name] for name in extras if is_numeric[name]})

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.sources import files
 from shoptrail.sources.tables import small_table
 
 # A line id is a non-negative bigint: the file's number, then a position in the file.
@@ -18,13 +19,11 @@ def _without_scheme(uri: str) -> Column:
 
 def headers(spark: SparkSession, path: str) -> DataFrame:
     """The (file_path, header) of each file that is not empty. A carriage return is kept."""
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    return (
-        text.where("_metadata.file_block_start = 0")
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("row"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "row").alias("header"))
-    )
+    # A scan cannot stop after each file's first line, so Spark's reader only lists the files.
+    uris = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    lines = zip(uris, files.first_lines(spark, uris), strict=True)
+    found = [(uri, line) for uri, line in lines if line is not None]
+    return small_table(spark, found, "file_path string, header string")
 
 
 def with_line_ids(scan: DataFrame, name: str, all_files: list[str]) -> DataFrame:

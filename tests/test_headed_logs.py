@@ -1,5 +1,6 @@
 """Reading CSV logs by their headers. All files here, damaged ones included, are made up."""
 
+import gzip
 from datetime import datetime
 
 import pytest
@@ -8,7 +9,8 @@ from pyspark.errors import PySparkException
 from shoptrail.plans.preprocessing import profile_and_enrich
 from shoptrail.sources.csv_files import read_side_file, write_log_csv
 from shoptrail.sources.headed_logs import read_log_by_header
-from tests.support import assert_rows, at, make_log, rows_of
+from shoptrail.sources.text_files import headers
+from tests.support import assert_rows, at, make_log, records_read, rows_of
 
 HEADER = "session_id,timestamp,page_url,event_type,time_spent"
 
@@ -44,6 +46,48 @@ def test_the_librarys_own_copy_of_a_log_is_read_back(spark, out):
     assert_rows(read_log_by_header(spark, out.report("log")), log)
 
 
+def test_only_records_with_extra_columns_are_read_again(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text(f"{HEADER}\n" + 100 * "s,,/,click,1\n")
+    (tmp_path / "wider.csv").write_text(f"{HEADER},price,note\n" + 5 * ",,,,,2,\n,,,,,,x\n")
+    with records_read(spark) as counts:
+        log = read_log_by_header(spark, str(tmp_path))
+    assert sum(counts) == 100 + 2 * 10
+    assert log.dtypes[-2:] == [("note", "string"), ("price", "double")]
+
+
+@pytest.mark.parametrize("records", ["", 2 * ",,,,,NA\n"])
+def test_an_extra_column_without_values_is_numeric(spark, tmp_path, records):
+    (tmp_path / "log.csv").write_text(f"{HEADER},price\n{records}")
+    log = read_log_by_header(spark, str(tmp_path))
+    assert log.dtypes[-1] == ("price", "double") and log.count() == records.count("\n")
+
+
+def test_headers_of_empty_hidden_packed_and_unfinished_files(spark, tmp_path):
+    contents = {
+        "empty.csv": b"",
+        "only_a_mark.csv": "".encode("utf-8-sig"),
+        "_hidden.csv": b"a\n",
+        "blank.csv": b"\na\n",
+        "damaged.csv": b"a\xff\n",
+        "long.csv": 200_000 * b"a" + b"\nb\n",
+        "marked.csv": "é\rb\r\nc".encode("utf-8-sig"),
+        "nested/packed.csv.gz": gzip.compress(b"a,b\n1,2\n"),
+        "unfinished.csv": b"a,b",
+    }
+    (tmp_path / "nested").mkdir()
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    found = rows_of(headers(spark, str(tmp_path)))
+    assert {uri.rpartition("/")[2]: header for uri, header in found} == {
+        "blank.csv": "",
+        "damaged.csv": "a\ufffd",
+        "long.csv": 200_000 * "a",
+        "marked.csv": "é\rb\r",
+        "packed.csv.gz": "a,b",
+        "unfinished.csv": "a,b",
+    }
+
+
 @pytest.mark.parametrize(
     ("content", "error"),
     [
