@@ -7,7 +7,7 @@ marked with the version of the log that it leads to, so a change presented twice
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StringType, StructType
 
@@ -103,19 +103,22 @@ class SessionTable(DerivedTable):
                 F.min("first_seq").alias("first_seq"),
                 *(F.max(name).alias(name) for name in latest),
             )
-            .where("session_event_count > 0")
-            .withColumn("recount", inexact.eqNullSafe(True))
+            .withColumn("recount", (F.col("session_event_count") > 0) & inexact.eqNullSafe(True))
         )
 
-    def refresh(self, change: Change) -> None:
+    def refresh(self, change: Change, affected: KeySet | None = None) -> None:
+        """A caller that already has the sessions to redo passes them as ``affected``."""
         if self.table.last_commit().covers(change.version):
             return
-        involved = change.mentioned.union(change.removed.select("session_id").dropna())
-        affected = materialize(involved.distinct())
-        adjusted = materialize(self._adjusted(change, self.table.read(KeySet(affected))))
-        recounted = self._sums(change.events_after(materialize(adjusted.where("recount"))))
+        if affected is None:
+            affected = _distinct_keys(change.mentioned.union(change.removed.select("session_id")))
+        adjusted = materialize(self._adjusted(change, self.table.read(affected)))
+        inexact = materialize(adjusted.where("recount"))
+        sums = self._sums(change.events_after(inexact))
+        recounted = inexact.select("session_id").join(sums, "session_id", "left")
         rows = adjusted.where("NOT recount").select(recounted.columns).union(recounted)
-        self.table.upsert(rows.withColumn("refreshed", F.lit(1)), affected, change.version)
+        emptied = F.zeroifnull("session_event_count") <= 0
+        self.table.merge(rows.withColumn("refreshed", F.lit(1)), emptied, change.version)
 
     def read(self, only: KeySet | None = None) -> DataFrame:
         return summary_from_sums(self.table.read(only), "refreshed")
@@ -135,14 +138,17 @@ class ProfileTable(DerivedTable):
         self.sessions = SessionTable(spark, f"{path}_sessions")
 
     @staticmethod
-    def _count(events: DataFrame) -> DataFrame:
+    def _count(events: DataFrame, *sums: Column) -> DataFrame:
         """The events' activity in the stored form, in which no key is null."""
-        counts = user_activity(events).withColumn("in_session", F.isnotnull("session_id"))
+        counts = user_activity(events, *sums).withColumn("in_session", F.isnotnull("session_id"))
         return counts.fillna("", ["session_id"])
 
+    @staticmethod
+    def _with_null_sessions(stored: DataFrame) -> DataFrame:
+        return stored.withColumn("session_id", F.when(F.col("in_session"), F.col("session_id")))
+
     def _read_activity(self, only: KeySet | None = None) -> DataFrame:
-        session_id = F.when(F.col("in_session"), F.col("session_id"))
-        return self.activity.read(only).withColumn("session_id", session_id)
+        return self._with_null_sessions(self.activity.read(only))
 
     def build(self, log: DataFrame) -> None:
         together(
@@ -152,29 +158,33 @@ class ProfileTable(DerivedTable):
         )
         self.table.overwrite(profile_from_activity(self._read_activity(), self.sessions.read()))
 
-    def _refresh_activity(self, change: Change) -> None:
-        moves = self._count(change.added).union(_negated(self._count(change.removed), "weight"))
-        stored = self.activity.read(_distinct_keys(change.touched.select(known_user())))
-        totals = (
-            moves.withColumn("moved", F.lit(True))
+    def _refresh_activity(self, change: Change, affected: DataFrame) -> DataFrame:
+        """Store the counts that change, and return all activity of the affected users after it."""
+        stored = self._read_activity(KeySet(affected))
+        if self.activity.last_commit().covers(change.version):
+            return materialize(stored)
+        rows = (
+            change.added.withColumn("move", F.lit(1))
+            .unionByName(change.removed.withColumn("move", F.lit(-1)))
             .unionByName(stored, allowMissingColumns=True)
-            .groupBy(*self.activity.keys)
-            .agg(F.sum("weight").alias("weight"), F.bool_or("moved").alias("moved"))
-            .where("moved")
         )
-        self.activity.merge(totals, F.col("weight") == 0, change.version)
+        total, moved = F.sum(F.coalesce("move", "weight")), F.bool_or(F.isnotnull("move"))
+        counts = self._count(rows, total.alias("total"), moved.alias("moved"))
+        totals = materialize(counts.drop("weight").withColumnRenamed("total", "weight"))
+        self.activity.merge(totals.where("moved"), F.col("weight") == 0, change.version)
+        return self._with_null_sessions(totals.where("weight <> 0"))
 
     def refresh(self, change: Change) -> None:
-        together(
-            self.table.spark,
-            lambda: self.sessions.refresh(change),
-            lambda: self._refresh_activity(change),
-        )
         touched = _distinct_keys(change.touched.select("session_id"))
+        # Whoever joins or leaves a session is in the change, so the old counts name all the others.
         bystanders = self.activity.read(touched).where("in_session")
         involved = change.touched.select(known_user()).union(bystanders.select("user_id"))
         affected = materialize(involved.distinct())
-        theirs = materialize(self._read_activity(KeySet(affected)))
+        _, theirs = together(
+            self.table.spark,
+            lambda: self.sessions.refresh(change, touched),
+            lambda: self._refresh_activity(change, affected),
+        )
         sessions = self.sessions.read(_distinct_keys(theirs.select("session_id")))
         self.table.upsert(profile_from_activity(theirs, sessions), stale=affected)
 

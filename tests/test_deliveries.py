@@ -1,5 +1,6 @@
 """Deliveries in any order, repeated or interrupted, end in the tables of a full rebuild."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -85,6 +86,32 @@ def test_only_the_users_of_touched_sessions_are_rewritten(spark, log, correction
     assert rows_of(written.where("_deleted"), "user_id") == [("ann",)]
 
 
+def test_a_refresh_does_not_read_back_the_counts_or_the_change(spark, log, correction, out):
+    events = event_table(spark, out.table("log"), history=log)
+    profiles = ProfileTable(spark, out.table("profiles"))
+    profiles.build(log)
+    whole_paths = {"spark.sql.maxMetadataStringLength": "2000"}
+    with session_settings(spark, whole_paths), executed_plans(spark) as plans:
+        apply_delivery(events, correction, profiles.refresh)
+    scans = [" ".join(re.findall(r"Location: .*", plan)) for plan in plans]
+    assert sum("profiles_activity" in scan for scan in scans) == 2
+    assert not any("activity/version=2" in scan or "log/begun" in scan for scan in scans)
+
+
+def test_profiles_follow_missing_empty_and_repeated_ids(spark, out):
+    ids = [(user, session) for user in (None, "", "unknown", "ann") for session in (None, "", "s")]
+    visits = [{"user_id": u, "session_id": s, "device_type": "İΣ"} for u, s in ids]
+    log = make_log(spark, [*visits, {"user_id": "bob", "session_id": "emptied"}])
+    moves = {1: {"session_id": ""}, 5: {"user_id": "ann"}, 13: {}, 99: {"session_id": "unknown"}}
+    feed = [{"event_seq": seq, "delivered_at": at(0), **row} for seq, row in moves.items()]
+    events = event_table(spark, out.table("log"), history=log)
+    profiles = ProfileTable(spark, out.table("profiles"))
+    profiles.build(log)
+    apply_delivery(events, make_log(spark, 2 * feed, FEED_SCHEMA), profiles.refresh)
+    assert_rows(profiles.read(), user_profile(events.read()))
+    assert_rows(profiles.sessions.read().drop("refreshed"), session_summary(events.read()))
+
+
 def test_only_touched_dates_are_rewritten_and_an_emptied_one_goes(spark, log, correction, out):
     funnel = DailyFunnelTable(spark, out.table("funnel"))
     funnel.build(log)
