upsert_click_feed: stop reading the stored log for every batch

Symptom: Each batch scanned the whole stored log and kept an extra copy of its change, although only derived tables need the replaced rows.
Evidence: At 3 million events, the lookups of the two batches read 6 million of the query's 15.9 million rows.
Fix: When no table follows the log, look up delivery times only and commit directly. Stored files flag never-delivered events so that Parquet skips them; files without the flag still read correctly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1022 -> 873 s, shuffle 0.98 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 3.03 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 738 -> 705 MB; at 6 GB of input CPU 4743 -> 3772 s, shuffle 8.44 -> 6.26 GB, spill 20.39 -> 18.07 GB, read 36.15 -> 19.44 GB, longest task 28 -> 38 s, peak JVM execution memory of a task 1778 -> 1443 MB; with hot keys, at 1 GB of input CPU 1083 -> 883 s, shuffle 0.97 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 2.99 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 738 -> 705 MB.

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import BooleanType, StringType, StructType
 
 from shoptrail.incremental.keyed_table import KeyedTable
 from shoptrail.operators.key_sets import KeySet, within_intervals
@@ -18,6 +18,9 @@ from shoptrail.sources.workspace import cached, materialize, temporary_tables
 # The folder, inside a stored log, of the change that was begun last.
 _BEGUN = "begun"
 
+# In a stored log's files: true on events known to have no delivered_at, else null or absent.
+_UNDELIVERED = "_undelivered"
+
 
 def latest_versions(feed: DataFrame) -> DataFrame:
     """Each event of a feed once, whole, as it was last delivered."""
@@ -50,10 +53,28 @@ def undelivered(log: DataFrame) -> DataFrame:
     return log.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
 
 
-def event_table(spark: SparkSession, path: str, history: DataFrame | None = None) -> KeyedTable:
+class EventTable(KeyedTable):
+    """A stored log whose files flag the events that no delivery has brought.
+
+    Spark pushes no filter on a zoneless time into Parquet, so it takes the flag to skip them.
+    """
+
+    def delivery_times(self, only: KeySet) -> DataFrame:
+        """The event_seq and delivered_at of those of some events that a delivery has brought."""
+        columns = [FEED_SCHEMA["event_seq"], FEED_SCHEMA["delivered_at"]]
+        schema = StructType(columns).add(_UNDELIVERED, BooleanType())
+        times = KeyedTable(self.spark, self.path, schema, self.keys)
+        return times.read(only, F.isnull(_UNDELIVERED)).drop(_UNDELIVERED).dropna()
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        flag = F.when(F.isnull("delivered_at"), True)
+        return super()._as_stored(rows).withColumn(_UNDELIVERED, flag)
+
+
+def event_table(spark: SparkSession, path: str, history: DataFrame | None = None) -> EventTable:
     """The stored log at a path, optionally laid over an existing log that is not copied."""
     initial = None if history is None else undelivered(history)
-    return KeyedTable(spark, path, FEED_SCHEMA, keys=["event_seq"], initial=initial)
+    return EventTable(spark, path, FEED_SCHEMA, keys=["event_seq"], initial=initial)
 
 
 @dataclass(frozen=True)
@@ -91,20 +112,26 @@ class Change:
 type Follower = Callable[[Change], None]
 
 
-def _effects(batch: DataFrame, log: KeyedTable) -> DataFrame:
-    """The rows that a batch adds and removes and the sessions it mentions, by ``role``."""
-    row = F.struct(*FEED_SCHEMA.names)
-    known = log.read(KeySet(batch.select("event_seq"))).select("event_seq", row.alias("stored"))
-    added = row.withField("role", F.lit("added"))
-    removed = F.col("stored").withField("role", F.lit("removed"))
-    mentioned = batch.select("session_id", F.lit("mentioned").alias("role")).dropna().distinct()
-    return (
+def _effects(batch: DataFrame, log: EventTable, followed: bool) -> DataFrame:
+    """The rows that a batch adds and removes and the sessions it mentions, by ``role``.
+
+    Only followers need the last two. Without them, undelivered events are not looked up, as any
+    delivery supersedes those.
+    """
+    keys = KeySet(batch.select("event_seq"))
+    stored = log.read(keys) if followed else log.delivery_times(keys)
+    newer = (
         latest_versions(batch)
-        .join(known, "event_seq", "left")
+        .join(stored.select("event_seq", F.struct("*").alias("stored")), "event_seq", "left")
         .where("stored.delivered_at IS NULL OR delivered_at > stored.delivered_at")
-        .select(F.inline(F.array_compact(F.array(added, removed))))
-        .unionByName(mentioned, allowMissingColumns=True)
     )
+    if not followed:
+        return newer.drop("stored").withColumn("role", F.lit("added"))
+    added = F.struct(*FEED_SCHEMA.names).withField("role", F.lit("added"))
+    removed = F.col("stored").withField("role", F.lit("removed"))
+    mentioned = batch.select("session_id", F.lit("mentioned").alias("role")).dropna().distinct()
+    touched = newer.select(F.inline(F.array_compact(F.array(added, removed))))
+    return touched.unionByName(mentioned, allowMissingColumns=True)
 
 
 def _carry_out(
@@ -130,7 +157,7 @@ def _finish_begun(events: KeyedTable, followers: Sequence[Follower]) -> None:
         _carry_out(effects, version, events, followers)
 
 
-def apply_delivery(events: KeyedTable, batch: DataFrame, *followers: Follower) -> None:
+def apply_delivery(events: EventTable, batch: DataFrame, *followers: Follower) -> None:
     """Insert a batch's new events and replace those of which it has a later version.
 
     A batch with nothing newer than what is stored, such as a replayed one, writes nothing.
@@ -140,9 +167,13 @@ def apply_delivery(events: KeyedTable, batch: DataFrame, *followers: Follower) -
     with temporary_tables(events.spark):
         _finish_begun(events, followers)
         with cached(batch.select(*FEED_SCHEMA.names)) as rows:
-            effects = materialize(_effects(rows, events))
+            effects = materialize(_effects(rows, events, followed=bool(followers)))
         if effects.where("role = 'added'").isEmpty():
             return
+        if not followers:
+            # One commit is atomic, so there is no half-done change to keep for the next call.
+            events.upsert(effects)
+            return
         begun, version = f"{events.path}/{_BEGUN}", events.last_commit().version + 1
         with cached(effects):
             effects.write.parquet(begun, "overwrite")

@@ -80,17 +80,19 @@ class KeyedTable:
         )
         return self._commit(first_missing - 1) or Commit()
 
-    def read(self, only: KeySet | None = None) -> DataFrame:
+    def read(self, only: KeySet | None = None, where: Column | str = "true") -> DataFrame:
         """The rows as of now. Later writes do not change the returned table.
 
         ``only`` picks rows by some of the key columns. It does so before the changes are laid over
-        them, which for many changes takes a shuffle.
+        them, which for many changes takes a shuffle. ``where`` keeps the rows that meet a
+        condition, and filters the last full version before any key is looked up in it.
         """
         commit = self.last_commit()
         full = self._read_full(commit.last_full_version)
+        full = None if full is None else full.where(where)
         if commit.version == commit.last_full_version:
             return small_table(self.spark, [], self.schema) if full is None else _picked(full, only)
-        return self._apply(self._changes(commit), full, only)
+        return self._apply(self._changes(commit), full, only).where(where)
 
     def _changes(self, commit: Commit) -> DataFrame:
         """The rows and delete markers that were written since the last full version."""
@@ -158,6 +160,9 @@ class KeyedTable:
         record = files.read_record(self.spark, self._commit_path(version))
         return None if record is None else Commit(**record)
 
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.keys)
+
     def _write(
         self, rows: DataFrame, batch_id: int | None, full: bool, taken_over: Collection[str] = ()
     ) -> Commit:
@@ -165,7 +170,7 @@ class KeyedTable:
         if batch_id is not None and last.covers(batch_id):
             return last
         version = last.version + 1
-        writer = rows.sortWithinPartitions(*self.keys).write.mode("overwrite")
+        writer = self._as_stored(rows).write.mode("overwrite")
         writer.option("maxRecordsPerFile", self.rows_per_file).parquet(self._folder(version))
         commit = Commit(
             version,

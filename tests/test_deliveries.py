@@ -1,6 +1,7 @@
 """Deliveries in any order, repeated or interrupted, end in the tables of a full rebuild."""
 
 import re
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.incremental.deliveries import apply_delivery, event_table, undelivered
+from shoptrail.incremental.keyed_table import KeyedTable
 from shoptrail.incremental.refresh import DailyFunnelTable, ProfileTable, SessionTable
 from shoptrail.operators.funnel import daily_funnel
 from shoptrail.operators.sessions import session_summary
@@ -18,6 +20,7 @@ from shoptrail.settings import BROADCAST_KEY_BYTES, session_settings
 from shoptrail.sources.tables import load, write_table
 from shoptrail.streaming.replay import consecutive_batches
 from tests.support import (
+    AS_IF_LARGE,
     assert_rows,
     at,
     bytes_shuffled,
@@ -75,6 +78,50 @@ def correction(spark):
     return make_log(spark, [moved | {"delivered_at": at(9 * DAY)}], FEED_SCHEMA)
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_a_batch_without_followers_does_not_read_undelivered_events(spark, out, settings):
+    size = 10_000
+    numbers = spark.range(size).toDF("event_seq")
+    log = undelivered(make_log(spark, []).unionByName(numbers, allowMissingColumns=True))
+    scattered = [{"event_seq": seq, "delivered_at": at(0)} for seq in range(0, size, 100)]
+    events = event_table(spark, out.table("log"))
+    events.overwrite(log)
+    with session_settings(spark, settings), records_read(spark) as counts:
+        apply_delivery(events, make_log(spark, scattered, FEED_SCHEMA))
+    assert sum(counts) < size / 10 and not Path(events.path, "begun").exists()
+    assert events.read().columns == FEED_SCHEMA.names
+    assert rows_of(events.read().agg(F.count("*"), F.count("delivered_at"))) == [(size, 100)]
+
+
+@pytest.mark.parametrize(("flagged", "compact_after"), [(True, 1), (False, 24)])
+def test_without_followers_only_later_versions_count(spark, out, flagged, compact_after):
+    def feed(*rows):
+        names = "event_seq", "user_id", "delivered_at"
+        return make_log(spark, [dict(zip(names, row)) for row in rows], FEED_SCHEMA)
+
+    events = replace(event_table(spark, out.table("log")), compact_after=compact_after)
+    writer = events if flagged else KeyedTable(spark, events.path, FEED_SCHEMA, events.keys)
+    kept = [(2, "stored", at(5)), (3, "twin", None), (3, "twin", None), (None, "no id", None)]
+    writer.overwrite(feed((1, "old", None), (1, "older", None), *kept))
+    late = feed((1, None, at(3)), (1, None, at(3)), (2, "outdated", at(3)), (4, "", at(3)))
+    early = feed((1, "outdated", at(1)), (4, "outdated", at(1)), (5, "new", at(1)))
+    for batch in (late, early):
+        apply_delivery(events, batch)
+    assert_rows(events.read(), feed((1, None, at(3)), (4, "", at(3)), (5, "new", at(1)), *kept))
+
+    before = files_under(out.root)
+    for batch in (early.union(late), feed()):
+        apply_delivery(events, batch)
+    assert files_under(out.root) == before
+
+
+def test_stored_events_are_sorted_and_flagged(spark, out):
+    rows = [{"event_seq": 3}, {"event_seq": 1}, {"event_seq": 2, "delivered_at": at(0)}]
+    event_table(spark, out.table("log")).overwrite(make_log(spark, rows, FEED_SCHEMA).coalesce(1))
+    stored = spark.read.parquet(out.table("log/version=1")).select("event_seq", "_undelivered")
+    assert stored.collect() == [(1, True), (2, None), (3, True)]
+
+
 def test_only_the_users_of_touched_sessions_are_rewritten(spark, log, correction, out):
     events = event_table(spark, out.table("log"), history=log)
     profiles = ProfileTable(spark, out.table("profiles"))

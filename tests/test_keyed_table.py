@@ -52,6 +52,12 @@ def test_changes_can_be_laid_over_an_existing_table(table, rows):
     assert contents(table) == {"a": 1, "b": 3}
 
 
+def test_a_condition_sees_only_current_rows(table, rows):
+    table.overwrite(rows(a=1, b=1, c=2, d=2))
+    table.upsert(rows(a=2, c=1))
+    assert rows_of(table.read(where="value = 1")) == [("b", 1), ("c", 1)]
+
+
 def test_an_upsert_of_nothing_leaves_the_table_readable(table, rows):
     table = replace(table, compact_after=2)
     table.overwrite(rows(a=1))
